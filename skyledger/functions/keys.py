@@ -42,5 +42,12 @@ def unit_key(unit: str, usual: str | None = None) -> Column:
 
 
 def _degrees(column: str) -> Column:
-    # The cast drops a decimal's trailing zeros; adding zero turns -0.0 into 0.0.
-    return F.col(column).cast("double") + 0.0
+    """An angle as a whole number of nanodegrees, or in full if it has more than nine decimals.
+
+    Integers are spelled alike by every engine and Java version, which is not true of doubles, and
+    they know neither trailing zeros nor a negative zero.
+    """
+    degrees = F.col(column).cast("double")
+    nanodegrees = F.floor(degrees * 1e9 + 0.5)
+    exact = nanodegrees / 1e9 == degrees
+    return F.when(exact, nanodegrees.cast("string")).otherwise(degrees.cast("string"))

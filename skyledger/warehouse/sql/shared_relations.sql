@@ -81,6 +81,17 @@ served AS (
     GROUP BY lat, lon, validdate, units
 ),
 
+-- How surrogate keys spell each latitude and longitude.
+spellings AS (
+    SELECT degrees, try_cast(floor(degrees * 1e9 + 0.5) AS BIGINT) AS nanodegrees,
+        if(nanodegrees / 1e9 = degrees, nanodegrees::VARCHAR, degrees::VARCHAR) AS text
+    FROM (
+        SELECT unnest([lat, lon]) AS degrees FROM weather_raw
+        UNION SELECT unnest([lat, lon]) FROM weather_pending
+        UNION SELECT unnest([lat, lon]) FROM places
+    )
+),
+
 -- The latest row per key of each origin, under business names. A higher tier replaces a lower.
 candidates AS (
     SELECT tier,
@@ -98,8 +109,8 @@ candidates AS (
         load_timestamp, make_timestamp(epoch_us(validdate)) AS utc
     FROM (
         SELECT *,
-            coalesce((lat + 0)::VARCHAR, '_null_') AS lat_text,
-            coalesce((lon + 0)::VARCHAR, '_null_') AS lon_text,
+            coalesce((SELECT text FROM spellings WHERE degrees = lat), '_null_') AS lat_text,
+            coalesce((SELECT text FROM spellings WHERE degrees = lon), '_null_') AS lon_text,
             coalesce(epoch_us(validdate)::VARCHAR, '_null_') AS time_text
         FROM (
             SELECT 1 AS tier, * FROM weather_raw
