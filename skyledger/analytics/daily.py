@@ -53,7 +53,7 @@ def totals_table(warehouse: Warehouse) -> Table:
 
 
 def store_totals(table: Table, staged: DataFrame) -> None:
-    table.upsert(_totals(_summed_readings(staged)))
+    table.replace(table.clustered(_totals(_summed_readings(staged))))
 
 
 def refresh_totals(table: Table, staged: DataFrame, delta: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.daily import by_coordinate_day
 from skyledger.functions import geo, utc
+from skyledger.functions.arrays import dense
 from skyledger.operators import proximity
 from skyledger.schemas import COORDINATE, OBSERVATION_KEY
 from skyledger.session import materialize
@@ -81,19 +82,17 @@ def correlations(staged: DataFrame, radius_km: float = 25.0, min_times: int = 48
     Pairs are found once, among coordinates. Each is then joined to a week of temperatures at a
     time, packed in an array, so the shuffle moves one row per pair and week rather than per hour.
     """
-    hour = utc.slot("validdate", utc.HOUR)
-    by_hour = F.map_from_entries(F.collect_list(F.struct("hour_of_week", "temperature")))
+    hour_of_week = F.pmod(utc.slot("validdate", utc.HOUR), F.lit(_HOURS_PER_WEEK))
+    entry = F.struct(hour_of_week.alias("slot"), F.col("temperature").alias("value"))
     every_hour = F.sequence(F.lit(0).cast("bigint"), F.lit(_HOURS_PER_WEEK - 1))
     weeks = materialize(
         temperatures(staged.where(geo.on_globe()))
-        .withColumn("hour_of_week", F.pmod(hour, F.lit(_HOURS_PER_WEEK)))
         .groupBy(
             *COORDINATE,
             utc.slot("validdate", utc.WEEK).alias("week"),
             utc.past_the_hour("validdate").alias("phase"),
         )
-        .agg(by_hour.alias("values"))
-        .withColumn("values", F.transform(every_hour, lambda at: F.try_element_at("values", at)))
+        .agg(dense(F.collect_list(entry), every_hour, None).alias("values"))
     )
     pairs = proximity.neighbour_pairs(weeks.select(*COORDINATE).distinct(), radius_km)
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))

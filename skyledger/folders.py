@@ -38,7 +38,7 @@ class Folder:
             stream.write(text.encode())
 
     def publish(self, name: str, destination: str) -> bool:
-        """Rename a file of this folder to `destination`, unless that exists. True on success."""
+        """Rename an entry of this folder to `destination`, unless that exists. True on success."""
         target = self._to_path(destination)
         self._files.mkdirs(target.getParent())
         source = self._to_path(self._root, name)

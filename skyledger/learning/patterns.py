@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
+from skyledger.functions.arrays import dense
 from skyledger.schemas import BIGINT, COORDINATE, DOUBLE, INSTANT, INT, declare
 from skyledger.session import concurrently, materialize, small_frame
 from skyledger.warehouse.layout import Warehouse
@@ -44,7 +45,7 @@ def extract_patterns(
     """Store the patterns in the `weight_tables` and return the variance that each explains."""
     spark = warehouse.spark
     series = materialize(_centred_series(staged))
-    entries = series.select(*COORDINATE, F.inline("entries"))
+    entries = series.select(*COORDINATE, F.inline("entries").alias("hour", "anomaly"))
     squares = dict(entries.groupBy("hour").agg(F.sum(F.col("anomaly") ** 2)).collect())
     hours, total = sorted(squares), sum(squares.values())
 
@@ -65,27 +66,25 @@ def extract_patterns(
 
 
 def _centred_series(staged: DataFrame) -> DataFrame:
-    """Per coordinate, its `entries` (`hour`, `anomaly`) in order: at most one for each hour."""
+    """Per coordinate, its anomalies as `entries`: at most one for each whole hour."""
 
     def centred(entry: Column) -> Column:
         anomaly = entry["temperature"] - F.col("mean")
-        return F.struct(entry["hour"].alias("hour"), anomaly.alias("anomaly"))
+        return F.struct(entry["hour"].alias("slot"), anomaly.alias("value"))
 
     entry = F.struct(utc.slot("validdate", utc.HOUR).alias("hour"), "temperature")
     return (
         temperatures(staged.where(utc.on_the_hour("validdate")))
         .groupBy(*COORDINATE)
-        .agg(F.avg("temperature").alias("mean"), F.sort_array(F.collect_list(entry)).alias("raw"))
+        .agg(F.avg("temperature").alias("mean"), F.collect_list(entry).alias("raw"))
         .select(*COORDINATE, F.transform("raw", centred).alias("entries"))
     )
 
 
 def _dense_rows(series: DataFrame, hours: list[int]) -> DataFrame:
     """Each series as a vector over all `hours`."""
-    all_hours = F.lit(",".join(map(str, hours)))
-    absent = F.array_except(F.split(all_hours, ",").cast("array<bigint>"), "entries.hour")
-    zeros = F.transform(absent, lambda at: F.struct(at.alias("hour"), F.lit(0.0).alias("anomaly")))
-    row = F.sort_array(F.concat("entries", zeros))["anomaly"]
+    all_hours = F.split(F.lit(",".join(map(str, hours))), ",").cast("array<bigint>")
+    row = dense(F.col("entries"), all_hours, 0.0)
     return MLUtils.convertVectorColumnsFromML(series.select(array_to_vector(row).alias("row")))
 
 

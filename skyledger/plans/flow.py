@@ -77,7 +77,7 @@ def repair_gaps(warehouse: Warehouse, provider_values: DataFrame, now: datetime)
     history = warehouse.history
     stored = history.read(history.days_of(served)).select("latitude", "longitude", "validdate")
     missing = served.join(stored.toDF(*OBSERVATION_KEY), list(OBSERVATION_KEY), "left_anti")
-    rows_loaded = warehouse.staging.append(missing)
+    rows_loaded = warehouse.staging.append(missing).count()
     log.info("Staged %d missing observations up to %s", rows_loaded, window.end)
     process_staging(warehouse)
     return RunReport(recovered, window, rows_loaded)
@@ -108,7 +108,7 @@ def load_staging(
     warehouse: Warehouse, provider_values: DataFrame, window: LoadWindow, now: datetime
 ) -> int:
     """The load task: append the window's observations to staging and return their number."""
-    appended = warehouse.staging.append(fetch(warehouse, provider_values, window, now))
+    appended = warehouse.staging.append(fetch(warehouse, provider_values, window, now)).count()
     log.info("Appended %d rows for %s to %s to staging", appended, window.start, window.end)
     return appended
 

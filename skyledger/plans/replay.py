@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
-from skyledger.schemas import BIGINT, DATE, HISTORY, INT, declare
+from skyledger.schemas import BIGINT, DATE, HISTORY, INT, OBSERVATION_KEY, declare
 from skyledger.session import concurrently, materialize, small_frame
 from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
@@ -32,13 +32,14 @@ def replay_loads(warehouse: Warehouse, archive: DataFrame, attempts: int = 1) ->
     Returns what each application did. With several `attempts` each week is applied that often,
     which shows that only the first inserts or changes anything.
     """
-    history = warehouse.history
-    week = utc.week_start(F.col("load_timestamp").cast("date"))
-    touched = archive.select(week, utc.date_of("validdate")).distinct().collect()
+    history, week = warehouse.history, F.col("week")
+    loads = archive.withColumn("week", utc.week_start(F.col("load_timestamp").cast("date")))
+    deltas = materialize(latest_per_key(loads, ["week", *OBSERVATION_KEY], "load_timestamp"), "week")
+    touched = deltas.select(week, utc.date_of("validdate")).distinct().collect()
     report = []
     for monday in sorted({monday for monday, _ in touched}):
         days = {day for loaded, day in touched if loaded == monday}
-        delta = materialize(models.history_rows(archive.where(week == monday)))
+        delta = models.history_rows(deltas.where(week == monday))
         for attempt in range(1, attempts + 1):
             report.append((monday, attempt, *_apply(history, delta, days)))
     return small_frame(warehouse.spark, report, _REPORT)
@@ -80,9 +81,9 @@ def restart_drill(warehouse: Warehouse) -> None:
 def history_by_day(history: DataFrame, staged: DataFrame) -> DataFrame:
     """Per UTC day: the history rows, how many of them came from `staged`, and the latest load."""
     version = ["weather_data_id", "load_timestamp"]
-    delivered = models.history_rows(staged).select(*version, F.lit(True).alias("pending"))
+    delivered = models.history_rows(models.latest_versions(staged))
     return (
-        history.join(delivered, version, "left")
+        history.join(delivered.select(*version, F.lit(True).alias("pending")), version, "left")
         .groupBy(utc.date_of("validdate").alias("obs_date"))
         .agg(
             F.count("*").alias("history_rows"),

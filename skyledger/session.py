@@ -41,7 +41,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared.rstrip("/")).temporary("skyledger-").path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write `rows` to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer
@@ -49,10 +49,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Hash `rows` over all shuffle partitions, ahead of work that is heavy for its bytes.
+
+    Adaptive execution would merge partitions that look small; it leaves these as they are.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *columns)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A few local rows as a relation of known size that needs no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

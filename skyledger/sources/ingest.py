@@ -57,7 +57,7 @@ def _ingest(warehouse: Warehouse, parsed: DataFrame, rejects: Table) -> Ingested
     accepted, refused = split_parsed(parsed, rejects)
     appended, rejected, _ = concurrently(
         warehouse.spark,
-        lambda: warehouse.staging.append(accepted.select(STAGING.names)),
+        lambda: warehouse.staging.append(accepted.select(STAGING.names)).count(),
         refused.count,
         lambda: rejects.upsert(refused),
     )

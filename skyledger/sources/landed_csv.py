@@ -9,14 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
-from skyledger.schemas import COORDINATE, MEASURES, OBSERVATION_KEY, STAGING, SYMBOL, VALUE_COLUMNS
-from skyledger.session import materialize
+from skyledger.schemas import STAGING
+from skyledger.session import materialize, spread
 from skyledger.sources import wide
 
 LINES_PER_CHUNK = 1_000
 
-_DECIMAL = r"\A-?\d+(\.\d+)?\z"
-_WHOLE_DECIMAL = r"\A(-?\d+)(\.0+)?\z"
+_NOTATION = wide.Notation(
+    number=lambda text: F.when(text.rlike(r"\A-?\d+(\.\d+)?\z"), text.cast("double")),
+    whole_number=lambda text: F.when(
+        text.rlike(r"\A-?\d+(\.0+)?\z"), F.substring_index(text, ".", 1).try_cast("bigint")
+    ),
+    instant=utc.parse_iso,
+)
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -36,32 +41,15 @@ def parse_files(files: DataFrame) -> DataFrame:
     Accepted lines have `file_id`, `line_no` and the staging columns. The others have a `reason`
     and keep their `text`; `line_no` is null where the whole file was refused.
     """
-    measures = [m.column for m in MEASURES]
-    raw = {name: f"{name}_text" for name in (*OBSERVATION_KEY, *VALUE_COLUMNS)}
-    values = {name: _decimal(F.col(raw[name])) for name in (*COORDINATE, *measures)}
-    values["validdate"] = utc.parse_iso(F.col(raw["validdate"]))
-    values[SYMBOL] = F.regexp_extract(raw[SYMBOL], _WHOLE_DECIMAL, 1).try_cast("bigint")
-
-    def unreadable(name: str) -> Column:
-        return (F.col(raw[name]) != "") & F.col(name).isNull()
-
-    reason = (
-        F.when(F.col("status") != "ok", F.col("status"))
-        .when(F.size("cells") != F.size("header"), "wrong_cell_count")
-        .when(F.col("lat").isNull() | F.col("lon").isNull(), "bad_coordinate")
-        .when(F.col("validdate").isNull(), "bad_time")
-        .when(F.greatest(*map(unreadable, measures)), "bad_value")
-        .when(unreadable(SYMBOL), "bad_symbol")
-    )
-    return (
+    ragged = F.array_size("cells") != F.size("header")
+    cells = F.transform(F.split("line", ","), lambda cell: F.when(cell != "", cell))
+    lines = (
         _numbered_lines(_with_header(files))
-        .withColumn("cells", F.when(F.col("status") == "ok", F.split("line", ",")))
-        .withColumns({text: wide.under(name, "cells") for name, text in raw.items()})
-        .withColumns({**values, **wide.header_units(), "load_timestamp": F.col("landed_at")})
-        .withColumn("reason", reason)
-        .withColumn("text", F.when(F.col("reason").isNotNull(), F.col("line")))
-        .select("file_id", "line_no", *STAGING.names, "reason", "text")
+        .withColumn("cells", F.when(F.col("status") == "ok", cells))
+        .withColumn("status", F.when(ragged, "wrong_cell_count").otherwise(F.col("status")))
     )
+    parsed = wide.with_staging_columns(lines, _NOTATION, "line")
+    return parsed.selectExpr("file_id", "line_no", *STAGING.names, "reason", "text")
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -117,12 +105,8 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     line_no = F.col("chunk_no") * LINES_PER_CHUNK + F.col("offset") + 2
     return (
         files.select(*about, F.posexplode_outer(chunks).alias("chunk_no", "chunk"))
-        .repartition("file_id", "chunk_no")
+        .transform(spread, "file_id", "chunk_no")
         .select(*about, "chunk_no", F.posexplode_outer("chunk").alias("offset", "line"))
         .where(~readable | (F.col("line") != ""))
         .withColumn("line_no", F.when(readable, line_no))
     )
-
-
-def _decimal(text: Column) -> Column:
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))

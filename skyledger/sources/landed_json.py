@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.functions.measures import whole_number
-from skyledger.operators.merge import latest_per_key
-from skyledger.schemas import COORDINATE, MEASURES, STAGING, SYMBOL
+from skyledger.schemas import STAGING
 from skyledger.sources import wide
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Values are read from their JSON text, in which 5 and "5" differ.
+_NOTATION = wide.Notation(
+    number=lambda text: text.try_cast("double"),
+    whole_number=lambda text: F.coalesce(
+        text.try_cast("bigint"), whole_number(text.try_cast("double"))
+    ),
+    instant=lambda text: utc.parse_iso(F.btrim(text, F.lit('"'))),
+)
+
 
 def parse_records(records: DataFrame) -> DataFrame:
     """One row per `record_id`, however often it was delivered.
@@ -18,62 +26,43 @@ def parse_records(records: DataFrame) -> DataFrame:
     Accepted records have the staging columns. The others have a `reason` and keep their payload
     as `text`.
     """
-    measures = [m.column for m in MEASURES]
-    values = {name: number(name) for name in (*COORDINATE, *measures)}
-    values["validdate"] = instant("validdate")
-    values[SYMBOL] = F.coalesce(_member(SYMBOL).try_cast("bigint"), whole_number(number(SYMBOL)))
-
-    def unreadable(name: str) -> Column:
-        return (_member(name) != "null") & F.col(name).isNull()
-
-    reason = (
-        F.when(F.col("header").isNull(), "not_an_object")
-        .when(F.col("status") != "ok", F.col("status"))
-        .when(F.col("lat").isNull() | F.col("lon").isNull(), "bad_coordinate")
-        .when(F.col("validdate").isNull(), "bad_time")
-        .when(F.greatest(*map(unreadable, measures)), "bad_value")
-        .when(unreadable(SYMBOL), "bad_symbol")
-    )
-    objects = with_members(latest_per_key(records, ["record_id"], "landed_at"))
-    return (
-        wide.with_header_check(objects.withColumnRenamed("names", "header"), ignore_case=False)
-        .withColumns({**values, **wide.header_units(), "load_timestamp": F.col("landed_at")})
-        .withColumn("reason", reason)
-        .withColumn("text", F.when(F.col("reason").isNotNull(), F.col("payload")))
-        .select("record_id", *STAGING.names, "reason", "text")
+
+    def as_text(value: Column) -> Column:
+        return F.when(~F.is_variant_null(value), F.to_json(value))
+
+    objects = with_members(records.distinct()).withColumns(
+        {"header": F.map_keys("members"), "cells": F.transform(F.map_values("members"), as_text)}
     )
+    status = F.when(F.isnull("header"), "not_an_object").otherwise(F.col("status"))
+    checked = wide.with_header_check(objects, ignore_case=False).withColumn("status", status)
+    parsed = wide.with_staging_columns(checked, _NOTATION, "payload")
+    return parsed.selectExpr("record_id", *STAGING.names, "reason", "text")
 
 
 def with_members(records: DataFrame) -> DataFrame:
-    """Add the payload's keys as `names` and its values, still as JSON text, as `cells`.
-
-    Both are null unless the payload is exactly one JSON object. Repeated keys stay visible, and so
-    does the difference between 5 and "5".
-    """
+    """Add `members`: the payload as a map, repeated keys included, if it is one JSON object."""
     # Spark ignores whatever follows a complete value. Inside an array that must go on to an end
     # mark which the payload cannot foresee, trailing text is an error.
     mark = F.xxhash64("payload").cast("string")
     wrapped = F.concat(F.lit("["), "payload", F.lit(',{"'), mark, F.lit('":0}]'))
-    parts = F.col("parts")
-    complete = F.get(F.map_keys(F.get(parts, 1)), 0) == mark
-    members = F.when(complete, F.get(parts, 0))
+    parts = F.from_json(wrapped, "array<map<string, variant>>", _STRICT_JSON)
+    complete = F.map_contains_key(F.get("parts", 1), mark)
     return (
-        records.withColumn("parts", F.from_json(wrapped, "array<map<string,variant>>", _STRICT_JSON))
-        .withColumn("names", F.map_keys(members))
-        .withColumn("cells", F.transform(F.map_values(members), lambda value: F.to_json(value)))
+        records.withColumn("parts", parts)
+        .withColumn("members", F.when(complete, F.get("parts", 0)))
         .drop("parts")
     )
 
 
 def number(name: str) -> Column:
-    """The member `name` of `with_members` if it is a JSON number, else null."""
-    return _member(name).try_cast("double")
+    """One of the `members` if it is a JSON number, else null."""
+    return _NOTATION.number(_member(name))
 
 
 def instant(name: str) -> Column:
-    """The member `name` of `with_members` if it is a string with a real ISO time, else null."""
-    return utc.parse_iso(F.btrim(_member(name), F.lit('"')))
+    """One of the `members` if it is a string with a real ISO time, else null."""
+    return _NOTATION.instant(_member(name))
 
 
 def _member(name: str) -> Column:
-    return wide.under(name, "cells")
+    return F.to_json(F.try_element_at("members", F.lit(name)))

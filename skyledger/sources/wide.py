@@ -4,6 +4,8 @@ The weather source, landed files and landed messages all deliver this shape. Sta
 value under its bare name, with the unit in a column of its own.
 """
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,16 +14,25 @@ from pyspark.sql import functions as F
 from skyledger.functions import utc
 from skyledger.functions.measures import whole_number
 from skyledger.schemas import (
+    COORDINATE,
     MEASURES,
     OBSERVATION_KEY,
     STAGING,
     SYMBOL,
+    UNIT_COLUMNS,
     VALUE_COLUMNS,
     WALL_CLOCK,
     SchemaError,
 )
 
-_KNOWN_HEADING = rf"\A({'|'.join(OBSERVATION_KEY)}|({'|'.join(VALUE_COLUMNS)}):[^:]*)\z"
+
+@dataclass(frozen=True)
+class Notation:
+    """How a format writes its values. Each function reads a text, or gives null if it cannot."""
+
+    number: Callable[[Column], Column]
+    whole_number: Callable[[Column], Column]
+    instant: Callable[[Column], Column]
 
 
 def staging_rows(batch: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -54,19 +65,23 @@ def with_header_check(rows: DataFrame, ignore_case: bool) -> DataFrame:
         bare = F.substring_index(heading, ":", 1)
         return F.lower(bare) if ignore_case else bare
 
-    def repeats_a_name(heading: Column, index: Column) -> Column:
-        return F.array_position("names", name(heading)) <= index
+    def is_unknown(heading: Column, index: Column) -> Column:
+        bare = F.col("names")[index]
+        known = F.when(heading.contains(":"), bare.isin(*VALUE_COLUMNS))
+        return ~known.otherwise(bare.isin(*OBSERVATION_KEY))
+
+    def is_repeat(heading: Column, index: Column) -> Column:
+        return F.array_position("names", F.col("names")[index]) <= index
 
-    known = f"(?i){_KNOWN_HEADING}" if ignore_case else _KNOWN_HEADING
     faults = {
-        "extra_colon": lambda heading: heading.rlike(":[^:]*:"),
-        "unknown_column": lambda heading: ~heading.rlike(known),
-        "repeated_column": repeats_a_name,
+        "extra_colon": lambda heading: F.substring_index(heading, ":", 2) != heading,
+        "unknown_column": is_unknown,
+        "repeated_column": is_repeat,
     }
-    lacks_key = F.size(F.array_except(F.lit(list(OBSERVATION_KEY)), "names")) > 0
+    has_key = F.least(*(F.array_contains("names", name) for name in OBSERVATION_KEY))
     status = F.coalesce(
         *(F.when(F.col(fault).isNotNull(), fault) for fault in faults),
-        F.when(lacks_key, "missing_key").otherwise("ok"),
+        F.when(has_key, "ok").otherwise("missing_key"),
     )
     return (
         rows.withColumn("names", F.transform("header", name))
@@ -76,14 +91,51 @@ def with_header_check(rows: DataFrame, ignore_case: bool) -> DataFrame:
     )
 
 
-def under(name: str, cells: str) -> Column:
-    """The element of the `cells` array that stands under heading `name`, null if there is none."""
-    return F.get(cells, F.array_position("names", name).cast("int") - 1)
+def with_staging_columns(rows: DataFrame, notation: Notation, text: str) -> DataFrame:
+    """Read the `cells` of rows `with_header_check`; a null cell is a value that was left out.
+
+    Adds the staging columns, stamped with `landed_at`. A row that cannot be accepted also gets a
+    `reason`, and a copy of its `text` column as `text`.
+    """
+
+    def under(wanted: Sequence[str], array: str) -> Column:
+        def element(name: Column) -> Column:
+            return F.get(array, F.array_position("names", name).cast("int") - 1)
+
+        return F.transform(F.lit(list(wanted)), element)
 
+    def filled(array: str) -> Column:
+        return F.size(F.array_compact(array))
 
-def header_units() -> dict[str, Column]:
-    """Staging's unit columns, from each row's checked `header`."""
-    return {m.unit_column: F.substring_index(under(m.column, "header"), ":", -1) for m in MEASURES}
+    measures = [m.column for m in MEASURES]
+    numeric = [*COORDINATE, *measures]
+    time_text, symbol_text = F.col("other_texts")[0], F.col("other_texts")[1]
+    arranged = {
+        "number_texts": under(numeric, "cells"),
+        "other_texts": under(["validdate", SYMBOL], "cells"),
+        "units": F.transform(under(measures, "header"), lambda h: F.substring_index(h, ":", -1)),
+    }
+    parsed = {
+        "numbers": F.transform("number_texts", notation.number),
+        "validdate": notation.instant(time_text),
+        SYMBOL: notation.whole_number(symbol_text),
+        "load_timestamp": F.col("landed_at"),
+    }
+    unpacked = {name: F.col("numbers")[index] for index, name in enumerate(numeric)}
+    unpacked |= {name: F.col("units")[index] for index, name in enumerate(UNIT_COLUMNS)}
+    reason = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(unpacked["lat"].isNull() | unpacked["lon"].isNull(), "bad_coordinate")
+        .when(F.isnull("validdate"), "bad_time")
+        .when(filled("numbers") < filled("number_texts"), "bad_value")
+        .when(F.isnull(SYMBOL) & symbol_text.isNotNull(), "bad_symbol")
+    )
+    return (
+        rows.withColumns(arranged)
+        .withColumns(parsed)
+        .withColumns({**unpacked, "reason": reason})
+        .withColumn("text", F.when(F.isnotnull("reason"), F.col(text)))
+    )
 
 
 def _units_by_name(headings: list[str]) -> dict[str, str]:

@@ -51,17 +51,23 @@ def replay(archive: DataFrame, arrival: str, view: LiveView, deliveries: int = 3
     and resumed from its checkpoint, as it would be if it ran on a schedule.
     """
     spark = archive.sparkSession
-    folder = scratch_folder(spark)
-    inbox, checkpoint = f"{folder}/inbox", f"{folder}/checkpoint"
     arrived = F.unix_seconds(utc.to_instant(F.col(arrival)))
     first, last = archive.select(arrival).distinct().agg(F.min(arrived), F.max(arrived)).first()
     if first is None:
         return view.read()
-    step = (last - first) // deliveries + 1
-    for start in range(first, last + 1, step):
-        since, until = (utc.to_wall_clock(F.timestamp_seconds(F.lit(s))) for s in (start, start + step))
-        due = archive.where((F.col(arrival) >= since) & (F.col(arrival) < until))
-        delivery = due.select(*view.columns)
-        delivery.write.parquet(inbox, mode="append")
-        follow(read_inbox(spark, inbox, delivery.schema), view, checkpoint).awaitTermination()
+    cuts = [first + (last - first) * number // deliveries for number in range(deliveries)]
+    delivery = sum(
+        (F.col(arrival) >= utc.to_wall_clock(F.timestamp_seconds(F.lit(cut)))).cast("int")
+        for cut in cuts
+    )
+
+    folder = scratch_folder(spark)
+    outbox, inbox = Folder(spark, f"{folder}/outbox"), f"{folder}/inbox"
+    sliced = archive.select(*view.columns, delivery.alias("delivery"))
+    sliced.write.parquet(outbox.path, partitionBy="delivery")
+    for name in outbox.names("delivery=*"):
+        if not outbox.publish(name, f"{inbox}/{name}"):
+            raise OSError(f"could not deliver {name} to {inbox}")
+        stream = read_inbox(spark, inbox, sliced.schema)
+        follow(stream, view, f"{folder}/checkpoint").awaitTermination()
     return view.read()

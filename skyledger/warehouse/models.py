@@ -16,15 +16,16 @@ _BUSINESS_NAMES = {
 }
 
 
-def history_rows(staged: DataFrame) -> DataFrame:
-    """The latest-loaded staged row per observation, keyed and under business names."""
+def latest_versions(staged: DataFrame) -> DataFrame:
+    """The latest-loaded staged row per coordinate and time, null matching null."""
     require_schema(staged, STAGING)
-    return (
-        latest_per_key(staged, OBSERVATION_KEY, "load_timestamp")
-        .withColumn("weather_data_id", keys.observation_key(*OBSERVATION_KEY))
-        .withColumnsRenamed(_BUSINESS_NAMES)
-        .selectExpr(*HISTORY.names)
-    )
+    return latest_per_key(staged, OBSERVATION_KEY, "load_timestamp")
+
+
+def history_rows(versions: DataFrame) -> DataFrame:
+    """Staged rows with their surrogate key and under business names."""
+    hashed = versions.withColumn("weather_data_id", keys.observation_key(*OBSERVATION_KEY))
+    return hashed.withColumnsRenamed(_BUSINESS_NAMES).selectExpr(*HISTORY.names)
 
 
 def fact_rows(history: DataFrame, *carried: str) -> DataFrame:

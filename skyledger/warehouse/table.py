@@ -29,6 +29,7 @@ Days = Collection[date | None]
 Audit = Callable[[DataFrame], None]
 
 _DAY = "utc_day"
+_FEW_DAYS = 4
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -99,24 +100,32 @@ class Table:
             return None
         return {row[0] for row in rows.select(self._day(rows)).distinct().collect()}
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows by column name and return their number. No rows leave no trace."""
-        current, appended = self._current(), 0
+    def clustered(self, rows: DataFrame, days: Days | None = None) -> DataFrame:
+        """Arrange rows that span `days` (None: any number) so that they make full-sized files.
 
-        def count(written: DataFrame) -> None:
-            nonlocal appended
-            appended = written.count()
-            if not appended:
+        Every task writes one file per day it holds. For a few days that is fine and nothing is
+        shuffled; otherwise each day's rows are brought together, large days split over tasks.
+        """
+        if self.dated_by is None or (days is not None and len(days) <= _FEW_DAYS):
+            return rows
+        return rows.withColumn("_day", self._day(rows)).hint("rebalance", "_day").drop("_day")
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows by column name and return them as stored. No rows leave no trace."""
+
+        def refuse_nothing(written: DataFrame) -> None:
+            if written.isEmpty():
                 raise _NothingWritten
 
+        current = self._current()
         try:
-            self._commit(current, current.folders, self._clustered(self._conform(rows)), count)
+            written = self._commit(current, current.folders, self._conform(rows), refuse_nothing)
         except _NothingWritten:
-            return 0
-        return appended
+            written = []
+        return self._scan(written).drop(_DAY)
 
     def replace(self, rows: DataFrame, days: Days | None = None) -> None:
-        """Replace the whole table, or just `days`, with `rows`, laid out as they come."""
+        """Replace the whole table, or just `days`, with `rows`."""
         current = self._current()
         self._commit(current, current.split(days)[1], self._conform(rows))
 
@@ -138,7 +147,7 @@ class Table:
         merged = self._conform(delta)
         if touched:
             merged = merge.upsert(self._scan(touched), merged, self.key)
-        self._commit(current, untouched, self._clustered(merged), audit)
+        self._commit(current, untouched, merged, audit)
 
     def upsert_latest(self, delta: DataFrame, *order: str, days: Days | None = None) -> None:
         """Keep the row with the greatest `order` per key, be it stored or in the delta.
@@ -149,7 +158,7 @@ class Table:
         touched, untouched = self._touched(current, delta, days)
         versions = self._scan(touched).unionByName(self._conform(delta))
         merged = merge.latest_per_key(versions, self.key, *order)
-        self._commit(current, untouched, self._clustered(merged))
+        self._commit(current, untouched, self.clustered(merged, days))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention job to expire."""
@@ -193,10 +202,6 @@ class Table:
         require_schema(rows if self.dated_by in names else rows.drop(self.dated_by), self.schema)
         return rows.withColumn(_DAY, self._day(rows)).selectExpr(*names, _DAY)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each day's rows together in full-sized files; large days are split over tasks."""
-        return rows.hint("rebalance", _DAY) if self.dated_by else rows
-
     def _leaves(self, write: str) -> list[str]:
         if self.dated_by is None:
             return [write]
@@ -205,7 +210,7 @@ class Table:
 
     def _commit(
         self, base: _Version, kept: list[str], rows: DataFrame | None, audit: Audit | None = None
-    ) -> None:
+    ) -> list[str]:
         written = []
         with Folder(self.spark, f"{self.path}/data").draft("write=w") as draft:
             if rows is not None:
@@ -216,3 +221,4 @@ class Table:
             draft.write_text("_version.json", json.dumps(kept + written, indent=0))
         if not draft.publish("_version.json", f"{self.path}/versions/{base.number + 1:010}.json"):
             raise ConcurrentChange(f"{self.path} changed while it was being written")
+        return written

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.schemas import STAGING, require_schema
+from skyledger.functions import utc
 from skyledger.session import concurrently
 from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
-from skyledger.warehouse.table import Audit, Days
+from skyledger.warehouse.table import Audit, Days, Table
 
 
 def transform(warehouse: Warehouse) -> None:
@@ -19,19 +19,38 @@ def transform(warehouse: Warehouse) -> None:
 
 
 def merge_observations(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Upsert staged rows into history, then into the date dimension and the fact table."""
-    follow_history(warehouse, upsert_history(warehouse, staged))
+    """Upsert staged rows into history, then into the date dimension and the fact table.
 
-
-def upsert_history(
-    warehouse: Warehouse, staged: DataFrame, audit: Audit | None = None
-) -> Days | None:
-    """Upsert the latest-loaded staged row per key. Returns the days touched, None for all."""
-    require_schema(staged, STAGING)
+    A routine run brings only hours that history does not have yet. Such a delta cannot match a
+    stored key, so it is inserted without reading or rewriting any stored row.
+    """
     history = warehouse.history
-    days = history.days_of(staged) if history.exists() else None
-    history.upsert(models.history_rows(staged), days, audit)
-    return days
+    delta, days = history_delta(history, staged)
+    if days is not None and _only_later_times(staged, history.read(days)):
+        inserted = history.append(delta)
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.facts.append(models.fact_rows(inserted, "validdate")),
+            lambda: warehouse.dates.upsert(models.date_rows(inserted)),
+        )
+    else:
+        history.upsert(delta, days)
+        follow_history(warehouse, days)
+
+
+def upsert_history(warehouse: Warehouse, staged: DataFrame, audit: Audit | None = None) -> None:
+    """Upsert the latest-loaded staged row per key into history alone."""
+    warehouse.history.upsert(*history_delta(warehouse.history, staged), audit)
+
+
+def history_delta(table: Table, staged: DataFrame) -> tuple[DataFrame, Days | None]:
+    """The history rows that `staged` brings to `table`, and their days; None if the table is new.
+
+    Keys are hashed after the last shuffle, since hashes do not compress.
+    """
+    versions = models.latest_versions(staged)
+    days = table.days_of(staged) if table.exists() else None
+    return models.history_rows(table.clustered(versions, days)), days
 
 
 def follow_history(warehouse: Warehouse, days: Days | None) -> None:
@@ -54,10 +73,9 @@ def upsert_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     Returns the `weather_data_id` and `outcome`, 'inserted' or 'updated', of each.
     """
     facts = warehouse.facts
-    days = facts.days_of(staged)
-    delta = models.fact_rows(models.history_rows(staged), "validdate")
+    delta, days = history_delta(facts, staged)
     stored = facts.read(days).select("weather_data_id", F.lit("updated").alias("outcome"))
-    facts.upsert(delta, days)
+    facts.upsert(models.fact_rows(delta, "validdate"), days)
     outcomes = delta.select("weather_data_id").join(stored, "weather_data_id", "left")
     return outcomes.fillna({"outcome": "inserted"})
 
@@ -73,3 +91,10 @@ def replace_list_dimensions(warehouse: Warehouse) -> None:
         lambda: warehouse.units.replace(units),
         lambda: warehouse.conditions.replace(conditions),
     )
+
+
+def _only_later_times(staged: DataFrame, stored: DataFrame) -> bool:
+    """Whether every stored row has a time, and one before all staged times."""
+    first = utc.from_micros(staged.agg(F.min(F.unix_micros("validdate"))).first()[0])
+    time = F.col("validdate")
+    return stored.where(time.isNull() | (time >= utc.literal(first))).select(time).isEmpty()
