@@ -1,8 +1,12 @@
+WITH probes AS MATERIALIZED (
+    SELECT lat, lon, validdate, temperature, lat_b, lon_b
+    FROM readings JOIN distances ON lat = lat_a AND lon = lon_a
+    WHERE distance_km <= 25 AND (lat_a != lat_b OR lon_a != lon_b) AND temperature IS NOT NULL
+)
 SELECT a.lat, a.lon, a.validdate, a.temperature, count(*) AS neighbours,
     median(b.temperature) AS neighbour_median, a.temperature - neighbour_median AS deviation
-FROM readings a
-JOIN distances ON a.lat = lat_a AND a.lon = lon_a
+FROM probes a
 JOIN readings b ON b.lat = lat_b AND b.lon = lon_b AND b.validdate = a.validdate
-WHERE distance_km <= 25 AND (lat_a != lat_b OR lon_a != lon_b) AND b.temperature IS NOT NULL
+WHERE b.temperature IS NOT NULL
 GROUP BY a.lat, a.lon, a.validdate, a.temperature
 HAVING neighbours >= 3 AND round(abs(deviation), 2) > 8

@@ -59,7 +59,8 @@ def write_inputs(folder, tables):
 
 
 def run_sql(folder, statement):
-    with duckdb.connect() as database:
+    """Run a statement in DuckDB. One that outgrows its memory fails instead of spilling."""
+    with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as database:
         database.sql("SET TimeZone = 'UTC'")
         for name in INPUTS:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
