@@ -33,16 +33,31 @@ def by_coordinate_day(observations: DataFrame) -> GroupedData:
 
 
 def summarize_days(staged: DataFrame) -> DataFrame:
-    """Temperature range and mean, precipitation, peak wind and the most frequent symbol."""
+    """Temperature range and mean, precipitation, peak wind and the most frequent symbol.
+
+    Days are first summed up per symbol. That keeps the large step a plain hash aggregate, whereas
+    `mode` would build and serialize a map for every coordinate and day.
+    """
     observed = readings(staged, valid(TEMPERATURE), valid(PRECIPITATION), valid(WIND_SPEED), SYMBOL)
-    return by_coordinate_day(observed).agg(
+    day = utc.date_of("validdate").alias("obs_date")
+    per_symbol = observed.groupBy(*COORDINATE, day, SYMBOL).agg(
         F.count("*").alias("readings"),
-        F.min("temperature").alias("min_temperature"),
-        F.max("temperature").alias("max_temperature"),
-        F.avg("temperature").alias("mean_temperature"),
+        F.min("temperature").alias("coldest"),
+        F.max("temperature").alias("warmest"),
+        F.sum("temperature").alias("degrees"),
+        F.count("temperature").alias("temperatures"),
+        F.sum("precipitation").alias("precipitation"),
+        F.max("wind_speed").alias("wind_speed"),
+    )
+    most_frequent_first = F.when(F.isnotnull(SYMBOL), F.struct(-F.col("readings"), SYMBOL))
+    return per_symbol.groupBy(*COORDINATE_DAY).agg(
+        F.sum("readings").alias("readings"),
+        F.min("coldest").alias("min_temperature"),
+        F.max("warmest").alias("max_temperature"),
+        F.try_divide(F.sum("degrees"), F.sum("temperatures")).alias("mean_temperature"),
         F.sum("precipitation").alias("total_precipitation"),
         F.max("wind_speed").alias("max_wind_speed"),
-        F.mode(SYMBOL, deterministic=True).alias("prevailing_symbol"),
+        F.min_by(SYMBOL, most_frequent_first).alias("prevailing_symbol"),
     )
 
 

@@ -1,4 +1,8 @@
-"""Jobs that analyse the observations in a folder of input tables."""
+"""Jobs that analyse the observations in a folder of input tables.
+
+A reading is the latest-loaded row of a coordinate and time. A value counts only if it is in its
+measure's usual unit and plausible range; see `schemas.MEASURES`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,36 +12,60 @@ from skyledger.warehouse.layout import Warehouse
 
 
 def daily_location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each coordinate's day: temperatures, precipitation, peak wind and main symbol."""
+    """Sum up each coordinate's UTC day.
+
+    Lowest, highest and mean temperature, total precipitation, peak wind and the most frequent
+    symbol, of which the smallest wins a tie.
+    """
     return daily.summarize_days(Inputs(spark, data_dir)["weather_raw"])
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a stored daily summary right when a delta adds, revises or back-fills hours."""
+    """Store a daily summary, then update just the days that pending loads touch.
+
+    One row per touched coordinate and day, with its readings, greatest temperature and
+    precipitation before and after. The stored summary ends up equal to a rebuild.
+    """
     inputs, table = Inputs(spark, data_dir), daily.totals_table(Warehouse.temporary(spark))
     daily.store_totals(table, inputs["weather_raw"])
     return daily.refresh_totals(table, inputs["weather_raw"], inputs["weather_pending"])
 
 
 def degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute daily and accumulated heating and cooling degree days per coordinate."""
+    """Estimate heating and cooling demand from how far daily means are from 18 degrees.
+
+    One row per coordinate and day with at least 18 hourly temperatures, with running totals that
+    never reset.
+    """
     return daily.degree_days(Inputs(spark, data_dir)["weather_raw"])
 
 
 def daily_extreme_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each country's three warmest and three coldest places per day."""
+    """Rank the three warmest and the three coldest listed places per country and day.
+
+    Each comes with its extreme temperature and the first time it was reached. Ties go to the
+    smaller location id.
+    """
     inputs = Inputs(spark, data_dir)
     return daily.extreme_places(inputs["weather_raw"], inputs["location_parameters"])
 
 
 def country_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll weather up by country, year, month and day, with subtotals and a grand total."""
+    """Report weather per country by day, month and year, with all subtotals.
+
+    Readings, distinct coordinates, mean temperature and the share of wet readings. `grain` tells a
+    subtotal from the null country of unlisted coordinates.
+    """
     inputs = Inputs(spark, data_dir)
     return regional.calendar_rollup(inputs["weather_raw"], inputs["location_parameters"])
 
 
 def condition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each weather condition occurs per country, by day and by night."""
+    """Count each weather condition per country, by day and by night.
+
+    `share` is the condition's part of the country's readings. Missing and unlisted symbols form a
+    null condition, so shares add up to 1.
+    """
     inputs = Inputs(spark, data_dir)
     return regional.condition_shares(
         inputs["weather_raw"], inputs["location_parameters"], inputs["weather_conditions"]
@@ -45,80 +73,139 @@ def condition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every observation its trailing 24-hour figures and three-hour pressure tendency."""
+    """Give every reading the figures of the 24 hours that end with it.
+
+    Mean and highest temperature, total precipitation, and the change in pressure over three hours.
+    The span is measured in time, so holes do not stretch it.
+    """
     return series.trailing_day(Inputs(spark, data_dir)["weather_raw"])
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find temperatures far from what is usual for the place and hour of day."""
+    """Find temperatures more than three standard deviations from the usual.
+
+    The usual is the same coordinate at the same hour of day, so an ordinary cold night is not
+    flagged. It needs at least 14 values that are not all equal.
+    """
     return series.anomalies(Inputs(spark, data_dir)["weather_raw"])
 
 
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group wet hours into precipitation events with length, total and peak."""
+    """Join each coordinate's wet readings into events, across pauses of up to three hours.
+
+    One row per event, with its start, end, total and first peak.
+    """
     return series.precipitation_events(Inputs(spark, data_dir)["weather_raw"])
 
 
 def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how likely each weather condition is to follow another an hour later."""
+    """Count which condition follows which an hour later, as a Markov chain.
+
+    Day and night symbols with one description are one condition. The probabilities out of each
+    condition add up to 1.
+    """
     inputs = Inputs(spark, data_dir)
     return series.transitions(inputs["weather_raw"], inputs["weather_conditions"])
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each coordinate an unbroken hourly temperature series, bridging short holes."""
+    """Give each coordinate a temperature row for every hour from its first to its last.
+
+    Holes between values at most six hours apart are interpolated and longer ones stay null.
+    `origin` tells which is which.
+    """
     return series.fill_hours(Inputs(spark, data_dir)["weather_raw"])
 
 
 def temperature_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each coordinate's temperatures with a six-hour half-life that respects holes."""
+    """Smooth each coordinate's temperatures exponentially, with a six-hour half-life.
+
+    The past fades by elapsed time, not by rows, so a value from before a long hole counts for
+    little. Later readings never affect earlier ones.
+    """
     return series.smooth(Inputs(spark, data_dir)["weather_raw"])
 
 
 def unlisted_coordinate_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest the nearest listed location for facts whose coordinate is no longer listed."""
+    """Suggest a listed location for each stored coordinate that has none.
+
+    Correcting a coordinate in the list strands the facts at the old one. The nearest location
+    within 100 km is their likely home.
+    """
     inputs = Inputs(spark, data_dir)
     return neighbours.match_unlisted(inputs["weather_raw"], inputs["location_parameters"])
 
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag temperatures that disagree with nearby coordinates at the same time."""
+    """Flag temperatures more than eight degrees from those around them.
+
+    A reading is compared with the median of the other coordinates within 25 km at the same time, if
+    there are at least three.
+    """
     return neighbours.disagreements(Inputs(spark, data_dir)["weather_raw"])
 
 
 def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how alike nearby coordinates' temperatures are, to spot redundant locations."""
+    """Compare the temperatures of coordinates within 25 km of each other.
+
+    One row per pair with at least 48 shared times. Of two that move alike and hardly differ, one
+    could be dropped from the list.
+    """
     return neighbours.correlations(Inputs(spark, data_dir)["weather_raw"])
 
 
 def temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interpolate daily mean temperatures from scattered coordinates onto a regular map grid."""
+    """Map daily mean temperatures onto a quarter-degree grid.
+
+    A node takes the coordinates within 30 km, weighted by inverse squared distance. Nodes without
+    any are left out.
+    """
     return neighbours.interpolate_grid(Inputs(spark, data_dir)["weather_raw"])
 
 
 def location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group listed locations that are nearly the same place, so each group is fetched once."""
+    """Group the listed locations that chains of 2 km or less connect.
+
+    A group is practically one place and need be fetched only once. One row per location, with its
+    group's smallest id and size.
+    """
     return clusters.cluster_locations(Inputs(spark, data_dir)["location_parameters"])
 
 
 def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace precipitation systems as connected regions of wet observations in space and time."""
+    """Follow areas of precipitation as they move from place to place.
+
+    Wet readings belong together if they are within 25 km at one time, or an hour apart at one
+    coordinate. One row per system, with its origin, end, extent and total.
+    """
     return clusters.precipitation_systems(Inputs(spark, data_dir)["weather_raw"])
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate temperature and wind percentiles per country over the whole history."""
+    """Estimate five percentiles of temperature and wind speed per country.
+
+    They make good alert thresholds, and a sketch gets them without sorting the history. An
+    estimate's rank is within 0.05 percent of the true one.
+    """
     inputs = Inputs(spark, data_dir)
     return sketches.country_quantiles(inputs["weather_raw"], inputs["location_parameters"])
 
 
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct coordinates and observations per load day, week and overall."""
+    """Estimate how many coordinates and observations the loads covered.
+
+    A small sketch is stored per load day. Weeks and the total are unions of those, so a reloaded
+    key counts once and no row is read again.
+    """
     table = sketches.coverage_table(Warehouse.temporary(spark))
     table.upsert(sketches.coverage_sketches(Inputs(spark, data_dir)["weather_raw"]))
     return sketches.coverage_estimates(table.read())
 
 
 def approx_hot_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find coordinates with an outsized share of a day's rows, a sign of doubled listings."""
+    """Find coordinates that take about 2 percent or more of a day's staged rows.
+
+    One that does is listed many times over, typically as a geocoder's fallback. Counts are
+    estimated to within 0.1 percent of the day's rows.
+    """
     return sketches.hot_coordinates(Inputs(spark, data_dir)["weather_raw"])

@@ -41,6 +41,15 @@ def unit_key(unit: str, usual: str | None = None) -> Column:
     return F.when(F.col(unit) == usual, F.md5(F.lit(usual))).otherwise(hashed)
 
 
+def fingerprint(*columns: str) -> Column:
+    """64 bits that tell two versions of one row apart, so that only a number need be shuffled.
+
+    Not a key: it is compared with one other fingerprint, never with all those of a table.
+    """
+    # The hash skips nulls, so it also has to be told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def _degrees(column: str) -> Column:
     """An angle as a whole number of nanodegrees, or in full if it has more than nine decimals.
 

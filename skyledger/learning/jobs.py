@@ -13,25 +13,41 @@ TRAINING_CUTOFF = datetime(2025, 1, 27, tzinfo=UTC)
 
 
 def temperature_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one model per coordinate that separates its temperature trend from its daily cycle."""
+    """Split each coordinate's temperatures into a level, a trend and a daily wave.
+
+    One least-squares fit per coordinate with at least 72 hourly values around the clock. `trend` is
+    in degrees per day, and `rmse` is what the fit leaves unexplained.
+    """
     return cycles.fit_cycles(Inputs(spark, data_dir)["weather_raw"])
 
 
 def temperature_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the leading space-time patterns of temperature and the variance each explains."""
+    """Find the five patterns in space and time that temperatures mostly follow.
+
+    Returns each one's singular value and share of the variance. Its weights per coordinate and per
+    hour are stored in the marts.
+    """
     staged = Inputs(spark, data_dir)["weather_raw"]
     return patterns.extract_patterns(Warehouse.temporary(spark), staged)
 
 
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster coordinates into six zones of similar weather."""
+    """Sort coordinates into six zones by their temperature, humidity and precipitation.
+
+    One row per coordinate with at least 48 values of each. Zones are numbered from cold to warm,
+    and reruns give the same ones.
+    """
     return zones.with_zones(zones.climates(Inputs(spark, data_dir)["weather_raw"]))
 
 
 def condition_classifier(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Learn the condition from the measures, to fill in missing or unlisted symbols."""
+    """Predict the weather condition from the measures, where the symbol is unusable.
+
+    Returns the unlabelled readings, and all readings from `cutoff` on, whose labels show how often
+    the model is right.
+    """
     inputs = Inputs(spark, data_dir)
     return conditions.classify(inputs["weather_raw"], inputs["weather_conditions"], cutoff)
 
@@ -39,17 +55,29 @@ def condition_classifier(
 def temperature_forecast_backtest(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Train a six-hour-ahead temperature model and test it on the time after the cutoff."""
+    """Forecast temperatures six hours ahead and compare them with what came.
+
+    The model learns from the time before `cutoff`. Each later case comes with the `baseline` of
+    assuming no change, which a forecast has to beat.
+    """
     return forecasts.forecast_temperature(Inputs(spark, data_dir)["weather_raw"], cutoff)
 
 
 def rain_probability(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Learn the chance of precipitation three hours ahead and test it after the cutoff."""
+    """Forecast the chance of precipitation three hours ahead, beside what came.
+
+    A logistic model learns from the time before `cutoff` how rain, cloud, humidity and pressure and
+    their last changes lead to a wet hour.
+    """
     return forecasts.forecast_rain(Inputs(spark, data_dir)["weather_raw"], cutoff)
 
 
 def unusual_weather_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every observation by how unusual its combination of measures is for its place."""
+    """Score every reading by how oddly its measures combine for its place.
+
+    Ordinary weather scores about 1. Above 3 a reading `needs_review`, and `leading_measure` names
+    the value to look at first.
+    """
     return unusual.score_observations(Inputs(spark, data_dir)["weather_raw"])

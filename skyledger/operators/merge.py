@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A million surrogate keys take about 100 MB as a broadcast hash table.
+MAX_BROADCAST_KEYS = 1_000_000
+
 _FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp", "timestamp_ntz"}
 
 

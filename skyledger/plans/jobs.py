@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans import flow, locations, replay
+from skyledger.plans.preview import preview_run
 from skyledger.plans.window import SettingError, decide_windows, resolve_window, with_past_marks
 from skyledger.schemas import LISTS
 from skyledger.session import concurrently
@@ -31,7 +32,11 @@ _FETCH_LISTS = ("location_parameters", "data_parameters")
 
 
 def staging_load(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Fetch the last 48 hours for the active locations and parameters into staging."""
+    """Run the load task alone, for the 48 hours that the source keeps.
+
+    Returns staging afterwards: one wide row per active coordinate and served time, with the units
+    of the active parameters and `now` as its load time.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     warehouse.replace_lists(inputs.select(*_FETCH_LISTS))
     window = resolve_window(spark, _ALL_THE_SOURCE_KEEPS, None, now)
@@ -40,7 +45,11 @@ def staging_load(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TI
 
 
 def first_run(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Run the flow on an empty warehouse, loading the configured default number of hours."""
+    """Run the flow on an empty warehouse, going back the configured default hours.
+
+    Both ends of the window count, so a setting of 24 loads 25 hours. An unusable setting is logged
+    by name and loads nothing. Returns the stored facts with their place and time.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     warehouse.replace_lists(inputs.select(*LISTS))
     stored = window_settings(warehouse.configuration_parameters.read())
@@ -54,7 +63,11 @@ def first_run(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME)
 
 
 def incremental_run(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Run the routine flow: load the hours after the high-water mark and merge them."""
+    """Run the flow as a schedule would, on a warehouse that holds the archive.
+
+    It loads from one hour after the high-water mark up to the present hour. Stored facts are not
+    rewritten, and a second run adds nothing. Returns all stored facts with their place and time.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = _running_warehouse(inputs, DIMENSION_LISTS)
     flow.run_flow(warehouse, inputs["provider_values"], now, _ROUTINE)
@@ -68,7 +81,11 @@ def backfill_run(
     start: str = "2025-02-02 04:45:00",
     end: str = "2025-02-02 09:10:00",
 ) -> DataFrame:
-    """Run the flow for an explicit window, reloading past hours over what is stored."""
+    """Run the flow for the hours from `start` to `end`, on top of the archive.
+
+    What the source serves now replaces what was stored for those hours, and gets a new load time.
+    Returns all stored facts with their place and time.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = _running_warehouse(inputs, DIMENSION_LISTS)
     flow.backfill(warehouse, inputs["provider_values"], now, start, end)
@@ -78,7 +95,11 @@ def backfill_run(
 def failed_run_recovery(
     spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Run the flow after a stop: process what was left in staging, then load the new hours."""
+    """Run the flow on a warehouse whose last run stopped with rows in staging.
+
+    The leftover is merged first. Only then is the high-water mark read, so its hours are not
+    fetched again. Returns all stored facts with their place and time.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = _running_warehouse(inputs, DIMENSION_LISTS)
     warehouse.staging.append(inputs["weather_pending"])
@@ -87,7 +108,11 @@ def failed_run_recovery(
 
 
 def gap_repair_run(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Fill the holes behind the high-water mark from the source and list the added facts."""
+    """Fetch the observations behind the high-water mark that were never stored.
+
+    Routine runs do not look back, so they miss hours that came late and the past of newly active
+    locations. Stored rows are left alone. Returns just the added facts.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = _running_warehouse(inputs, _FETCH_LISTS)
     days = warehouse.facts.days_of(inputs["provider_values"])
@@ -98,13 +123,21 @@ def gap_repair_run(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_
 
 
 def load_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild history week by week, applying each delta twice to show that repeats are harmless."""
+    """Rebuild history from the archive week by week, applying each week twice.
+
+    One row per week and attempt counts the keys inserted, met again and changed, and the size of
+    history. Second attempts insert and change nothing, which is what makes any merge safe to retry.
+    """
     archive = Inputs(spark, data_dir)["weather_raw"]
     return replay.replay_loads(Warehouse.temporary(spark), archive, attempts=2)
 
 
 def interrupted_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a merge in mid-write, restart it, and describe the stored history by day."""
+    """Rehearse a crash: stop a merge in mid-write and start it again.
+
+    The restart uses only what is stored. One row per day gives the rows in history, how many of
+    them came from the pending loads and the latest load time, all as if nothing had happened.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     concurrently(
         spark,
@@ -116,21 +149,35 @@ def interrupted_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_seed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply edits to the location list and report what changed and which facts are orphaned."""
+    """Apply the waiting edits to the location list and rebuild its dimension.
+
+    Only the latest edit of an id counts. One row per old or new id tells whether it was added,
+    removed or changed, and how many facts lie at a coordinate that thereby left the list.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     warehouse.replace_lists(inputs.select("location_parameters"))
     return locations.refresh_locations(warehouse, inputs["location_edits"], inputs["weather_raw"])
 
 
 def load_window_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the load window of every past trigger, or the rule that refused it."""
+    """Explain every past trigger: the hours it loaded, or why it loaded none.
+
+    Each trigger is judged by its own settings and by the high-water mark of its day. A window is
+    refused if a setting is unreadable, if it is inverted, if it reaches into the future or if it
+    holds nothing new.
+    """
     inputs = Inputs(spark, data_dir)
     decided = decide_windows(with_past_marks(inputs["run_triggers"], inputs["weather_raw"]))
-    return decided.select("run_id", "mark", "mode", "outcome", "window_start", "window_end", "hours")
+    window = ("window_start", "window_end", "hours")
+    return decided.select("run_id", "mark", "mode", "outcome", *window)
 
 
 def request_grid(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """List every coordinate, hour and parameter code that a first run would ask the source for."""
+    """List what a first run would ask the source for, to size it before it is billed.
+
+    One row per active coordinate, hour of the window and parameter code. Settings that give no
+    window give no rows.
+    """
     inputs = Inputs(spark, data_dir)
     settings = window_settings(inputs["configuration_parameters"])
     try:
@@ -141,6 +188,19 @@ def request_grid(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TI
     return provider.requests(inputs["location_parameters"], inputs["data_parameters"], window)
 
 
+def next_run_preview(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Tell what the next run would do, without loading anything.
+
+    One row: the rows waiting in staging, the high-water mark before and after they are merged, the
+    window or the rule that refuses it, the active parameter codes and the number of rows to expect.
+    """
+    inputs = Inputs(spark, data_dir)
+    lists = inputs.select("configuration_parameters", *_FETCH_LISTS)
+    return preview_run(inputs["weather_raw"], inputs["weather_pending"], now, **lists)
+
+
 def _running_warehouse(inputs: Inputs, lists: tuple[str, ...]) -> Warehouse:
     """A warehouse with the given lists that has merged all of `weather_raw`."""
     warehouse = Warehouse.temporary(inputs.spark)

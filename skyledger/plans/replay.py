@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from skyledger.functions import utc
 from skyledger.operators.merge import latest_per_key
 from skyledger.schemas import BIGINT, DATE, HISTORY, INT, OBSERVATION_KEY, declare
-from skyledger.session import concurrently, materialize, small_frame
+from skyledger.session import materialize, small_frame
 from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.star import NATURAL_KEY
-from skyledger.warehouse.table import Days, Table
 from skyledger.warehouse.transform import upsert_history
 
 log = logging.getLogger(__name__)
 
+_COUNTS = ("inserted", "updated", "changed")
 _REPORT = declare(
-    week_start=DATE, attempt=INT, inserted=BIGINT, updated=BIGINT, changed=BIGINT, history_rows=BIGINT
+    week_start=DATE, attempt=INT, **dict.fromkeys(_COUNTS, BIGINT), history_rows=BIGINT
 )
 _NOT_CONTENT = ("weather_data_id", *NATURAL_KEY, "load_timestamp")
 
@@ -31,32 +31,46 @@ def replay_loads(warehouse: Warehouse, archive: DataFrame, attempts: int = 1) ->
     """Upsert archived staging rows into history a week of loads at a time, oldest first.
 
     Returns what each application did. With several `attempts` each week is applied that often,
-    which shows that only the first inserts or changes anything.
+    which shows that only the first inserts or changes anything. A delta that history already holds
+    in full rewrites no file.
     """
     history, week = warehouse.history, F.col("week")
     loads = archive.withColumn("week", utc.week_start(F.col("load_timestamp").cast("date")))
-    deltas = materialize(latest_per_key(loads, ["week", *OBSERVATION_KEY], "load_timestamp"), "week")
+    latest = latest_per_key(loads, [*OBSERVATION_KEY, "week"], "load_timestamp")
+    deltas = materialize(history.clustered(latest), partition_by="week")
     touched = deltas.select(week, utc.date_of("validdate")).distinct().collect()
-    report = []
+    report, size = [], history.read().count()
     for monday in sorted({monday for monday, _ in touched}):
         days = {day for loaded, day in touched if loaded == monday}
         delta = models.history_rows(deltas.where(week == monday))
         for attempt in range(1, attempts + 1):
-            report.append((monday, attempt, *_apply(history, delta, days)))
+            effect = merge_effect(history.read(days), delta).first()
+            if effect.inserted or effect.changed or effect.restamped:
+                history.upsert(delta, days, effect.inserted + effect.updated)
+                size = history.read().count()
+            report.append((monday, attempt, *(effect[name] for name in _COUNTS), size))
     return small_frame(warehouse.spark, report, _REPORT)
 
 
 def merge_effect(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """How many history rows of `delta` are `inserted`, `updated` and, of the latter, `changed`."""
+    """How many history rows of `delta` an upsert would have `inserted` and `updated`.
+
+    Of the latter, `changed` differ in a value or unit and `restamped` in their load time.
+    """
     content = F.struct(*(name for name in HISTORY.names if name not in _NOT_CONTENT))
-    old, new = F.col("old"), F.col("new")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        loaded = F.col("load_timestamp").alias(f"{name}_load")
+        return rows.select("weather_data_id", content.alias(name), loaded)
+
     return (
-        delta.select("weather_data_id", content.alias("new"))
-        .join(stored.select("weather_data_id", content.alias("old")), "weather_data_id", "left")
-        .agg(
-            F.count_if(old.isNull()).alias("inserted"),
-            F.count(old).alias("updated"),
-            F.count_if(old != new).alias("changed"),
+        side(delta, "new")
+        .join(side(stored, "old"), "weather_data_id", "left")
+        .selectExpr(
+            "count_if(old is null) as inserted",
+            "count(old) as updated",
+            "count_if(old != new) as changed",
+            "count_if(old_load != new_load) as restamped",
         )
     )
 
@@ -92,14 +106,3 @@ def history_by_day(history: DataFrame, staged: DataFrame) -> DataFrame:
             F.max("load_timestamp").alias("latest_load"),
         )
     )
-
-
-def _apply(history: Table, delta: DataFrame, days: Days) -> tuple[int, ...]:
-    effect = merge_effect(history.read(days), delta)
-
-    def upsert_and_count() -> int:
-        history.upsert(delta, days)
-        return history.read().count()
-
-    counts, size = concurrently(history.spark, effect.first, upsert_and_count)
-    return (*counts, size)

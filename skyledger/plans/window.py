@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.operators.running import with_max_before
-from skyledger.schemas import TEXT, declare
+from skyledger.schemas import INSTANT, declare
 from skyledger.session import materialize, small_frame
 from skyledger.sources.provider import LoadWindow
 from skyledger.sources.settings import DEFAULT_HOURS, END, START, WindowSettings
@@ -20,7 +20,7 @@ from skyledger.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
 
-_SETTING_COLUMNS = declare(**{name.lower(): TEXT for name in (START, END, DEFAULT_HOURS)})
+_SETTING_COLUMNS = [name.lower() for name in (START, END, DEFAULT_HOURS)]
 
 
 class SettingError(ValueError):
@@ -36,10 +36,8 @@ def resolve_window(
     spark: SparkSession, settings: WindowSettings, mark: datetime | None, now: datetime
 ) -> LoadWindow | None:
     """The window of one run, or None if there is nothing to load."""
-    texts = (settings.start, settings.end, settings.default_hours)
-    trigger = small_frame(spark, [texts], _SETTING_COLUMNS).withColumns(
-        {"mark": utc.literal(mark), "triggered_at": utc.to_wall_clock(utc.literal(now))}
-    )
+    known_mark = small_frame(spark, [(mark,)], declare(mark=INSTANT))
+    trigger = as_trigger(known_mark, settings, now)
     bounds = map(F.unix_micros, ("window_start", "window_end"))
     decided = decide_windows(trigger).select("mode", "outcome", "unreadable", *bounds)
     mode, outcome, unreadable, start, end = decided.first()
@@ -55,13 +53,20 @@ def resolve_window(
     return LoadWindow(utc.from_micros(start), utc.from_micros(end))
 
 
+def as_trigger(rows: DataFrame, settings: WindowSettings, now: datetime) -> DataFrame:
+    """Add the columns of a trigger that fires `now` with the given settings."""
+    texts = (settings.start, settings.end, settings.default_hours)
+    columns = {name: F.lit(text).cast("string") for name, text in zip(_SETTING_COLUMNS, texts)}
+    return rows.withColumns({**columns, "triggered_at": utc.to_wall_clock(utc.literal(now))})
+
+
 def decide_windows(triggers: DataFrame) -> DataFrame:
     """Decide the window of each trigger from its time, its `mark` and its three settings.
 
     Adds `mode`, `outcome`, the name of an `unreadable` setting, and for outcome 'load' the
     `window_start`, `window_end` and number of `hours`, ends included.
     """
-    start_text, end_text, hours_text = map(F.col, _SETTING_COLUMNS.names)
+    start_text, end_text, hours_text = map(F.col, _SETTING_COLUMNS)
     mode, start, end, now = map(F.col, ("mode", "start", "end", "now"))
     explicit, loads = mode == "explicit", F.col("outcome") == "load"
     default_hours = F.when(hours_text.rlike(r"\A\d{1,6}\z"), hours_text.try_cast("bigint"))

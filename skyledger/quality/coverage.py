@@ -1,14 +1,17 @@
-"""How completely the active locations have been loaded."""
+"""How completely, and how promptly, the active locations have been loaded."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.functions.measures import NO_VALUE
-from skyledger.schemas import COORDINATE, VALUE_COLUMNS
+from skyledger.operators.running import with_max_before
+from skyledger.schemas import COORDINATE, OBSERVATION_KEY, VALUE_COLUMNS
 from skyledger.session import materialize
 from skyledger.warehouse.readings import active, hourly_readings, keyed, places
 
+_HOURS_PER_BLOCK = 10_000
+
 
 def location_marks(staged: DataFrame, location_parameters: DataFrame) -> DataFrame:
     """Per active coordinate: its own high-water mark and its lag behind the shared one."""
@@ -34,11 +37,7 @@ def location_marks(staged: DataFrame, location_parameters: DataFrame) -> DataFra
 
 def hour_gaps(staged: DataFrame, location_parameters: DataFrame) -> DataFrame:
     """Each maximal run of hours that an active coordinate lacks within the loaded period."""
-    hours = (
-        keyed(staged)
-        .where(utc.on_the_hour("validdate"))
-        .select(*COORDINATE, utc.slot("validdate", utc.HOUR).alias("hour"))
-    )
+    hours = _loaded_hours(staged)
     period = hours.agg(F.min("hour"), F.max("hour")).first()
     first, last = (F.lit(hour).cast("bigint") for hour in period)
     wanted = places(active(location_parameters)).select(*COORDINATE)
@@ -67,6 +66,70 @@ def hour_gaps(staged: DataFrame, location_parameters: DataFrame) -> DataFrame:
     )
 
 
+def outages(
+    staged: DataFrame, location_parameters: DataFrame, min_coverage: float = 0.5
+) -> DataFrame:
+    """Each run of hours that fewer than `min_coverage` of the active coordinates have.
+
+    The bounds are written the way the flow takes an explicit window. The period looked at runs
+    from the first to the last hour that any active coordinate has.
+    """
+    wanted = places(active(location_parameters)).select(*COORDINATE)
+    coordinates = wanted.count()
+    hour, present = F.col("hour"), F.col("count")
+    covered = F.when(present >= coordinates * min_coverage, hour)
+    per_hour = materialize(
+        _loaded_hours(staged)
+        .distinct()
+        .join(wanted, list(COORDINATE))
+        .groupBy("hour")
+        .count()
+        .withColumns({"covered": covered, "block": F.floor(hour / _HOURS_PER_BLOCK)})
+    )
+    start, end = F.col("start"), F.col("end")
+
+    def as_setting(bound: Column) -> Column:
+        return utc.to_wall_clock(utc.slot_start(bound, utc.HOUR)).cast("string")
+
+    # Each group is the thin hours after a covered one, and the covered hour that ends them.
+    return (
+        with_max_before(per_hour, "last_covered", "covered", ["hour"])
+        .groupBy("last_covered")
+        .agg(
+            F.coalesce(F.col("last_covered") + 1, F.min(hour)).alias("start"),
+            F.coalesce(F.max("covered") - 1, F.max(hour)).alias("end"),
+            F.sum(F.when(F.isnull("covered"), present).otherwise(0)).alias("present"),
+        )
+        .where(start <= end)
+        .select(
+            as_setting(start).alias("start_datetime_utc"),
+            as_setting(end).alias("end_datetime_utc"),
+            (end - start + 1).alias("hours"),
+            ((end - start + 1) * coordinates - F.col("present")).alias("missing_observations"),
+        )
+    )
+
+
+def freshness(staged: DataFrame, promised_hours: float = 12.0) -> DataFrame:
+    """Per UTC day: how long its observations took to be loaded first, and its last reload."""
+    wait = utc.elapsed("validdate", utc.to_instant(F.col("first_load")), utc.HOUR)
+    loads = (F.min("load_timestamp").alias("first_load"), F.max("load_timestamp").alias("last"))
+    return (
+        keyed(staged)
+        .groupBy(*OBSERVATION_KEY)
+        .agg(*loads)
+        .withColumn("wait", wait)
+        .groupBy(utc.date_of("validdate").alias("obs_date"))
+        .agg(
+            F.count("*").alias("observations"),
+            F.count_if(F.col("wait") > promised_hours).alias("overdue"),
+            F.avg("wait").alias("mean_wait_hours"),
+            F.max("wait").alias("max_wait_hours"),
+            F.max("last").alias("settled_at"),
+        )
+    )
+
+
 def completeness(staged: DataFrame, location_parameters: DataFrame) -> DataFrame:
     """Per country and day: hourly observations `expected`, `present` and `complete`.
 
@@ -95,3 +158,9 @@ def completeness(staged: DataFrame, location_parameters: DataFrame) -> DataFrame
         .agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in ("expected", "present", "complete")))
         .withColumn("coverage", F.col("present") / F.col("expected"))
     )
+
+
+def _loaded_hours(staged: DataFrame) -> DataFrame:
+    """The coordinate and `hour` number of each staged row on a whole hour, repeats included."""
+    on_the_hour = keyed(staged).where(utc.on_the_hour("validdate"))
+    return on_the_hour.select(*COORDINATE, utc.slot("validdate", utc.HOUR).alias("hour"))

@@ -12,7 +12,11 @@ from skyledger.warehouse.layout import Warehouse
 
 
 def constraint_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the six tables and run all 27 not-null and unique checks on them."""
+    """Build the six tables from the archive and test their 27 constraints.
+
+    One row per not-null or unique check, with its number of failures. All checks run, whatever
+    fails.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
 
     def build_list_dimensions() -> None:
@@ -28,7 +32,11 @@ def constraint_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_staged_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List keys that break staging's rule of one record per key within a load."""
+    """List the observations that one load delivered more than once.
+
+    They point at locations that are listed twice. One row per table, load and key, with its number
+    of copies. A key that returns in a later load is a reload and not listed.
+    """
 
     def duplicates(name: str) -> DataFrame:
         found = staged.duplicate_keys(Inputs(spark, data_dir)[name])
@@ -38,13 +46,21 @@ def duplicate_staged_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the locations, symbols and units that facts refer to but no dimension holds."""
+    """Find the coordinates, symbols and units that facts use and no list holds.
+
+    Foreign keys are hashed rather than looked up, so nothing fails when one dangles. One row per
+    missing value, with how many facts use it and when they were observed.
+    """
     inputs = Inputs(spark, data_dir)
     return staged.orphans(inputs["weather_raw"], **inputs.select(*DIMENSION_LISTS))
 
 
 def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split staged rows into a clean table and a quarantine, and list the latter with reasons."""
+    """Split staged rows into a clean table and a quarantine, and list the latter.
+
+    A row is held back if its key is incomplete, off the globe, off the hour or later than its load,
+    or if a unit or its symbol is unlisted. `reasons` names every rule it breaks.
+    """
     inputs = Inputs(spark, data_dir)
     checked = staged.with_broken_rules(
         inputs["weather_raw"], inputs["data_parameters"], inputs["weather_conditions"]
@@ -54,63 +70,134 @@ def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every load how many keys it inserted, revised or reloaded, and how many were late."""
+    """Account for every load: what it brought and what that did to history.
+
+    One row per load counts its rows and keys, the keys that were new, changed or merely repeated,
+    and the new ones that came after later hours had been loaded.
+    """
     return revisions.audit_loads(Inputs(spark, data_dir)["weather_raw"])
 
 
 def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log every measure that a reload overwrote, with its old and new value."""
+    """Log every value that a reload overwrote.
+
+    History keeps only the last version, so this is the place to see what the source corrected. One
+    row per observation, load and measure, with the old and new value and unit.
+    """
     return revisions.revisions(Inputs(spark, data_dir)["weather_raw"])
 
 
 def reading_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every version of each observation with the period in which the warehouse held it."""
+    """Store each observation's successive versions, to answer what was known when.
+
+    A reload that changes nothing extends the current version. One row per version, valid from
+    `known_from` until `known_until`, which is null for the current one.
+    """
     table = revisions.versions_table(Warehouse.temporary(spark))
     table.replace(revisions.versions(Inputs(spark, data_dir)["weather_raw"]))
     return table.read()
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every disagreement between stored history and what the source serves today."""
+    """Compare the stored readings with what the source serves for the same hours.
+
+    One row per value that is stored but not served, served but not stored, stored in another unit
+    or different. Many differences call for a back-fill.
+    """
     inputs = Inputs(spark, data_dir)
     return revisions.reconcile(inputs["weather_raw"], inputs["provider_values"])
 
 
 def location_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each active coordinate lags behind the high-water mark that drives loading."""
+    """Show each active coordinate's own latest time beside the shared one.
+
+    Runs continue from the shared mark, so a coordinate that is hours behind it will not catch up by
+    itself.
+    """
     inputs = Inputs(spark, data_dir)
     return coverage.location_marks(inputs["weather_raw"], inputs["location_parameters"])
 
 
 def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every stretch of hours missing at an active coordinate, as windows to back-fill."""
+    """List the runs of hours that each active coordinate lacks.
+
+    `kind` tells a hole inside the series from a late start, an early end and a coordinate that was
+    never loaded.
+    """
     inputs = Inputs(spark, data_dir)
     return coverage.hour_gaps(inputs["weather_raw"], inputs["location_parameters"])
 
 
+def outage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the hours that most active coordinates lack, as windows for a back-fill.
+
+    Such hours were missed by the flow or the source as a whole, not by one station. One row per run
+    of them, with bounds in the form that the flow takes and the number of observations missing.
+    """
+    inputs = Inputs(spark, data_dir)
+    return coverage.outages(inputs["weather_raw"], inputs["location_parameters"])
+
+
+def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long observations take to reach the warehouse.
+
+    One row per day: the mean and longest wait for a first load, how many observations waited more
+    than twelve hours, and when the day was last revised.
+    """
+    return coverage.freshness(Inputs(spark, data_dir)["weather_raw"])
+
+
 def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per country and day how many expected observations were loaded, and loaded whole."""
+    """Compare the hourly observations of each country and day with those expected.
+
+    Every active coordinate should have 24 a day. `complete` counts those with all eight values.
+    Days without any data are listed too.
+    """
     inputs = Inputs(spark, data_dir)
     return coverage.completeness(inputs["weather_raw"], inputs["location_parameters"])
 
 
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each measure per unit: missing values, range, spread and exact percentiles."""
+    """Describe the values of each measure in each unit that it was loaded in.
+
+    Counts of null and unusable values, range, mean, spread and the exact 1st, 50th and 99th
+    percentile show at a glance where units are mixed up or values are absurd.
+    """
     return values.profile(Inputs(spark, data_dir)["weather_raw"])
 
 
 def unit_harmonization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store history that was loaded under changing unit settings in one unit per measure."""
+    """Store all readings in one unit per measure, whatever they were loaded in.
+
+    Values in an unknown unit and no-value markers become null. `converted` counts the values of a
+    reading that had to be converted.
+    """
     table = values.harmonized_table(Warehouse.temporary(spark))
     table.replace(values.harmonize(Inputs(spark, data_dir)["weather_raw"]))
     return table.read()
 
 
 def stuck_temperature_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stretches where a coordinate reports the same temperature hour after hour."""
+    """Find frozen sensors: six or more hours in a row with one exact temperature.
+
+    One row per run. A missing hour ends a run; midnight does not.
+    """
     return values.stuck_runs(Inputs(spark, data_dir)["weather_raw"])
 
 
+def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find single hours that leap more than eight degrees away and straight back.
+
+    Weather does not do that, so the reading is probably faulty even though it is within the
+    plausible range. One row per spike, with the two adjacent temperatures.
+    """
+    return values.spikes(Inputs(spark, data_dir)["weather_raw"])
+
+
 def dew_point_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag observations whose dew point contradicts their temperature and humidity."""
+    """Find readings whose dew point, temperature and humidity cannot all be right.
+
+    The Magnus formula gives the dew point from the other two. One row per reading that is more than
+    2.25 degrees off it.
+    """
     return values.dew_point_conflicts(Inputs(spark, data_dir)["weather_raw"])

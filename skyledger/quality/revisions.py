@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
+from skyledger.functions.keys import fingerprint
 from skyledger.operators.running import with_max_before
 from skyledger.schemas import (
     BIGINT,
@@ -34,12 +35,10 @@ def audit_loads(staged: DataFrame) -> DataFrame:
     A new key is late if an earlier load had already reached its time. Versions are compared by a
     64-bit fingerprint, so only numbers are shuffled.
     """
-    # The hash skips nulls, so it also has to be told where they are.
-    fingerprint = F.xxhash64(*_CONTENT, *map(F.isnull, _CONTENT))
     is_new = F.col("previous").isNull()
     per_time = materialize(
         staged.groupBy(*OBSERVATION_KEY, "load_timestamp")
-        .agg(F.count("*").alias("copies"), F.max(fingerprint).alias("content"))
+        .agg(F.count("*").alias("copies"), F.max(fingerprint(*_CONTENT)).alias("content"))
         .withColumn("previous", F.lag("content").over(_in_load_order()))
         .groupBy("load_timestamp", "validdate")
         .agg(

@@ -21,7 +21,13 @@ from skyledger.schemas import (
 )
 from skyledger.session import materialize
 from skyledger.warehouse.layout import Warehouse
-from skyledger.warehouse.readings import hourly_readings, readings
+from skyledger.warehouse.readings import (
+    hourly_readings,
+    hours_earlier,
+    in_hourly_series,
+    readings,
+    temperatures,
+)
 from skyledger.warehouse.table import Table
 
 PROFILE_PERCENTILES = {"p01": 1, "p50": 50, "p99": 99}
@@ -111,6 +117,22 @@ def stuck_runs(staged: DataFrame, min_hours: int = 6) -> DataFrame:
     )
 
 
+def spikes(staged: DataFrame, max_step: float = 8.0) -> DataFrame:
+    """Temperatures over `max_step` degrees above both adjacent hours, or that far below both."""
+    hourly, series = in_hourly_series(temperatures(staged))
+    adjacent = {
+        "hour_before": hours_earlier("temperature", 1, series),
+        "hour_after": hours_earlier("temperature", -1, series),
+    }
+    rise, fall = (F.col("temperature") - F.col(name) for name in adjacent)
+    stands_out = ((rise > max_step) & (fall > max_step)) | ((rise < -max_step) & (fall < -max_step))
+    return (
+        hourly.withColumns(adjacent)
+        .where(stands_out)
+        .select(*OBSERVATION_KEY, "temperature", *adjacent, ((rise + fall) / 2).alias("deviation"))
+    )
+
+
 def dew_point_conflicts(staged: DataFrame, tolerance: float = 2.25) -> DataFrame:
     """Readings whose dew point is too far from what their temperature and humidity imply."""
     expected = magnus_dew_point(F.col("temperature"), F.col("humidity"))

@@ -18,6 +18,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Readings shrink about twenty-fold in Parquet, so file sizes flatter a join side. Only tiny
+    # files are broadcast on sight; anything else must first be measured by adaptive execution.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+    # Flows and streams run the same few hundred small plans over and over. These two let them
+    # reuse the generated code instead of compiling it for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site per expression triples the time to build wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,23 +1,46 @@
-"""A folder of input tables."""
+"""The tables that a job reads."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import INPUTS
+from skyledger.warehouse.layout import Warehouse
+from skyledger.warehouse.models import as_staged
 
 DIMENSION_LISTS = ("location_parameters", "data_parameters", "weather_conditions")
 
 
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The Parquet files at `path`, with the declared schema of the input table `name`."""
+    return spark.read.schema(INPUTS[name]).parquet(path)
+
+
 @dataclass(frozen=True)
 class Inputs:
-    """The tables `<folder>/<name>.parquet`, each a file or a folder, with declared schemas."""
+    """The tables `<folder>/<name>.parquet`, each a file or a folder, with declared schemas.
+
+    The folder may also be a warehouse. Its lists then stand for themselves, its history for
+    `weather_raw` and its staging table for `weather_pending`.
+    """
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUTS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if self._warehouse:
+            stored = {**self._warehouse.lists, "weather_pending": self._warehouse.staging}
+            if name in stored:
+                return stored[name].read()
+            if name == "weather_raw":
+                return as_staged(self._warehouse.history.read())
+        return read_table(self.spark, name, f"{self.folder}/{name}.parquet")
 
     def select(self, *names: str) -> dict[str, DataFrame]:
         return {name: self[name] for name in names}
+
+    @cached_property
+    def _warehouse(self) -> Warehouse | None:
+        warehouse = Warehouse(self.spark, self.folder)
+        return warehouse if warehouse.staging.exists() else None

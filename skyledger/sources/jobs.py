@@ -10,7 +10,11 @@ from skyledger.warehouse.layout import Warehouse
 
 
 def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the four lists as CSV, set a warehouse up from the files and list its cells."""
+    """Send the four lists through CSV files into a new warehouse and show what arrived.
+
+    People edit these lists by hand, so every quote, line break and outer space has to survive the
+    trip; only empty text turns into null. One row per list, id and column.
+    """
     folder, warehouse = scratch_folder(spark), Warehouse.temporary(spark)
     seeds.export_seeds(spark, Inputs(spark, data_dir).select(*LISTS), folder)
     seeds.load_seeds(warehouse, folder)
@@ -18,17 +22,32 @@ def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate landed CSV batches against their own headers and append them to staging."""
+    """Stage the good lines of landed CSV batches and set the others aside.
+
+    Each file is read against its own header, which also gives the units. One row per accepted line,
+    with the file and line number it came from. Refused files and lines go to
+    `staging/rejected_lines` with a reason.
+    """
     files = Inputs(spark, data_dir)["landed_files"]
     return ingest.ingest_files(Warehouse.temporary(spark), files).rows
 
 
 def landed_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate landed JSON messages, drop redeliveries and append the rest to staging."""
+    """Stage the good landed JSON messages and set the others aside.
+
+    A message needs a numeric coordinate, a real ISO time and otherwise only known `name:unit`
+    members. One row per accepted `record_id`, however often it was delivered. Refused messages go
+    to `staging/rejected_records` with a reason.
+    """
     records = Inputs(spark, data_dir)["landed_records"]
     return ingest.ingest_records(Warehouse.temporary(spark), records).rows
 
 
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report header drift, broken lines and repeated deliveries for every landed file."""
+    """Check what suppliers deliver, before anything is loaded.
+
+    One row per file: the first fault of its header and the heading to blame, how many data lines it
+    has, how many of them have the wrong number of cells, and the earlier file that it is an exact
+    copy of.
+    """
     return landed_csv.audit_files(Inputs(spark, data_dir)["landed_files"])

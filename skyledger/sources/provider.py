@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.schemas import COORDINATE, OBSERVATION_KEY
+from skyledger.session import spread
 from skyledger.sources.settings import parameter_codes
 from skyledger.warehouse.readings import active, places
 
@@ -59,6 +60,7 @@ def requests(
     numbers = F.sequence(F.lit(1), F.lit(max(codes.count(), 1)))
     return (
         places(active(location_parameters))
+        .transform(spread, *COORDINATE)
         .withColumn("parameter_no", F.explode(numbers))
         .join(codes, "parameter_no")
         .withColumn("hour", F.explode(hours))

@@ -9,44 +9,71 @@ from skyledger.warehouse.layout import Warehouse
 
 
 def stream_star_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep history, date dimension and facts current from staged loads, across restarts."""
+    """Keep history, date dimension and facts current from a stream of staged rows.
+
+    The latest load of an observation wins, whichever arrives first. Returns the stored facts with
+    their place, time and weekday.
+    """
     view = loads.StarSchema(Warehouse.temporary(spark))
     return replay(Inputs(spark, data_dir)["weather_raw"], "load_timestamp", view)
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain a live board with each coordinate's newest observation, place and condition."""
+    """Keep a board of each coordinate's newest observation.
+
+    It shows the place name, temperature and condition. A revision of that hour updates the board;
+    back-filled hours and forecasts do not.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     warehouse.replace_lists(inputs.select("location_parameters", "weather_conditions"))
     return replay(inputs["weather_raw"], "load_timestamp", loads.CurrentConditions(warehouse))
 
 
 def stream_country_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain six-hour temperature figures per country while late rows and revisions arrive."""
+    """Keep the count, mean and maximum of temperatures per country and six hours.
+
+    Windows never close: a late row or a revision corrects its window however old that is.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     warehouse.replace_lists(inputs.select("location_parameters"))
     return replay(inputs["weather_raw"], "load_timestamp", loads.CountryWindows(warehouse))
 
 
 def stream_wind_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise, extend and merge strong-wind alerts per coordinate as observations stream in."""
+    """Keep a table of the spells in which a coordinate had wind of 40 km/h or more.
+
+    A spell lasts through lulls of up to two hours, so a late row can join two alerts into one. A
+    calmer revision withdraws nothing.
+    """
     view = loads.WindAlerts(Warehouse.temporary(spark))
     return replay(Inputs(spark, data_dir)["weather_raw"], "load_timestamp", view)
 
 
 def stream_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the message feed into a current history, with corrections applied."""
+    """Keep the latest good message per coordinate and time from the raw feed.
+
+    A correction replaces the whole earlier message. Refused messages are set aside once each, with
+    a reason.
+    """
     view = messages.FeedHistory(Warehouse.temporary(spark))
     return replay(Inputs(spark, data_dir)["landed_records"], "landed_at", view)
 
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the feed's health per hour: volume, redeliveries, unreadable messages and delay."""
+    """Keep hourly health figures of the message feed.
+
+    Deliveries, distinct messages, messages without a readable time, those more than two hours late
+    and the longest delay.
+    """
     view = messages.ArrivalMonitor(Warehouse.temporary(spark))
     return replay(Inputs(spark, data_dir)["landed_records"], "landed_at", view)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report coordinates whose feed fell silent, and when it came back."""
+    """Keep a table of the times a coordinate went unheard for over two hours.
+
+    `resumed_at` is null while the silence lasts. A message that turns up later shortens or
+    withdraws its alert.
+    """
     view = messages.SilenceAlerts(Warehouse.temporary(spark))
     return replay(Inputs(spark, data_dir)["landed_records"], "landed_at", view)

@@ -22,11 +22,10 @@ from skyledger.schemas import (
     WIND_SPEED,
     declare,
 )
-from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.readings import keyed, places, with_country
 from skyledger.warehouse.star import stored_observations
-from skyledger.warehouse.transform import follow_history
+from skyledger.warehouse.transform import merge_observations
 
 _OBSERVATION = [STAGING[name] for name in OBSERVATION_KEY]
 
@@ -40,10 +39,7 @@ class StarSchema:
         self.warehouse = warehouse
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history = self.warehouse.history
-        days = history.days_of(batch)
-        history.upsert_latest(models.history_rows(batch), "load_timestamp", days=days)
-        follow_history(self.warehouse, days)
+        merge_observations(self.warehouse, batch, keep_later_loads=True)
 
     def read(self) -> DataFrame:
         weekdays = self.warehouse.dates.read().select("date_id", "day_of_week")

@@ -28,6 +28,12 @@ def history_rows(versions: DataFrame) -> DataFrame:
     return hashed.withColumnsRenamed(_BUSINESS_NAMES).selectExpr(*HISTORY.names)
 
 
+def as_staged(history: DataFrame) -> DataFrame:
+    """History rows under their staging names again, as checks and analyses take them."""
+    staging_names = {business: staged for staged, business in _BUSINESS_NAMES.items()}
+    return history.withColumnsRenamed(staging_names).selectExpr(*STAGING.names)
+
+
 def fact_rows(history: DataFrame, *carried: str) -> DataFrame:
     """One fact per history row, after the `carried` history columns. Needs no join or shuffle."""
     measures = []

@@ -49,7 +49,7 @@ active_places AS (
 
 -- What the source serves for the active locations and parameters, as staging rows.
 winning_parameters AS (
-    SELECT concat_ws('_', dataitem_name, dataitem_frequency) AS name, dataitem_unit AS unit
+    SELECT id, concat_ws('_', dataitem_name, dataitem_frequency) AS name, dataitem_unit AS unit
     FROM data_parameters
     WHERE active = 'Yes' AND name IN (SELECT name FROM value_columns)
     QUALIFY row_number() OVER (PARTITION BY name ORDER BY id DESC) = 1

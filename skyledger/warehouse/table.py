@@ -11,7 +11,9 @@ Readers follow the newest list. A DataFrame keeps showing the version it was rea
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -29,7 +31,7 @@ Days = Collection[date | None]
 Audit = Callable[[DataFrame], None]
 
 _DAY = "utc_day"
-_FEW_DAYS = 4
+_FEW_DAYS = 7
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -82,17 +84,16 @@ class Table:
         return self._current().number > 0
 
     def is_empty(self) -> bool:
-        folders = self._current().folders
-        return not folders or self._scan(folders).isEmpty()
+        return not self._hold_rows(self._current().folders)
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The current rows; with `days`, only those days' folders are listed and read."""
         return self._scan(self._current().split(days)[0]).drop(_DAY)
 
-    def days(self) -> set[date | None]:
-        """The days for which a dated table holds rows."""
-        names = {folder.rpartition("=")[2] for folder in self._current().folders}
-        return {None if name == _NULL_DAY else date.fromisoformat(name) for name in names}
+    def days(self) -> Counter[date | None]:
+        """The days for which a dated table holds rows, each with its number of folders."""
+        names = (folder.rpartition("=")[2] for folder in self._current().folders)
+        return Counter(None if name == _NULL_DAY else date.fromisoformat(name) for name in names)
 
     def days_of(self, rows: DataFrame) -> set[date | None] | None:
         """The days that `rows` would touch, or None if the table is not dated."""
@@ -106,20 +107,17 @@ class Table:
         Every task writes one file per day it holds. For a few days that is fine and nothing is
         shuffled; otherwise each day's rows are brought together, large days split over tasks.
         """
-        if self.dated_by is None or (days is not None and len(days) <= _FEW_DAYS):
+        if self.dated_by is None or _are_few(days):
             return rows
         return rows.withColumn("_day", self._day(rows)).hint("rebalance", "_day").drop("_day")
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows by column name and return them as stored. No rows leave no trace."""
-
-        def refuse_nothing(written: DataFrame) -> None:
-            if written.isEmpty():
-                raise _NothingWritten
-
         current = self._current()
         try:
-            written = self._commit(current, current.folders, self._conform(rows), refuse_nothing)
+            with self._change(current, current.folders, self._conform(rows)) as written:
+                if not self._hold_rows(written):
+                    raise _NothingWritten
         except _NothingWritten:
             written = []
         return self._scan(written).drop(_DAY)
@@ -135,28 +133,40 @@ class Table:
             self._commit(current, [], None)
 
     def upsert(
-        self, delta: DataFrame, days: Days | None = None, audit: Audit | None = None
+        self,
+        delta: DataFrame,
+        days: Days | None = None,
+        max_rows: int | None = None,
+        audit: Audit | None = None,
     ) -> None:
         """Replace or add one row per key. Stored rows that the delta does not hold are kept.
 
-        Pass `days_of(delta)` as `days` where it is already known. `audit` sees the rewritten rows
-        before anybody else does and calls the change off by raising.
+        Pass `days_of(delta)` as `days` where it is already known, and a proven bound on the
+        delta's length as `max_rows`: the keys of a short delta are broadcast, so that stored rows
+        are not shuffled. `audit` sees the rewritten rows before anybody else does and calls the
+        change off by raising.
         """
-        current = self._current()
-        touched, untouched = self._touched(current, delta, days)
-        merged = self._conform(delta)
+        current, merged = self._current(), self._conform(delta)
+        if days is None and current.folders:
+            days = self.days_of(delta)
+        touched, untouched = current.split(days)
         if touched:
-            merged = merge.upsert(self._scan(touched), merged, self.key)
-        self._commit(current, untouched, merged, audit)
+            merged = self._unmatched(touched, merged, days, max_rows).unionByName(merged)
+        with self._change(current, untouched, merged) as written:
+            if audit:
+                audit(self._scan(written).drop(_DAY))
 
     def upsert_latest(self, delta: DataFrame, *order: str, days: Days | None = None) -> None:
         """Keep the row with the greatest `order` per key, be it stored or in the delta.
 
         The outcome depends neither on the order in which deltas arrive nor on repeats.
         """
-        current = self._current()
-        touched, untouched = self._touched(current, delta, days)
-        versions = self._scan(touched).unionByName(self._conform(delta))
+        current, versions = self._current(), self._conform(delta)
+        if days is None and current.folders:
+            days = self.days_of(delta)
+        touched, untouched = current.split(days)
+        if touched:
+            versions = self._scan(touched).unionByName(versions)
         merged = merge.latest_per_key(versions, self.key, *order)
         self._commit(current, untouched, self.clustered(merged, days))
 
@@ -174,12 +184,23 @@ class Table:
             return _Version(0, [])
         return _Version(int(newest.removesuffix(".json")), json.loads(versions.read_text(newest)))
 
-    def _touched(
-        self, current: _Version, delta: DataFrame, days: Days | None
-    ) -> tuple[list[str], list[str]]:
-        if days is None and current.folders:
-            days = self.days_of(delta)
-        return current.split(days)
+    def _hold_rows(self, folders: Sequence[str]) -> bool:
+        # Spark makes a day's folder only for rows, but leaves an empty file in an undated one.
+        return bool(folders) and (self.dated_by is not None or not self._scan(folders).isEmpty())
+
+    def _unmatched(
+        self, folders: Sequence[str], delta: DataFrame, days: Days | None, max_rows: int | None
+    ) -> DataFrame:
+        """The rows in `folders` whose key the delta does not hold."""
+        stored = self._scan(folders)
+        if max_rows is None:
+            return merge.without_keys(stored, delta, self.key)
+        if max_rows <= merge.MAX_BROADCAST_KEYS:
+            return merge.without_keys(stored, F.broadcast(delta), self.key)
+        shuffled = merge.without_keys(stored, delta.hint("merge"), self.key)
+        if self.dated_by is None or _are_few(days):
+            return shuffled
+        return shuffled.hint("rebalance", _DAY)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = declare(*self.schema, **{_DAY: DATE}) if self.dated_by else self.schema
@@ -208,17 +229,25 @@ class Table:
         days = Folder(self.spark, f"{self.path}/data/{write}").names(f"{_DAY}=*")
         return [f"{write}/{day}" for day in days]
 
-    def _commit(
-        self, base: _Version, kept: list[str], rows: DataFrame | None, audit: Audit | None = None
-    ) -> list[str]:
+    def _commit(self, base: _Version, kept: list[str], rows: DataFrame | None) -> None:
+        with self._change(base, kept, rows):
+            pass
+
+    @contextmanager
+    def _change(
+        self, base: _Version, kept: list[str], rows: DataFrame | None
+    ) -> Iterator[list[str]]:
+        """Write `rows`, show the new folders to the block and, unless it raises, publish them."""
         written = []
         with Folder(self.spark, f"{self.path}/data").draft("write=w") as draft:
             if rows is not None:
                 rows.write.parquet(draft.path, partitionBy=_DAY if self.dated_by else None)
                 written = self._leaves(draft.path.rpartition("/")[2])
-            if audit:
-                audit(self._scan(written).drop(_DAY))
+            yield written
             draft.write_text("_version.json", json.dumps(kept + written, indent=0))
         if not draft.publish("_version.json", f"{self.path}/versions/{base.number + 1:010}.json"):
             raise ConcurrentChange(f"{self.path} changed while it was being written")
-        return written
+
+
+def _are_few(days: Days | None) -> bool:
+    return days is not None and len(days) <= _FEW_DAYS

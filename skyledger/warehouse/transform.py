@@ -1,60 +1,70 @@
 """The transform task: from staging and the lists to history and the star schema."""
 
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
-from skyledger.session import concurrently
+from skyledger.session import concurrently, materialize
 from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.table import Audit, Days, Table
 
 
+@dataclass(frozen=True)
+class _Delta:
+    """History rows to merge, one per key. Their extent is measured only if the table exists."""
+
+    rows: DataFrame
+    days: Days | None = None
+    max_rows: int | None = None
+    first_time: datetime | None = None
+
+
 def transform(warehouse: Warehouse) -> None:
     """Bring all six tables up to date. Staging is left as it is, and a repeat changes nothing."""
-    steps = [lambda: replace_list_dimensions(warehouse)]
-    if not warehouse.staging.is_empty():
-        steps.append(lambda: merge_observations(warehouse, warehouse.staging.read()))
-    concurrently(warehouse.spark, *steps)
+    concurrently(
+        warehouse.spark,
+        lambda: merge_observations(warehouse, warehouse.staging.read()),
+        lambda: replace_list_dimensions(warehouse),
+    )
 
 
-def merge_observations(warehouse: Warehouse, staged: DataFrame) -> None:
+def merge_observations(
+    warehouse: Warehouse, staged: DataFrame, keep_later_loads: bool = False
+) -> None:
     """Upsert staged rows into history, then into the date dimension and the fact table.
 
+    A staged row replaces the stored row of its key; with `keep_later_loads`, only if it was not
+    loaded before it, which lets loads arrive in any order.
+
     A routine run brings only hours that history does not have yet. Such a delta cannot match a
-    stored key, so it is inserted without reading or rewriting any stored row.
+    stored key, so it is inserted without rewriting any stored row.
     """
     history = warehouse.history
-    delta, days = history_delta(history, staged)
-    if days is not None and _only_later_times(staged, history.read(days)):
-        inserted = history.append(delta)
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.facts.append(models.fact_rows(inserted, "validdate")),
-            lambda: warehouse.dates.upsert(models.date_rows(inserted)),
-        )
+    delta = _prepare(history, staged)
+    if delta.max_rows == 0:
+        return
+    if delta.days and _ends_before(history.read(delta.days), delta.first_time):
+        _insert(warehouse, delta.rows)
+        return
+    if delta.days and keep_later_loads:
+        history.upsert_latest(models.history_rows(staged), "load_timestamp", days=delta.days)
     else:
-        history.upsert(delta, days)
-        follow_history(warehouse, days)
+        history.upsert(delta.rows, delta.days, delta.max_rows)
+    follow_history(warehouse, delta.days)
 
 
 def upsert_history(warehouse: Warehouse, staged: DataFrame, audit: Audit | None = None) -> None:
     """Upsert the latest-loaded staged row per key into history alone."""
-    warehouse.history.upsert(*history_delta(warehouse.history, staged), audit)
-
-
-def history_delta(table: Table, staged: DataFrame) -> tuple[DataFrame, Days | None]:
-    """The history rows that `staged` brings to `table`, and their days; None if the table is new.
-
-    Keys are hashed after the last shuffle, since hashes do not compress.
-    """
-    versions = models.latest_versions(staged)
-    days = table.days_of(staged) if table.exists() else None
-    return models.history_rows(table.clustered(versions, days)), days
+    delta = _prepare(warehouse.history, staged)
+    warehouse.history.upsert(delta.rows, delta.days, delta.max_rows, audit)
 
 
 def follow_history(warehouse: Warehouse, days: Days | None) -> None:
-    """Upsert the history of `days` into the date dimension and the fact table.
+    """Upsert the history of `days` (None: all) into the date dimension and the fact table.
 
     History has exactly one row for each fact, so upserting a day's facts by `weather_data_id` is
     the same as projecting that day's history again, which takes neither a join nor a shuffle.
@@ -67,16 +77,23 @@ def follow_history(warehouse: Warehouse, days: Days | None) -> None:
     )
 
 
+def replace_facts(warehouse: Warehouse, staged: DataFrame) -> None:
+    """Build the whole fact table straight from staged rows."""
+    history = models.history_rows(warehouse.facts.clustered(models.latest_versions(staged)))
+    warehouse.facts.replace(models.fact_rows(history, "validdate"))
+
+
 def upsert_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Upsert the facts of staged rows by key, and tell which of them were stored already.
 
     Returns the `weather_data_id` and `outcome`, 'inserted' or 'updated', of each.
     """
     facts = warehouse.facts
-    delta, days = history_delta(facts, staged)
-    stored = facts.read(days).select("weather_data_id", F.lit("updated").alias("outcome"))
-    facts.upsert(models.fact_rows(delta, "validdate"), days)
-    outcomes = delta.select("weather_data_id").join(stored, "weather_data_id", "left")
+    delta = _prepare(facts, staged)
+    new = materialize(models.fact_rows(delta.rows, "validdate"))
+    stored = facts.read(delta.days).select("weather_data_id", F.lit("updated").alias("outcome"))
+    facts.upsert(new, delta.days, delta.max_rows)
+    outcomes = new.select("weather_data_id").join(stored, "weather_data_id", "left")
     return outcomes.fillna({"outcome": "inserted"})
 
 
@@ -93,8 +110,32 @@ def replace_list_dimensions(warehouse: Warehouse) -> None:
     )
 
 
-def _only_later_times(staged: DataFrame, stored: DataFrame) -> bool:
-    """Whether every stored row has a time, and one before all staged times."""
-    first = utc.from_micros(staged.agg(F.min(F.unix_micros("validdate"))).first()[0])
+def _prepare(table: Table, staged: DataFrame) -> _Delta:
+    """Keys are hashed after the last shuffle, since hashes do not compress."""
+    versions = models.latest_versions(staged)
+    if not table.exists():
+        return _Delta(models.history_rows(table.clustered(versions)))
+    by_day = (
+        staged.groupBy(utc.date_of("validdate").alias("day"))
+        .agg(F.count("*").alias("rows"), F.min(F.unix_micros("validdate")).alias("first"))
+        .collect()
+    )
+    days = {extent.day for extent in by_day}
+    first = min((extent.first for extent in by_day if extent.day), default=None)
+    rows = models.history_rows(table.clustered(versions, days))
+    return _Delta(rows, days, sum(extent.rows for extent in by_day), utc.from_micros(first))
+
+
+def _ends_before(stored: DataFrame, moment: datetime | None) -> bool:
+    """Whether every stored row has a time, and none has one at or after `moment`."""
     time = F.col("validdate")
-    return stored.where(time.isNull() | (time >= utc.literal(first))).select(time).isEmpty()
+    return stored.where(time.isNull() | (time >= utc.literal(moment))).select(time).isEmpty()
+
+
+def _insert(warehouse: Warehouse, new_history: DataFrame) -> None:
+    inserted = warehouse.history.append(new_history)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.facts.append(models.fact_rows(inserted, "validdate")),
+        lambda: warehouse.dates.upsert(models.date_rows(inserted)),
+    )

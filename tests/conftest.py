@@ -17,6 +17,10 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
+            # Thousands of tiny plans never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         }
