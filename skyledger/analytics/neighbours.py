@@ -57,9 +57,10 @@ def disagreements(
     coordinates = observed.select(*COORDINATE).distinct()
     nearby = materialize(proximity.nearby_cliques(coordinates, radius_km).toDF("clique", "other"))
     others = observed.toDF("other_lat", "other_lon", "validdate", "other_temperature", "other")
+    in_doubt = _outvoted_bands(observed, nearby, limit)
     return (
         observed.withColumn("band", F.floor("temperature"))
-        .join(_outvoted_bands(observed, nearby, limit), ["clique", "validdate", "band"], "left_semi")
+        .join(in_doubt, ["clique", "validdate", "band"], "left_semi")
         .join(nearby, "clique")
         .join(others, ["other", "validdate"])
         .where("lat != other_lat or lon != other_lon")
@@ -97,9 +98,10 @@ def correlations(staged: DataFrame, radius_km: float = 25.0, min_times: int = 48
     pairs = proximity.neighbour_pairs(weeks.select(*COORDINATE).distinct(), radius_km)
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    a, b = (weeks.toDF(f"lat_{side}", f"lon_{side}", "week", "phase", side) for side in "ab")
     return (
-        pairs.join(weeks.toDF("lat_a", "lon_a", "week", "phase", "a"), ["lat_a", "lon_a"])
-        .join(weeks.toDF("lat_b", "lon_b", "week", "phase", "b"), ["lat_b", "lon_b", "week", "phase"])
+        pairs.join(a, ["lat_a", "lon_a"])
+        .join(b, ["lat_b", "lon_b", "week", "phase"])
         .select(*pairs.columns, F.inline(F.arrays_zip("a", "b")))
         .where("a is not null and b is not null")
         .groupBy(pairs.columns)
@@ -165,11 +167,12 @@ def _with_nodes_in_reach(points: DataFrame, step: float, radius_km: float) -> Da
     # A circle that holds a pole spans all longitudes.
     sine = math.sin(reach) / F.cos(F.radians("lat"))
     south, north = indices("lat", math.degrees(reach))
+    south, north = F.greatest(south, F.lit(-last_row)), F.least(north, F.lit(last_row))
     west, east = indices("lon", F.when(sine < 1, F.degrees(F.asin(sine))).otherwise(180.0))
     wrapped = F.pmod(F.col("column") + columns // 2, F.lit(columns)) - columns // 2
     return (
         points.withColumn("column", each(west, F.least(east, west + columns - 1)))
-        .withColumn("row", each(F.greatest(south, F.lit(-last_row)), F.least(north, F.lit(last_row))))
+        .withColumn("row", each(south, north))
         .withColumns({"node_lat": F.col("row") * step, "node_lon": wrapped * step})
         .withColumn("distance_km", geo.distance_km("lat", "lon", "node_lat", "node_lon"))
         .where(F.col("distance_km") <= radius_km)

@@ -43,7 +43,7 @@ def classify(staged: DataFrame, weather_conditions: DataFrame, cutoff: datetime)
     examples, cases = observed.where(trains), observed.where(~trains)
     classes = sorted(row.label for row in examples.select("label").distinct().collect())
     if not classes:
-        return cases.select(*OBSERVATION_KEY, "label", F.lit(None).cast("string").alias("predicted"))
+        return cases.selectExpr(*OBSERVATION_KEY, "label", "string(null) as predicted")
 
     class_no = F.array_position(F.lit(classes), F.col("label")) - 1.0
     tree = DecisionTreeClassifier(maxDepth=10, maxBins=128, minInstancesPerNode=5, seed=0)

@@ -21,7 +21,6 @@ from skyledger.schemas import (
     OBSERVATION_KEY,
     PRECIPITATION,
     PRESSURE,
-    TEMPERATURE,
 )
 from skyledger.session import materialize
 from skyledger.warehouse.readings import hours_earlier, in_hourly_series, readings, temperatures
@@ -69,7 +68,8 @@ def forecast_rain(staged: DataFrame, cutoff: datetime) -> DataFrame:
 
 def _temperature_cases(staged: DataFrame, cutoff: datetime) -> DataFrame:
     horizon = TEMPERATURE_HORIZON_HOURS
-    hourly, series = in_hourly_series(temperatures(staged).withColumnRenamed("temperature", "actual"))
+    actuals = temperatures(staged).withColumnRenamed("temperature", "actual")
+    hourly, series = in_hourly_series(actuals)
     earlier_days = (
         Window.partitionBy(*COORDINATE, "phase", utc.hour_of_day("validdate"))
         .orderBy("hour")

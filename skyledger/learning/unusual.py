@@ -60,7 +60,8 @@ def _normal_weather(observed: DataFrame, min_values: int) -> DataFrame:
     """Per coordinate, each measure's mean and spread and each pair's correlation."""
     plausible = {m.name: F.when(is_plausible(F.col(m.name), m), F.col(m.name)) for m in MEASURES}
     means = [F.when(F.count(n) >= min_values, F.avg(n)).alias(f"mean_{n}") for n in _NAMES]
-    spreads = [F.greatest(F.stddev_pop(n), F.lit(_LEAST_SPREAD)).alias(f"spread_{n}") for n in _NAMES]
+    least = F.lit(_LEAST_SPREAD)
+    spreads = [F.greatest(F.stddev_pop(n), least).alias(f"spread_{n}") for n in _NAMES]
     correlations = {
         f"{a}_{b}": F.zeroifnull(F.col(f"{a}_{b}") / F.col(f"spread_{a}") / F.col(f"spread_{b}"))
         for a, b in _PAIRS

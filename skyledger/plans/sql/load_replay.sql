@@ -9,7 +9,8 @@ compared AS (
 ),
 applied AS (
     SELECT week_start, 1 AS attempt, count(*) FILTER (is_new) AS inserted,
-        count(*) FILTER (NOT is_new) AS updated, count(*) FILTER (differs AND NOT is_new) AS changed,
+        count(*) FILTER (NOT is_new) AS updated,
+        count(*) FILTER (differs AND NOT is_new) AS changed,
         (sum(inserted) OVER (ORDER BY week_start))::BIGINT AS history_rows
     FROM compared GROUP BY week_start
 )

@@ -3,7 +3,8 @@ WITH edits AS (
     QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY edited_at DESC, edit_id DESC) = 1
 ),
 edited AS (
-    SELECT location_id AS id, city, country, latitude, longitude, active FROM edits WHERE NOT removed
+    SELECT location_id AS id, city, country, latitude, longitude, active
+    FROM edits WHERE NOT removed
     UNION ALL BY NAME
     SELECT * FROM location_parameters WHERE id NOT IN (SELECT location_id FROM edits)
 )

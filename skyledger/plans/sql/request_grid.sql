@@ -19,7 +19,8 @@ hours AS (
     WHERE ends[1] < now AND ends[2] <= now
 ),
 codes AS (
-    SELECT list(concat_ws('_', dataitem_name, dataitem_frequency) || ':' || dataitem_unit ORDER BY id)
+    SELECT list(concat_ws('_', dataitem_name, dataitem_frequency) || ':' || dataitem_unit
+                ORDER BY id)
     FROM data_parameters WHERE active = 'Yes' AND dataitem_unit IS NOT NULL
 )
 SELECT lat, lon, hour AT TIME ZONE 'UTC' AS validdate,

@@ -99,7 +99,8 @@ def orphans(
     )
     by_place = F.array(_target("location", lat="lat", lon="lon"))
     by_code = F.array(
-        _target("condition", symbol=SYMBOL), *(_target(m.name, unit=m.unit_column) for m in MEASURES)
+        _target("condition", symbol=SYMBOL),
+        *(_target(m.name, unit=m.unit_column) for m in MEASURES),
     )
     used = usage.select(
         F.inline(F.when(F.col("is_location"), by_place).otherwise(by_code)),

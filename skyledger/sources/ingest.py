@@ -29,7 +29,8 @@ class Ingested:
 def rejected_lines(warehouse: Warehouse) -> Table:
     """Refused CSV lines; a null `line_no` stands for a whole file."""
     schema = declare(file_id=BIGINT, line_no=INT, **_REFUSAL)
-    return warehouse.table("staging/rejected_lines", schema, ["file_id", "line_no"], "load_timestamp")
+    key = ["file_id", "line_no"]
+    return warehouse.table("staging/rejected_lines", schema, key, "load_timestamp")
 
 
 def rejected_records(warehouse: Warehouse) -> Table:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.merge import latest_per_key, without_keys
 from skyledger.schemas import DOUBLE, LISTS
-from skyledger.session import concurrently
+from skyledger.session import concurrently, materialize
 from skyledger.warehouse.layout import Warehouse
 
 # RFC 4180: quotes are doubled, quoted cells may hold line breaks, white space is significant.
@@ -31,9 +31,15 @@ def read_seed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def load_seeds(warehouse: Warehouse, folder: str) -> None:
-    """Set the warehouse up and replace its four lists with the CSV files in `folder`."""
+    """Set the warehouse up and replace its four lists with the CSV files in `folder`.
+
+    All files are read in full first, so one that is malformed leaves every list as it was.
+    """
+    spark = warehouse.spark
+    reads = [partial(materialize, read_seed(spark, folder, name)) for name in LISTS]
+    lists = dict(zip(LISTS, concurrently(spark, *reads)))
     warehouse.create()
-    warehouse.replace_lists({name: read_seed(warehouse.spark, folder, name) for name in LISTS})
+    warehouse.replace_lists(lists)
 
 
 def export_seeds(spark: SparkSession, lists: Mapping[str, DataFrame], folder: str) -> None:

@@ -31,7 +31,9 @@ class FeedHistory:
 
     def __init__(self, warehouse: Warehouse):
         schema = declare(*STAGING, record_id=BIGINT)
-        self.current = warehouse.table("pstaging/feed_history", schema, OBSERVATION_KEY, "validdate")
+        self.current = warehouse.table(
+            "pstaging/feed_history", schema, OBSERVATION_KEY, "validdate"
+        )
         self.rejects = rejected_records(warehouse)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

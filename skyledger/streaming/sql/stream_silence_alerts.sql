@@ -1,5 +1,6 @@
 WITH heard AS (
-    SELECT DISTINCT max(number) FILTER (key = 'lat') AS lat, max(number) FILTER (key = 'lon') AS lon,
+    SELECT DISTINCT max(number) FILTER (key = 'lat') AS lat,
+        max(number) FILTER (key = 'lon') AS lon,
         landed_at
     FROM members GROUP BY record_id, landed_at HAVING lat IS NOT NULL AND lon IS NOT NULL
 )
