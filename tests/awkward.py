@@ -78,7 +78,8 @@ def _observation(chance, coordinate, time, loaded):
     for measure, centre in zip(MEASURES, ordinary):
         value = round(centre * chance.uniform(0.9, 1.2 if centre < 100 else 1.0), 1)
         row[measure.column] = chance.choice(ODD_VALUES) if chance.random() < 0.04 else value
-        row[measure.unit_column] = chance.choice(ODD_UNITS) if chance.random() < 0.04 else measure.unit
+        odd_unit = chance.random() < 0.04
+        row[measure.unit_column] = chance.choice(ODD_UNITS) if odd_unit else measure.unit
     row[SYMBOL] = chance.choice([0, 1, 1, 2, 2, 3, 101, 77, -999, None])
     return {**row, "load_timestamp": wall(loaded)}
 

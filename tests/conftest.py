@@ -47,3 +47,8 @@ def awkward_inputs(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_inputs(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_inputs", "awkward_inputs"])
+def inputs(request):
+    return request.getfixturevalue(request.param)

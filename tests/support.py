@@ -47,6 +47,10 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), INPUTS[name])
 
 
+def from_pandas(spark, rows):
+    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
+
+
 def staged_frame(spark, rows):
     return frame(spark, "weather_raw", rows)
 
@@ -81,6 +85,10 @@ def as_set(rows):
     return {tuple(row.values()) for row in rows.toArrow().to_pylist()}
 
 
+def files_under(folder):
+    return {str(path) for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def assert_same_rows(actual, expected):
     """Two Arrow tables have the same columns, types and rows, in any order."""
     assert actual.schema.names == expected.schema.names
