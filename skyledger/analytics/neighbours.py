@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.daily import by_coordinate_day
 from skyledger.functions import geo, utc
-from skyledger.functions.arrays import dense
 from skyledger.operators import proximity
 from skyledger.schemas import COORDINATE, OBSERVATION_KEY
 from skyledger.session import materialize
 from skyledger.warehouse.readings import places, temperatures
 
 _MILLIMETRE_KM = 1e-6
-_HOURS_PER_WEEK = 168
 
 
 def match_unlisted(
@@ -28,9 +26,9 @@ def match_unlisted(
     listed = materialize(places(location_parameters).where(geo.on_globe()))
     unlisted = materialize(
         staged.where(geo.on_globe())
-        .join(listed, coordinate, "left_anti")
         .groupBy(coordinate)
         .agg(F.count_distinct("validdate").alias("stored_times"))
+        .join(listed, coordinate, "left_anti")
     )
     sites = listed.withColumnsRenamed({"lat": "site_lat", "lon": "site_lon"})
     first = [F.min_by(name, "location_id").alias(name) for name in ("city", "distance_km")]
@@ -80,28 +78,17 @@ def disagreements(
 def correlations(staged: DataFrame, radius_km: float = 25.0, min_times: int = 48) -> DataFrame:
     """How alike the temperatures of each two nearby coordinates are at the times both have one.
 
-    Pairs are found once, among coordinates. Each is then joined to a week of temperatures at a
-    time, packed in an array, so the shuffle moves one row per pair and week rather than per hour.
+    Pairs are found once, among coordinates. Each is then joined to a day of temperatures at a time,
+    packed in an array, so the shuffle moves one row per pair and day rather than per hour.
     """
-    hour_of_week = F.pmod(utc.slot("validdate", utc.HOUR), F.lit(_HOURS_PER_WEEK))
-    entry = F.struct(hour_of_week.alias("slot"), F.col("temperature").alias("value"))
-    every_hour = F.sequence(F.lit(0).cast("bigint"), F.lit(_HOURS_PER_WEEK - 1))
-    weeks = materialize(
-        temperatures(staged.where(geo.on_globe()))
-        .groupBy(
-            *COORDINATE,
-            utc.slot("validdate", utc.WEEK).alias("week"),
-            utc.past_the_hour("validdate").alias("phase"),
-        )
-        .agg(dense(F.collect_list(entry), every_hour, None).alias("values"))
-    )
-    pairs = proximity.neighbour_pairs(weeks.select(*COORDINATE).distinct(), radius_km)
+    days = materialize(_packed_days(temperatures(staged.where(geo.on_globe()))))
+    pairs = proximity.neighbour_pairs(days.select(*COORDINATE).distinct(), radius_km)
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    a, b = (weeks.toDF(f"lat_{side}", f"lon_{side}", "week", "phase", side) for side in "ab")
+    a, b = (days.toDF(f"lat_{side}", f"lon_{side}", "day", "phase", side) for side in "ab")
     return (
         pairs.join(a, ["lat_a", "lon_a"])
-        .join(b, ["lat_b", "lon_b", "week", "phase"])
+        .join(b, ["lat_b", "lon_b", "day", "phase"])
         .select(*pairs.columns, F.inline(F.arrays_zip("a", "b")))
         .where("a is not null and b is not null")
         .groupBy(pairs.columns)
@@ -131,6 +118,20 @@ def interpolate_grid(staged: DataFrame, step: float = 0.25, radius_km: float = 3
     )
 
 
+def _packed_days(observed: DataFrame) -> DataFrame:
+    """Per coordinate, `day` and `phase` (the time past the hour): the 24 hours' temperatures."""
+    day = [*COORDINATE, "day", "phase"]
+    calendar = {
+        "day": utc.slot("validdate", utc.DAY),
+        "hour": utc.hour_of_day("validdate"),
+        "phase": utc.past_the_hour("validdate"),
+    }
+    hours = [F.expr(f"max(if(hour = {hour}, temperature, null))") for hour in range(24)]
+    # A group has at most 24 rows, and is cheaper to shuffle than 24 partial aggregates would be.
+    grouped = observed.withColumns(calendar).repartition(*day).groupBy(day)
+    return grouped.agg(F.array(*hours).alias("temperatures"))
+
+
 def _outvoted_bands(observed: DataFrame, nearby: DataFrame, limit: int) -> DataFrame:
     """The one-degree bands per clique and time whose readings might be far from their median.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.functions.measures import valid
+from skyledger.operators.blocks import in_blocks, without_run_up
 from skyledger.operators.smoothing import with_exponential_average
 from skyledger.operators.spells import as_period, merge_spells
 from skyledger.schemas import (
@@ -21,17 +22,11 @@ from skyledger.warehouse.readings import hours_earlier, in_hourly_series, readin
 
 
 def trailing_day(staged: DataFrame) -> DataFrame:
-    """Each reading's figures over the last 24 hours, and its three-hour pressure tendency.
-
-    Series are cut into weeks. A week's last day is also copied into the next week, so that every
-    week can be computed on its own.
-    """
-    now = F.unix_micros("validdate")
-    own_week = utc.slot("validdate", utc.WEEK)
-    last_week_reached = utc.slot(F.timestamp_micros(now + utc.micros(utc.DAY)), utc.WEEK)
-    in_week = Window.partitionBy(*COORDINATE, "week").orderBy("now")
-    span = in_week.rangeBetween(1 - utc.micros(utc.DAY), 0)
-    three_hours_ago = in_week.rangeBetween(*[-3 * utc.micros(utc.HOUR)] * 2)
+    """Each reading's figures over the last 24 hours, and its three-hour pressure tendency."""
+    observed = readings(staged, valid(TEMPERATURE), valid(PRECIPITATION), valid(PRESSURE))
+    blocked, in_order = in_blocks(observed, COORDINATE, "validdate", 8 * utc.WEEK, utc.DAY)
+    span = in_order.rangeBetween(1 - utc.micros(utc.DAY), 0)
+    three_hours_ago = in_order.rangeBetween(*[-3 * utc.micros(utc.HOUR)] * 2)
     figures = {
         "temperatures": F.count("temperature").over(span),
         "mean_temperature": F.avg("temperature").over(span),
@@ -39,13 +34,7 @@ def trailing_day(staged: DataFrame) -> DataFrame:
         "total_precipitation": F.sum("precipitation").over(span),
         "pressure_change": F.col("pressure") - F.first("pressure").over(three_hours_ago),
     }
-    return (
-        readings(staged, valid(TEMPERATURE), valid(PRECIPITATION), valid(PRESSURE))
-        .withColumns({"now": now, "week": F.explode(F.sequence(own_week, last_week_reached))})
-        .withColumns(figures)
-        .where(F.col("week") == own_week)
-        .select(*OBSERVATION_KEY, *figures)
-    )
+    return without_run_up(blocked.withColumns(figures)).select(*OBSERVATION_KEY, *figures)
 
 
 def anomalies(staged: DataFrame, limit: float = 3.0, min_values: int = 14) -> DataFrame:

@@ -1,0 +1,17 @@
+"""Giving every row figures about its group, however large the group."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SALTS = 4096
+
+
+def with_group_aggregates(rows: DataFrame, key: str, row_id: str, *aggregates: Column) -> DataFrame:
+    """Add `aggregates` over the rows with the same `key`; rows with a null key get nulls.
+
+    A window would put each group into one task. Here a group is salted by `row_id`, and its
+    aggregates are copied once for each salt that occurs in it, so small groups cost no copies.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(rows.groupBy(key).agg(*aggregates), key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")

@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
+from skyledger.operators.blocks import in_blocks, without_run_up
 
-# Weights double with each half-life inside a block, so blocks must stay far below 1024 of them.
-_HALF_LIVES_PER_BLOCK = 64
+# After this many half-lives a value weighs less than the last bit of a double.
+_HALF_LIVES_REMEMBERED = 64
+# Weights double with each half-life inside a block, so blocks must stay well below 1024 of them.
+_HALF_LIVES_PER_BLOCK = 512
 
 
 def with_exponential_average(
@@ -17,47 +20,19 @@ def with_exponential_average(
 ) -> DataFrame:
     """Add `name` = w * previous average + (1 - w) * value, where w halves every `half_life`.
 
-    A series starts at its first value; `by`, `time` and `value` must not be null.
-
-    Each series is cut into blocks of time. Inside a block the recurrence unrolls into a running
-    sum, computed as if the series began there. The error of that assumption decays like any old
-    value, so one correction per block, folded over the blocks' last rows, makes it exact.
+    A series starts at its first value; `time` and `value` must not be null. The recurrence unrolls
+    into a running sum of weighted values, so one window computes it.
     """
-
-    def kept_after(start: Column | str, end: Column | str) -> Column:
-        return F.pow(0.5, utc.elapsed(start, end, half_life))
-
-    def corrected(local: Column, at: Column, first: Column, before: Column) -> Column:
-        return local + F.zeroifnull(kept_after(before["at"], at) * (before["average"] - first))
-
-    def after_block(before: Column, block: Column) -> Column:
-        average = corrected(block["local"], block["at"], block["first"], before)
-        return F.struct(block["at"].alias("at"), average.alias("average"))
-
-    block_key = [*by, "_block"]
-    in_block = Window.partitionBy(*block_key).orderBy(time)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    weighted = F.col("_gain") * F.col(value) / F.col("_decay")
-    local = (
-        rows.withColumn("_block", utc.slot(time, half_life * _HALF_LIVES_PER_BLOCK))
-        .withColumns(
-            {
-                "_gain": 1 - F.zeroifnull(kept_after(F.lag(time).over(in_block), time)),
-                "_decay": kept_after(F.first(time).over(so_far), time),
-            }
-        )
-        .withColumn("_local", F.sum(weighted).over(so_far) * F.col("_decay"))
+    blocked, in_order = in_blocks(
+        rows, by, time, half_life * _HALF_LIVES_PER_BLOCK, half_life * _HALF_LIVES_REMEMBERED
     )
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    summary = F.struct(
-        F.min_by(value, time).alias("first"),
-        F.max(time).alias("at"),
-        F.max_by("_local", time).alias("local"),
-    )
-    earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    nothing = F.lit(None).cast("struct<at: timestamp_ltz, average: double>")
-    before = F.aggregate(F.collect_list("_summary").over(earlier), nothing, after_block)
-    blocks = local.groupBy(*block_key).agg(summary.alias("_summary")).withColumn("_before", before)
+    def kept_since(start: Column) -> Column:
+        return F.pow(0.5, utc.elapsed(start, time, half_life))
 
-    average = corrected(F.col("_local"), F.col(time), F.col("_summary.first"), F.col("_before"))
-    return local.join(blocks, block_key).select(*rows.columns, average.alias(name))
+    gain = 1 - F.zeroifnull(kept_since(F.lag(time).over(in_order)))
+    decay = kept_since(F.first(time).over(so_far))
+    average = F.sum(F.col("_gain") * F.col(value) / F.col("_decay")).over(so_far) * F.col("_decay")
+    averaged = blocked.withColumns({"_gain": gain, "_decay": decay}).withColumn(name, average)
+    return without_run_up(averaged).drop("_gain", "_decay")

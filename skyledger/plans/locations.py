@@ -31,9 +31,9 @@ def location_changes(old: DataFrame, new: DataFrame, observed: DataFrame) -> Dat
     coordinate = list(COORDINATE)
     vacated = located(old).join(located(new).select(coordinate).distinct(), coordinate, "left_anti")
     stranded = (
-        observed.join(vacated.select(coordinate).distinct(), coordinate, "left_semi")
-        .groupBy(coordinate)
+        observed.groupBy(coordinate)
         .agg(F.count_distinct("validdate").alias("orphaned_facts"))
+        .join(vacated.select(coordinate).distinct(), coordinate, "left_semi")
     )
     orphans = vacated.join(stranded, coordinate).select("id", "orphaned_facts")
 

@@ -18,10 +18,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Readings shrink about twenty-fold in Parquet, so file sizes flatter a join side. Only tiny
-    # files are broadcast on sight; anything else must first be measured by adaptive execution.
-    "spark.sql.autoBroadcastJoinThreshold": "1m",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # Flows and streams run the same few hundred small plans over and over. These two let them
     # reuse the generated code instead of compiling it for every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -66,8 +62,16 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
     Adaptive execution would merge partitions that look small; it leaves these as they are.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *columns)
+    return rows.repartition(_shuffle_partitions(rows), *columns)
+
+
+def gathered(rows: DataFrame, column: str) -> DataFrame:
+    """Bring equal values of `column` together in evenly filled partitions, ahead of a write.
+
+    Adaptive execution splits the large groups and merges the small. It is given plenty of
+    partitions to start from, since it would not part two middling groups that share one.
+    """
+    return rows.hint("rebalance", max(_shuffle_partitions(rows), 200), column)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
@@ -84,3 +88,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

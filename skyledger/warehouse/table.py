@@ -25,7 +25,7 @@ from skyledger.folders import Folder
 from skyledger.functions import utc
 from skyledger.operators import merge
 from skyledger.schemas import DATE, INSTANT, declare, require_schema
-from skyledger.session import small_frame
+from skyledger.session import gathered, small_frame
 
 Days = Collection[date | None]
 Audit = Callable[[DataFrame], None]
@@ -109,7 +109,7 @@ class Table:
         """
         if self.dated_by is None or _are_few(days):
             return rows
-        return rows.withColumn("_day", self._day(rows)).hint("rebalance", "_day").drop("_day")
+        return gathered(rows.withColumn("_day", self._day(rows)), "_day").drop("_day")
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows by column name and return them as stored. No rows leave no trace."""
@@ -200,7 +200,7 @@ class Table:
         shuffled = merge.without_keys(stored, delta.hint("merge"), self.key)
         if self.dated_by is None or _are_few(days):
             return shuffled
-        return shuffled.hint("rebalance", _DAY)
+        return gathered(shuffled, _DAY)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = declare(*self.schema, **{_DAY: DATE}) if self.dated_by else self.schema

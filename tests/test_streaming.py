@@ -68,7 +68,7 @@ def shuffled_runs(spark, awkward_inputs, tmp_path_factory):
 
 
 @pytest.mark.parametrize("view_type", VIEWS)
-def test_a_view_equals_its_sql_despite_disorder_and_a_stop(shuffled_runs, awkward_inputs, view_type):
+def test_a_view_equals_its_sql_after_disorder_and_a_stop(shuffled_runs, awkward_inputs, view_type):
     expected = run_sql(awkward_inputs, sql_for(VIEWS[view_type][1]))
     assert_same_rows(shuffled_runs[view_type].result(), expected)
 
