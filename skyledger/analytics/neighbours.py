@@ -46,18 +46,20 @@ def disagreements(
 ) -> DataFrame:
     """Temperatures more than `limit` degrees from the median of their neighbours at that time.
 
-    Neighbours are only listed for the few readings that a count cannot clear, so the work does
-    not grow with the square of a district's density.
+    Listing every reading's neighbours would grow with the square of a district's density. Two
+    exact screens therefore clear most readings first: one by the range of temperatures around
+    them, and one, for crowds in which somebody is always off, by a count of who agrees.
     """
     observed = materialize(
         temperatures(staged.where(geo.on_globe())).select("*", proximity.clique(radius_km))
     )
     coordinates = observed.select(*COORDINATE).distinct()
     nearby = materialize(proximity.nearby_cliques(coordinates, radius_km).toDF("clique", "other"))
-    others = observed.toDF("other_lat", "other_lon", "validdate", "other_temperature", "other")
-    in_doubt = _outvoted_bands(observed, nearby, limit)
+    contested = materialize(_around_contrasts(observed, nearby, limit))
+    others = contested.toDF("other_lat", "other_lon", "validdate", "other_temperature", "other")
+    in_doubt = _outvoted_bands(contested, nearby, limit)
     return (
-        observed.withColumn("band", F.floor("temperature"))
+        contested.withColumn("band", F.floor("temperature"))
         .join(in_doubt, ["clique", "validdate", "band"], "left_semi")
         .join(nearby, "clique")
         .join(others, ["other", "validdate"])
@@ -132,6 +134,24 @@ def _packed_days(observed: DataFrame) -> DataFrame:
     return grouped.agg(F.array(*hours).alias("temperatures"))
 
 
+def _around_contrasts(observed: DataFrame, nearby: DataFrame, limit: int) -> DataFrame:
+    """The readings in and around each clique whose surroundings then span over `limit` degrees.
+
+    No other reading can be that far from any neighbour, or be the neighbour of one that is.
+    """
+    contrasts = (
+        observed.groupBy(F.col("clique").alias("other"), "validdate")
+        .agg(F.min("temperature").alias("coldest"), F.max("temperature").alias("warmest"))
+        .join(nearby, "other")
+        .groupBy("clique", "validdate")
+        .agg((F.max("warmest") - F.min("coldest")).alias("span"))
+        .where(F.col("span") > limit)
+    )
+    around = contrasts.join(nearby, "clique").selectExpr("other as clique", "validdate").distinct()
+    kept = observed.join(materialize(around), ["clique", "validdate"], "left_semi")
+    return kept.select(observed.columns)
+
+
 def _outvoted_bands(observed: DataFrame, nearby: DataFrame, limit: int) -> DataFrame:
     """The one-degree bands per clique and time whose readings might be far from their median.
 

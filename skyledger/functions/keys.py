@@ -1,8 +1,9 @@
-"""Surrogate keys.
+"""Surrogate keys: 32 hex digits that depend on a natural key's parts and their order.
 
 Facts and dimensions each hash their own natural key, so building facts needs no lookup join.
 That only works if both sides spell a value alike. Every key therefore goes through one of the
-typed functions below, which fix the spelling of numbers, instants and nulls.
+typed functions below, which take column names and fix the spelling of numbers, instants and nulls.
+A key is never null.
 """
 
 from pyspark.sql import Column
@@ -11,34 +12,27 @@ from pyspark.sql import functions as F
 NULL_TEXT = "_null_"
 
 
-def surrogate_key(*parts: Column) -> Column:
-    """32 hex digits that depend on the parts and their order. Never null."""
-    texts = [F.coalesce(part.cast("string"), F.lit(NULL_TEXT)) for part in parts]
-    return F.md5(F.concat_ws("|", *texts))
-
-
 def observation_key(latitude: str, longitude: str, instant: str) -> Column:
-    return surrogate_key(_degrees(latitude), _degrees(longitude), F.unix_micros(instant))
+    return _hashed(_degrees(latitude), _degrees(longitude), f"unix_micros({instant})")
 
 
 def location_key(latitude: str, longitude: str) -> Column:
-    return surrogate_key(_degrees(latitude), _degrees(longitude))
+    return _hashed(_degrees(latitude), _degrees(longitude))
 
 
 def date_key(instant: str) -> Column:
-    return surrogate_key(F.unix_micros(instant))
+    return _hashed(f"unix_micros({instant})")
 
 
 def condition_key(symbol: str) -> Column:
-    return surrogate_key(F.col(symbol).cast("bigint"))
+    return _hashed(f"bigint({symbol})")
 
 
 def unit_key(unit: str, usual: str | None = None) -> Column:
     """The key of a unit. Rows in the `usual` unit get a constant instead of being hashed."""
-    hashed = surrogate_key(F.col(unit))
     if usual is None:
-        return hashed
-    return F.when(F.col(unit) == usual, F.md5(F.lit(usual))).otherwise(hashed)
+        return _hashed(unit)
+    return F.expr(f"if({unit} = '{usual}', md5('{usual}'), md5({_text(unit)}))")
 
 
 def fingerprint(*columns: str) -> Column:
@@ -47,16 +41,24 @@ def fingerprint(*columns: str) -> Column:
     Not a key: it is compared with one other fingerprint, never with all those of a table.
     """
     # The hash skips nulls, so it also has to be told where they are.
-    return F.xxhash64(*columns, *map(F.isnull, columns))
+    parts = [*columns, *(f"isnull({name})" for name in columns)]
+    return F.expr(f"xxhash64({', '.join(parts)})")
+
+
+def _hashed(*expressions: str) -> Column:
+    return F.expr("md5(" + " || '|' || ".join(map(_text, expressions)) + ")")
+
+
+def _text(expression: str) -> str:
+    return f"coalesce(string({expression}), '{NULL_TEXT}')"
 
 
-def _degrees(column: str) -> Column:
+def _degrees(column: str) -> str:
     """An angle as a whole number of nanodegrees, or in full if it has more than nine decimals.
 
     Integers are spelled alike by every engine and Java version, which is not true of doubles, and
     they know neither trailing zeros nor a negative zero.
     """
-    degrees = F.col(column).cast("double")
-    nanodegrees = F.floor(degrees * 1e9 + 0.5)
-    exact = nanodegrees / 1e9 == degrees
-    return F.when(exact, nanodegrees.cast("string")).otherwise(degrees.cast("string"))
+    degrees = f"double({column})"
+    nanodegrees = f"floor({degrees} * 1e9 + 0.5)"
+    return f"if({nanodegrees} / 1e9 = {degrees}, string({nanodegrees}), string({degrees}))"

@@ -48,8 +48,9 @@ def score_observations(staged: DataFrame, min_values: int = 24) -> DataFrame:
         ((F.col(name) - F.col(f"mean_{name}")) / F.col(f"spread_{name}")).alias(name)
         for name in _NAMES
     ]
+    # A merge join keeps a place's rows together, so a batch inverts the matrices of few places.
     return (
-        observed.join(_normal_weather(observed, min_values), list(COORDINATE))
+        observed.join(_normal_weather(observed, min_values).hint("merge"), list(COORDINATE))
         .select(*OBSERVATION_KEY, *standardized, *(f"{a}_{b}" for a, b in _PAIRS))
         .transform(_mahalanobis)
         .withColumn("needs_review", F.coalesce(F.col("score") > REVIEW_SCORE, F.lit(False)))
@@ -63,15 +64,13 @@ def _normal_weather(observed: DataFrame, min_values: int) -> DataFrame:
     least = F.lit(_LEAST_SPREAD)
     spreads = [F.greatest(F.stddev_pop(n), least).alias(f"spread_{n}") for n in _NAMES]
     correlations = {
-        f"{a}_{b}": F.zeroifnull(F.col(f"{a}_{b}") / F.col(f"spread_{a}") / F.col(f"spread_{b}"))
-        for a, b in _PAIRS
+        f"{a}_{b}": F.expr(f"zeroifnull({a}_{b} / spread_{a} / spread_{b})") for a, b in _PAIRS
     }
-    return (
-        observed.withColumns(plausible)
-        .groupBy(*COORDINATE)
-        .agg(*means, *spreads, *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in _PAIRS))
-        .withColumns(correlations)
-    )
+    # Together these would be too wide for Spark to generate code for.
+    by_place = observed.withColumns(plausible).groupBy(*COORDINATE)
+    levels = by_place.agg(*means, *spreads)
+    covariances = by_place.agg(*(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in _PAIRS))
+    return levels.join(covariances, list(COORDINATE)).withColumns(correlations)
 
 
 def _mahalanobis(standardized: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.salting import salted_lookup
 from skyledger.schemas import COORDINATE, LOCATION_FIELDS
 from skyledger.sources.seeds import apply_location_edits
 from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
-from skyledger.warehouse.readings import located
+from skyledger.warehouse.readings import places
 
 
 def refresh_locations(warehouse: Warehouse, edits: DataFrame, observed: DataFrame) -> DataFrame:
@@ -29,13 +30,12 @@ def location_changes(old: DataFrame, new: DataFrame, observed: DataFrame) -> Dat
     `observed` gives the `lat`, `lon` and `validdate` of the facts and may repeat them.
     """
     coordinate = list(COORDINATE)
-    vacated = located(old).join(located(new).select(coordinate).distinct(), coordinate, "left_anti")
+    vacated = places(old).join(places(new), coordinate, "left_anti")
     stranded = (
         observed.groupBy(coordinate)
         .agg(F.count_distinct("validdate").alias("orphaned_facts"))
-        .join(vacated.select(coordinate).distinct(), coordinate, "left_semi")
+        .join(vacated, coordinate, "left_semi")
     )
-    orphans = vacated.join(stranded, coordinate).select("id", "orphaned_facts")
 
     fields = F.struct(*LOCATION_FIELDS)
     status = (
@@ -44,10 +44,13 @@ def location_changes(old: DataFrame, new: DataFrame, observed: DataFrame) -> Dat
         .when(F.col("old") == F.col("new"), "same")
         .otherwise("changed")
     )
-    return (
+    compared = (
         old.select("id", fields.alias("old"))
         .join(new.select("id", fields.alias("new")), "id", "full")
-        .join(orphans, "id", "left")
+        .withColumns({"lat": F.col("old.latitude"), "lon": F.col("old.longitude")})
+    )
+    return (
+        salted_lookup(compared, stranded, coordinate, "id")
         .select("id", status.alias("status"), "new.*", "orphaned_facts")
         .fillna({"orphaned_facts": 0})
     )

@@ -1,14 +1,17 @@
 """Rebuilding history from archived loads, and proving that repeats and stops do no harm."""
 
 import logging
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
+from skyledger.functions.keys import fingerprint
 from skyledger.operators.merge import latest_per_key
 from skyledger.schemas import BIGINT, DATE, HISTORY, INT, OBSERVATION_KEY, declare
-from skyledger.session import materialize, small_frame
+from skyledger.session import concurrently, materialize, small_frame
 from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.star import NATURAL_KEY
@@ -16,10 +19,8 @@ from skyledger.warehouse.transform import upsert_history
 
 log = logging.getLogger(__name__)
 
-_COUNTS = ("inserted", "updated", "changed")
-_REPORT = declare(
-    week_start=DATE, attempt=INT, **dict.fromkeys(_COUNTS, BIGINT), history_rows=BIGINT
-)
+_COUNTS = ("inserted", "updated", "changed", "history_rows")
+_REPORT = declare(week_start=DATE, attempt=INT, **dict.fromkeys(_COUNTS, BIGINT))
 _NOT_CONTENT = ("weather_data_id", *NATURAL_KEY, "load_timestamp")
 
 
@@ -31,46 +32,39 @@ def replay_loads(warehouse: Warehouse, archive: DataFrame, attempts: int = 1) ->
     """Upsert archived staging rows into history a week of loads at a time, oldest first.
 
     Returns what each application did. With several `attempts` each week is applied that often,
-    which shows that only the first inserts or changes anything. A delta that history already holds
-    in full rewrites no file.
+    which shows that only the first inserts or changes anything.
     """
     history, week = warehouse.history, F.col("week")
-    loads = archive.withColumn("week", utc.week_start(F.col("load_timestamp").cast("date")))
-    latest = latest_per_key(loads, [*OBSERVATION_KEY, "week"], "load_timestamp")
-    deltas = materialize(history.clustered(latest), partition_by="week")
-    touched = deltas.select(week, utc.date_of("validdate")).distinct().collect()
-    report, size = [], history.read().count()
-    for monday in sorted({monday for monday, _ in touched}):
-        days = {day for loaded, day in touched if loaded == monday}
-        delta = models.history_rows(deltas.where(week == monday))
+    load_week = utc.week_start(F.col("load_timestamp").cast("date"))
+    latest = latest_per_key(
+        archive.withColumn("week", load_week), [*OBSERVATION_KEY, "week"], "load_timestamp"
+    )
+    hashed = models.history_rows(history.clustered(latest)).withColumn("week", load_week)
+    deltas = materialize(hashed, partition_by="week")
+    rows_by_day = deltas.groupBy(week, utc.date_of("validdate")).count().collect()
+
+    # A read keeps showing its version, so the upserts need not wait for their counts.
+    reports = []
+    for monday in sorted({monday for monday, _, _ in rows_by_day}):
+        days = {day: rows for loaded, day, rows in rows_by_day if loaded == monday}
+        delta = deltas.where(week == monday).drop("week")
         for attempt in range(1, attempts + 1):
-            effect = merge_effect(history.read(days), delta).first()
-            if effect.inserted or effect.changed or effect.restamped:
-                history.upsert(delta, days, effect.inserted + effect.updated)
-                size = history.read().count()
-            report.append((monday, attempt, *(effect[name] for name in _COUNTS), size))
-    return small_frame(warehouse.spark, report, _REPORT)
+            before = history.read(days)
+            history.upsert(delta, days, sum(days.values()))
+            reports.append(partial(_report, monday, attempt, delta, before, history.read()))
+    return small_frame(warehouse.spark, concurrently(warehouse.spark, *reports), _REPORT)
 
 
 def merge_effect(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """How many history rows of `delta` an upsert would have `inserted` and `updated`.
-
-    Of the latter, `changed` differ in a value or unit and `restamped` in their load time.
-    """
-    content = F.struct(*(name for name in HISTORY.names if name not in _NOT_CONTENT))
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        loaded = F.col("load_timestamp").alias(f"{name}_load")
-        return rows.select("weather_data_id", content.alias(name), loaded)
-
+    """How many history rows of `delta` are `inserted`, `updated` and, of the latter, `changed`."""
+    content = fingerprint(*(name for name in HISTORY.names if name not in _NOT_CONTENT))
     return (
-        side(delta, "new")
-        .join(side(stored, "old"), "weather_data_id", "left")
+        delta.select("weather_data_id", content.alias("new"))
+        .join(stored.select("weather_data_id", content.alias("old")), "weather_data_id", "left")
         .selectExpr(
             "count_if(old is null) as inserted",
             "count(old) as updated",
             "count_if(old != new) as changed",
-            "count_if(old_load != new_load) as restamped",
         )
     )
 
@@ -106,3 +100,9 @@ def history_by_day(history: DataFrame, staged: DataFrame) -> DataFrame:
             F.max("load_timestamp").alias("latest_load"),
         )
     )
+
+
+def _report(
+    monday: date, attempt: int, delta: DataFrame, before: DataFrame, after: DataFrame
+) -> tuple:
+    return monday, attempt, *merge_effect(before, delta).first(), after.count()

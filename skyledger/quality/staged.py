@@ -115,6 +115,7 @@ def orphans(
         .union(data_parameters.select(F.explode(any_measure)))
         .toDF("target")
         .select("target.*")
+        .distinct()
     )
     return (
         without_keys(used, listed, listed.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
-from skyledger.operators.groups import with_group_aggregates
+from skyledger.operators.salting import salted_lookup
 from skyledger.schemas import STAGING
 from skyledger.session import materialize, spread
 from skyledger.sources import wide
@@ -75,8 +75,9 @@ def audit_files(files: DataFrame) -> DataFrame:
             F.when(F.col("status") != "empty", F.sha2("csv_text", 256)).alias("digest"),
         )
     )
+    originals = audited.groupBy("digest").agg(F.min("file_id").alias("original"))
     return (
-        with_group_aggregates(audited, "digest", "file_id", F.min("file_id").alias("original"))
+        salted_lookup(audited, originals, ["digest"], "file_id")
         .withColumn("copy_of", F.when(F.col("original") < F.col("file_id"), F.col("original")))
         .drop("digest", "original")
     )

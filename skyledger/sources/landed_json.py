@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import utc
 from skyledger.functions.measures import whole_number
 from skyledger.schemas import STAGING
+from skyledger.session import spread
 from skyledger.sources import wide
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -30,7 +31,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     def as_text(value: Column) -> Column:
         return F.when(~F.is_variant_null(value), F.to_json(value))
 
-    objects = with_members(records.distinct()).withColumns(
+    objects = with_members(spread(records.distinct(), "record_id")).withColumns(
         {"header": F.map_keys("members"), "cells": F.transform(F.map_values("members"), as_text)}
     )
     status = F.when(F.isnull("header"), "not_an_object").otherwise(F.col("status"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
+from skyledger.schemas import STAGING, require_schema
 from skyledger.session import concurrently, materialize
 from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
@@ -51,7 +52,8 @@ def merge_observations(
         _insert(warehouse, delta.rows)
         return
     if delta.days and keep_later_loads:
-        history.upsert_latest(models.history_rows(staged), "load_timestamp", days=delta.days)
+        versions = models.as_staged(history.read(delta.days)).unionByName(staged)
+        history.replace(_history_for(history, versions, delta.days), delta.days)
     else:
         history.upsert(delta.rows, delta.days, delta.max_rows)
     follow_history(warehouse, delta.days)
@@ -79,8 +81,7 @@ def follow_history(warehouse: Warehouse, days: Days | None) -> None:
 
 def replace_facts(warehouse: Warehouse, staged: DataFrame) -> None:
     """Build the whole fact table straight from staged rows."""
-    history = models.history_rows(warehouse.facts.clustered(models.latest_versions(staged)))
-    warehouse.facts.replace(models.fact_rows(history, "validdate"))
+    warehouse.facts.replace(models.fact_rows(_history_for(warehouse.facts, staged), "validdate"))
 
 
 def upsert_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -111,10 +112,9 @@ def replace_list_dimensions(warehouse: Warehouse) -> None:
 
 
 def _prepare(table: Table, staged: DataFrame) -> _Delta:
-    """Keys are hashed after the last shuffle, since hashes do not compress."""
-    versions = models.latest_versions(staged)
+    require_schema(staged, STAGING)
     if not table.exists():
-        return _Delta(models.history_rows(table.clustered(versions)))
+        return _Delta(_history_for(table, staged))
     by_day = (
         staged.groupBy(utc.date_of("validdate").alias("day"))
         .agg(F.count("*").alias("rows"), F.min(F.unix_micros("validdate")).alias("first"))
@@ -122,10 +122,18 @@ def _prepare(table: Table, staged: DataFrame) -> _Delta:
     )
     days = {extent.day for extent in by_day}
     first = min((extent.first for extent in by_day if extent.day), default=None)
-    rows = models.history_rows(table.clustered(versions, days))
+    rows = _history_for(table, staged, days)
     return _Delta(rows, days, sum(extent.rows for extent in by_day), utc.from_micros(first))
 
 
+def _history_for(table: Table, staged: DataFrame, days: Days | None = None) -> DataFrame:
+    """The latest version of each staged key as a history row, arranged for a write to `table`.
+
+    Keys are hashed after the last shuffle, since hashes do not compress.
+    """
+    return models.history_rows(table.clustered(models.latest_versions(staged), days))
+
+
 def _ends_before(stored: DataFrame, moment: datetime | None) -> bool:
     """Whether every stored row has a time, and none has one at or after `moment`."""
     time = F.col("validdate")
