@@ -16,9 +16,10 @@ from skyledger.plans.window import high_water_mark, resolve_window
 from skyledger.schemas import OBSERVATION_KEY, STAGING
 from skyledger.session import materialize, small_frame
 from skyledger.sources import wide
-from skyledger.sources.provider import LoadWindow, fetch_batch
+from skyledger.sources.provider import LoadWindow, Source
 from skyledger.sources.settings import WindowSettings, codes_to_fetch, window_settings
 from skyledger.warehouse.layout import Warehouse
+from skyledger.warehouse.readings import active, places
 from skyledger.warehouse.transform import transform
 
 log = logging.getLogger(__name__)
@@ -34,10 +35,7 @@ class RunReport:
 
 
 def run_flow(
-    warehouse: Warehouse,
-    provider_values: DataFrame,
-    now: datetime,
-    settings: WindowSettings | None = None,
+    warehouse: Warehouse, source: Source, now: datetime, settings: WindowSettings | None = None
 ) -> RunReport:
     """Run the whole flow once, with the warehouse's stored settings unless others are given."""
     settings = settings or window_settings(warehouse.configuration_parameters.read())
@@ -49,19 +47,19 @@ def run_flow(
         # The leftover may move the high-water mark.
         recovered = recover(warehouse)
         window = next_window(warehouse, now, settings)
-    rows_loaded = load_staging(warehouse, provider_values, window, now) if window else 0
+    rows_loaded = load_staging(warehouse, source, window, now) if window else 0
     process_staging(warehouse)
     return RunReport(recovered, window, rows_loaded)
 
 
 def backfill(
-    warehouse: Warehouse, provider_values: DataFrame, now: datetime, start: str, end: str
+    warehouse: Warehouse, source: Source, now: datetime, start: str, end: str
 ) -> RunReport:
     """Reload the hours from `start` to `end` (`yyyy-MM-dd HH:mm:ss`, UTC) over what is stored."""
-    return run_flow(warehouse, provider_values, now, WindowSettings(start, end))
+    return run_flow(warehouse, source, now, WindowSettings(start, end))
 
 
-def repair_gaps(warehouse: Warehouse, provider_values: DataFrame, now: datetime) -> RunReport:
+def repair_gaps(warehouse: Warehouse, source: Source, now: datetime) -> RunReport:
     """Add what the source can serve behind the high-water mark and the warehouse lacks.
 
     The mark is shared by all locations, so routine runs never go back for hours that came late or
@@ -73,7 +71,7 @@ def repair_gaps(warehouse: Warehouse, provider_values: DataFrame, now: datetime)
         return RunReport(recovered, None, 0)
     this_hour = utc.as_utc(now).replace(minute=0, second=0, microsecond=0)
     window = LoadWindow(None, min(mark, this_hour))
-    served = materialize(fetch(warehouse, provider_values, window, now))
+    served = materialize(fetch(warehouse, source, window, now))
     history = warehouse.history
     stored = history.read(history.days_of(served)).select("latitude", "longitude", "validdate")
     missing = served.join(stored.toDF(*OBSERVATION_KEY), list(OBSERVATION_KEY), "left_anti")
@@ -92,31 +90,27 @@ def next_window(
     return resolve_window(warehouse.spark, settings, mark, now)
 
 
-def fetch(
-    warehouse: Warehouse, provider_values: DataFrame, window: LoadWindow, now: datetime
-) -> DataFrame:
+def fetch(warehouse: Warehouse, source: Source, window: LoadWindow, now: datetime) -> DataFrame:
     """Staging rows for the warehouse's active locations and parameters, all loaded `now`."""
     codes = codes_to_fetch(warehouse.data_parameters.read())
     if not codes:
         log.warning("Nothing to fetch: no data parameter for a staging column is active")
         return small_frame(warehouse.spark, [], STAGING)
-    batch = fetch_batch(provider_values, warehouse.location_parameters.read(), codes, window)
-    return wide.staging_rows(batch, now)
+    coordinates = places(active(warehouse.location_parameters.read()))
+    return wide.staging_rows(source.batch(coordinates, codes, window), now)
 
 
-def load_staging(
-    warehouse: Warehouse, provider_values: DataFrame, window: LoadWindow, now: datetime
-) -> int:
+def load_staging(warehouse: Warehouse, source: Source, window: LoadWindow, now: datetime) -> int:
     """The load task: append the window's observations to staging and return their number."""
-    appended = warehouse.staging.append(fetch(warehouse, provider_values, window, now)).count()
+    appended = warehouse.staging.append(fetch(warehouse, source, window, now)).count()
     log.info("Appended %d rows for %s to %s to staging", appended, window.start, window.end)
     return appended
 
 
 def process_staging(warehouse: Warehouse) -> None:
     """Transform, and empty staging only once every table has been written."""
-    transform(warehouse)
-    warehouse.staging.truncate()
+    with warehouse.staging.emptied_afterwards():
+        transform(warehouse)
 
 
 def recover(warehouse: Warehouse) -> bool:

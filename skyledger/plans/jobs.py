@@ -40,7 +40,7 @@ def staging_load(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TI
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     warehouse.replace_lists(inputs.select(*_FETCH_LISTS))
     window = resolve_window(spark, _ALL_THE_SOURCE_KEEPS, None, now)
-    flow.load_staging(warehouse, inputs["provider_values"], window, now)
+    flow.load_staging(warehouse, _source(inputs), window, now)
     return warehouse.staging.read()
 
 
@@ -54,9 +54,7 @@ def first_run(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME)
     warehouse.replace_lists(inputs.select(*LISTS))
     stored = window_settings(warehouse.configuration_parameters.read())
     try:
-        flow.run_flow(
-            warehouse, inputs["provider_values"], now, replace(stored, start=None, end=None)
-        )
+        flow.run_flow(warehouse, _source(inputs), now, replace(stored, start=None, end=None))
     except SettingError as error:
         log.error("Nothing was loaded: %s", error)
     return stored_observations(warehouse)
@@ -70,7 +68,7 @@ def incremental_run(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT
     """
     inputs = Inputs(spark, data_dir)
     warehouse = _running_warehouse(inputs, DIMENSION_LISTS)
-    flow.run_flow(warehouse, inputs["provider_values"], now, _ROUTINE)
+    flow.run_flow(warehouse, _source(inputs), now, _ROUTINE)
     return stored_observations(warehouse)
 
 
@@ -88,7 +86,7 @@ def backfill_run(
     """
     inputs = Inputs(spark, data_dir)
     warehouse = _running_warehouse(inputs, DIMENSION_LISTS)
-    flow.backfill(warehouse, inputs["provider_values"], now, start, end)
+    flow.backfill(warehouse, _source(inputs), now, start, end)
     return stored_observations(warehouse)
 
 
@@ -103,7 +101,7 @@ def failed_run_recovery(
     inputs = Inputs(spark, data_dir)
     warehouse = _running_warehouse(inputs, DIMENSION_LISTS)
     warehouse.staging.append(inputs["weather_pending"])
-    flow.run_flow(warehouse, inputs["provider_values"], now, _ROUTINE)
+    flow.run_flow(warehouse, _source(inputs), now, _ROUTINE)
     return stored_observations(warehouse)
 
 
@@ -117,7 +115,7 @@ def gap_repair_run(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_
     warehouse = _running_warehouse(inputs, _FETCH_LISTS)
     days = warehouse.facts.days_of(inputs["provider_values"])
     before = warehouse.facts.read(days)
-    flow.repair_gaps(warehouse, inputs["provider_values"], now)
+    flow.repair_gaps(warehouse, _source(inputs), now)
     after = stored_observations(warehouse, "weather_data_id", days=days)
     return after.join(before, "weather_data_id", "left_anti").drop("weather_data_id")
 
@@ -201,6 +199,10 @@ def next_run_preview(
     return preview_run(inputs["weather_raw"], inputs["weather_pending"], now, **lists)
 
 
+def _source(inputs: Inputs) -> provider.Source:
+    return provider.TableSource(inputs["provider_values"])
+
+
 def _running_warehouse(inputs: Inputs, lists: tuple[str, ...]) -> Warehouse:
     """A warehouse with the given lists that has merged all of `weather_raw`."""
     warehouse = Warehouse.temporary(inputs.spark)

@@ -15,6 +15,7 @@ from skyledger.session import concurrently, materialize, small_frame
 from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.star import NATURAL_KEY
+from skyledger.warehouse.table import Audit
 from skyledger.warehouse.transform import upsert_history
 
 log = logging.getLogger(__name__)
@@ -78,13 +79,16 @@ def restart_drill(warehouse: Warehouse) -> None:
     def stop(written: DataFrame) -> None:
         raise _DrillStop(f"stopped after writing {len(written.inputFiles())} files")
 
+    def merge(audit: Audit | None) -> None:
+        opened = Warehouse(warehouse.spark, warehouse.root)
+        with opened.staging.emptied_afterwards():
+            upsert_history(opened, opened.staging.read(), audit)
+
     try:
-        upsert_history(warehouse, warehouse.staging.read(), audit=stop)
+        merge(audit=stop)
     except _DrillStop as stopped:
         log.info("Restart drill: %s", stopped)
-    restarted = Warehouse(warehouse.spark, warehouse.root)
-    upsert_history(restarted, restarted.staging.read())
-    restarted.staging.truncate()
+    merge(audit=None)
 
 
 def history_by_day(history: DataFrame, staged: DataFrame) -> DataFrame:

@@ -1,18 +1,22 @@
-"""The weather source, seen as a table with one value per coordinate, time and parameter code."""
+"""The weather source: a table of delivered values, or a service that is called for them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
+from typing import Protocol
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
-from skyledger.schemas import COORDINATE, OBSERVATION_KEY
+from skyledger.schemas import COORDINATE, DOUBLE, OBSERVATION_KEY, STAGING, declare
 from skyledger.session import spread
 from skyledger.sources.settings import parameter_codes
 from skyledger.warehouse.readings import active, places
 
+Client = Callable[[list[tuple[float, float]], datetime, datetime, list[str]], pd.DataFrame]
+
 
 @dataclass(frozen=True)
 class LoadWindow:
@@ -26,25 +30,62 @@ class LoadWindow:
         return until_end if self.start is None else until_end & (instant >= utc.literal(self.start))
 
 
-def fetch_batch(
-    provider_values: DataFrame,
-    location_parameters: DataFrame,
-    codes: Sequence[str],
-    window: LoadWindow,
-) -> DataFrame:
-    """A wide batch: one row per active coordinate and served time, one column per code.
+class Source(Protocol):
+    def batch(self, coordinates: DataFrame, codes: Sequence[str], window: LoadWindow) -> DataFrame:
+        """A wide batch for distinct coordinates: a row per served time, a column per code."""
+
+
+@dataclass(frozen=True)
+class TableSource:
+    """Rows of `lat`, `lon`, `validdate`, `parameter_code` and `reading`.
 
-    Window and codes are pushed into the scan. Pivoting comes before the join to the locations, so
-    a coordinate that is served many times over has shrunk to one row per time when it is joined.
+    Window and codes are pushed into the scan. Pivoting comes before the join to the coordinates,
+    so one that is served many times over has shrunk to a row per time when it is joined.
     """
-    code = F.col("parameter_code")
-    values = [F.max(F.when(code == wanted, F.col("reading"))).alias(wanted) for wanted in codes]
-    return (
-        provider_values.where(window.contains(F.col("validdate")) & code.isin(*codes))
-        .groupBy(*OBSERVATION_KEY)
-        .agg(*values)
-        .join(places(active(location_parameters)), list(COORDINATE), "left_semi")
-    )
+
+    values: DataFrame
+
+    def batch(self, coordinates: DataFrame, codes: Sequence[str], window: LoadWindow) -> DataFrame:
+        code, reading = F.col("parameter_code"), F.col("reading")
+        return (
+            self.values.where(window.contains(F.col("validdate")) & code.isin(*codes))
+            .groupBy(*OBSERVATION_KEY)
+            .agg(*(F.max(F.when(code == wanted, reading)).alias(wanted) for wanted in codes))
+            .join(coordinates, list(COORDINATE), "left_semi")
+        )
+
+
+@dataclass(frozen=True)
+class ServiceSource:
+    """A weather service, called from up to `connections` tasks at once.
+
+    `client(coordinates, start, end, codes)` returns a pandas frame of the hours from start to end,
+    with `lat`, `lon` and `validdate` as columns or index, and a column per code. Times without a
+    zone are UTC. A task that fails is retried, so the same call may be made again. A window without
+    a start goes back as far as the service `keeps` its data.
+    """
+
+    client: Client
+    connections: int = 8
+    coordinates_per_call: int = 100
+    keeps: timedelta = 48 * utc.HOUR
+
+    def batch(self, coordinates: DataFrame, codes: Sequence[str], window: LoadWindow) -> DataFrame:
+        key = [STAGING[name] for name in OBSERVATION_KEY]
+        schema = declare(*key, **dict.fromkeys(codes, DOUBLE))
+        request = (window.start or window.end - self.keeps, window.end, list(codes))
+        client, size = self.client, self.coordinates_per_call
+
+        def call(shares: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for share in shares:
+                wanted = list(share.itertuples(index=False, name=None))
+                for first in range(0, len(wanted), size):
+                    served = client(wanted[first : first + size], *request).reset_index()
+                    served = served.reindex(columns=schema.names)
+                    yield served.assign(validdate=pd.to_datetime(served.validdate, utc=True))
+
+        shares = coordinates.select(*COORDINATE).repartition(self.connections, *COORDINATE)
+        return shares.mapInPandas(call, schema).where(window.contains(F.col("validdate")))
 
 
 def requests(

@@ -56,6 +56,11 @@ class Warehouse:
         """The six tables that the transform builds."""
         return [self.history, self.dates, self.locations, self.units, self.conditions, self.facts]
 
+    @property
+    def tables(self) -> list[Table]:
+        """All the tables of the flow."""
+        return [*self.lists.values(), self.staging, *self.models]
+
     def table(
         self, path: str, schema: StructType, key: Sequence[str] = (), dated_by: str | None = None
     ) -> Table:
@@ -69,6 +74,11 @@ class Warehouse:
         if not self.staging.exists():
             self.staging.replace(self.staging.read())
 
+    def create_views(self) -> None:
+        """Make each table, as it is now, a temporary view of its name for use in Spark SQL."""
+        for table in self.tables:
+            table.read().createOrReplaceTempView(table.name)
+
     def replace_lists(self, lists: Mapping[str, DataFrame]) -> None:
         steps = [partial(self.lists[name].replace, rows) for name, rows in lists.items()]
         concurrently(self.spark, *steps)

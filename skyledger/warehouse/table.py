@@ -127,10 +127,14 @@ class Table:
         current = self._current()
         self._commit(current, current.split(days)[1], self._conform(rows))
 
-    def truncate(self) -> None:
-        current = self._current()
-        if current.folders:
-            self._commit(current, [], None)
+    @contextmanager
+    def emptied_afterwards(self) -> Iterator[None]:
+        """Drop the present rows once the block has succeeded. Rows appended meanwhile stay."""
+        present = set(self._current().folders)
+        yield
+        if present:
+            current = self._current()
+            self._commit(current, [name for name in current.folders if name not in present], None)
 
     def upsert(
         self,

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from skyledger.analytics import jobs
+from skyledger.analytics import jobs, sketches
 from skyledger.catalog import with_shared_relations
 from tests.support import as_pandas, distances_km, flood_fill, readings_of, run_sql
 
@@ -61,6 +62,21 @@ def test_hot_coordinates_are_those_with_a_large_share_of_a_day(spark, inputs):
     assert (abs(both.estimated_rows - both.true_rows) <= 0.001 * both.day_rows)[reported].all()
 
 
+def test_sketches_stay_accurate_with_more_coordinates_than_they_can_hold(spark):
+    # Coordinates 0, 1 and 2 take 30, 2 and 1.5 percent of the rows; all others occur once.
+    lat = "case when id % 200 < 60 then 0 when id % 200 < 64 then 1 when id % 200 < 67 then 2"
+    staged = spark.range(200_000).selectExpr(
+        f"double({lat} else id end) as lat",
+        "0d as lon",
+        "timestamp_seconds(0) as validdate",
+        "timestamp_ntz '2025-01-01' as load_timestamp",
+    )
+    hot = dict(sketches.hot_coordinates(staged).select("lat", "estimated_rows").collect())
+    assert hot == pytest.approx({0: 60_000, 1: 4_000}, abs=200)
+    estimates = as_pandas(sketches.coverage_estimates(sketches.coverage_sketches(staged)))
+    np.testing.assert_allclose(estimates.coordinates, 133_003, rtol=0.03)
+
+
 def test_rain_systems_equal_a_search_over_all_links(spark, inputs):
     wet = readings_of(inputs).query("on_globe and precipitation > 0")
     wet = wet.sort_values(["validdate", "lat", "lon"], ignore_index=True).reset_index(names="n")

@@ -1,6 +1,7 @@
 """The flow end to end. Most tests start from a copy of a warehouse that holds hours 6 to 30."""
 
 import shutil
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -13,7 +14,7 @@ from skyledger.plans.window import SettingError, high_water_mark
 from skyledger.quality.constraints import check_warehouse
 from skyledger.schemas import SchemaError
 from skyledger.session import concurrently
-from skyledger.sources.provider import LoadWindow
+from skyledger.sources.provider import LoadWindow, TableSource
 from skyledger.sources.seeds import load_seeds
 from skyledger.warehouse import maintenance, star, transform
 from skyledger.warehouse.layout import Warehouse
@@ -34,21 +35,26 @@ class Unwritable(Table):
     def stop(self, *arguments, **options):
         raise Stopped(self.name)
 
-    append = replace = upsert = truncate = stop
+    append = replace = upsert = stop
 
 
 class NeverEmptied(Table):
-    truncate = Unwritable.stop
+    """A staging table at which the run stops when all that is left to do is to empty it."""
+
+    @contextmanager
+    def emptied_afterwards(self):
+        yield
+        raise Stopped(self.name)
 
 
 @pytest.fixture(scope="module")
 def source(spark):
-    return frame(spark, "provider_values", tiny.served())
+    return TableSource(frame(spark, "provider_values", tiny.served()))
 
 
 @pytest.fixture(scope="module")
 def revised_source(spark):
-    return frame(spark, "provider_values", tiny.served(temperature=-1.0))
+    return TableSource(frame(spark, "provider_values", tiny.served(temperature=-1.0)))
 
 
 @pytest.fixture(scope="module")
@@ -169,7 +175,7 @@ def test_repair_adds_the_past_of_a_newly_active_town_and_nothing_else(loaded, re
 
 
 def test_an_empty_date_dimension_means_a_first_run(loaded):
-    loaded.dates.truncate()
+    loaded.dates.replace(loaded.dates.read().limit(0))
     assert flow.next_window(loaded, SECOND_RUN) == LoadWindow(hour(10), hour(34))
 
 

@@ -11,6 +11,7 @@ from skyledger.operators import merge, proximity
 from skyledger.operators.components import connected_components
 from skyledger.operators.percentiles import percentile_aggregates, ranked_histogram
 from skyledger.operators.running import with_max_before, with_sum_before
+from skyledger.operators.salting import salted_lookup
 from skyledger.operators.smoothing import with_exponential_average
 from skyledger.operators.spells import merge_spells
 from tests.support import as_pandas, as_set, distances_km, flood_fill, from_pandas, hour
@@ -43,6 +44,15 @@ def test_upsert_replaces_whole_rows_and_deletes_nothing(spark):
     assert as_set(merged) == {("a", 1.0), ("b", None), (None, 5.0), ("c", 6.0)}
 
 
+def test_a_salted_lookup_equals_a_left_join(spark):
+    keys = ["hot"] * 9000 + ["rare", "unknown", None]
+    rows = from_pandas(spark, pd.DataFrame({"key": keys, "id": range(len(keys))}))
+    values = {"hot": 1, "rare": 2, "unused": 3}
+    lookup = from_pandas(spark, pd.DataFrame(values.items(), columns=["key", "value"]))
+    found = salted_lookup(rows, lookup, ["key"], "id").orderBy("id").collect()
+    assert found == [(key, n, values.get(key)) for n, key in enumerate(keys)]
+
+
 def test_running_aggregates_carry_across_blocks(spark, chance):
     rows = pd.DataFrame({"at": range(200), "value": chance.integers(-50, 50, 200)})
     rows = rows.assign(group=chance.choice(["a", "b", None], 200), block=rows["at"] // 17)

@@ -8,8 +8,9 @@ from skyledger.catalog import all_jobs
 from skyledger.operators.merge import latest_per_key
 from skyledger.schemas import OBSERVATION_KEY
 from skyledger.sources.inputs import Inputs
-from skyledger.sources.provider import LoadWindow, fetch_batch
+from skyledger.sources.provider import LoadWindow, TableSource
 from skyledger.warehouse import models
+from skyledger.warehouse.readings import places
 from tests.support import hour
 
 
@@ -41,8 +42,8 @@ def test_facts_are_a_projection_of_history(plan, tables):
 
 
 def test_a_fetch_pushes_its_window_and_codes_into_the_scan(plan, tables):
-    codes, window = ["t_2m:C"], LoadWindow(hour(0), hour(5))
-    batch = fetch_batch(tables["provider_values"], tables["location_parameters"], codes, window)
+    source, window = TableSource(tables["provider_values"]), LoadWindow(hour(0), hour(5))
+    batch = source.batch(places(tables["location_parameters"]), ["t_2m:C"], window)
     pushed = re.search("PushedFilters.*", plan(batch, "formatted"))[0]
     for condition in ("GreaterThanOrEqual(validdate", "LessThanOrEqual(validdate", "t_2m:C"):
         assert condition in pushed

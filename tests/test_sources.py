@@ -10,8 +10,9 @@ from skyledger.quality import staged
 from skyledger.schemas import STAGING, SchemaError
 from skyledger.sources import ingest, seeds, wide
 from skyledger.sources.inputs import Inputs
+from skyledger.sources.provider import LoadWindow, ServiceSource
 from tests import tiny
-from tests.support import as_set, assert_same_rows, frame, from_pandas, hour, wall
+from tests.support import as_pandas, as_set, assert_same_rows, frame, from_pandas, hour, wall
 
 TIME = "2025-01-01T05:00:00Z"
 
@@ -45,6 +46,25 @@ def test_a_heading_that_staging_cannot_hold_is_named(spark, heading):
         wide.staging_rows(wide_batch(spark, **{"t_2m:C": 1.0, heading: 1.0}), hour(6))
 
 
+def test_a_service_is_called_in_small_requests_and_kept_to_the_window(spark):
+    def client(coordinates, start, end, codes):
+        """Serves one hour too many, and the size of the request as every temperature."""
+        times = pd.date_range(start, end + pd.Timedelta(hours=1), freq="h").tz_localize(None)
+        rows = [(*place, time, len(coordinates)) for place in coordinates for time in times]
+        key = ["lat", "lon", "validdate"]
+        return pd.DataFrame(rows, columns=[*key, codes[0]]).set_index(key)
+
+    coordinates = from_pandas(spark, pd.DataFrame({"lat": [1.0, 2.0, 3.0], "lon": 9.0}))
+    service = ServiceSource(client, connections=1, coordinates_per_call=2)
+    batch = service.batch(coordinates, ["t_2m:C", "precip_1h:mm"], LoadWindow(hour(4), hour(5)))
+    staged_rows = as_pandas(wide.staging_rows(batch, hour(6)))
+    assert sorted(zip(staged_rows.lat, staged_rows.validdate)) == [
+        (lat, hour(at)) for lat in (1, 2, 3) for at in (4, 5)
+    ]
+    assert sorted(staged_rows.t_2m) == [1, 1, 2, 2, 2, 2]
+    assert staged_rows.precip_1h.isna().all() and set(staged_rows.precip_1h_unit) == {"mm"}
+
+
 @pytest.mark.parametrize(
     "text",
     [

@@ -90,6 +90,15 @@ def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(table, row
     assert as_set(table.read()) == STORED | {("q", None, 0)}
 
 
+def test_emptying_waits_for_success_and_spares_rows_that_came_meanwhile(table, rows):
+    with pytest.raises(KeyError), table.emptied_afterwards():
+        raise KeyError
+    assert as_set(table.read()) == STORED
+    with table.emptied_afterwards():
+        table.append(rows(("late", hour(1), 0)))
+    assert as_set(table.read()) == {("late", hour(1), 0)}
+
+
 def test_rows_must_have_the_declared_columns(new_table, rows):
     wrong = rows().selectExpr("id", "at", "double(version) as version", "1 as extra")
     with pytest.raises(SchemaError, match="unexpected column extra; column version is double"):
