@@ -46,9 +46,10 @@ def classify(staged: DataFrame, weather_conditions: DataFrame, cutoff: datetime)
         return cases.selectExpr(*OBSERVATION_KEY, "label", "string(null) as predicted")
 
     class_no = F.array_position(F.lit(classes), F.col("label")) - 1.0
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
     tree = DecisionTreeClassifier(maxDepth=10, maxBins=128, minInstancesPerNode=5, seed=0)
     with in_fixed_layout(examples) as fixed:
-        model = tree.fit(fixed.select(class_no.alias("label"), _features()))
+        model = tree.fit(fixed.select(class_no.alias("label", metadata=nominal), _features()))
     predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
     scored = model.transform(cases.select(*OBSERVATION_KEY, "label", _features()))
     return scored.select(*OBSERVATION_KEY, "label", predicted.alias("predicted"))

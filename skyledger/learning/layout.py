@@ -6,7 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-_ROWS_PER_PARTITION = 500_000
+_MAX_ROWS_PER_PARTITION = 500_000
+# Small inputs are still shared out, as long as each task has something worth doing.
+_MIN_ROWS_PER_PARTITION = 5_000
 _MIN_PARTITIONS = 8
 
 
@@ -17,7 +19,9 @@ def in_fixed_layout(rows: DataFrame) -> Iterator[DataFrame]:
     Spark ML draws its samples per partition, so a seed alone does not give the same model on
     another cluster or after a differently split scan.
     """
-    partitions = max(math.ceil(rows.count() / _ROWS_PER_PARTITION), _MIN_PARTITIONS)
+    count = rows.count()
+    worthwhile = min(count // _MIN_ROWS_PER_PARTITION + 1, _MIN_PARTITIONS)
+    partitions = max(math.ceil(count / _MAX_ROWS_PER_PARTITION), worthwhile)
     fixed = rows.repartition(partitions, *rows.columns).sortWithinPartitions(rows.columns).persist()
     try:
         yield fixed

@@ -25,7 +25,8 @@ def read_seed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     A wrong header, a wrong number of cells or a value of the wrong type fails the read.
     """
-    return spark.read.options(**_CSV).csv(
+    # Left at its default, the last option makes the reader swallow NUL characters.
+    return spark.read.options(**_CSV, charToEscapeQuoteEscaping='"').csv(
         f"{folder}/{name}.csv", LISTS[name], multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
 

@@ -13,7 +13,15 @@ from skyledger.schemas import MEASURES
 from skyledger.session import concurrently
 from skyledger.sources.inputs import Inputs
 from tests import awkward
-from tests.support import as_pandas, as_set, hour, readings_of, staged_frame, staged_row
+from tests.support import (
+    as_pandas,
+    as_set,
+    from_pandas,
+    hour,
+    readings_of,
+    staged_frame,
+    staged_row,
+)
 
 KEY = ["lat", "lon", "validdate"]
 AWKWARD_CUTOFF = awkward.START + timedelta(hours=60)
@@ -81,6 +89,14 @@ def test_zones_are_tight_and_do_not_depend_on_how_rows_are_split(spark, sample_i
     assert squares.min(axis=1).sum() <= 0.5 * scaled.size
 
 
+@pytest.mark.parametrize("distinct", [1, 3, 6])
+def test_every_distinct_climate_gets_a_zone_while_zones_last(spark, distinct):
+    warmth = [0.0] * 40 + [0.001, 0.002, 0.003, 10.0, 50.0][: distinct - 1]
+    features = pd.DataFrame({**dict.fromkeys(zones.FEATURES, 1.0), "mean_temperature": warmth})
+    found = as_pandas(zones.with_zones(from_pandas(spark, features)))
+    assert found.zone_no.tolist() == (found.mean_temperature.rank(method="dense") - 1).tolist()
+
+
 def test_conditions_are_mostly_right_on_the_held_out_week(spark, sample_inputs):
     found = as_pandas(jobs.condition_classifier(spark, sample_inputs))
     listed = pd.read_parquet(f"{sample_inputs}/weather_conditions.parquet").set_index("id")
@@ -92,10 +108,12 @@ def test_conditions_are_mostly_right_on_the_held_out_week(spark, sample_inputs):
     assert found.dropna().eval("label == predicted").mean() >= 0.85
 
 
-def test_conditions_are_null_when_there_is_nothing_to_learn_from(spark, awkward_inputs):
+@pytest.mark.parametrize("symbols, predicted", [([], None), ([1, 101], "Clear")])
+def test_conditions_with_next_to_nothing_to_learn_from(spark, awkward_inputs, symbols, predicted):
     listed = Inputs(spark, awkward_inputs)["weather_conditions"]
-    found = conditions.classify(staged_frame(spark, [staged_row()]), listed, hour(5))
-    assert as_set(found) == {(10.0, 20.0, hour(0), None, None)}
+    rows = [staged_row(at=at, weather_symbol_1h=s) for at, s in enumerate([None, *symbols])]
+    found = conditions.classify(staged_frame(spark, rows), listed, hour(5))
+    assert as_set(found) == {(10.0, 20.0, hour(0), None, predicted)}
 
 
 def test_temperature_forecasts_halve_the_error_of_assuming_no_change(spark, sample_inputs):
