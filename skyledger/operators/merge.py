@@ -28,11 +28,22 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFram
     return ranked.where("_recency = 1").drop("_recency")
 
 
+def with_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is in `known`, null matching null."""
+    return _filter_by_keys(rows, known, key, "left_semi")
+
+
 def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in `known`, null matching null."""
-    others = known.select(*(F.col(name).alias(f"_known_{name}") for name in key))
-    same_key = [F.col(name).eqNullSafe(F.col(f"_known_{name}")) for name in key]
-    return rows.join(others, same_key, "left_anti")
+    return _filter_by_keys(rows, known, key, "left_anti")
+
+
+def sized(known: DataFrame, max_rows: int) -> DataFrame:
+    """Mark at most `max_rows` keys for a broadcast if they are few, else for a sort-merge join.
+
+    Left alone, Spark would go by file sizes, which understate well-compressed readings many times.
+    """
+    return known.hint("broadcast" if max_rows <= MAX_BROADCAST_KEYS else "merge")
 
 
 def upsert(stored: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -41,3 +52,8 @@ def upsert(stored: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame
     `delta` must hold one row per key; `latest_per_key` makes it so.
     """
     return without_keys(stored, delta, key).unionByName(delta)
+
+
+def _filter_by_keys(rows: DataFrame, known: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    others = known.selectExpr(*(f"{name} as _known_{name}" for name in key))
+    return rows.join(others, [F.expr(f"{name} <=> _known_{name}") for name in key], how)

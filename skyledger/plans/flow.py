@@ -75,7 +75,7 @@ def repair_gaps(warehouse: Warehouse, source: Source, now: datetime) -> RunRepor
     history = warehouse.history
     stored = history.read(history.days_of(served)).select("latitude", "longitude", "validdate")
     missing = served.join(stored.toDF(*OBSERVATION_KEY), list(OBSERVATION_KEY), "left_anti")
-    rows_loaded = warehouse.staging.append(missing).count()
+    rows_loaded = warehouse.staging.append(missing)
     log.info("Staged %d missing observations up to %s", rows_loaded, window.end)
     process_staging(warehouse)
     return RunReport(recovered, window, rows_loaded)
@@ -102,7 +102,7 @@ def fetch(warehouse: Warehouse, source: Source, window: LoadWindow, now: datetim
 
 def load_staging(warehouse: Warehouse, source: Source, window: LoadWindow, now: datetime) -> int:
     """The load task: append the window's observations to staging and return their number."""
-    appended = warehouse.staging.append(fetch(warehouse, source, window, now)).count()
+    appended = warehouse.staging.append(fetch(warehouse, source, window, now))
     log.info("Appended %d rows for %s to %s to staging", appended, window.start, window.end)
     return appended
 

@@ -82,7 +82,7 @@ def restart_drill(warehouse: Warehouse) -> None:
     def merge(audit: Audit | None) -> None:
         opened = Warehouse(warehouse.spark, warehouse.root)
         with opened.staging.emptied_afterwards():
-            upsert_history(opened, opened.staging.read(), audit)
+            upsert_history(opened, opened.staging.read(), audit=audit)
 
     try:
         merge(audit=stop)

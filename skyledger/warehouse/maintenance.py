@@ -66,7 +66,7 @@ def compact(warehouse: Warehouse) -> Days:
     }
     if days:
         order = (utc.date_of("validdate"), "validdate", "latitude", "longitude")
-        history.replace(history.clustered(history.read(days)).sortWithinPartitions(*order), days)
-        follow_history(warehouse, days)
+        rows = history.clustered(history.read(days)).sortWithinPartitions(*order)
+        follow_history(warehouse, history.replace(rows, days))
     log.info("Compacted %d days of history and facts", len(days))
     return days

@@ -13,9 +13,10 @@ Readers follow the newest list. A DataFrame keeps showing the version it was rea
 import json
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +49,20 @@ class _Version:
     number: int
     folders: list[str]
 
-    def split(self, days: Days | None) -> tuple[list[str], list[str]]:
-        """The folders that hold `days` (None: all days), and the others."""
+    def of(self, days: Days | None) -> list[str]:
+        """The folders that hold `days` (None: all days)."""
         if days is None:
-            return self.folders, []
+            return self.folders
         endings = tuple(f"/{_DAY}={day or _NULL_DAY}" for day in days)
-        inside = [folder for folder in self.folders if folder.endswith(endings)]
-        return inside, [folder for folder in self.folders if not folder.endswith(endings)]
+        return [folder for folder in self.folders if folder.endswith(endings)]
+
+
+@dataclass(frozen=True)
+class Change:
+    """What a write did: the days whose rows it replaced (None: all) and the `rows` it stored."""
+
+    replaced_days: Days | None
+    rows: Callable[[], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -84,11 +92,11 @@ class Table:
         return self._current().number > 0
 
     def is_empty(self) -> bool:
-        return not self._hold_rows(self._current().folders)
+        return self.read().isEmpty()
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The current rows; with `days`, only those days' folders are listed and read."""
-        return self._scan(self._current().split(days)[0]).drop(_DAY)
+        return self._rows(self._current().of(days))
 
     def days(self) -> Counter[date | None]:
         """The days for which a dated table holds rows, each with its number of folders."""
@@ -107,34 +115,39 @@ class Table:
         Every task writes one file per day it holds. For a few days that is fine and nothing is
         shuffled; otherwise each day's rows are brought together, large days split over tasks.
         """
-        if self.dated_by is None or _are_few(days):
+        if not self._spans_many(days):
             return rows
         return gathered(rows.withColumn("_day", self._day(rows)), "_day").drop("_day")
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows by column name and return them as stored. No rows leave no trace."""
-        current = self._current()
-        try:
-            with self._change(current, current.folders, self._conform(rows)) as written:
-                if not self._hold_rows(written):
-                    raise _NothingWritten
-        except _NothingWritten:
-            written = []
-        return self._scan(written).drop(_DAY)
-
-    def replace(self, rows: DataFrame, days: Days | None = None) -> None:
-        """Replace the whole table, or just `days`, with `rows`."""
-        current = self._current()
-        self._commit(current, current.split(days)[1], self._conform(rows))
+    def append(self, rows: DataFrame) -> int:
+        """Add rows by column name and return how many were stored. No rows leave no trace."""
+        appended = 0
+
+        def count(written: DataFrame) -> None:
+            nonlocal appended
+            if not (appended := written.count()):
+                raise _NothingWritten
+
+        with suppress(_NothingWritten):
+            self.replace(rows, days=(), audit=count)
+        return appended
+
+    def replace(
+        self, rows: DataFrame, days: Days | None = None, audit: Audit | None = None
+    ) -> Change:
+        """Replace the whole table, or just `days`, with `rows`. Rows of other days are added.
+
+        `audit` sees the written rows before anybody else does and calls the change off by raising.
+        """
+        return self._rewrite(self._current(), days, self._conform(rows), audit)
 
     @contextmanager
     def emptied_afterwards(self) -> Iterator[None]:
         """Drop the present rows once the block has succeeded. Rows appended meanwhile stay."""
-        present = set(self._current().folders)
+        present = self._current().folders
         yield
         if present:
-            current = self._current()
-            self._commit(current, [name for name in current.folders if name not in present], None)
+            self._commit(self._current(), present)
 
     def upsert(
         self,
@@ -142,23 +155,19 @@ class Table:
         days: Days | None = None,
         max_rows: int | None = None,
         audit: Audit | None = None,
-    ) -> None:
+    ) -> Change:
         """Replace or add one row per key. Stored rows that the delta does not hold are kept.
 
-        Pass `days_of(delta)` as `days` where it is already known, and a proven bound on the
-        delta's length as `max_rows`: the keys of a short delta are broadcast, so that stored rows
-        are not shuffled. `audit` sees the rewritten rows before anybody else does and calls the
-        change off by raising.
+        Only `days` are rewritten. They must include each day on which a key of the delta is stored,
+        and default to all the delta's days. `max_rows` is a proven bound on the delta's length: the
+        keys of a short delta are broadcast, so that stored rows are not shuffled.
         """
         current, merged = self._current(), self._conform(delta)
         if days is None and current.folders:
             days = self.days_of(delta)
-        touched, untouched = current.split(days)
-        if touched:
+        if touched := current.of(days):
             merged = self._unmatched(touched, merged, days, max_rows).unionByName(merged)
-        with self._change(current, untouched, merged) as written:
-            if audit:
-                audit(self._scan(written).drop(_DAY))
+        return self._rewrite(current, days, merged, audit)
 
     def upsert_latest(self, delta: DataFrame, *order: str, days: Days | None = None) -> None:
         """Keep the row with the greatest `order` per key, be it stored or in the delta.
@@ -168,11 +177,10 @@ class Table:
         current, versions = self._current(), self._conform(delta)
         if days is None and current.folders:
             days = self.days_of(delta)
-        touched, untouched = current.split(days)
-        if touched:
+        if touched := current.of(days):
             versions = self._scan(touched).unionByName(versions)
         merged = merge.latest_per_key(versions, self.key, *order)
-        self._commit(current, untouched, self.clustered(merged, days))
+        self._rewrite(current, days, self.clustered(merged, days))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention job to expire."""
@@ -188,10 +196,6 @@ class Table:
             return _Version(0, [])
         return _Version(int(newest.removesuffix(".json")), json.loads(versions.read_text(newest)))
 
-    def _hold_rows(self, folders: Sequence[str]) -> bool:
-        # Spark makes a day's folder only for rows, but leaves an empty file in an undated one.
-        return bool(folders) and (self.dated_by is not None or not self._scan(folders).isEmpty())
-
     def _unmatched(
         self, folders: Sequence[str], delta: DataFrame, days: Days | None, max_rows: int | None
     ) -> DataFrame:
@@ -199,12 +203,15 @@ class Table:
         stored = self._scan(folders)
         if max_rows is None:
             return merge.without_keys(stored, delta, self.key)
-        if max_rows <= merge.MAX_BROADCAST_KEYS:
-            return merge.without_keys(stored, F.broadcast(delta), self.key)
-        shuffled = merge.without_keys(stored, delta.hint("merge"), self.key)
-        if self.dated_by is None or _are_few(days):
-            return shuffled
-        return gathered(shuffled, _DAY)
+        kept = merge.without_keys(stored, merge.sized(delta, max_rows), self.key)
+        is_scattered = max_rows > merge.MAX_BROADCAST_KEYS and self._spans_many(days)
+        return gathered(kept, _DAY) if is_scattered else kept
+
+    def _spans_many(self, days: Days | None) -> bool:
+        return self.dated_by is not None and (days is None or len(days) > _FEW_DAYS)
+
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders).drop(_DAY)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = declare(*self.schema, **{_DAY: DATE}) if self.dated_by else self.schema
@@ -233,25 +240,29 @@ class Table:
         days = Folder(self.spark, f"{self.path}/data/{write}").names(f"{_DAY}=*")
         return [f"{write}/{day}" for day in days]
 
-    def _commit(self, base: _Version, kept: list[str], rows: DataFrame | None) -> None:
-        with self._change(base, kept, rows):
-            pass
+    def _rewrite(
+        self, base: _Version, days: Days | None, rows: DataFrame, audit: Audit | None = None
+    ) -> Change:
+        written = self._commit(base, base.of(days), rows, audit)
+        return Change(days, partial(self._rows, written))
 
-    @contextmanager
-    def _change(
-        self, base: _Version, kept: list[str], rows: DataFrame | None
-    ) -> Iterator[list[str]]:
-        """Write `rows`, show the new folders to the block and, unless it raises, publish them."""
+    def _commit(
+        self,
+        base: _Version,
+        dropped: Collection[str],
+        rows: DataFrame | None = None,
+        audit: Audit | None = None,
+    ) -> list[str]:
+        """Publish `base` without the `dropped` folders and with `rows`; return the new folders."""
         written = []
         with Folder(self.spark, f"{self.path}/data").draft("write=w") as draft:
             if rows is not None:
                 rows.write.parquet(draft.path, partitionBy=_DAY if self.dated_by else None)
                 written = self._leaves(draft.path.rpartition("/")[2])
-            yield written
-            draft.write_text("_version.json", json.dumps(kept + written, indent=0))
+            if audit:
+                audit(self._rows(written))
+            folders = sorted({*base.folders, *written}.difference(dropped))
+            draft.write_text("_version.json", json.dumps(folders, indent=0))
         if not draft.publish("_version.json", f"{self.path}/versions/{base.number + 1:010}.json"):
             raise ConcurrentChange(f"{self.path} changed while it was being written")
-
-
-def _are_few(days: Days | None) -> bool:
-    return days is not None and len(days) <= _FEW_DAYS
+        return written

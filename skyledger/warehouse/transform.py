@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
-from skyledger.schemas import STAGING, require_schema
+from skyledger.operators import merge
+from skyledger.schemas import OBSERVATION_KEY, STAGING, require_schema
 from skyledger.session import concurrently, materialize
 from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
-from skyledger.warehouse.table import Audit, Days, Table
+from skyledger.warehouse.table import Audit, Change, Days, Table
 
 
 @dataclass(frozen=True)
-class _Delta:
-    """History rows to merge, one per key. Their extent is measured only if the table exists."""
+class _Extent:
+    """What staged rows cover. For a table that does not exist yet, none of it needs to be known."""
 
-    rows: DataFrame
     days: Days | None = None
-    max_rows: int | None = None
+    rows: int | None = None
     first_time: datetime | None = None
 
 
@@ -40,42 +40,46 @@ def merge_observations(
 
     A staged row replaces the stored row of its key; with `keep_later_loads`, only if it was not
     loaded before it, which lets loads arrive in any order.
-
-    A routine run brings only hours that history does not have yet. Such a delta cannot match a
-    stored key, so it is inserted without rewriting any stored row.
     """
-    history = warehouse.history
-    delta = _prepare(history, staged)
-    if delta.max_rows == 0:
-        return
-    if delta.days and _ends_before(history.read(delta.days), delta.first_time):
-        _insert(warehouse, delta.rows)
-        return
-    if delta.days and keep_later_loads:
-        versions = models.as_staged(history.read(delta.days)).unionByName(staged)
-        history.replace(_history_for(history, versions, delta.days), delta.days)
-    else:
-        history.upsert(delta.rows, delta.days, delta.max_rows)
-    follow_history(warehouse, delta.days)
-
-
-def upsert_history(warehouse: Warehouse, staged: DataFrame, audit: Audit | None = None) -> None:
-    """Upsert the latest-loaded staged row per key into history alone."""
-    delta = _prepare(warehouse.history, staged)
-    warehouse.history.upsert(delta.rows, delta.days, delta.max_rows, audit)
+    follow_history(warehouse, upsert_history(warehouse, staged, keep_later_loads))
 
 
-def follow_history(warehouse: Warehouse, days: Days | None) -> None:
-    """Upsert the history of `days` (None: all) into the date dimension and the fact table.
+def upsert_history(
+    warehouse: Warehouse,
+    staged: DataFrame,
+    keep_later_loads: bool = False,
+    audit: Audit | None = None,
+) -> Change | None:
+    """Upsert the latest-loaded staged row per key into history alone; None if there is none.
 
-    History has exactly one row for each fact, so upserting a day's facts by `weather_data_id` is
-    the same as projecting that day's history again, which takes neither a join nor a shuffle.
+    Only the days on which a stored row is revised are rewritten. New hours and late rows are added
+    beside what is stored, so a routine run rewrites nothing.
     """
-    history = warehouse.history.read(days)
+    history = warehouse.history
+    extent = _measure(history, staged)
+    if extent.rows == 0:
+        return None
+    revised = extent.days and _revised_days(history, staged, extent)
+    if revised and keep_later_loads:
+        versions = models.as_staged(history.read(revised)).unionByName(staged)
+        return history.replace(_history_for(history, versions, extent.days), revised, audit)
+    return history.upsert(_history_for(history, staged, extent.days), revised, extent.rows, audit)
+
+
+def follow_history(warehouse: Warehouse, change: Change | None) -> None:
+    """Make the same change to the fact table as was made to history, and upsert its dates.
+
+    History has exactly one row for each fact, so upserting facts by `weather_data_id` is the same
+    as projecting the history rows just written, which takes neither a join nor a shuffle. If a run
+    stops before this, the repeat finds all its keys stored and so rewrites all their days.
+    """
+    if change is None:
+        return
+    written, days = change.rows(), change.replaced_days
     concurrently(
         warehouse.spark,
-        lambda: warehouse.facts.replace(models.fact_rows(history, "validdate"), days),
-        lambda: warehouse.dates.upsert(models.date_rows(history)),
+        lambda: warehouse.facts.replace(models.fact_rows(written, "validdate"), days),
+        lambda: warehouse.dates.upsert(models.date_rows(written)),
     )
 
 
@@ -90,10 +94,10 @@ def upsert_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     Returns the `weather_data_id` and `outcome`, 'inserted' or 'updated', of each.
     """
     facts = warehouse.facts
-    delta = _prepare(facts, staged)
-    new = materialize(models.fact_rows(delta.rows, "validdate"))
-    stored = facts.read(delta.days).select("weather_data_id", F.lit("updated").alias("outcome"))
-    facts.upsert(new, delta.days, delta.max_rows)
+    extent = _measure(facts, staged)
+    new = materialize(models.fact_rows(_history_for(facts, staged, extent.days), "validdate"))
+    stored = facts.read(extent.days).select("weather_data_id", F.lit("updated").alias("outcome"))
+    facts.upsert(new, extent.days, extent.rows)
     outcomes = new.select("weather_data_id").join(stored, "weather_data_id", "left")
     return outcomes.fillna({"outcome": "inserted"})
 
@@ -111,19 +115,29 @@ def replace_list_dimensions(warehouse: Warehouse) -> None:
     )
 
 
-def _prepare(table: Table, staged: DataFrame) -> _Delta:
+def _measure(table: Table, staged: DataFrame) -> _Extent:
     require_schema(staged, STAGING)
     if not table.exists():
-        return _Delta(_history_for(table, staged))
+        return _Extent()
     by_day = (
         staged.groupBy(utc.date_of("validdate").alias("day"))
         .agg(F.count("*").alias("rows"), F.min(F.unix_micros("validdate")).alias("first"))
         .collect()
     )
-    days = {extent.day for extent in by_day}
-    first = min((extent.first for extent in by_day if extent.day), default=None)
-    rows = _history_for(table, staged, days)
-    return _Delta(rows, days, sum(extent.rows for extent in by_day), utc.from_micros(first))
+    return _Extent(
+        days={part.day for part in by_day},
+        rows=sum(part.rows for part in by_day),
+        first_time=utc.from_micros(min((part.first for part in by_day if part.day), default=None)),
+    )
+
+
+def _revised_days(history: Table, staged: DataFrame, extent: _Extent) -> Days:
+    """The days on which history already holds a staged key. Earlier hours are not even read."""
+    time = F.col("validdate")
+    stored = models.as_staged(history.read(extent.days))
+    candidates = stored.where(time.isNull() | (time >= utc.literal(extent.first_time)))
+    keys = merge.sized(staged.select(*OBSERVATION_KEY).distinct(), extent.rows)
+    return history.days_of(merge.with_keys(candidates, keys, OBSERVATION_KEY))
 
 
 def _history_for(table: Table, staged: DataFrame, days: Days | None = None) -> DataFrame:
@@ -132,18 +146,3 @@ def _history_for(table: Table, staged: DataFrame, days: Days | None = None) -> D
     Keys are hashed after the last shuffle, since hashes do not compress.
     """
     return models.history_rows(table.clustered(models.latest_versions(staged), days))
-
-
-def _ends_before(stored: DataFrame, moment: datetime | None) -> bool:
-    """Whether every stored row has a time, and none has one at or after `moment`."""
-    time = F.col("validdate")
-    return stored.where(time.isNull() | (time >= utc.literal(moment))).select(time).isEmpty()
-
-
-def _insert(warehouse: Warehouse, new_history: DataFrame) -> None:
-    inserted = warehouse.history.append(new_history)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.facts.append(models.fact_rows(inserted, "validdate")),
-        lambda: warehouse.dates.upsert(models.date_rows(inserted)),
-    )

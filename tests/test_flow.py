@@ -75,6 +75,10 @@ def copy_of(warehouse, folder):
     return Warehouse(warehouse.spark, str(shutil.copytree(warehouse.root, folder)))
 
 
+def data_files(warehouse):
+    return {*warehouse.history.read().inputFiles(), *warehouse.facts.read().inputFiles()}
+
+
 def loads(warehouse):
     """Per load time and temperature: the number of facts, and their first and last time."""
     facts = star.stored_observations(warehouse).groupBy("load_timestamp", "temperature")
@@ -105,10 +109,10 @@ def test_jobs_can_read_a_warehouse(spark, original):
 
 
 def test_routine_runs_only_add_files_until_they_are_compacted(loaded, revised_source):
-    files = set(loaded.history.read().inputFiles() + loaded.facts.read().inputFiles())
+    files = data_files(loaded)
     assert flow.run_flow(loaded, revised_source, SECOND_RUN).rows_loaded == 12
     assert flow.run_flow(loaded, revised_source, SECOND_RUN) == flow.RunReport(False, None, 0)
-    assert files < set(loaded.history.read().inputFiles() + loaded.facts.read().inputFiles())
+    assert files < data_files(loaded)
 
     assert maintenance.compact(loaded) == {date(2025, 1, 2)}
     assert set(loaded.history.days().values()) == set(loaded.facts.days().values()) == {1}
@@ -163,11 +167,12 @@ def test_a_run_may_stop_at_any_table_and_the_next_one_finishes_it(original, sour
 
 
 def test_repair_adds_the_past_of_a_newly_active_town_and_nothing_else(loaded, revised_source):
-    listed = loaded.location_parameters
+    listed, files = loaded.location_parameters, data_files(loaded)
     listed.replace(listed.read().withColumn("active", F.lit("Yes")))
     assert flow.repair_gaps(loaded, revised_source, SECOND_RUN).rows_loaded == 3 * 6 + 31
     assert flow.repair_gaps(loaded, revised_source, SECOND_RUN).rows_loaded == 0
     assert high_water_mark(loaded) == hour(30)
+    assert files < data_files(loaded)
     assert loads(loaded) == {
         (wall(FIRST_RUN), 5.0, 75, hour(6), hour(30)),
         (wall(SECOND_RUN), -1.0, 49, hour(0), hour(30)),

@@ -33,7 +33,7 @@ def table(new_table, rows):
 
 
 def test_a_table_is_empty_until_rows_are_written(new_table, rows):
-    assert new_table.append(rows()).isEmpty()
+    assert new_table.append(rows()) == 0
     assert not new_table.exists() and new_table.is_empty()
     assert new_table.read().schema == SCHEMA
     assert files_under(new_table.path) == set()
