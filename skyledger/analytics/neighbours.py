@@ -9,7 +9,7 @@ from skyledger.analytics.daily import by_coordinate_day
 from skyledger.functions import geo, utc
 from skyledger.operators import proximity
 from skyledger.schemas import COORDINATE, OBSERVATION_KEY
-from skyledger.session import materialize
+from skyledger.session import materialize, spread
 from skyledger.warehouse.readings import places, temperatures
 
 _MILLIMETRE_KM = 1e-6
@@ -89,7 +89,8 @@ def correlations(staged: DataFrame, radius_km: float = 25.0, min_times: int = 48
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     a, b = (days.toDF(f"lat_{side}", f"lon_{side}", "day", "phase", side) for side in "ab")
     return (
-        pairs.join(a, ["lat_a", "lon_a"])
+        spread(pairs, "lat_a", "lon_a")
+        .join(a, ["lat_a", "lon_a"])
         .join(b, ["lat_b", "lon_b", "day", "phase"])
         .select(*pairs.columns, F.inline(F.arrays_zip("a", "b")))
         .where("a is not null and b is not null")

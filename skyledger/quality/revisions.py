@@ -25,6 +25,7 @@ from skyledger.session import concurrently, materialize
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.readings import keyed, readings
 from skyledger.warehouse.table import Table
+from skyledger.warehouse.units import ODD_UNITS, fold_units, unfold_units, unit_in
 
 _CONTENT = (*VALUE_COLUMNS, *UNIT_COLUMNS)
 
@@ -71,7 +72,7 @@ def audit_loads(staged: DataFrame) -> DataFrame:
 
 def revisions(staged: DataFrame) -> DataFrame:
     """One row per measure whose value or unit a reload overwrote, with the old and the new."""
-    measured = [name for m in MEASURES for name in (m.column, m.unit_column)]
+    measured = [*(m.column for m in MEASURES), ODD_UNITS]
     old, new = F.col("old"), F.col("new")
     changes = [
         F.struct(
@@ -79,14 +80,14 @@ def revisions(staged: DataFrame) -> DataFrame:
             "previous_load",
             old[m.column].alias("old_value"),
             new[m.column].alias("new_value"),
-            old[m.unit_column].alias("old_unit"),
-            new[m.unit_column].alias("new_unit"),
+            unit_in(f"old.{ODD_UNITS}", m).alias("old_unit"),
+            unit_in(f"new.{ODD_UNITS}", m).alias("new_unit"),
         )
         for m in MEASURES
     ]
     delivery = [*OBSERVATION_KEY, "load_timestamp"]
     return (
-        keyed(staged)
+        fold_units(keyed(staged))
         .select(*delivery, *measured)
         .distinct()
         .select(*delivery, F.struct(*measured).alias("new"))
@@ -104,9 +105,9 @@ def versions(staged: DataFrame) -> DataFrame:
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     content = F.col("content")
     openings = (
-        keyed(staged)
+        fold_units(keyed(staged))
         .distinct()
-        .select(*OBSERVATION_KEY, "load_timestamp", F.struct(*_CONTENT).alias("content"))
+        .withColumn("content", F.struct(*VALUE_COLUMNS, ODD_UNITS))
         .withColumns(
             {
                 "opens": ~content.eqNullSafe(F.lag(content).over(in_order)),
@@ -117,14 +118,14 @@ def versions(staged: DataFrame) -> DataFrame:
         .where("opens")
     )
     next_opening = F.coalesce(F.lead("load_no").over(in_order), F.col("all_loads") + 1)
-    return openings.select(
-        *OBSERVATION_KEY,
-        "content.*",
-        F.row_number().over(in_order).alias("version_no"),
-        F.col("load_timestamp").alias("known_from"),
-        F.lead("load_timestamp").over(in_order).alias("known_until"),
-        (next_opening - F.col("load_no")).alias("loads"),
-    )
+    period = {
+        "version_no": F.row_number().over(in_order),
+        "known_from": F.col("load_timestamp"),
+        "known_until": F.lead("load_timestamp").over(in_order),
+        "loads": next_opening - F.col("load_no"),
+    }
+    dated = openings.withColumns(period).select(*OBSERVATION_KEY, "content.*", *period)
+    return unfold_units(dated).select(*OBSERVATION_KEY, *_CONTENT, *period)
 
 
 def versions_table(warehouse: Warehouse) -> Table:

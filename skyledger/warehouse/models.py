@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import keys, utc
 from skyledger.operators.merge import latest_per_key
 from skyledger.schemas import HISTORY, MEASURES, OBSERVATION_KEY, STAGING, SYMBOL, require_schema
+from skyledger.warehouse.units import fold_units, unfold_units
 
 _BUSINESS_NAMES = {
     "lat": "latitude",
@@ -19,7 +20,7 @@ _BUSINESS_NAMES = {
 def latest_versions(staged: DataFrame) -> DataFrame:
     """The latest-loaded staged row per coordinate and time, null matching null."""
     require_schema(staged, STAGING)
-    return latest_per_key(staged, OBSERVATION_KEY, "load_timestamp")
+    return unfold_units(latest_per_key(fold_units(staged), OBSERVATION_KEY, "load_timestamp"))
 
 
 def history_rows(versions: DataFrame) -> DataFrame:
