@@ -55,7 +55,7 @@ def _local_components(edges: DataFrame) -> DataFrame:
     Ranks are hashes. A pseudo-random order makes even long chains collapse in few passes.
     """
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         share = list(batches)
         if not share:
             return
@@ -74,4 +74,4 @@ def _local_components(edges: DataFrame) -> DataFrame:
         yield pd.DataFrame({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
     node = edges.schema["a"].dataType
-    return edges.mapInPandas(contract, declare(node=node, root=node, rank=BIGINT))
+    return edges.mapInPandas(shrink, declare(node=node, root=node, rank=BIGINT))

@@ -33,6 +33,12 @@ class RunReport:
     window: LoadWindow | None
     rows_loaded: int
 
+    def __str__(self) -> str:
+        recovery = "Finished an earlier run. " if self.recovered else ""
+        if self.window is None:
+            return f"{recovery}Nothing to load."
+        return f"{recovery}Loaded {self.rows_loaded} rows up to {self.window.end:%Y-%m-%d %H:%M}."
+
 
 def run_flow(
     warehouse: Warehouse, source: Source, now: datetime, settings: WindowSettings | None = None

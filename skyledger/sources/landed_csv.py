@@ -26,7 +26,7 @@ _NOTATION = wide.Notation(
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files under `path` as landed files, identified by a hash of their name."""
+    """The files under `path`, of up to 2 GB each, identified by a hash of their name."""
     files = spark.read.format("binaryFile").load(path)
     return files.select(
         F.xxhash64("path").alias("file_id"),

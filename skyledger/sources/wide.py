@@ -55,7 +55,7 @@ def staging_rows(batch: DataFrame, loaded_at: datetime) -> DataFrame:
 
 
 def with_header_check(rows: DataFrame, ignore_case: bool) -> DataFrame:
-    """Judge each row's own `header`, an array of headings.
+    """Check each row's own `header`, an array of headings.
 
     Adds `names` (the headings without units), `status` ('ok' or the first kind of fault found)
     and `culprit` (the leftmost heading with that fault).

@@ -59,7 +59,7 @@ def upsert_history(
     extent = _measure(history, staged)
     if extent.rows == 0:
         return None
-    revised = extent.days and _revised_days(history, staged, extent)
+    revised = _revised_days(history, staged, extent) if extent.days else None
     if revised and keep_later_loads:
         versions = models.as_staged(history.read(revised)).unionByName(staged)
         return history.replace(_history_for(history, versions, extent.days), revised, audit)
