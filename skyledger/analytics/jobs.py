@@ -6,7 +6,7 @@ measure's usual unit and plausible range; see `schemas.MEASURES`.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import clusters, daily, neighbours, regional, series, sketches
+from skyledger.analytics import clusters, consensus, daily, neighbours, regional, series, sketches
 from skyledger.sources.inputs import Inputs
 from skyledger.warehouse.layout import Warehouse
 
@@ -142,7 +142,7 @@ def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame
     A reading is compared with the median of the other coordinates within 25 km at the same time, if
     there are at least three.
     """
-    return neighbours.disagreements(Inputs(spark, data_dir)["weather_raw"])
+    return consensus.disagreements(Inputs(spark, data_dir)["weather_raw"])
 
 
 def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

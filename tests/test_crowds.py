@@ -14,6 +14,8 @@ def crowded_inputs(tmp_path_factory):
     chance, count = np.random.default_rng(2), 900
     spread = np.repeat([0.002, 0.05, 0.3], count // 3)[:, None]
     places = (np.array([50.0, 8.0]) + chance.normal(0, spread, (count, 2))).round(5)
+    # Half of the tightest crowd lies far from everybody else.
+    places[: count // 6] += 3
     calm = chance.normal(5, 1, count)
     hours = [
         calm,
