@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.salting import salted_lookup
 from skyledger.schemas import BIGINT, declare
 from skyledger.session import materialize
 
@@ -43,9 +44,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return materialize(labels)
 
 
-def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add the `component` of each row's `node`; a node without edges is its own component."""
-    labelled = rows.join(connected_components(edges), "node", "left")
+def with_component(rows: DataFrame, edges: DataFrame, salt_by: str | None = None) -> DataFrame:
+    """Add the `component` of each row's `node`; a node without edges is its own component.
+
+    Where one node may hold much of the table, name a row id to `salt_by`.
+    """
+    labels = connected_components(edges)
+    if salt_by:
+        labelled = salted_lookup(rows, labels, ["node"], salt_by)
+    else:
+        labelled = rows.join(labels, "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
