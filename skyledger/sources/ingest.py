@@ -48,14 +48,13 @@ def ingest_records(warehouse: Warehouse, records: DataFrame) -> Ingested:
 
 
 def split_parsed(parsed: DataFrame, rejects: Table) -> tuple[DataFrame, DataFrame]:
-    """The accepted rows, and the refused ones as `rejects` stores them. Parses only once."""
-    parsed = materialize(parsed)
+    """The accepted rows, and the refused ones as `rejects` stores them."""
     accepted = parsed.where("reason is null").drop("reason", "text")
     return accepted, parsed.where("reason is not null").select(rejects.schema.names)
 
 
 def _ingest(warehouse: Warehouse, parsed: DataFrame, rejects: Table) -> Ingested:
-    accepted, refused = split_parsed(parsed, rejects)
+    accepted, refused = split_parsed(materialize(parsed), rejects)
     appended, rejected, _ = concurrently(
         warehouse.spark,
         lambda: warehouse.staging.append(accepted.select(STAGING.names)),

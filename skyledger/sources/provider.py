@@ -71,8 +71,8 @@ class ServiceSource:
     keeps: timedelta = 48 * utc.HOUR
 
     def batch(self, coordinates: DataFrame, codes: Sequence[str], window: LoadWindow) -> DataFrame:
-        key = [STAGING[name] for name in OBSERVATION_KEY]
-        schema = declare(*key, **dict.fromkeys(codes, DOUBLE))
+        key = list(OBSERVATION_KEY)
+        schema = declare(*(STAGING[name] for name in key), **dict.fromkeys(codes, DOUBLE))
         request = (window.start or window.end - self.keeps, window.end, list(codes))
         client, size = self.client, self.coordinates_per_call
 
@@ -81,7 +81,7 @@ class ServiceSource:
                 wanted = list(share.itertuples(index=False, name=None))
                 for first in range(0, len(wanted), size):
                     served = client(wanted[first : first + size], *request).reset_index()
-                    served = served.reindex(columns=schema.names)
+                    served = served[key].join(served.reindex(columns=codes))
                     yield served.assign(validdate=pd.to_datetime(served.validdate, utc=True))
 
         shares = coordinates.select(*COORDINATE).repartition(self.connections, *COORDINATE)

@@ -37,12 +37,17 @@ class FeedHistory:
         self.rejects = rejected_records(warehouse)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        accepted, refused = split_parsed(landed_json.parse_records(batch), self.rejects)
-        concurrently(
-            self.current.spark,
-            lambda: self.current.upsert_latest(accepted, "load_timestamp", "record_id"),
-            lambda: self.rejects.upsert(refused),
-        )
+        # Cached, not written out: scratch space is freed only when the application ends.
+        parsed = landed_json.parse_records(batch).persist()
+        accepted, refused = split_parsed(parsed, self.rejects)
+        try:
+            concurrently(
+                self.current.spark,
+                lambda: self.current.upsert_latest(accepted, "load_timestamp", "record_id"),
+                lambda: self.rejects.upsert(refused),
+            )
+        finally:
+            parsed.unpersist()
 
     def read(self) -> DataFrame:
         return self.current.read()

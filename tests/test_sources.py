@@ -5,6 +5,7 @@ import json
 import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 
 from skyledger.quality import staged
 from skyledger.schemas import STAGING, SchemaError
@@ -65,6 +66,16 @@ def test_a_service_is_called_in_small_requests_and_kept_to_the_window(spark):
     assert staged_rows.precip_1h.isna().all() and set(staged_rows.precip_1h_unit) == {"mm"}
 
 
+def test_a_client_that_misnames_a_key_column_fails_the_load(spark):
+    def client(coordinates, start, end, codes):
+        return pd.DataFrame(coordinates, columns=["lat", "lon"]).assign(time=start)
+
+    coordinates = from_pandas(spark, pd.DataFrame({"lat": [1.0], "lon": [9.0]}))
+    batch = ServiceSource(client).batch(coordinates, ["t_2m:C"], LoadWindow(hour(4), hour(5)))
+    with pytest.raises(PythonException, match="validdate"):
+        batch.collect()
+
+
 @pytest.mark.parametrize(
     "text",
     [
