@@ -17,6 +17,11 @@ class Folder:
         self._root = self._to_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._files.makeQualified(self._root).toString()
+
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
@@ -34,8 +39,11 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         with closing(self._files.create(self._to_path(self._root, name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def publish(self, name: str, destination: str) -> bool:
         """Rename an entry of this folder to `destination`, unless that exists. True on success."""
@@ -54,6 +62,15 @@ class Folder:
             self._files.delete(child._root, True)
             raise
 
+    @contextmanager
+    def transient(self, prefix: str) -> Iterator["Folder"]:
+        """A new, uniquely named subfolder that is removed when the block ends."""
+        child = self._new_child(prefix)
+        try:
+            yield child
+        finally:
+            self._files.delete(child._root, True)
+
     def temporary(self, prefix: str) -> "Folder":
         """A new, uniquely named subfolder that is removed when the application ends."""
         child = self._new_child(prefix)

@@ -10,38 +10,39 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.salting import salted_lookup
 from skyledger.schemas import BIGINT, declare
-from skyledger.session import materialize
+from skyledger.session import materialize, scratch_tables
 
 EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int | None = None) -> DataFrame:
     """Label every `node` of the edges (`a`, `b`) with a `component`, which is one of its members.
 
     Each pass deals the edges out evenly, shrinks every task's share to its local components and
     links local components that share a node. Only their roots go on to the next pass. No task
     holds much more than `edges_per_task` edges, whatever the size of a component or a node's
-    degree, and every pass is written to shared storage.
+    degree. Every pass is written to shared storage, and removed once the labels are stored.
     """
-    passes = []
-    edges = materialize(edges.select("a", "b"))
-    while True:
-        tasks = max(math.ceil(edges.count() / edges_per_task), 1)
-        members = _local_components(edges.repartitionByRange(tasks, "a", "b"))
-        if tasks == 1:
-            break
-        # A node has at most one row per task here.
-        parent = F.min_by("root", "rank").over(Window.partitionBy("node"))
-        members = materialize(members.select("node", "root", parent.alias("parent")).distinct())
-        passes.append(members.where("root = parent").select("node", "parent"))
-        edges = members.where("root != parent").selectExpr("parent as a", "root as b").distinct()
-
-    labels = members.selectExpr("node", "root as component")
-    for parents in reversed(passes):
-        labels = parents.join(labels.withColumnRenamed("node", "parent"), "parent", "left").select(
-            "node", F.coalesce("component", "parent").alias("component")
-        )
-    return materialize(labels)
+    with scratch_tables(edges.sparkSession) as store:
+        passes = []
+        edges = store(edges.select("a", "b"))
+        while True:
+            tasks = max(math.ceil(edges.count() / (edges_per_task or EDGES_PER_TASK)), 1)
+            members = _local_components(edges.repartitionByRange(tasks, "a", "b"))
+            if tasks == 1:
+                break
+            # A node has at most one row per task here.
+            parent = F.min_by("root", "rank").over(Window.partitionBy("node"))
+            members = store(members.select("node", "root", parent.alias("parent")).distinct())
+            passes.append(members.where("root = parent").select("node", "parent"))
+            joined = members.where("root != parent")
+            edges = joined.selectExpr("parent as a", "root as b").distinct()
+
+        labels = members.selectExpr("node", "root as component")
+        for parents in reversed(passes):
+            labels = parents.join(labels.withColumnRenamed("node", "parent"), "parent", "left")
+            labels = labels.select("node", F.coalesce("component", "parent").alias("component"))
+        return materialize(labels)
 
 
 def with_component(rows: DataFrame, edges: DataFrame, salt_by: str | None = None) -> DataFrame:

@@ -5,14 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators import merge
+
 _SALTS = 4096
 
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
-    """Left-join a `lookup` with one row per key, spreading each key's rows by their `row_id`.
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], row_id: str, how: str = "left"
+) -> DataFrame:
+    """Join a `lookup` with one row per key, spreading each key's rows by their `row_id`.
 
     A lookup row is copied once for each salt that occurs with its key, so rare keys cost nothing.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS)))
     copies = salted.select(*key, "_salt").distinct().join(lookup, list(key))
-    return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
+def sized_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], row_id: str, how: str = "left"
+) -> DataFrame:
+    """Like `salted_lookup`, but a lookup that is counted and found short is broadcast instead.
+
+    `lookup` must be a stored table with a few short columns. Its values are what is counted, so a
+    wider one has to be shorter.
+    """
+    if lookup.count() * len(lookup.columns) <= merge.MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_lookup(rows, lookup, key, row_id, how)

@@ -1,8 +1,15 @@
 """Spark session set-up, shared scratch space and side-by-side execution of independent jobs."""
 
+import io
 import tempfile
-from collections.abc import Callable, Mapping, Sequence
+import threading
+import uuid
+import zipfile
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import partial
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -26,7 +33,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Store = Callable[[DataFrame], DataFrame]
+
 _MAX_STEPS_AT_ONCE = 8
+_SCRATCH_PREFIX = "skyledger-"
+_SHIPPING = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,14 +48,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared.rstrip("/")).temporary("skyledger-").path
+    return _shared_folder(spark).temporary(_SCRATCH_PREFIX).path
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -53,10 +57,31 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer
     the true size of the rows when it chooses a join strategy.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession), partition_by)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` for intermediate results, which are removed when the block ends."""
+    with _shared_folder(spark).transient(_SCRATCH_PREFIX) as folder:
+        yield partial(_written, folder=folder.path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that they need not have it installed."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    name = f"{package.name}.zip"
+    with _SHIPPING:
+        # Imported from an archive, the package came through `--py-files` and is there already.
+        if not package.is_dir() or any(file.endswith(name) for file in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+        folder = Folder(spark, scratch_folder(spark))
+        folder.write_bytes(name, content.getvalue())
+        context.addPyFile(f"{folder.uri}/{name}")
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -92,5 +117,21 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     return [step.result() for step in running]
 
 
+def _shared_folder(spark: SparkSession) -> Folder:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared:
+        return Folder(spark, shared.rstrip("/"))
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return Folder(spark, tempfile.gettempdir())
+
+
+def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    path = f"{folder}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
