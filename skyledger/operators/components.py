@@ -27,10 +27,10 @@ def connected_components(edges: DataFrame, edges_per_task: int | None = None) ->
         passes = []
         edges = store(edges.select("a", "b"))
         while True:
-            tasks = max(math.ceil(edges.count() / (edges_per_task or EDGES_PER_TASK)), 1)
-            members = _local_components(edges.repartitionByRange(tasks, "a", "b"))
-            if tasks == 1:
+            tasks = math.ceil(edges.count() / (edges_per_task or EDGES_PER_TASK))
+            if tasks <= 1:
                 break
+            members = _local_components(edges.repartitionByRange(tasks, "a", "b"))
             # A node has at most one row per task here.
             parent = F.min_by("root", "rank").over(Window.partitionBy("node"))
             members = store(members.select("node", "root", parent.alias("parent")).distinct())
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, edges_per_task: int | None = None) ->
             joined = members.where("root != parent")
             edges = joined.selectExpr("parent as a", "root as b").distinct()
 
-        labels = members.selectExpr("node", "root as component")
+        labels = _local_components(edges.coalesce(1)).selectExpr("node", "root as component")
         for parents in reversed(passes):
             labels = parents.join(labels.withColumnRenamed("node", "parent"), "parent", "left")
             labels = labels.select("node", F.coalesce("component", "parent").alias("component"))
