@@ -73,7 +73,8 @@ class AttentionModel:
         model, random = cls(sizes, TokenTree(counts, sizes.branching)), np.random.default_rng(seed)
         for name in ("embedding", "query", "output"):
             model.weights[name][:] = random.normal(0, 0.1, model.weights[name].shape)
-        # Attention starts out on recent tokens; spread evenly, it takes long to find any.
+        # Attention starts out loud and on recent tokens. Otherwise it takes long to find any.
+        model.weights["output"][:] = 2 * np.linalg.qr(model.weights["output"]).Q
         model.weights["distance"][:] = -4 * np.log1p(np.arange(sizes.window) / 4)
         model.weights["nodes"][:, 0] = model.tree.log_priors
         return model

@@ -28,9 +28,9 @@ def model():
 def next_token_probabilities(model, context):
     """The model's definition, for one position and without masks, windows or tiles."""
     weights = model.weights
-    seen = weights["embedding"][context]
-    odds = np.exp(seen @ (seen[-1] @ weights["query"]) + weights["distance"][: len(seen)][::-1])
-    state = np.tanh(seen[-1] + (odds / odds.sum()) @ seen @ weights["output"])
+    own, earlier = weights["embedding"][context[-1]], weights["embedding"][context[-2::-1]]
+    odds = np.exp(earlier @ (own @ weights["query"]) + weights["distance"][1 : len(context)])
+    state = own + (odds / odds.sum()) @ earlier @ weights["output"]
     branches = np.exp(np.append(1, state[1:]) @ weights["nodes"])
     branches /= branches.sum(axis=1, keepdims=True)
     return np.array([branches.take(path).prod() for path in model.tree.paths])
