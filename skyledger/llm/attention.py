@@ -13,10 +13,9 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from skyledger.llm.ragged import Ragged, bounds_of, ranges
-from skyledger.llm.token_tree import SCORE_LIMIT, TokenTree, TreeSoftmax
+from skyledger.llm.token_tree import LOG2_E, TokenTree, TreeSoftmax, add_rows, odds_of, row_sums
 
 _PADDING = -1
-_ALL = slice(None)
 
 
 @dataclass(frozen=True)
@@ -112,9 +111,9 @@ class AttentionModel:
         for batch in self._batches(random.permutation(rows.values)):
             gradients = Forward(self, inputs[batch], targets[batch]).gradients()
             for name, (touched, gradient) in gradients.items():
-                self._squares[name][touched] = squares = self._squares[name][touched] + gradient**2
+                squares = add_rows(self._squares[name], touched, gradient**2)
                 step = self.sizes.learning_rate * gradient / np.sqrt(squares + 1)
-                self.weights[name][touched] += step
+                add_rows(self.weights[name], touched, step)
 
     def reach(self) -> np.ndarray:
         """Per query and key position, the factor of the distance bias; 0 unless the key is earlier.
@@ -128,74 +127,71 @@ class AttentionModel:
         return np.bincount(self._distances.clip(0).ravel(), values.ravel())
 
     def _batches(self, rows: np.ndarray) -> list[np.ndarray]:
-        return np.array_split(rows, math.ceil(len(rows) / self.sizes.windows_per_batch))
+        return np.split(rows, range(0, len(rows), self.sizes.windows_per_batch)[1:])
 
 
 class Forward:
     """One pass over a batch of windows, which keeps what its gradients need."""
 
     def __init__(self, model: AttentionModel, inputs: np.ndarray, targets: np.ndarray):
-        weights, width = model.weights, model.sizes.width
-        self._model, self._inputs, self._by_window = model, inputs, (*targets.shape, width)
+        self._model, self._inputs, weights = model, inputs, model.weights
         self._context = weights["embedding"].take(inputs, axis=0)
-        self._own = self._context[:, -model.sizes.stride :].reshape(-1, width)
-        self._queries = (self._own @ weights["query"]).reshape(self._by_window)
-
         self._keys = self._context.mT.copy()
-        scores = self._queries @ self._keys
-        self._odds = np.exp(scores.clip(-SCORE_LIMIT, SCORE_LIMIT, out=scores), out=scores)
+        self._own = self._context[:, -model.sizes.stride :]
+        self._queries = self._own @ weights["query"]
+        self._odds = odds_of(self._queries * LOG2_E @ self._keys)
         self._odds *= model.reach()
-        ones = np.ones((model.sizes.window, width), scores.dtype)
-        self._sums = self._odds.reshape(len(self._own), -1) @ ones
-        self._attended = (self._odds @ self._context).reshape(-1, width) / self._sums
+        self._scale = 1 / row_sums(self._odds)
+        self._attended = self._odds @ self._context
+        self._attended *= self._scale
 
-        states = self._own + self._attended @ weights["output"]
+        states = self._attended @ weights["output"]
+        states += self._own
         # A constant feature turns the first row of each node's matrix into its bias.
-        states[:, 0] = 1
-        self._scored = np.flatnonzero(targets != _PADDING)
-        self._softmax = TreeSoftmax(
-            model.tree, weights["nodes"], states, self._scored, targets.take(self._scored)
-        )
+        states[..., 0] = 1
+        states = states.reshape(targets.size, -1)
+        self._softmax = TreeSoftmax(model.tree, weights["nodes"], states, targets.ravel())
 
     def per_window(self) -> np.ndarray:
         """The summed log probability of each window's targets."""
-        windows = self._scored // self._model.sizes.stride
-        return np.bincount(windows, self._softmax.log_probabilities())
+        return self._softmax.log_probabilities().reshape(len(self._inputs), -1).sum(axis=1)
 
-    def gradients(self) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
+    def gradients(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """Per weight array, the rows that this batch touches and the log likelihood's gradient."""
-        weights, width = self._model.weights, self._model.sizes.width
+        weights, sizes = self._model.weights, self._model.sizes
         by_states, nodes, by_nodes = self._softmax.gradients()
         by_states[:, 0] = 0
+        by_states = by_states.reshape(self._own.shape)
 
-        by_total = by_states @ weights["output"].T.copy() / self._sums
-        ones = np.ones((width, self._model.sizes.window), by_total.dtype)
-        by_sums = ((by_total * self._attended) @ ones).reshape(self._odds.shape)
-        by_total = by_total.reshape(self._by_window)
+        by_total = by_states @ weights["output"].T.copy()
+        by_total *= self._scale
         by_scores = by_total @ self._keys
-        by_scores -= by_sums
+        by_scores -= row_sums(by_total * self._attended)
         by_scores *= self._odds
-        by_queries = (by_scores @ self._context).reshape(-1, width)
+        by_queries = by_scores @ self._context
 
         by_context = self._odds.mT @ by_total
         by_context += by_scores.mT @ self._queries
-        by_own = by_states + by_queries @ weights["query"].T.copy()
-        by_context[:, -self._model.sizes.stride :] += by_own.reshape(self._by_window)
+        by_own = by_queries @ weights["query"].T.copy()
+        by_own += by_states
+        by_context[:, -sizes.stride :] += by_own
+        dense = {
+            "query": (self._own.mT @ by_queries).sum(axis=0),
+            "distance": self._model.per_distance(by_scores.sum(axis=0)),
+            "output": (self._attended.mT @ by_states).sum(axis=0),
+        }
         return {
-            "embedding": _sum_by_token(self._inputs.ravel(), by_context.reshape(-1, width)),
-            "query": (_ALL, self._own.T @ by_queries),
-            "distance": (_ALL, self._model.per_distance(by_scores.sum(axis=0))),
-            "output": (_ALL, self._attended.T @ by_states),
+            "embedding": _sum_by_token(self._inputs.ravel(), by_context.reshape(-1, sizes.width)),
             "nodes": (nodes, by_nodes),
+            **{name: (np.arange(len(values)), values) for name, values in dense.items()},
         }
 
 
 def _sum_by_token(tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    is_used = np.zeros(tokens.max() + 1, bool)
-    is_used[tokens] = True
-    distinct = np.flatnonzero(is_used)
-    numbers = np.empty(len(is_used), np.int64)
-    numbers[distinct] = np.arange(len(distinct))
-    numbers = numbers.take(tokens)
-    sums = [np.bincount(numbers, column) for column in rows.T]
-    return distinct, np.array(sums, rows.dtype).T
+    """The distinct tokens, and the sum of the rows of each."""
+    order = np.argsort(tokens.astype(np.min_scalar_type(tokens.max())), kind="stable")
+    tokens = tokens.take(order)
+    starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+    # Summing goes column by column, and as complex numbers there are half as many.
+    paired = rows.take(order, axis=0).view(np.result_type(rows, 1j))
+    return tokens[starts], np.add.reduceat(paired, starts).view(rows.dtype)

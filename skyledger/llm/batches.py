@@ -17,7 +17,7 @@ from skyledger.session import ship_package
 # Working arrays take some tens of times a piece's bytes. This keeps them near the processor.
 PIECE_BYTES = 1 << 18
 
-_CELLS_PER_BLOCK = 1 << 12
+_CELLS_PER_BLOCK = 1 << 9
 
 
 def text_of(column: str = "text") -> Column:

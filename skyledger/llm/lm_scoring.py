@@ -89,7 +89,9 @@ def _train_copy(
         ids = _unpack(piece["subwords"], len(model.tree.paths) - 1)
         copy.train(ids, random)
         tokens += len(ids.values) + len(ids)
-    totals[:-1], totals[-1] = (copy.state - model.state).ravel() * tokens, tokens
+    changed = np.flatnonzero(copy.state != model.state)
+    totals[changed] = (copy.state.take(changed) - model.state.take(changed)) * tokens
+    totals[-1] = tokens
 
 
 def _score(model: AttentionModel, subwords: pa.Array) -> tuple:

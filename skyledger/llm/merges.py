@@ -8,10 +8,11 @@ words that fail are merged step by step.
 
 import heapq
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
 
+from skyledger.llm.key_index import KeyIndex
 from skyledger.llm.ragged import Ragged, bounds_of, ranges
 
 # Longer words would almost surely fail, and would keep the array loops going for a single row.
@@ -27,7 +28,7 @@ class MergeTable:
         left, right, self._results = np.array(merges, np.int64).reshape(-1, 3).T
         ranks = np.arange(len(merges))
         self._size = size
-        self._pairs = pd.Index(left * size + right)
+        self._pairs = KeyIndex(left * size + right)
         self._parts = np.stack([left, right])
         self._born = np.full(size, -1)
         self._born[self._results] = ranks
@@ -65,7 +66,7 @@ class MergeTable:
             found[start] = state
             walking, following = np.arange(len(start)), position.copy()
             while len(walking):
-                edge = self._edges.get_indexer(state * self._size + characters[position])
+                edge = self._edges.find(state * self._size + characters[position])
                 goes_on = np.flatnonzero((edge >= 0) & (position < end[walking]))
                 walking, position, edge = walking[goes_on], position[goes_on] + 1, edge[goes_on]
                 state, token = edge + self._size, self._token_after[edge]
@@ -117,11 +118,11 @@ class MergeTable:
                     edge = edges.setdefault(state * self._size + character, len(edges))
                     state = self._size + edge
                 tokens[edge] = token
-        self._edges = pd.Index(list(edges), dtype=np.int64)
+        self._edges = KeyIndex(list(edges))
         self._token_after = np.array([tokens.get(edge, -1) for edge in range(len(edges))], int)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        ranks = self._pairs.get_indexer(left * self._size + right)
+        ranks = self._pairs.find(left * self._size + right)
         return np.where(ranks < 0, _NEVER, ranks)
 
     def _merge_all(self, words: Ragged) -> list[tuple[np.ndarray, Ragged]]:
@@ -157,6 +158,10 @@ class MergeTable:
             tokens, ranks = (each[stays].reshape(len(rows), size - 1) for each in (tokens, ranks))
         return done
 
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.keys.tolist())}
+
     def _merge_one(self, tokens: list[int]) -> list[int]:
         """The same for one word of any length, in n log n steps, with a heap over a linked list."""
         count = len(tokens)
@@ -165,8 +170,7 @@ class MergeTable:
         def rank_at(position: int) -> int | None:
             if position < 0 or tokens[position] is None or after[position] == count:
                 return None
-            pair = tokens[position] * self._size + tokens[after[position]]
-            return self._pairs.get_loc(pair) if pair in self._pairs else None
+            return self._rank_of.get(tokens[position] * self._size + tokens[after[position]])
 
         def offer(position: int) -> None:
             if (rank := rank_at(position)) is not None:

@@ -5,17 +5,37 @@ probability is the product of the branch probabilities on its path, so all token
 """
 
 import heapq
+import math
 
 import numpy as np
 
 from skyledger.llm.ragged import Ragged, bounds_of, ranges
 
-# Scores are clipped to this before they are exponentiated, which spares the search for a maximum.
-SCORE_LIMIT = 30.0
+LOG2_E = math.log2(math.e)
 
+_SCORE_LIMIT = 40.0
 _ROWS_PER_TILE = 32
 
 
+def odds_of(scores: np.ndarray) -> np.ndarray:
+    """Two to the power of `scores`, in place. Clipping them spares the search for a maximum."""
+    return np.exp2(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+
+
+def row_sums(array: np.ndarray) -> np.ndarray:
+    """`array.sum(-1, keepdims=True)`, which for short rows is far faster as a product."""
+    ones = np.ones(array.shape[-1], array.dtype)
+    return (array.reshape(-1, len(ones)) @ ones).reshape(*array.shape[:-1], 1)
+
+
+def add_rows(array: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """`array[rows] += values`, much faster with each row viewed as one item. Returns the sums."""
+    sums, whole_row = array.take(rows, axis=0), f"V{array.strides[0]}"
+    sums += values
+    array.reshape(-1).view(whole_row).put(rows, sums.reshape(-1).view(whole_row))
+    return sums
+
+
 class TokenTree:
     """A tree in which tokens with high `counts` lie near the root.
 
@@ -34,7 +54,7 @@ class TokenTree:
             weights, children = zip(*(heapq.heappop(waiting) for _ in range(taken)))
             node = len(priors)
             step_to |= {child: node * branching + branch for branch, child in enumerate(children)}
-            unused = [-SCORE_LIMIT] * (branching - taken)
+            unused = [-_SCORE_LIMIT] * (branching - taken)
             priors.append([*np.log(np.divide(weights, sum(weights))), *unused])
             heapq.heappush(waiting, (sum(weights), len(counts) + node))
             taken = branching
@@ -43,72 +63,93 @@ class TokenTree:
             paths[child] = [*paths[len(counts) + step // branching], step]
         self.paths = Ragged.from_rows([paths[token] for token in range(len(counts))])
         self.log_priors = np.array(priors, np.float32)
+        self.root = len(priors) - 1
+        self.first_branches = self.paths.values[self.paths.bounds[:-1]] % branching
+        self.later_steps = self.paths.where(self.paths.values // branching != self.root)
 
 
 class TreeSoftmax:
-    """The probabilities of some `targets`, given the `rows` of `states` and a matrix per node.
+    """The probability of each target, given its row of `states` and a matrix per node.
 
-    The steps of all targets are sorted by node and padded to tiles of equal size, so one batched
-    matrix product serves every node.
+    A negative target is padding. All rows pass the root together. Their later steps are sorted by
+    node and padded to tiles of equal size, so that one batched product serves all other nodes.
     """
 
     def __init__(
-        self,
-        tree: TokenTree,
-        matrices: np.ndarray,
-        states: np.ndarray,
-        rows: np.ndarray,
-        targets: np.ndarray,
+        self, tree: TokenTree, matrices: np.ndarray, states: np.ndarray, targets: np.ndarray
     ):
-        self._shape, self._rows, self._steps = states.shape, rows, tree.paths.take(targets)
+        self._tree, self._matrices, self._count = tree, matrices, len(targets)
+        self._rows = np.flatnonzero(targets >= 0)
+        targets = targets.take(self._rows)
+        in_tiles = states.reshape(-1, math.gcd(len(states), 4 * _ROWS_PER_TILE), states.shape[1])
+        branches = tree.first_branches.take(targets)
+        self._first = _Choices(in_tiles, matrices[tree.root] * LOG2_E, self._rows, branches)
+
+        self._steps = tree.later_steps.take(targets)
+        self._owners = np.repeat(self._rows, self._steps.sizes)
         nodes = self._steps.values // tree.branching
         visits = np.bincount(nodes)
         self._nodes = np.flatnonzero(visits)
-        tiles = -(-visits[self._nodes] // _ROWS_PER_TILE)
-        self._tiles = bounds_of(tiles)
+        self._tiles = -(-visits[self._nodes] // _ROWS_PER_TILE)
+        starts = bounds_of(self._tiles) * _ROWS_PER_TILE
         by_node = np.argsort(nodes.astype(np.min_scalar_type(len(matrices))), kind="stable")
         self._slots = np.empty(len(nodes), np.int64)
-        self._slots[by_node] = ranges(self._tiles[:-1] * _ROWS_PER_TILE, visits[self._nodes])
-
-        sources = np.zeros(tiles.sum() * _ROWS_PER_TILE, np.int64)
-        sources[self._slots] = np.repeat(rows, self._steps.sizes)
-        self._inputs = states.take(sources.reshape(-1, _ROWS_PER_TILE), axis=0)
-        self._matrices = matrices.take(self._nodes, axis=0)
-        scores = self._inputs @ np.repeat(self._matrices, tiles, axis=0)
-        scores = scores.reshape(-1, tree.branching)
-        self._odds = np.exp(scores.clip(-SCORE_LIMIT, SCORE_LIMIT, out=scores), out=scores)
-        self._sums = (self._odds @ np.ones(tree.branching, scores.dtype))[self._slots]
-        self._taken = (self._slots - nodes) * tree.branching + self._steps.values
+        self._slots[by_node] = ranges(starts[:-1], visits[self._nodes])
+        sources = np.zeros(starts[-1], np.int64)
+        sources[self._slots] = self._owners
+        self._later = _Choices(
+            states.take(sources.reshape(-1, _ROWS_PER_TILE), axis=0),
+            np.repeat(matrices[self._nodes] * LOG2_E, self._tiles, axis=0),
+            self._slots,
+            self._steps.values - nodes * tree.branching,
+        )
 
     def log_probabilities(self) -> np.ndarray:
-        steps = np.log(self._odds.take(self._taken) / self._sums)
-        return np.bincount(self._steps.owners, steps)
+        """One per row; 0 for padding."""
+        first = np.bincount(self._rows, self._first.log_probabilities(), self._count)
+        return first + np.bincount(self._owners, self._later.log_probabilities(), self._count)
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the summed log probabilities: by the states; and the nodes, with those by theirs."""
-        scale = np.zeros((len(self._odds), 1), self._odds.dtype)
-        scale[self._slots, 0] = -1 / self._sums
-        by_scores = self._odds * scale
-        by_scores.ravel()[self._taken] += 1
-        by_scores = by_scores.reshape(len(self._inputs), _ROWS_PER_TILE, -1)
-        by_tiles = self._inputs.mT @ by_scores
-        by_matrices = by_tiles[self._tiles[:-1]]
-        for node in np.flatnonzero(np.diff(self._tiles) > 1):
-            by_tiles[self._tiles[node] : self._tiles[node + 1]].sum(axis=0, out=by_matrices[node])
-
-        transposed = np.repeat(self._matrices.mT, np.diff(self._tiles), axis=0)
-        by_inputs = (by_scores @ transposed).reshape(len(self._odds), -1)
-        # From the deepest steps up, each is added to the step before it.
-        for depth in range(self._steps.sizes.max() - 1, 0, -1):
-            steps = self._steps.bounds[np.flatnonzero(self._steps.sizes > depth)] + depth
-            above, own = self._slots[steps - 1], self._slots[steps]
-            _put_rows(by_inputs, above, by_inputs.take(above, 0) + by_inputs.take(own, 0))
-        by_states = np.zeros(self._shape, by_inputs.dtype)
-        _put_rows(by_states, self._rows, by_inputs.take(self._slots[self._steps.bounds[:-1]], 0))
-        return by_states, self._nodes, by_matrices
-
-
-def _put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """`matrix[rows] = values`, which is much faster with each row viewed as one item."""
-    whole_row = f"V{matrix.strides[0]}"
-    matrix.view(whole_row).put(rows, values.view(whole_row))
+        by_states, by_root = self._first.gradients(self._matrices[self._tree.root].T.copy())
+        transposed = np.repeat(self._matrices[self._nodes].mT, self._tiles, axis=0)
+        by_inputs, by_tiles = self._later.gradients(transposed)
+        # A row's steps are added one depth at a time, so that no row occurs twice in a sum.
+        steps, ends = self._steps.bounds[:-1], self._steps.bounds[1:]
+        while len(deep := np.flatnonzero(steps < ends)):
+            steps, ends = steps.take(deep), ends.take(deep)
+            add_rows(by_states, self._owners[steps], by_inputs.take(self._slots[steps], axis=0))
+            steps = steps + 1
+
+        tiles = bounds_of(self._tiles)
+        by_matrices = np.concatenate([by_tiles[tiles[:-1]], [by_root.sum(axis=0)]])
+        for node in np.flatnonzero(self._tiles > 1):
+            by_tiles[tiles[node] : tiles[node + 1]].sum(axis=0, out=by_matrices[node])
+        return by_states, np.append(self._nodes, self._tree.root), by_matrices
+
+
+class _Choices:
+    """A base-2 softmax over `inputs @ matrices`, whose rows at `slots` chose the `branches`."""
+
+    def __init__(
+        self, inputs: np.ndarray, matrices: np.ndarray, slots: np.ndarray, branches: np.ndarray
+    ):
+        branching = matrices.shape[-1]
+        self._inputs, self._slots, self._chosen = inputs, slots, slots * branching + branches
+        self._odds = odds_of(inputs @ matrices)
+
+    def log_probabilities(self) -> np.ndarray:
+        return np.log(self._odds.take(self._chosen) / row_sums(self._odds).take(self._slots))
+
+    def gradients(self, transposed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By each row of inputs and by each tile's matrix, given `transposed` and in base e."""
+        tiles, rows, branching = self._odds.shape
+        # This product spreads each row's negative sum over the row faster than broadcasting does.
+        by_scores = self._odds @ np.full((branching, branching), -1, self._odds.dtype)
+        np.divide(self._odds, by_scores, out=by_scores)
+        np.add.at(by_scores.ravel(), self._chosen, by_scores.dtype.type(1))
+        is_padding = np.ones(tiles * rows, bool)
+        is_padding[self._slots] = False
+        by_scores.reshape(-1, branching)[np.flatnonzero(is_padding)] = 0
+        by_inputs = (by_scores @ transposed).reshape(-1, self._inputs.shape[2])
+        return by_inputs, self._inputs.mT @ by_scores

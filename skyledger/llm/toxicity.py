@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import annotate, map_pieces, text_of
+from skyledger.llm.key_index import KeyIndex
 from skyledger.llm.ragged import Ragged, bounds_of
 from skyledger.llm.rows import labelled_sample, usable_labels
 from skyledger.llm.words import ALPHANUMERIC, shingles, split_words
@@ -65,7 +66,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    features: pd.Index
+    features: KeyIndex
     weights: np.ndarray
     bias: float
 
@@ -110,7 +111,8 @@ def fit_toxicity(
     present = Ragged.from_lists(examples["present"].combine_chunks())
     toxic = examples["label"].to_numpy()
     weights, bias = _descend(present, toxic, costs, penalty, training.sweeps)
-    return ToxicityModel(features[weights != 0], weights[weights != 0], bias - _log_odds(toxic))
+    used = np.flatnonzero(weights)
+    return ToxicityModel(KeyIndex(features.keys[used]), weights[used], bias - _log_odds(toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -133,22 +135,22 @@ def _hashed_features(texts: list[str]) -> Iterator[Ragged]:
         yield beginnings.holding(~beginnings.values)
 
 
-def _present(features: pd.Index, texts: list[str]) -> Ragged:
+def _present(features: KeyIndex, texts: list[str]) -> Ragged:
     """Per text, the positions in `features` of those that it has, ascending."""
     cells, width = [], len(features) + 1
     for hashes in _hashed_features(texts):
-        found = features.get_indexer(hashes.values.view(np.int64))
+        found = features.find(hashes.values)
         known = hashes.holding(found).where(found >= 0)
         cells.append(known.owners * width + known.values)
     rows, positions = np.divmod(np.unique(np.concatenate(cells)), width)
     return Ragged(positions, bounds_of(np.bincount(rows, minlength=len(texts))))
 
 
-def _example(features: pd.Index, texts: pa.Array) -> tuple[pa.Array]:
+def _example(features: KeyIndex, texts: pa.Array) -> tuple[pa.Array]:
     return (_present(features, texts.to_pylist()).to_lists(),)
 
 
-def _telling_features(sample: DataFrame, limit: int) -> tuple[pd.Index, np.ndarray]:
+def _telling_features(sample: DataFrame, limit: int) -> tuple[KeyIndex, np.ndarray]:
     """The features most tied to the label by a likelihood-ratio test, and that test's statistic."""
     examples, toxic = sample.agg(F.count("*"), F.count_if("label")).first()
 
@@ -168,7 +170,7 @@ def _telling_features(sample: DataFrame, limit: int) -> tuple[pd.Index, np.ndarr
     evidence = 2 * (having + lacking - fit(F.lit(toxic), F.lit(examples)))
     ranked = counts.select("feature", evidence.alias("evidence")).where("evidence > 1")
     best = ranked.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow()
-    return pd.Index(best["feature"].to_numpy()), best["evidence"].to_numpy()
+    return KeyIndex(best["feature"].to_numpy()), best["evidence"].to_numpy()
 
 
 def _count_features(pieces: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -181,7 +183,7 @@ def _count_features(pieces: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _swap_products(
-    features: pd.Index, terms: Sequence[Sequence[str]], pieces: Iterator[pa.RecordBatch]
+    features: KeyIndex, terms: Sequence[Sequence[str]], pieces: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple]:
     """Cells of the matrix P for which w'Pw sums each sentence's mean squared change of logit."""
     products = np.zeros((len(features), len(features)))

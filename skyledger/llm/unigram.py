@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import annotate, map_pieces, text_of
+from skyledger.llm.key_index import KeyIndex
 from skyledger.llm.rows import text_hash
 from skyledger.llm.words import plain_words
 from skyledger.session import materialize, scratch_tables
@@ -59,7 +59,7 @@ def score_with_unigrams(
     unseen = math.log10(smoothing / (tokens + smoothing * (distinct + 1)))
     frequent = counts.words.where(is_frequent).toArrow()
     gains = np.log10(1 + frequent["count"].to_numpy() / smoothing)
-    match = partial(_match_frequent, pd.Index(frequent["word"].to_numpy()), gains)
+    match = partial(_match_frequent, KeyIndex(frequent["word"].to_numpy()), gains)
     columns = "n_words long, known long, gain double, rare array<long>"
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_hash(), "text")
     with scratch_tables(docs.sparkSession) as store:
@@ -100,10 +100,10 @@ def _count(pieces: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield np.unique(np.concatenate(gathered), return_counts=True)
 
 
-def _match_frequent(frequent: pd.Index, gains: np.ndarray, texts: pa.Array) -> tuple:
+def _match_frequent(frequent: KeyIndex, gains: np.ndarray, texts: pa.Array) -> tuple:
     words = plain_words(texts)
     words = words.holding(words.values.view(np.int64))
-    found = frequent.get_indexer(words.values)
+    found = frequent.find(words.values)
     known = words.holding(found).where(found >= 0)
     rare = words.where(found < 0).to_lists()
     return words.sizes, known.sizes, known.totals(gains[known.values]), rare

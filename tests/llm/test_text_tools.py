@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from skyledger.llm import batches, rows, words
 from skyledger.llm.importance import fit_importance
+from skyledger.llm.key_index import KeyIndex
 from tests.llm.support import ODD_TEXTS, documents, table
 
 TEXTS = st.lists(st.text("abAB é😀\0\t\n\x1f.1", max_size=40), min_size=1, max_size=5)
@@ -30,6 +31,14 @@ def test_words_and_shingles_hash_alike_exactly_when_they_are_equal(texts):
     assert_hashes_stand_for(words.shingles(plain, 3), [list(zip(r, r[1:], r[2:])) for r in lowered])
 
 
+@pytest.mark.parametrize("count", [0, 1, 50_000])
+def test_a_key_index_finds_its_keys_and_no_others(count):
+    keys = np.random.default_rng(0).permutation(np.arange(-count, count, 2))
+    position = {key: number for number, key in enumerate(keys.tolist())}
+    queries = np.arange(-count - 5, count + 5)
+    assert KeyIndex(keys).find(queries).tolist() == [position.get(query, -1) for query in queries]
+
+
 def test_pieces_hold_every_row_once_and_are_bounded():
     batch = pa.record_batch({"text": ["x" * size for size in (5, 0, 300, 7, *[40] * 20)]})
     parts = list(batches.pieces([batch[:0], batch], 100))
