@@ -6,6 +6,11 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_NOTE = "_{}.draft"
+
+# The drafts that this process began and was interrupted in. No others are ever removed.
+_abandoned: set[str] = set()
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
@@ -17,6 +22,10 @@ class Folder:
         self._root = self._to_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The path with its file system spelled out."""
@@ -54,13 +63,36 @@ class Folder:
 
     @contextmanager
     def draft(self, prefix: str) -> Iterator["Folder"]:
-        """A new, uniquely named subfolder that is removed again if the block fails."""
+        """A new, uniquely named subfolder that is removed again if the block fails.
+
+        A note beside it marks it as unfinished for as long as the block runs. An interrupt or a
+        kill leaves both, since tasks may still be writing.
+        """
         child = self._new_child(prefix)
+        self.write_text(_NOTE.format(child.name), "")
         try:
             yield child
-        except BaseException:
-            self._files.delete(child._root, True)
+        except BaseException as stop:
+            _abandoned.add(child.path)
+            if isinstance(stop, Exception):
+                self.discard_draft(child.name)
             raise
+        self._files.delete(self._to_path(self._root, _NOTE.format(child.name)), False)
+
+    def unfinished_drafts(self) -> list[str]:
+        """The names of the drafts whose note is still there."""
+        before, after = _NOTE.split("{}")
+        notes = self.names(_NOTE.format("*"))
+        return [note.removeprefix(before).removesuffix(after) for note in notes]
+
+    def discard_draft(self, name: str) -> bool:
+        """Remove a draft and its note, if this process began and abandoned it. True if so."""
+        if f"{self.path}/{name}" not in _abandoned:
+            return False
+        for entry in (name, _NOTE.format(name)):
+            self._files.delete(self._to_path(self._root, entry), True)
+        _abandoned.remove(f"{self.path}/{name}")
+        return True
 
     @contextmanager
     def transient(self, prefix: str) -> Iterator["Folder"]:

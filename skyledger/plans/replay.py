@@ -15,7 +15,7 @@ from skyledger.session import concurrently, materialize, small_frame
 from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.star import NATURAL_KEY
-from skyledger.warehouse.table import Audit
+from skyledger.warehouse.table import Table
 from skyledger.warehouse.transform import upsert_history
 
 log = logging.getLogger(__name__)
@@ -25,8 +25,16 @@ _REPORT = declare(week_start=DATE, attempt=INT, **dict.fromkeys(_COUNTS, BIGINT)
 _NOT_CONTENT = ("weather_data_id", *NATURAL_KEY, "load_timestamp")
 
 
-class _DrillStop(Exception):
-    """The deliberate stop of a restart drill."""
+class _DrillStop(BaseException):
+    """The deliberate stop of a restart drill. Like a kill, it gives nothing a chance to tidy up."""
+
+
+class _StoppedHalfWay(Table):
+    """A table whose writer dies when about half of the rows are on disk."""
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        super()._write(rows.where(F.xxhash64(*self.key) < 0), path)
+        raise _DrillStop(f"stopped while writing {path}")
 
 
 def replay_loads(warehouse: Warehouse, archive: DataFrame, attempts: int = 1) -> DataFrame:
@@ -70,25 +78,21 @@ def merge_effect(stored: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def restart_drill(warehouse: Warehouse) -> None:
-    """Merge staging into history, stopping the merge once and restarting it from storage.
-
-    The stop comes at the worst moment: the merged days are on disk but not yet published.
-    """
-
-    def stop(written: DataFrame) -> None:
-        raise _DrillStop(f"stopped after writing {len(written.inputFiles())} files")
-
-    def merge(audit: Audit | None) -> None:
-        opened = Warehouse(warehouse.spark, warehouse.root)
-        with opened.staging.emptied_afterwards():
-            upsert_history(opened, opened.staging.read(), audit=audit)
-
+def stop_merge_half_way(warehouse: Warehouse) -> None:
+    """The first half of a restart drill: leave a merge into history half written."""
+    stopping = Warehouse(warehouse.spark, warehouse.root)
+    stopping.history = _StoppedHalfWay(**vars(warehouse.history))
     try:
-        merge(audit=stop)
+        restart_merge(stopping)
     except _DrillStop as stopped:
         log.info("Restart drill: %s", stopped)
-    merge(audit=None)
+
+
+def restart_merge(warehouse: Warehouse) -> None:
+    """Discard what an earlier attempt left half written, and merge staging into history."""
+    warehouse.history.discard_drafts()
+    with warehouse.staging.emptied_afterwards():
+        upsert_history(warehouse, warehouse.staging.read())
 
 
 def history_by_day(history: DataFrame, staged: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -67,6 +67,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield partial(_written, folder=folder.path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that they need not have it installed."""
     package, context = Path(__file__).parent, spark.sparkContext
@@ -84,10 +93,11 @@ def ship_package(spark: SparkSession) -> None:
         context.addPyFile(f"{folder.uri}/{name}")
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def spread(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Hash `rows` over all shuffle partitions, ahead of work that is heavy for its bytes.
 
-    Adaptive execution would merge partitions that look small; it leaves these as they are.
+    Adaptive execution would merge partitions that look small; it leaves these as they are. Right
+    after a grouping by the same columns Spark drops the request, so give their hash instead.
     """
     return rows.repartition(_shuffle_partitions(rows), *columns)
 

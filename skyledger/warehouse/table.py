@@ -11,9 +11,10 @@ Readers follow the newest list. A DataFrame keeps showing the version it was rea
 """
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -26,7 +27,9 @@ from skyledger.folders import Folder
 from skyledger.functions import utc
 from skyledger.operators import merge
 from skyledger.schemas import DATE, INSTANT, declare, require_schema
-from skyledger.session import gathered, small_frame
+from skyledger.session import cached, gathered, small_frame
+
+log = logging.getLogger(__name__)
 
 Days = Collection[date | None]
 Audit = Callable[[DataFrame], None]
@@ -98,6 +101,10 @@ class Table:
         """The current rows; with `days`, only those days' folders are listed and read."""
         return self._rows(self._current().of(days))
 
+    def read_with_day(self, name: str, days: Days | None = None) -> DataFrame:
+        """Like `read`, with a column `name` for the day that each row is stored under."""
+        return self._scan(self._current().of(days)).withColumnRenamed(_DAY, name)
+
     def days(self) -> Counter[date | None]:
         """The days for which a dated table holds rows, each with its number of folders."""
         names = (folder.rpartition("=")[2] for folder in self._current().folders)
@@ -147,7 +154,7 @@ class Table:
         present = self._current().folders
         yield
         if present:
-            self._commit(self._current(), present)
+            self._commit(self._current(), present, [])
 
     def upsert(
         self,
@@ -169,25 +176,53 @@ class Table:
             merged = self._unmatched(touched, merged, days, max_rows).unionByName(merged)
         return self._rewrite(current, days, merged, audit)
 
-    def upsert_latest(self, delta: DataFrame, *order: str, days: Days | None = None) -> None:
-        """Keep the row with the greatest `order` per key, be it stored or in the delta.
+    def upsert_latest(self, delta: DataFrame, *order: str) -> Days | None:
+        """Keep the row with the greatest `order` per key, and return the delta's days.
 
-        The outcome depends neither on the order in which deltas arrive nor on repeats.
+        The outcome depends neither on the order in which deltas arrive nor on repeats. In a dated
+        table new keys are appended, and only the folders that hold a revised key are rewritten.
         """
-        current, versions = self._current(), self._conform(delta)
-        if days is None and current.folders:
-            days = self.days_of(delta)
-        if touched := current.of(days):
-            versions = self._scan(touched).unionByName(versions)
-        merged = merge.latest_per_key(versions, self.key, *order)
-        self._rewrite(current, days, self.clustered(merged, days))
+        current = self._current()
+        if self.dated_by is None:
+            versions = self._rows(current.folders).unionByName(self._conform(delta))
+            self._rewrite(current, None, merge.latest_per_key(versions, self.key, *order))
+            return None
+        with cached(merge.latest_per_key(delta, self.key, *order)) as latest:
+            days = dict(latest.groupBy(self._day(latest)).count().collect())
+            keys = merge.sized(latest.select(*self.key), sum(days.values()))
+            if hit := self._folders_holding(keys, current.of(days)):
+                versions = merge.with_keys(self._rows(hit), keys, self.key).unionByName(latest)
+                latest = merge.latest_per_key(versions, self.key, *order)
+            if days:
+                self._swap(current, hit, keys, self.clustered(latest))
+        return set(days)
+
+    def swap(self, keys: DataFrame, rows: DataFrame, days: Days) -> None:
+        """Remove the rows of `days` that match one of `keys` in all its columns, and add `rows`.
+
+        Only the folders that hold a match are rewritten. `keys` should be `merge.sized`.
+        """
+        current = self._current()
+        self._swap(current, self._folders_holding(keys, current.of(days)), keys, rows)
+
+    def discard_drafts(self) -> None:
+        """Clear away unfinished writes. Those of another process are only reported.
+
+        Readers never see them, and `unused_folders` lists them for the retention job.
+        """
+        data = Folder(self.spark, f"{self.path}/data")
+        for name in data.unfinished_drafts():
+            if not data.discard_draft(name):
+                log.warning("%s/%s was never finished and can be expired", data.path, name)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention job to expire."""
         data = Folder(self.spark, f"{self.path}/data")
-        written = [leaf for write in data.names("write=*") for leaf in self._leaves(write)]
-        used = set(self._current().folders)
-        return [f"{data.path}/{leaf}" for leaf in written if leaf not in used]
+        drafts, used = data.unfinished_drafts(), set(self._current().folders)
+        written = (
+            [write] if write in drafts else self._leaves(write) for write in data.names("write=*")
+        )
+        return [f"{data.path}/{leaf}" for leaves in written for leaf in leaves if leaf not in used]
 
     def _current(self) -> _Version:
         versions = Folder(self.spark, f"{self.path}/versions")
@@ -207,6 +242,18 @@ class Table:
         is_scattered = max_rows > merge.MAX_BROADCAST_KEYS and self._spans_many(days)
         return gathered(kept, _DAY) if is_scattered else kept
 
+    def _folders_holding(self, keys: DataFrame, folders: Sequence[str]) -> list[str]:
+        if not folders:
+            return []
+        matches = merge.with_keys(self._scan_with_write(folders), keys, keys.columns)
+        found = matches.select("write", _DAY).distinct().collect()
+        return [f"write={write}/{_DAY}={day or _NULL_DAY}" for write, day in found]
+
+    def _swap(self, base: _Version, hit: list[str], keys: DataFrame, rows: DataFrame) -> None:
+        # Written apart, the rows that stay do not pile up with those that the next change revises.
+        kept = [merge.without_keys(self._scan(hit), keys, keys.columns)] if hit else []
+        self._commit(base, hit, [*kept, self._conform(rows)])
+
     def _spans_many(self, days: Days | None) -> bool:
         return self.dated_by is not None and (days is None or len(days) > _FEW_DAYS)
 
@@ -214,12 +261,15 @@ class Table:
         return self._scan(folders).drop(_DAY)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan_with_write(folders).drop("write")
+
+    def _scan_with_write(self, folders: Sequence[str]) -> DataFrame:
         stored = declare(*self.schema, **{_DAY: DATE}) if self.dated_by else self.schema
         if not folders:
             return small_frame(self.spark, [], stored)
         data = f"{self.path}/data"
         reader = self.spark.read.schema(stored).option("basePath", data)
-        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).drop("write")
+        return reader.parquet(*(f"{data}/{folder}" for folder in folders))
 
     def _day(self, rows: DataFrame) -> Column:
         if rows.schema[self.dated_by].dataType == INSTANT:
@@ -243,26 +293,31 @@ class Table:
     def _rewrite(
         self, base: _Version, days: Days | None, rows: DataFrame, audit: Audit | None = None
     ) -> Change:
-        written = self._commit(base, base.of(days), rows, audit)
+        written = self._commit(base, base.of(days), [rows], audit)
         return Change(days, partial(self._rows, written))
 
     def _commit(
         self,
         base: _Version,
         dropped: Collection[str],
-        rows: DataFrame | None = None,
+        parts: Sequence[DataFrame],
         audit: Audit | None = None,
     ) -> list[str]:
-        """Publish `base` without the `dropped` folders and with `rows`; return the new folders."""
-        written = []
-        with Folder(self.spark, f"{self.path}/data").draft("write=w") as draft:
-            if rows is not None:
-                rows.write.parquet(draft.path, partitionBy=_DAY if self.dated_by else None)
-                written = self._leaves(draft.path.rpartition("/")[2])
+        """Publish `base` without the `dropped` folders and with `parts`; return the new folders."""
+        data, written = Folder(self.spark, f"{self.path}/data"), []
+        with ExitStack() as unfinished:
+            drafts = [unfinished.enter_context(data.draft("write=w")) for _ in parts or [None]]
+            for draft, rows in zip(drafts, parts):
+                self._write(rows, draft.path)
+                written += self._leaves(draft.name)
             if audit:
                 audit(self._rows(written))
             folders = sorted({*base.folders, *written}.difference(dropped))
-            draft.write_text("_version.json", json.dumps(folders, indent=0))
-        if not draft.publish("_version.json", f"{self.path}/versions/{base.number + 1:010}.json"):
+            drafts[0].write_text("_version.json", json.dumps(folders, indent=0))
+        version = f"{self.path}/versions/{base.number + 1:010}.json"
+        if not drafts[0].publish("_version.json", version):
             raise ConcurrentChange(f"{self.path} changed while it was being written")
         return written
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path, partitionBy=_DAY if self.dated_by else None)

@@ -12,7 +12,7 @@ from skyledger.schemas import OBSERVATION_KEY, STAGING, require_schema
 from skyledger.session import concurrently, materialize
 from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
-from skyledger.warehouse.table import Audit, Change, Days, Table
+from skyledger.warehouse.table import Change, Days, Table
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,7 @@ def merge_observations(
 
 
 def upsert_history(
-    warehouse: Warehouse,
-    staged: DataFrame,
-    keep_later_loads: bool = False,
-    audit: Audit | None = None,
+    warehouse: Warehouse, staged: DataFrame, keep_later_loads: bool = False
 ) -> Change | None:
     """Upsert the latest-loaded staged row per key into history alone; None if there is none.
 
@@ -61,9 +58,8 @@ def upsert_history(
         return None
     revised = _revised_days(history, staged, extent) if extent.days else None
     if revised and keep_later_loads:
-        versions = models.as_staged(history.read(revised)).unionByName(staged)
-        return history.replace(_history_for(history, versions, extent.days), revised, audit)
-    return history.upsert(_history_for(history, staged, extent.days), revised, extent.rows, audit)
+        staged = _not_outdated(staged, models.as_staged(history.read(revised)), extent.rows)
+    return history.upsert(_history_for(history, staged, extent.days), revised, extent.rows)
 
 
 def follow_history(warehouse: Warehouse, change: Change | None) -> None:
@@ -83,9 +79,15 @@ def follow_history(warehouse: Warehouse, change: Change | None) -> None:
     )
 
 
-def replace_facts(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Build the whole fact table straight from staged rows."""
-    warehouse.facts.replace(models.fact_rows(_history_for(warehouse.facts, staged), "validdate"))
+def replace_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """Build the whole fact table straight from staged rows, which are read once.
+
+    Returns the facts, each preceded by the coordinate and time that the table does not store.
+    """
+    versions = materialize(warehouse.facts.clustered(models.latest_versions(staged)))
+    facts = models.fact_rows(models.history_rows(versions), "latitude", "longitude", "validdate")
+    warehouse.facts.replace(facts.drop("latitude", "longitude"))
+    return facts
 
 
 def upsert_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -140,6 +142,16 @@ def _revised_days(history: Table, staged: DataFrame, extent: _Extent) -> Days:
     return history.days_of(merge.with_keys(candidates, keys, OBSERVATION_KEY))
 
 
+def _not_outdated(staged: DataFrame, stored: DataFrame, max_rows: int) -> DataFrame:
+    """The staged rows whose key is not stored from a later load. Stored rows are not shuffled."""
+    keys = merge.sized(staged.select(*OBSERVATION_KEY).distinct(), max_rows)
+    key = F.struct(*OBSERVATION_KEY).alias("key")
+    rivals = merge.with_keys(stored, keys, OBSERVATION_KEY)
+    rivals = rivals.select(key, F.col("load_timestamp").alias("stored_at"))
+    compared = staged.select("*", key).join(merge.sized(rivals, max_rows), "key", "left")
+    return compared.where("(load_timestamp < stored_at) is not true").select(staged.columns)
+
+
 def _history_for(table: Table, staged: DataFrame, days: Days | None = None) -> DataFrame:
     """The latest version of each staged key as a history row, arranged for a write to `table`.
 

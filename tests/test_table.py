@@ -64,6 +64,15 @@ def test_upsert_latest_ignores_an_older_version(table, rows):
     assert as_set(table.read()) == STORED - {("b", hour(23), 2)} | {("b", hour(23), 3)}
 
 
+def test_upsert_latest_appends_new_keys_and_rewrites_only_a_revised_folder(table, rows):
+    original = set(table.read().inputFiles())
+    table.upsert_latest(rows(("d", hour(1), 1), ("e", hour(2), 1)), "version")
+    assert not table.unused_folders()
+    table.upsert_latest(rows(("d", hour(1), 2)), "version")
+    assert as_set(table.read()) == STORED | {("d", hour(1), 2), ("e", hour(2), 1)}
+    assert original < set(table.read().inputFiles()) and len(table.unused_folders()) == 1
+
+
 def test_a_write_that_fails_in_a_task_leaves_no_trace(table, rows):
     files = files_under(table.path)
     failing = F.when(F.col("id") == "a", 9).otherwise(F.raise_error("disk on fire")).cast("bigint")
