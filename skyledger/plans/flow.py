@@ -7,11 +7,12 @@ the next one ends with the same tables.
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from skyledger.functions import utc
+from skyledger.plans.holes import find_holes, hours_before
 from skyledger.plans.window import high_water_mark, resolve_window
 from skyledger.schemas import OBSERVATION_KEY, STAGING
 from skyledger.session import materialize, small_frame
@@ -27,17 +28,23 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunReport:
-    """Whether a run had to finish an earlier one, what it asked for and how much it staged."""
+    """Whether a run had to finish an earlier one, what it asked for and how much it staged.
+
+    `skipped` counts the missing observations that a repair left out as too old for the source.
+    """
 
     recovered: bool
     window: LoadWindow | None
     rows_loaded: int
+    skipped: int = 0
 
     def __str__(self) -> str:
         recovery = "Finished an earlier run. " if self.recovered else ""
         if self.window is None:
             return f"{recovery}Nothing to load."
-        return f"{recovery}Loaded {self.rows_loaded} rows up to {self.window.end:%Y-%m-%d %H:%M}."
+        loaded = f"Loaded {self.rows_loaded} rows up to {self.window.end:%Y-%m-%d %H:%M}."
+        skipped = f" Skipped {self.skipped} missing hours as too old." if self.skipped else ""
+        return recovery + loaded + skipped
 
 
 def run_flow(
@@ -65,26 +72,34 @@ def backfill(
     return run_flow(warehouse, source, now, WindowSettings(start, end))
 
 
-def repair_gaps(warehouse: Warehouse, source: Source, now: datetime) -> RunReport:
+def repair_gaps(
+    warehouse: Warehouse, source: Source, now: datetime, keeps: timedelta | None = None
+) -> RunReport:
     """Add what the source can serve behind the high-water mark and the warehouse lacks.
 
     The mark is shared by all locations, so routine runs never go back for hours that came late or
     for a location that was switched on later. Stored rows and the mark stay as they are.
+
+    Holes of any age are asked for. If the source `keeps` its data only so long before `now`, older
+    hours are left out, counted and reported.
     """
     recovered = recover(warehouse)
     mark = high_water_mark(warehouse)
     if mark is None:
         return RunReport(recovered, None, 0)
     this_hour = utc.as_utc(now).replace(minute=0, second=0, microsecond=0)
-    window = LoadWindow(None, min(mark, this_hour))
-    served = materialize(fetch(warehouse, source, window, now))
+    window = LoadWindow(None if keeps is None else this_hour - keeps, min(mark, this_hour))
+    holes = find_holes(warehouse, window.end)
+    if skipped := hours_before(holes, window.start) if window.start else 0:
+        log.warning("Skipping %d missing hours before %s", skipped, window.start)
+    served = materialize(fetch(warehouse, source, window, now, holes))
     history = warehouse.history
     stored = history.read(history.days_of(served)).select("latitude", "longitude", "validdate")
     missing = served.join(stored.toDF(*OBSERVATION_KEY), list(OBSERVATION_KEY), "left_anti")
     rows_loaded = warehouse.staging.append(missing)
     log.info("Staged %d missing observations up to %s", rows_loaded, window.end)
     process_staging(warehouse)
-    return RunReport(recovered, window, rows_loaded)
+    return RunReport(recovered, window, rows_loaded, skipped)
 
 
 def next_window(
@@ -96,14 +111,20 @@ def next_window(
     return resolve_window(warehouse.spark, settings, mark, now)
 
 
-def fetch(warehouse: Warehouse, source: Source, window: LoadWindow, now: datetime) -> DataFrame:
+def fetch(
+    warehouse: Warehouse,
+    source: Source,
+    window: LoadWindow,
+    now: datetime,
+    holes: DataFrame | None = None,
+) -> DataFrame:
     """Staging rows for the warehouse's active locations and parameters, all loaded `now`."""
     codes = codes_to_fetch(warehouse.data_parameters.read())
     if not codes:
         log.warning("Nothing to fetch: no data parameter for a staging column is active")
         return small_frame(warehouse.spark, [], STAGING)
     coordinates = places(active(warehouse.location_parameters.read()))
-    return wide.staging_rows(source.batch(coordinates, codes, window), now)
+    return wide.staging_rows(source.batch(coordinates, codes, window, holes), now)
 
 
 def load_staging(warehouse: Warehouse, source: Source, window: LoadWindow, now: datetime) -> int:
@@ -121,6 +142,8 @@ def process_staging(warehouse: Warehouse) -> None:
 
 def recover(warehouse: Warehouse) -> bool:
     """Finish what a stopped run left in staging. True if there was anything."""
+    for table in warehouse.tables:
+        table.discard_drafts()
     if warehouse.staging.is_empty():
         return False
     log.warning("Staging is not empty; processing what an earlier run left behind")

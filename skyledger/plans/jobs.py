@@ -142,7 +142,8 @@ def interrupted_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: transform.upsert_history(warehouse, inputs["weather_raw"]),
         lambda: warehouse.staging.append(inputs["weather_pending"]),
     )
-    replay.restart_drill(warehouse)
+    replay.stop_merge_half_way(warehouse)
+    replay.restart_merge(Warehouse(spark, warehouse.root))
     return replay.history_by_day(warehouse.history.read(), inputs["weather_pending"])
 
 
@@ -162,10 +163,11 @@ def load_window_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each trigger is judged by its own settings and by the high-water mark of its day. A window is
     refused if a setting is unreadable, if it is inverted, if it reaches into the future or if it
-    holds nothing new.
+    holds nothing new. A trigger's default hours are readable if they have one to six digits.
     """
     inputs = Inputs(spark, data_dir)
-    decided = decide_windows(with_past_marks(inputs["run_triggers"], inputs["weather_raw"]))
+    triggers = with_past_marks(inputs["run_triggers"], inputs["weather_raw"])
+    decided = decide_windows(triggers, max_digits=6)
     window = ("window_start", "window_end", "hours")
     return decided.select("run_id", "mark", "mode", "outcome", *window)
 

@@ -5,7 +5,7 @@ mark or, in an empty warehouse, goes back the default number of hours. The futur
 """
 
 import logging
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from skyledger.warehouse.layout import Warehouse
 log = logging.getLogger(__name__)
 
 _SETTING_COLUMNS = [name.lower() for name in (START, END, DEFAULT_HOURS)]
+_FIRST_HOUR = datetime.min.replace(tzinfo=UTC)
 
 
 class SettingError(ValueError):
@@ -60,16 +61,19 @@ def as_trigger(rows: DataFrame, settings: WindowSettings, now: datetime) -> Data
     return rows.withColumns({**columns, "triggered_at": utc.to_wall_clock(utc.literal(now))})
 
 
-def decide_windows(triggers: DataFrame) -> DataFrame:
+def decide_windows(triggers: DataFrame, max_digits: int | None = None) -> DataFrame:
     """Decide the window of each trigger from its time, its `mark` and its three settings.
 
     Adds `mode`, `outcome`, the name of an `unreadable` setting, and for outcome 'load' the
-    `window_start`, `window_end` and number of `hours`, ends included.
+    `window_start`, `window_end` and number of `hours`, ends included. The default hours may be any
+    whole number unless `max_digits` is given; more than the calendar holds means all time.
     """
     start_text, end_text, hours_text = map(F.col, _SETTING_COLUMNS)
     mode, start, end, now = map(F.col, ("mode", "start", "end", "now"))
     explicit, loads = mode == "explicit", F.col("outcome") == "load"
-    default_hours = F.when(hours_text.rlike(r"\A\d{1,6}\z"), hours_text.try_cast("bigint"))
+    readable = hours_text.rlike(rf"\A\d{{1,{max_digits}}}\z" if max_digits else r"\A\+?\d+\z")
+    all_time = utc.slot(now, utc.HOUR) - utc.slot(utc.literal(_FIRST_HOUR), utc.HOUR)
+    default_hours = F.when(readable, F.least(hours_text.try_cast("bigint"), all_time))
 
     chosen_mode = (
         F.when(start_text.isNotNull() & end_text.isNotNull(), "explicit")

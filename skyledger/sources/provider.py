@@ -31,8 +31,18 @@ class LoadWindow:
 
 
 class Source(Protocol):
-    def batch(self, coordinates: DataFrame, codes: Sequence[str], window: LoadWindow) -> DataFrame:
-        """A wide batch for distinct coordinates: a row per served time, a column per code."""
+    def batch(
+        self,
+        coordinates: DataFrame,
+        codes: Sequence[str],
+        window: LoadWindow,
+        holes: DataFrame | None = None,
+    ) -> DataFrame:
+        """A wide batch for distinct coordinates: a row per served time, a column per code.
+
+        `holes` (`lat`, `lon`, `start`, `end`) are the stretches that the warehouse lacks. If they
+        are given, a source that pays for each request may serve just those.
+        """
 
 
 @dataclass(frozen=True)
@@ -45,7 +55,13 @@ class TableSource:
 
     values: DataFrame
 
-    def batch(self, coordinates: DataFrame, codes: Sequence[str], window: LoadWindow) -> DataFrame:
+    def batch(
+        self,
+        coordinates: DataFrame,
+        codes: Sequence[str],
+        window: LoadWindow,
+        holes: DataFrame | None = None,
+    ) -> DataFrame:
         code, reading = F.col("parameter_code"), F.col("reading")
         return (
             self.values.where(window.contains(F.col("validdate")) & code.isin(*codes))
@@ -61,31 +77,59 @@ class ServiceSource:
 
     `client(coordinates, start, end, codes)` returns a pandas frame of the hours from start to end,
     with `lat`, `lon` and `validdate` as columns or index, and a column per code. Times without a
-    zone are UTC. A task that fails is retried, so the same call may be made again. A window without
-    a start goes back as far as the service `keeps` its data.
+    zone are UTC. A task that fails is retried, so the same call may be made again. Long stretches
+    are asked for a part at a time, however old they are.
     """
 
     client: Client
     connections: int = 8
     coordinates_per_call: int = 100
-    keeps: timedelta = 48 * utc.HOUR
-
-    def batch(self, coordinates: DataFrame, codes: Sequence[str], window: LoadWindow) -> DataFrame:
-        key = list(OBSERVATION_KEY)
+    hours_per_call: int = 24 * 31
+
+    def batch(
+        self,
+        coordinates: DataFrame,
+        codes: Sequence[str],
+        window: LoadWindow,
+        holes: DataFrame | None = None,
+    ) -> DataFrame:
+        key, codes = list(OBSERVATION_KEY), list(codes)
         schema = declare(*(STAGING[name] for name in key), **dict.fromkeys(codes, DOUBLE))
-        request = (window.start or window.end - self.keeps, window.end, list(codes))
-        client, size = self.client, self.coordinates_per_call
+        client, size, epoch = self.client, self.coordinates_per_call, utc.EPOCH
 
         def call(shares: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for share in shares:
-                wanted = list(share.itertuples(index=False, name=None))
-                for first in range(0, len(wanted), size):
-                    served = client(wanted[first : first + size], *request).reset_index()
-                    served = served[key].join(served.reindex(columns=codes))
-                    yield served.assign(validdate=pd.to_datetime(served.validdate, utc=True))
-
-        shares = coordinates.select(*COORDINATE).repartition(self.connections, *COORDINATE)
-        return shares.mapInPandas(call, schema).where(window.contains(F.col("validdate")))
+                for bounds, group in share.groupby(["start", "end"]):
+                    start, end = (epoch + timedelta(microseconds=int(each)) for each in bounds)
+                    wanted = list(zip(group.lat, group.lon))
+                    for first in range(0, len(wanted), size):
+                        served = client(wanted[first : first + size], start, end, codes)
+                        served = served.reset_index()
+                        served = served[key].join(served.reindex(columns=codes))
+                        yield served.assign(validdate=pd.to_datetime(served.validdate, utc=True))
+
+        stretches = self._stretches(coordinates, window, holes)
+        shares = stretches.repartition(self.connections, *COORDINATE)
+        served = shares.sortWithinPartitions("start", "end").mapInPandas(call, schema)
+        return served.where(window.contains(F.col("validdate")))
+
+    def _stretches(
+        self, coordinates: DataFrame, window: LoadWindow, holes: DataFrame | None
+    ) -> DataFrame:
+        """What to ask for: coordinates with a `start` and an `end` in microseconds."""
+        start, end = utc.literal(window.start), utc.literal(window.end)
+        if holes is not None:
+            coordinates, start, end = holes, F.greatest("start", start), F.least("end", end)
+        elif window.start is None:
+            raise ValueError("a service needs a window with a start, or the holes to fill")
+        start, end = F.unix_micros(start), F.unix_micros(end)
+        step = utc.micros(self.hours_per_call * utc.HOUR)
+        last = F.least(F.col("part") + (step - utc.micros(utc.HOUR)), end)
+        return (
+            coordinates.where(start <= end)
+            .withColumn("part", F.explode(F.sequence(start, end, F.lit(step))))
+            .select(*COORDINATE, F.col("part").alias("start"), last.alias("end"))
+        )
 
 
 def requests(
@@ -93,18 +137,18 @@ def requests(
 ) -> DataFrame:
     """Each active coordinate, hour of the window and parameter code; no rows without a window.
 
-    A coordinate is requested once, however many `listings` it has.
+    A coordinate is requested once, however many `listings` it has. The coordinates are spread over
+    all tasks and then multiplied in place, without a join.
     """
     start, end = (window.start, window.end) if window else (None, None)
     hours = F.sequence(utc.slot(utc.literal(start), utc.HOUR), utc.slot(utc.literal(end), utc.HOUR))
-    codes = parameter_codes(data_parameters)
-    numbers = F.sequence(F.lit(1), F.lit(max(codes.count(), 1)))
+    codes = F.lit(parameter_codes(data_parameters)).cast("array<string>")
+    number = (F.col("position") + 1).alias("parameter_no")
     return (
         places(active(location_parameters))
-        .transform(spread, *COORDINATE)
-        .withColumn("parameter_no", F.explode(numbers))
-        .join(codes, "parameter_no")
+        .transform(spread, F.xxhash64(*COORDINATE))
         .withColumn("hour", F.explode(hours))
         .withColumn("validdate", utc.slot_start(F.col("hour"), utc.HOUR))
-        .select(*OBSERVATION_KEY, "parameter_no", "parameter_code", "listings")
+        .select("*", F.posexplode(codes).alias("position", "parameter_code"))
+        .select(*OBSERVATION_KEY, number, "parameter_code", "listings")
     )

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.running import with_sum_before
 from skyledger.schemas import VALUE_COLUMNS
 from skyledger.warehouse.readings import active
 
@@ -14,8 +13,6 @@ START = "start_datetime_UTC"
 END = "end_datetime_UTC"
 DEFAULT_HOURS = "default_time_interval_hours"
 
-_IDS_PER_BLOCK = 100_000
-
 
 @dataclass(frozen=True)
 class WindowSettings:
@@ -44,12 +41,10 @@ def window_settings(configuration_parameters: DataFrame) -> WindowSettings:
     return WindowSettings(*map(values.get, names))
 
 
-def parameter_codes(data_parameters: DataFrame) -> DataFrame:
-    """The `parameter_code` of each active parameter with a unit, and its `parameter_no` by id."""
+def parameter_codes(data_parameters: DataFrame) -> list[str]:
+    """The code of each active parameter that has a unit, by id. The list is kept by hand."""
     coded = _coded(data_parameters).where("parameter_code is not null")
-    blocks = coded.withColumns({"one": F.lit(1), "block": F.floor(F.col("id") / _IDS_PER_BLOCK)})
-    numbered = with_sum_before(blocks, "earlier", "one", ["id"])
-    return numbered.selectExpr("int(earlier + 1) as parameter_no", "parameter_code")
+    return [code for _, code in sorted(coded.select("id", "parameter_code").collect())]
 
 
 def codes_to_fetch(data_parameters: DataFrame) -> list[str]:

@@ -3,13 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.catalog import all_jobs
 from skyledger.operators.merge import latest_per_key
 from skyledger.schemas import OBSERVATION_KEY
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.provider import LoadWindow, TableSource
-from skyledger.warehouse import models
+from skyledger.warehouse import models, transform
 from skyledger.warehouse.readings import places
 from tests.support import hour
 
@@ -54,3 +55,24 @@ def test_an_analysis_of_one_measure_reads_only_that_measure(plan, spark, sample_
     (schema,) = re.findall("ReadSchema: struct<(.*)>", explained)
     read = set(re.findall(r"(\w+):", schema))
     assert read == {*OBSERVATION_KEY, "load_timestamp", "t_2m", "t_2m_unit"}
+
+
+def test_the_request_grid_is_made_by_many_tasks_without_a_join(plan, spark, sample_inputs):
+    grid = all_jobs()["request_grid"](spark, sample_inputs)
+    shares = [count for _, count in grid.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 8 and max(shares) < sum(shares) / 3
+    assert "Join" not in plan(grid)
+
+
+def test_building_the_facts_reads_staging_once_and_joins_nothing(plan, spark, tables, warehouse):
+    staged, rows_read = tables["weather_raw"], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    facts = transform.replace_facts(warehouse, staged.mapInArrow(counted, staged.schema))
+    assert facts.count() == warehouse.facts.read().count()
+    assert rows_read.value == staged.count()
+    assert not re.search("Exchange|Join", plan(facts))

@@ -21,6 +21,7 @@ def settings(start=None, end=None, default_hours="24"):
     "chosen, mark, expected",
     [
         (settings(), None, (-14, 10)),
+        (settings(default_hours="1000000"), None, (-999_990, 10)),
         (settings(), 7, (8, 10)),
         (settings(), 9, None),
         (settings(default_hours=None), 7, (8, 10)),
@@ -57,6 +58,11 @@ def test_the_present_may_be_given_in_any_zone(spark, now):
     assert resolve_window(spark, settings(), hour(7), now) == LoadWindow(hour(8), hour(10))
 
 
+def test_more_default_hours_than_the_calendar_holds_mean_all_time(spark):
+    window = resolve_window(spark, settings(default_hours="9" * 30), None, NOW)
+    assert (window.start.year, window.end) == (1, hour(10))
+
+
 def test_the_last_active_row_of_a_setting_wins(spark):
     name = "default_time_interval_hours"
     listed = [(2, name, "6", "Yes"), (1, name, "5", "Yes"), (3, name, "7", "yes")]
