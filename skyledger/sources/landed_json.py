@@ -10,6 +10,7 @@ from skyledger.session import spread
 from skyledger.sources import wide
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "end_mark"
 
 # Values are read from their JSON text, in which 5 and "5" differ.
 _NOTATION = wide.Notation(
@@ -31,7 +32,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     def as_text(value: Column) -> Column:
         return F.when(~F.is_variant_null(value), F.to_json(value))
 
-    objects = with_members(spread(records.distinct(), "record_id")).withColumns(
+    objects = _with_all_members(spread(records.distinct(), "record_id")).withColumns(
         {"header": F.map_keys("members"), "cells": F.transform(F.map_values("members"), as_text)}
     )
     status = F.when(F.isnull("header"), "not_an_object").otherwise(F.col("status"))
@@ -40,19 +41,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     return parsed.selectExpr("record_id", *STAGING.names, "reason", "text")
 
 
-def with_members(records: DataFrame) -> DataFrame:
-    """Add `members`: the payload as a map, repeated keys included, if it is one JSON object."""
-    # Spark ignores whatever follows a complete value. Inside an array that must go on to an end
-    # mark which the payload cannot foresee, trailing text is an error.
-    mark = F.xxhash64("payload").cast("string")
-    wrapped = F.concat(F.lit("["), "payload", F.lit(',{"'), mark, F.lit('":0}]'))
-    parts = F.from_json(wrapped, "array<map<string, variant>>", _STRICT_JSON)
-    complete = F.map_contains_key(F.get("parts", 1), mark)
-    return (
-        records.withColumn("parts", parts)
-        .withColumn("members", F.when(complete, F.get("parts", 0)))
-        .drop("parts")
-    )
+def with_members(records: DataFrame, *names: str) -> DataFrame:
+    """Add `members`: just the named ones, if the payload is one JSON object. Others are skipped."""
+    fields = ", ".join(f"{name} variant" for name in (*names, _END_MARK))
+    return _with_object(records, f"struct<{fields}>")
 
 
 def number(name: str) -> Column:
@@ -66,4 +58,22 @@ def instant(name: str) -> Column:
 
 
 def _member(name: str) -> Column:
-    return F.to_json(F.try_element_at("members", F.lit(name)))
+    return F.to_json(F.col("members")[name])
+
+
+def _with_all_members(records: DataFrame) -> DataFrame:
+    """Add `members`: the payload as a map, repeated keys included, if it is one JSON object."""
+    return _with_object(records, "map<string, variant>")
+
+
+def _with_object(records: DataFrame, kind: str) -> DataFrame:
+    # Spark ignores whatever follows a complete value. Inside an array that must go on to an end
+    # mark which the payload cannot foresee, trailing text is an error.
+    mark = F.xxhash64("payload").cast("string")
+    wrapped = F.concat(F.lit("["), "payload", F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]"))
+    complete = F.to_json(F.get("parts", 1)[_END_MARK]) == mark
+    return (
+        records.withColumn("parts", F.from_json(wrapped, f"array<{kind}>", _STRICT_JSON))
+        .withColumn("members", F.when(complete, F.get("parts", 0)))
+        .drop("parts")
+    )

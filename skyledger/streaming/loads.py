@@ -1,12 +1,11 @@
 """Live views over a stream of staged rows."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.functions.measures import valid
+from skyledger.operators import merge
 from skyledger.operators.spells import as_period, merge_spells
 from skyledger.schemas import (
     BIGINT,
@@ -22,12 +21,16 @@ from skyledger.schemas import (
     WIND_SPEED,
     declare,
 )
+from skyledger.session import cached
+from skyledger.streaming.periods import touched_periods
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.readings import keyed, places, with_country
 from skyledger.warehouse.star import stored_observations
+from skyledger.warehouse.table import Days
 from skyledger.warehouse.transform import merge_observations
 
 _OBSERVATION = [STAGING[name] for name in OBSERVATION_KEY]
+_PLACE = list(COORDINATE)
 
 
 class StarSchema:
@@ -85,7 +88,7 @@ class CountryWindows:
     """Six-hour temperature figures per country.
 
     A revision withdraws the value it replaces, which a maximum cannot undo. The latest temperature
-    of every observation is therefore kept, and the days that a batch touches are summed up anew.
+    of every observation is therefore kept, and just the windows that a batch touches are redone.
     """
 
     columns = (*OBSERVATION_KEY, "t_2m", "t_2m_unit", "load_timestamp")
@@ -106,9 +109,10 @@ class CountryWindows:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         delta = keyed(batch).select(*OBSERVATION_KEY, valid(TEMPERATURE), "load_timestamp")
-        days = self.latest.days_of(delta)
-        self.latest.upsert_latest(delta, "load_timestamp", days=days)
-        known = self.latest.read(days).where("temperature is not null")
+        if not (days := self.latest.upsert_latest(delta, "load_timestamp")):
+            return
+        starts, is_touched = touched_periods(delta, "validdate", self.width)
+        known = self.latest.read(days).where(is_touched).where("temperature is not null")
         figures = (
             with_country(known, self.warehouse.location_parameters.read())
             .groupBy("country", utc.floor_to("validdate", self.width).alias("window_start"))
@@ -118,7 +122,7 @@ class CountryWindows:
                 F.max("temperature").alias("max_temperature"),
             )
         )
-        self.windows.replace(figures, days)
+        self.windows.swap(starts.toDF("window_start"), figures, days)
 
     def read(self) -> DataFrame:
         return self.windows.read()
@@ -127,8 +131,8 @@ class CountryWindows:
 class WindAlerts:
     """Spells of strong wind per coordinate. A late row can merge two; no revision withdraws one.
 
-    Alerts are stored by the day they end. A batch cannot affect those that ended well before its
-    earliest row, so only the alerts from then on are derived again.
+    Alerts are stored by the day they end. A batch derives again only the alerts of its own
+    coordinates that come close to its rows.
     """
 
     columns = (*OBSERVATION_KEY, WIND_SPEED.column, WIND_SPEED.unit_column)
@@ -151,32 +155,44 @@ class WindAlerts:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         speeds = keyed(batch).select(*OBSERVATION_KEY, valid(WIND_SPEED))
         delta = speeds.where(F.col("wind_speed") >= self.strong_kmh)
-        days = self.windy.days_of(delta)
-        if days:
-            self.windy.upsert_latest(delta, "wind_speed", days=days)
-            self._derive_alerts_ending_from(min(days) - utc.DAY)
+        if not (days := self.windy.upsert_latest(delta, "wind_speed")):
+            return
+        spans = delta.groupBy(*COORDINATE).agg(
+            F.min("validdate").alias("first"), F.max("validdate").alias("last")
+        )
+        alert_days = {day for day in self.alerts.days() if day >= min(days) - utc.DAY}
+        lull_after = utc.elapsed("alert_end", "first", self.max_lull)
+        lull_before = utc.elapsed("last", "alert_start", self.max_lull)
+        with cached(spans):
+            nearby = self.alerts.read(alert_days).join(merge.sized(spans, spans.count()), _PLACE)
+            with cached(nearby.where((lull_after <= 1) & (lull_before <= 1))) as affected:
+                superseded = merge.sized(affected.select(*_PLACE, "alert_end"), affected.count())
+                periods = spans.union(affected.select(*_PLACE, "alert_start", "alert_end"))
+                self._derive_within(periods, superseded, alert_days)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-    def _derive_alerts_ending_from(self, since: date) -> None:
-        windy_days = self.windy.days()
-        open_days = {day for day in windy_days if day >= since}
-        began = self.alerts.read(open_days).agg(F.min(utc.date_of("alert_start"))).first()[0]
-        needed = {day for day in windy_days if day >= min(since, began or since)}
-        moments = self.windy.read(needed).select(
-            *COORDINATE,
-            *as_period(F.col("validdate")),
-            F.lit(1).alias("windy_times"),
-            F.col("wind_speed").alias("peak_wind_speed"),
+    def _derive_within(self, periods: DataFrame, superseded: DataFrame, alert_days: Days) -> None:
+        """Replace the `superseded` alerts by those of the windy times within `periods`."""
+        ends = (F.min("first").alias("first"), F.max("last").alias("last"))
+        overall = periods.agg(*ends, F.count("*").alias("count"))
+        first, last, count = overall.select(*map(utc.date_of, ("first", "last")), "count").first()
+        moments = (
+            self.windy.read({day for day in self.windy.days() if first <= day <= last})
+            .join(merge.sized(periods.groupBy(_PLACE).agg(*ends), count), _PLACE)
+            .where("validdate between first and last")
+            .select(
+                *_PLACE,
+                *as_period(F.col("validdate")),
+                F.lit(1).alias("windy_times"),
+                F.col("wind_speed").alias("peak_wind_speed"),
+            )
         )
         totals = (
             F.sum("windy_times").alias("windy_times"),
             F.max("peak_wind_speed").alias("peak_wind_speed"),
         )
-        alerts = (
-            merge_spells(moments, COORDINATE, self.max_lull, *totals)
-            .where(utc.date_of("end") >= since)
-            .withColumnsRenamed({"start": "alert_start", "end": "alert_end"})
-        )
-        self.alerts.replace(alerts, open_days)
+        alerts = merge_spells(moments, COORDINATE, self.max_lull, *totals)
+        alerts = alerts.withColumnsRenamed({"start": "alert_start", "end": "alert_end"})
+        self.alerts.swap(superseded, alerts, alert_days)

@@ -1,24 +1,25 @@
 """Live views over a stream of landed JSON messages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
+from skyledger.operators import merge
 from skyledger.operators.spells import as_period, merge_spells
 from skyledger.schemas import (
     BIGINT,
     COORDINATE,
     DOUBLE,
     INPUTS,
-    INSTANT,
     OBSERVATION_KEY,
     STAGING,
     WALL_CLOCK,
     declare,
 )
-from skyledger.session import concurrently
+from skyledger.session import cached, concurrently
 from skyledger.sources import landed_json
 from skyledger.sources.ingest import rejected_records, split_parsed
+from skyledger.streaming.periods import touched_periods
 from skyledger.warehouse.layout import Warehouse
 
 _MESSAGE = INPUTS["landed_records"].names
@@ -37,17 +38,13 @@ class FeedHistory:
         self.rejects = rejected_records(warehouse)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Cached, not written out: scratch space is freed only when the application ends.
-        parsed = landed_json.parse_records(batch).persist()
-        accepted, refused = split_parsed(parsed, self.rejects)
-        try:
+        with cached(landed_json.parse_records(batch)) as parsed:
+            accepted, refused = split_parsed(parsed, self.rejects)
             concurrently(
                 self.current.spark,
                 lambda: self.current.upsert_latest(accepted, "load_timestamp", "record_id"),
-                lambda: self.rejects.upsert(refused),
+                lambda: self.rejects.upsert_latest(refused, "load_timestamp"),
             )
-        finally:
-            parsed.unpersist()
 
     def read(self) -> DataFrame:
         return self.current.read()
@@ -79,14 +76,16 @@ class ArrivalMonitor:
         # Payload times are whole seconds, so this difference is the delay rounded down.
         delay = F.unix_seconds(landed) - F.unix_seconds(landed_json.instant("validdate"))
         delta = (
-            landed_json.with_members(batch)
+            landed_json.with_members(batch, "validdate")
             .groupBy("record_id", "landed_at", delay.alias("delay"))
             .agg(F.count("*").alias("deliveries"), F.lit(batch_id).cast("bigint").alias("batch_id"))
         )
-        days = self.arrivals.days_of(batch)
-        self.arrivals.upsert_latest(delta, "deliveries", days=days)
+        if not (days := self.arrivals.upsert_latest(delta, "deliveries")):
+            return
+        starts, is_touched = touched_periods(batch, "landed_at", utc.HOUR)
         figures = (
             self.arrivals.read(days)
+            .where(is_touched)
             .groupBy("record_id", "landed_at", "delay")
             .agg(F.sum("deliveries").alias("deliveries"))
             .groupBy(utc.to_wall_clock(utc.floor_to(landed, utc.HOUR)).alias("hour_start"))
@@ -98,7 +97,7 @@ class ArrivalMonitor:
                 F.max("delay").alias("max_delay_seconds"),
             )
         )
-        self.hours.replace(figures, days)
+        self.hours.swap(starts.toDF("hour_start"), figures, days)
 
     def read(self) -> DataFrame:
         return self.hours.read()
@@ -107,42 +106,67 @@ class ArrivalMonitor:
 class SilenceAlerts:
     """Periods in which a coordinate was not heard, closed or withdrawn as messages fill them.
 
-    Only the spells in which a coordinate was heard are kept, not its messages; silences are the
-    gaps between them. Messages without a coordinate form spells under a null one, since they too
-    show how far the feed has come.
+    The table holds each coordinate's long silences, by the day they ended, and the two open-ended
+    ones before its first and after its last message. A batch replaces those of its own coordinates
+    that end after its messages by their overlap with its own silences. Messages without a
+    coordinate count for a null one, since they too show how far the feed has come.
     """
 
     columns = ("landed_at", "payload")
     max_silence = 2 * utc.HOUR
 
     def __init__(self, warehouse: Warehouse):
-        spells = declare(lat=DOUBLE, lon=DOUBLE, start=INSTANT, end=INSTANT)
-        alerts = declare(lat=DOUBLE, lon=DOUBLE, silent_from=WALL_CLOCK, resumed_at=WALL_CLOCK)
-        self.heard = warehouse.table("pstaging/feed_spells", spells)
-        self.alerts = warehouse.table("marts/silence_alerts", alerts)
+        schema = declare(lat=DOUBLE, lon=DOUBLE, silent_from=WALL_CLOCK, resumed_at=WALL_CLOCK)
+        self.silences = warehouse.table("marts/silences", schema, dated_by="resumed_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        moments = landed_json.with_members(batch).select(
-            *(landed_json.number(name).alias(name) for name in COORDINATE),
-            *as_period(utc.to_instant(F.col("landed_at"))),
-        )
-        known = self.heard.read().unionByName(moments)
-        self.heard.replace(merge_spells(known, COORDINATE, self.max_silence))
-        self.alerts.replace(self._silences(self.heard.read()))
+        with cached(self._silences_within(batch)) as own:
+            firsts = own.where("start is null").select("place", F.col("end").alias("first_heard"))
+            count, since = firsts.agg(F.count("*"), F.min("first_heard").cast("date")).first()
+            if not count:
+                return
+            days = {day for day in self.silences.days() if day is None or day >= since}
+            affected = (
+                self.silences.read(days)
+                .select("*", F.struct(*COORDINATE).alias("place"))
+                .join(merge.sized(firsts, count), "place")
+                .where("resumed_at is null or resumed_at > first_heard")
+            )
+            with cached(affected):
+                # A null end is open, and both functions skip nulls.
+                overlaps = own.join(affected, "place", "left").select(
+                    "place.*",
+                    F.greatest("silent_from", "start").alias("silent_from"),
+                    F.least("resumed_at", "end").alias("resumed_at"),
+                )
+                lasting = overlaps.where(F.coalesce(self._lasts("resumed_at"), F.lit(True)))
+                keys = merge.sized(affected.select(*COORDINATE, "resumed_at"), affected.count())
+                self.silences.swap(keys, lasting, days)
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
-
-    def _silences(self, spells: DataFrame) -> DataFrame:
-        resumed = F.lead("start").over(Window.partitionBy(*COORDINATE).orderBy("start"))
+        """The alerts. A last silence counts once the feed has moved on far enough without it."""
+        feed_reached = self.silences.read([None]).agg(F.max("silent_from")).scalar()
         return (
-            spells.where("lat is not null and lon is not null")
-            .withColumn("resumed", resumed)
-            .withColumn("until", F.coalesce("resumed", spells.agg(F.max("end")).scalar()))
-            .where(utc.elapsed("end", "until", self.max_silence) > 1)
-            .select(
-                *COORDINATE,
-                utc.to_wall_clock("end").alias("silent_from"),
-                utc.to_wall_clock("resumed").alias("resumed_at"),
-            )
+            self.silences.read()
+            .where("lat is not null and lon is not null")
+            .withColumn("until", F.coalesce("resumed_at", feed_reached))
+            .where(self._lasts("until"))
+            .drop("until")
+        )
+
+    def _lasts(self, until: str) -> Column:
+        ends = (utc.to_instant(F.col(name)) for name in ("silent_from", until))
+        return utc.elapsed(*ends, self.max_silence) > 1
+
+    def _silences_within(self, batch: DataFrame) -> DataFrame:
+        """Per `place`, the `start` and `end` of the silences that this batch alone would give."""
+        moments = landed_json.with_members(batch, *COORDINATE).select(
+            F.struct(*(landed_json.number(name).alias(name) for name in COORDINATE)).alias("place"),
+            *as_period(utc.to_instant(F.col("landed_at"))),
+        )
+        spells = merge_spells(moments, ["place"], self.max_silence).select(
+            "place", *(utc.to_wall_clock(name).alias(name) for name in ("start", "end"))
         )
+        heard_before = F.lag("end").over(Window.partitionBy("place").orderBy("start"))
+        last = spells.groupBy("place").agg(F.max("end"), F.lit(None))
+        return spells.select("place", heard_before, "start").union(last).toDF(*spells.columns)

@@ -239,6 +239,7 @@ def _records(chance):
         '"t_2m:C:max": 1',
         '"weather_symbol_1h:idx": 2.5',
         '"note": {"lat": 7, "text": "}"}',
+        '"note": {"a": 1, "a": 2}',
     ]
     payloads = [f"{{{key}, {member}}}" for member in members]
     payloads += [

@@ -1,6 +1,8 @@
 """Live views must not care about order, batch boundaries, repeats or stops."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,10 +11,20 @@ from pyspark.errors import StreamingQueryException
 
 from skyledger.catalog import sql_for
 from skyledger.schemas import INPUTS
+from skyledger.session import concurrently
 from skyledger.sources.inputs import Inputs
 from skyledger.streaming import jobs, loads, messages, runner
 from skyledger.warehouse.layout import Warehouse
-from tests.support import as_set, assert_same_rows, hour, run_sql, staged_frame, staged_row
+from tests.support import (
+    as_set,
+    assert_same_rows,
+    frame,
+    hour,
+    run_sql,
+    staged_frame,
+    staged_row,
+    wall,
+)
 
 VIEWS = {
     loads.StarSchema: ("weather_raw", jobs.stream_star_upsert),
@@ -85,3 +97,43 @@ def test_a_late_gust_joins_a_new_alert_to_one_that_began_days_ago(spark, warehou
         (hour(-50), hour(-50), 1),
         (hour(0), hour(98), 50),
     }
+
+
+def message(number, lat, at, more=""):
+    """A made-up message about hour `at` that lands in that hour."""
+    members = json.dumps({"lat": lat, "lon": 0, "validdate": hour(at).isoformat()})
+    return number, wall(hour(at)), members[:-1] + more + "}"
+
+
+def test_the_feed_monitors_ignore_members_that_they_do_not_need(spark, warehouse):
+    noted = message(1, 5, 2, ', "note": {"a": 1, "a": 2}')
+    batch = frame(spark, "landed_records", [message(0, 5, 0), noted, message(2, 5, 4)])
+    arrivals, silences = messages.ArrivalMonitor(warehouse), messages.SilenceAlerts(warehouse)
+    arrivals.apply(batch, 0)
+    silences.apply(batch, 0)
+    assert as_set(arrivals.read()) == {(wall(hour(at)), 1, 1, 0, 0, 0) for at in (0, 2, 4)}
+    assert silences.read().isEmpty()
+
+
+def test_the_last_batches_of_a_day_write_no_more_than_the_early_ones(spark, tmp_path):
+    def batch(table, at):
+        """Each of 40 places reports every fourth hour, so alerts and silences keep piling up."""
+        places = range(at % 4, 40, 4)
+        if table == "landed_records":
+            return frame(spark, table, [message(100 * at + lat, lat, at) for lat in places])
+        rows = [staged_row(float(lat), at=at, t_2m=5.0, wind_speed_2m=50.0) for lat in places]
+        return frame(spark, table, rows)
+
+    def rows_written(view_type, table):
+        root, totals = tmp_path / view_type.__name__, []
+        view = view_type(Warehouse(spark, str(root)))
+        for at in range(24):
+            view.apply(batch(table, at).coalesce(1).select(*view.columns), at)
+            if at % 6 == 5:
+                files = (file for file in root.rglob("*.parquet") if "d_date" not in file.parts)
+                totals.append(sum(pq.read_metadata(file).num_rows for file in files))
+        return np.diff(totals).tolist()
+
+    runs = (partial(rows_written, view_type, table) for view_type, (table, _) in VIEWS.items())
+    for view_type, per_six_batches in zip(VIEWS, concurrently(spark, *runs)):
+        assert len(set(per_six_batches)) == 1 and 60 <= per_six_batches[0] <= 240, view_type
