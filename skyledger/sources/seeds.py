@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.merge import latest_per_key, without_keys
-from skyledger.schemas import DOUBLE, LISTS
+from skyledger.schemas import DOUBLE, LISTS, SchemaError
 from skyledger.session import concurrently, materialize
 from skyledger.warehouse.layout import Warehouse
 
@@ -23,11 +23,15 @@ _CSV = {
 def read_seed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """`<folder>/<name>.csv` with its declared types. Empty cells are null.
 
-    A wrong header, a wrong number of cells or a value of the wrong type fails the read.
+    A missing or wrong header, a wrong number of cells or a value of the wrong type fails the read.
+    A file with only a header is an empty list.
     """
+    path = f"{folder}/{name}.csv"
+    if spark.read.text(path).where(F.col("value").rlike(r"[^\s\uFEFF]")).isEmpty():
+        raise SchemaError(f"{path} has no header")
     # Left at its default, the last option makes the reader swallow NUL characters.
     return spark.read.options(**_CSV, charToEscapeQuoteEscaping='"').csv(
-        f"{folder}/{name}.csv", LISTS[name], multiLine=True, enforceSchema=False, mode="FAILFAST"
+        path, LISTS[name], multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
 
 
@@ -36,9 +40,11 @@ def load_seeds(warehouse: Warehouse, folder: str) -> None:
 
     All files are read in full first, so one that is malformed leaves every list as it was.
     """
-    spark = warehouse.spark
-    reads = [partial(materialize, read_seed(spark, folder, name)) for name in LISTS]
-    lists = dict(zip(LISTS, concurrently(spark, *reads)))
+
+    def read(name: str) -> DataFrame:
+        return materialize(read_seed(warehouse.spark, folder, name))
+
+    lists = dict(zip(LISTS, concurrently(warehouse.spark, *(partial(read, n) for n in LISTS))))
     warehouse.create()
     warehouse.replace_lists(lists)
 

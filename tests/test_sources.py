@@ -90,6 +90,18 @@ def test_one_malformed_list_keeps_all_of_them_from_being_replaced(warehouse, tmp
     assert not any(table.exists() for table in warehouse.lists.values())
 
 
+@pytest.mark.parametrize("text", ["", "\n \n", "\ufeff"])
+def test_a_list_without_a_header_is_refused(warehouse, tmp_path, text):
+    with pytest.raises(SchemaError, match="location_parameters.csv has no header"):
+        seeds.load_seeds(warehouse, tiny.write_lists(tmp_path / "lists", location_parameters=text))
+    assert not any(table.exists() for table in warehouse.lists.values())
+
+
+def test_a_list_with_only_a_header_is_empty(spark, tmp_path):
+    folder = tiny.write_lists(tmp_path, weather_conditions="ID,CONDITION_DESCRIPTION,TIME_OF_DAY\n")
+    assert seeds.read_seed(spark, folder, "weather_conditions").collect() == []
+
+
 def test_refused_lines_and_files_are_kept_with_their_reasons(spark, warehouse):
     lines = {
         f"1,2,{TIME},3,4": None,
