@@ -21,7 +21,8 @@ def preview_run(
     """One row that tells what a run started `now` would recover and ask the source for.
 
     Of the `stored` rows and those `pending` in staging only `validdate` is read. Pending rows are
-    merged before the window is chosen, so they move `mark` on from `stored_mark`.
+    merged before the window is chosen, so they move `mark` on from `stored_mark`. Without an active
+    parameter nothing is fetched, so no rows are expected.
     """
     times = stored.select("validdate", F.lit(False).alias("pending")).union(
         pending.select("validdate", F.lit(True))
@@ -33,10 +34,11 @@ def preview_run(
     )
     trigger = as_trigger(state, window_settings(configuration_parameters), now)
     coordinates = places(active(location_parameters)).agg(F.count("*")).scalar()
+    codes = codes_to_fetch(data_parameters)
     return (
         decide_windows(trigger)
         .select(*state.columns, "mode", "outcome", "window_start", "window_end", "hours")
         .withColumn("coordinates", coordinates)
-        .withColumn("parameter_codes", F.lit(",".join(codes_to_fetch(data_parameters))))
-        .withColumn("expected_rows", F.col("hours") * F.col("coordinates"))
+        .withColumn("parameter_codes", F.lit(",".join(codes)))
+        .withColumn("expected_rows", F.col("hours") * F.col("coordinates") * int(bool(codes)))
     )

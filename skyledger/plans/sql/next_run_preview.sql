@@ -14,7 +14,7 @@ state AS (
         (SELECT epoch_us(bound) FROM bounds WHERE name LIKE 'start%') AS first_bound,
         (SELECT epoch_us(bound) FROM bounds WHERE name LIKE 'end%') AS last_bound,
         (SELECT value::BIGINT FROM settings WHERE name = 'default_time_interval_hours'
-            AND regexp_full_match(value, '\d{1,6}')) AS default_hours,
+            AND regexp_full_match(value, '\+?\d+')) AS default_hours,
         (SELECT count(*) FROM active_places) AS coordinates,
         (SELECT coalesce(string_agg(name || ':' || unit, ',' ORDER BY id), '')
             FROM winning_parameters) AS parameter_codes,
@@ -40,5 +40,5 @@ SELECT pending_rows, stored_mark, mark, mode, outcome,
     if(outcome = 'load', make_timestamptz(first), NULL) AS window_start,
     if(outcome = 'load', make_timestamptz(last), NULL) AS window_end,
     if(outcome = 'load', (last - first) // 3600000000 + 1, 0) AS hours,
-    coordinates, parameter_codes, hours * coordinates AS expected_rows
+    coordinates, parameter_codes, if(parameter_codes = '', 0, hours * coordinates) AS expected_rows
 FROM decided

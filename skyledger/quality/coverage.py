@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
+from skyledger.functions.keys import fingerprint
 from skyledger.functions.measures import NO_VALUE
 from skyledger.operators.running import with_max_before
-from skyledger.schemas import COORDINATE, OBSERVATION_KEY, VALUE_COLUMNS
+from skyledger.schemas import COORDINATE, OBSERVATION_KEY, UNIT_COLUMNS, VALUE_COLUMNS
 from skyledger.session import materialize
 from skyledger.warehouse.readings import active, hourly_readings, keyed, places
 
@@ -111,11 +112,19 @@ def outages(
 
 
 def freshness(staged: DataFrame, promised_hours: float = 12.0) -> DataFrame:
-    """Per UTC day: how long its observations took to be loaded first, and its last reload."""
+    """Per UTC day: how long its observations took to be loaded first, and when it was last revised.
+
+    That is the last load that added an observation or changed a value or unit, not a mere reload.
+    """
     wait = utc.elapsed("validdate", utc.to_instant(F.col("first_load")), utc.HOUR)
     loads = (F.min("load_timestamp").alias("first_load"), F.max("load_timestamp").alias("last"))
+    previous = F.lag("content").over(Window.partitionBy(*OBSERVATION_KEY).orderBy("load_timestamp"))
     return (
         keyed(staged)
+        .groupBy(*OBSERVATION_KEY, "load_timestamp")
+        .agg(F.max(fingerprint(*VALUE_COLUMNS, *UNIT_COLUMNS)).alias("content"))
+        .withColumn("previous", previous)
+        .where("content is distinct from previous")
         .groupBy(*OBSERVATION_KEY)
         .agg(*loads)
         .withColumn("wait", wait)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import geo, utc
 from skyledger.operators.merge import latest_per_key, without_keys
+from skyledger.operators.merge import sized
 from skyledger.schemas import (
     COORDINATE,
     MEASURES,
@@ -32,9 +33,11 @@ def with_broken_rules(
     staged: DataFrame, data_parameters: DataFrame, weather_conditions: DataFrame
 ) -> DataFrame:
     """Add `reasons`: the rules that each row breaks, separated by commas; empty if none."""
-    units = data_parameters.select("dataitem_unit").distinct()
+    # Nearly all rows have the same unit, so these joins must not be left to shuffle.
+    units = sized(data_parameters.select("dataitem_unit").distinct(), data_parameters.count())
+    symbols = sized(weather_conditions.select("id"), weather_conditions.count())
     rows = staged
-    lists = {**dict.fromkeys(UNIT_COLUMNS, units), SYMBOL: weather_conditions.select("id")}
+    lists = {**dict.fromkeys(UNIT_COLUMNS, units), SYMBOL: symbols}
     for column, values in lists.items():
         listed = f"listed_{column}"
         rows = rows.join(values.toDF(listed), F.col(column) == F.col(listed), "left")

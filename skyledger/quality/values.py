@@ -125,7 +125,9 @@ def spikes(staged: DataFrame, max_step: float = 8.0) -> DataFrame:
         "hour_after": hours_earlier("temperature", -1, series),
     }
     rise, fall = (F.col("temperature") - F.col(name) for name in adjacent)
-    stands_out = ((rise > max_step) & (fall > max_step)) | ((rise < -max_step) & (fall < -max_step))
+    # Unrounded, a step from 8.1 to 16.1 would be a little more than eight.
+    up, down = F.round(rise, 9), F.round(fall, 9)
+    stands_out = ((up > max_step) & (down > max_step)) | ((up < -max_step) & (down < -max_step))
     return (
         hourly.withColumns(adjacent)
         .where(stands_out)

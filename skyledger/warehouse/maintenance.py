@@ -21,16 +21,18 @@ def fact_drift(warehouse: Warehouse, days: Days | None = None) -> DataFrame:
     """Per UTC day, how the stored facts depart from those that a rebuild from history would give.
 
     A fact is `missing`, `stale` (it differs in some column) or `surplus` (it has no history row).
-    Facts hold no time of their own, so surplus ones are counted under a null day.
+    Facts hold no time of their own, so surplus ones count for the day they are stored under.
     """
     content = fingerprint(*FACTS.names)
     rebuilt = models.fact_rows(warehouse.history.read(days), "validdate").select(
-        "weather_data_id", utc.date_of("validdate").alias("obs_date"), content.alias("rebuilt")
+        "weather_data_id", utc.date_of("validdate").alias("observed"), content.alias("rebuilt")
     )
-    stored = warehouse.facts.read(days).select("weather_data_id", content.alias("stored"))
+    stored = warehouse.facts.read_with_day("filed_under", days)
+    stored = stored.select("weather_data_id", "filed_under", content.alias("stored"))
+    day = F.when(F.isnull("rebuilt"), F.col("filed_under")).otherwise(F.col("observed"))
     return (
         rebuilt.join(stored, "weather_data_id", "full")
-        .groupBy("obs_date")
+        .groupBy(day.alias("obs_date"))
         .agg(
             F.count("rebuilt").alias("history_rows"),
             F.count_if(F.isnull("stored")).alias("missing"),

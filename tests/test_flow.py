@@ -2,19 +2,22 @@
 
 import shutil
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.analytics.jobs import daily_location_summary
+from skyledger.functions import utc
 from skyledger.plans import flow, replay
 from skyledger.plans.window import SettingError, high_water_mark
 from skyledger.quality.constraints import check_warehouse
 from skyledger.schemas import SchemaError
 from skyledger.session import concurrently
-from skyledger.sources.provider import LoadWindow, TableSource
+from skyledger.sources.provider import LoadWindow, ServiceSource, TableSource
 from skyledger.sources.seeds import load_seeds
 from skyledger.warehouse import maintenance, star, transform
 from skyledger.warehouse.layout import Warehouse
@@ -95,14 +98,24 @@ def test_a_first_run_builds_a_star_that_joins_and_passes_its_tests(original):
         ("d_unit", 3),
         ("d_weather_condition", 2),
     }
-    dimensions = (original.dates, original.locations, original.units, original.conditions)
-    flat = star.flatten_star(star.located_facts(original), *(d.read() for d in dimensions))
+    flat = star.read_star(original)
     assert as_set(flat.select("city", "year", "condition_description", "pressure_unit_name")) == {
         (city, 2025, "Clear", "hectopascal") for city in ("Northam", "Easton, Upper", "Sutton")
     }
     assert [check.passed for check in check_warehouse(original).collect()] == [True] * 27
 
 
+def test_the_flat_star_has_one_row_per_fact_where_locations_share_a_coordinate(spark, loaded):
+    twins = [(0, "Zedbury", None, *tiny.TOWNS[0], "No"), (9, "Ash", "Aland", *tiny.TOWNS[0], "Yes")]
+    loaded.location_parameters.append(frame(spark, "location_parameters", twins))
+    transform.replace_list_dimensions(loaded)
+    assert as_set(star.read_star(loaded).groupBy("city", "country").count()) == {
+        ("Zedbury", None, 25),
+        ("Easton, Upper", "Aland", 25),
+        ("Sutton", "Borland", 25),
+    }
+
+
 def test_jobs_can_read_a_warehouse(spark, original):
     days = daily_location_summary(spark, original.root).select("obs_date", "readings")
     assert as_set(days) == {(date(2025, 1, 1), 18), (date(2025, 1, 2), 7)}
@@ -179,18 +192,61 @@ def test_repair_adds_the_past_of_a_newly_active_town_and_nothing_else(loaded, re
     }
 
 
+@pytest.mark.parametrize("keeps, first, skipped", [(None, 10, 0), (timedelta(hours=486), 14, 4)])
+def test_repair_asks_a_service_for_just_the_holes_however_old(loaded, keeps, first, skipped):
+    def client(coordinates, start, end, codes):
+        """Serves the number of hours asked for as every temperature."""
+        times = pd.date_range(start, end, freq="h")
+        rows = [(*place, time, len(times)) for place in coordinates for time in times]
+        return pd.DataFrame(rows, columns=["lat", "lon", "validdate", codes[0]])
+
+    in_hole = LoadWindow(hour(10), hour(19)).contains(F.col("validdate"))
+    loaded.history.replace(loaded.history.read().where(~in_hole | (F.col("latitude") > 0)))
+    maintenance.rebuild_marts(loaded)
+    report = flow.repair_gaps(loaded, ServiceSource(client), hour(500), keeps)
+    assert (report.rows_loaded, report.skipped) == (20 - first, skipped)
+    assert (wall(hour(500)), 20 - first, 20 - first, hour(first), hour(19)) in loads(loaded)
+    assert ("Skipped 4 missing hours" in str(report)) == bool(skipped)
+
+
 def test_an_empty_date_dimension_means_a_first_run(loaded):
     loaded.dates.replace(loaded.dates.read().limit(0))
     assert flow.next_window(loaded, SECOND_RUN) == LoadWindow(hour(10), hour(34))
 
 
-def test_the_restart_drill_leaves_no_stray_write_and_a_rebuild_removes_the_drift(spark, loaded):
+@pytest.fixture
+def stopped(spark, loaded):
+    """A warehouse in which the merge of one revision and one new row was killed half way."""
     revision, addition = (staged_row(*tiny.TOWNS[0], at=at, t_2m=9.0) for at in (6, 5))
     loaded.staging.append(staged_frame(spark, [revision, addition]))
-    replaced = loaded.history.read([date(2025, 1, 1)]).inputFiles()[0]
-    replay.restart_drill(loaded)
-    assert loaded.staging.is_empty()
-    assert [folder in replaced for folder in loaded.history.unused_folders()] == [True]
+    replay.stop_merge_half_way(loaded)
+    return loaded
+
+
+def test_a_draft_of_another_process_is_reported_but_not_removed(stopped, tmp_path, caplog):
+    elsewhere = copy_of(stopped, tmp_path / "elsewhere")
+    (draft,) = elsewhere.history.unused_folders()
+    assert flow.recover(elsewhere) and elsewhere.history.read().count() == 76
+    assert draft in caplog.text and draft in elsewhere.history.unused_folders()
+
+
+def test_surplus_facts_count_for_the_day_they_are_stored_under(loaded):
+    before_the_last = F.col("validdate") < utc.literal(hour(30))
+    loaded.history.replace(loaded.history.read().where(before_the_last))
+    drift = as_set(maintenance.fact_drift(loaded))
+    assert drift == {(date(2025, 1, 1), 54, 0, 0, 0), (date(2025, 1, 2), 18, 0, 0, 3)}
+
+
+def test_a_restart_discards_the_half_written_draft_and_a_rebuild_the_drift(spark, loaded, stopped):
+    (draft,) = stopped.history.unused_folders()
+    assert 0 < spark.read.parquet(draft).count() < 55
+    assert (stopped.history.read().count(), stopped.staging.read().count()) == (75, 2)
+
+    others = {file for file in files_under(stopped.root) if Path(draft).name not in file}
+    replay.restart_merge(Warehouse(spark, stopped.root))
+    assert (stopped.history.read().count(), stopped.staging.read().count()) == (76, 0)
+    assert not any(Path(draft).name in file for file in files_under(stopped.root))
+    assert others < files_under(stopped.root)
 
     drift = as_set(maintenance.fact_drift(loaded))
     assert drift == {(date(2025, 1, 1), 55, 1, 1, 0), (date(2025, 1, 2), 21, 0, 0, 0)}
