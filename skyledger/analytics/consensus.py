@@ -3,18 +3,26 @@
 Listing every reading's neighbours would grow with the square of a district's density. So readings
 are grouped in cliques (see `proximity.clique`), and two exact screens clear most of them: one by
 the range of temperatures around them, and one, for crowds in which somebody is always off, by a
-count of who agrees. Readings that remain and have the same surroundings share one look at them.
+count of who agrees.
+
+The suspects that remain share a *viewpoint* with the others in their small cell at that time. Cells
+that are wholly in its reach are summed up in a histogram, of which only the middle matters. Just
+the readings in cells on the rim of its reach are measured against each suspect.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
 from skyledger.operators import proximity
 from skyledger.schemas import COORDINATE, OBSERVATION_KEY
-from skyledger.session import materialize
+from skyledger.session import concurrently, materialize, spread
 from skyledger.warehouse.readings import temperatures
 
+_VIEWPOINT = ["cell", "validdate"]
+
 
 def disagreements(
     staged: DataFrame, radius_km: float = 25.0, limit: int = 8, min_neighbours: int = 3
@@ -23,17 +31,27 @@ def disagreements(
     observed = materialize(
         temperatures(staged.where(geo.on_globe())).select("*", proximity.clique(radius_km))
     )
-    pairs = proximity.nearby_cliques(observed.select(*COORDINATE).distinct(), radius_km)
-    nearby = materialize(pairs.withColumnsRenamed({"a": "clique", "b": "other"}))
-    contested = materialize(_around_contrasts(observed, nearby, limit))
+    coordinates = materialize(observed.select(*COORDINATE).distinct())
+    nearby, cells = concurrently(
+        staged.sparkSession,
+        lambda: materialize(proximity.nearby_cliques(coordinates, radius_km)),
+        lambda: materialize(proximity.cell_boxes(coordinates, radius_km)),
+    )
+    nearby = nearby.toDF("clique", "other")
+    contested = _around_contrasts(observed, nearby, limit)
+    contested = materialize(contested.select("*", proximity.cell(radius_km)))
     suspects = materialize(
         contested.withColumn("band", F.floor("temperature"))
         .join(_outvoted_bands(contested, nearby, limit), ["clique", "validdate", "band"], "semi")
-        .transform(_with_viewpoint, nearby)
+        .select(*OBSERVATION_KEY, "temperature", "cell")
     )
+    cells = cells.withColumn("shares", F.ceil(F.col("box.points") / proximity.CROWDED))
+    suspected = cells.join(suspects.select("cell").distinct(), "cell")
+    in_reach = proximity.nearby_cells(suspected, cells, nearby, radius_km)
+    witnesses = _near_the_middle(_seen_from(suspects, _salted(contested, cells), in_reach))
     median = (_without_own("lower") + _without_own("upper")) / 2
     return (
-        suspects.join(_middle_values(suspects, contested, nearby, radius_km), "viewpoint")
+        _middle_values(_salted(suspects, cells), witnesses, radius_km)
         .select(*OBSERVATION_KEY, "temperature", "neighbours", median.alias("neighbour_median"))
         .withColumn("deviation", F.col("temperature") - F.col("neighbour_median"))
         .where((F.col("neighbours") >= min_neighbours) & (F.round(F.abs("deviation"), 2) > limit))
@@ -81,41 +99,75 @@ def _outvoted_bands(observed: DataFrame, nearby: DataFrame, limit: int) -> DataF
     )
 
 
-def _with_viewpoint(suspects: DataFrame, nearby: DataFrame) -> DataFrame:
-    """Add the `viewpoint`: clique and time, and the coordinate only if it makes a difference."""
-    shared = nearby.groupBy("clique").agg(F.every("wholly").alias("same_surroundings"))
-    own = [F.when(~F.col("same_surroundings"), F.col(name)).alias(name) for name in COORDINATE]
-    viewpoint = F.struct("clique", "validdate", *own).alias("viewpoint")
-    return suspects.join(shared, "clique").select(*OBSERVATION_KEY, "temperature", viewpoint)
+def _salted(readings: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add a `salt` that deals the readings of a crowded cell into its `shares`."""
+    shares = readings.join(cells.select("cell", "shares"), "cell")
+    return shares.withColumn("salt", F.expr("pmod(xxhash64(lat, lon), shares)")).drop("shares")
 
 
-def _middle_values(
-    suspects: DataFrame, observed: DataFrame, nearby: DataFrame, radius_km: float
-) -> DataFrame:
-    """Per viewpoint, the number of `neighbours` and the two middle places among them.
+def _seen_from(suspects: DataFrame, observed: DataFrame, in_reach: DataFrame) -> DataFrame:
+    """Per viewpoint, the `count` of each `value` around it.
+
+    Values on the rim keep their coordinate, `rim_lat` and `rim_lon`; it is null for the others.
+    """
+    meeting = ["cell_b", "validdate", "salt"]
+    reached = in_reach.selectExpr(
+        "cell_a as cell",
+        "shares_a as shares",
+        "cell_b",
+        "wholly",
+        "explode(sequence(0, shares_b - 1)) as salt",
+    )
+    viewpoints = spread(suspects.select(_VIEWPOINT).distinct(), F.xxhash64(*_VIEWPOINT))
+    rim = [F.when(~F.col("wholly"), F.col(name)).alias(f"rim_{name}") for name in COORDINATE]
+    return (
+        spread(viewpoints.join(reached, "cell"), *meeting)
+        .join(observed.withColumnRenamed("cell", "cell_b").hint("merge"), meeting)
+        .groupBy(*_VIEWPOINT, "shares", F.col("temperature").alias("value"), *rim)
+        .count()
+    )
+
+
+def _near_the_middle(seen: DataFrame) -> DataFrame:
+    """Lump together the values that lie below the median, and above it, whatever the rim adds."""
+    view, is_certain = Window.partitionBy(_VIEWPOINT), F.isnull("rim_lat")
+    certain = F.when(is_certain, F.col("count")).otherwise(0)
+    total, rim = F.sum(certain).over(view), F.sum(F.col("count") - certain).over(view)
+    up_to = F.sum(certain).over(view.orderBy("value"))
+    lumped = (
+        F.when(is_certain & (2 * up_to < total - rim - 1), -math.inf)
+        .when(is_certain & (2 * (up_to - F.col("count") + 1) > total + rim + 3), math.inf)
+        .otherwise(F.col("value"))
+    )
+    return (
+        spread(seen, *_VIEWPOINT)
+        .withColumn("value", lumped)
+        .groupBy(*_VIEWPOINT, "shares", "value", "rim_lat", "rim_lon")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+def _middle_values(suspects: DataFrame, witnesses: DataFrame, radius_km: float) -> DataFrame:
+    """Per suspect, the number of its `neighbours` and the two middle places among them.
 
-    What a viewpoint sees includes the suspect itself. So for the `lower` and the `upper` place, the
-    temperature `at` it and the `next` one are given, which moves up if the suspect is taken out.
+    What a suspect sees includes itself. So for the `lower` and the `upper` place, the temperature
+    `at` it and the `next` one are given, which moves up if the suspect is taken out.
     """
-    others = observed.toDF("other_lat", "other_lon", "validdate", "value", "other")
-    in_reach = geo.distance_km("lat", "lon", "other_lat", "other_lon") <= radius_km
-    in_view = Window.partitionBy("viewpoint")
+    meeting, in_view = [*_VIEWPOINT, "salt"], Window.partitionBy(suspects.columns)
+    copies = witnesses.withColumn("salt", F.expr("explode(sequence(0, shares - 1))"))
+    in_reach = geo.distance_km("lat", "lon", "rim_lat", "rim_lon") <= radius_km
 
     def around(place: Column) -> Column:
         at, following = (F.when(F.col("up_to") >= place + n, F.col("value")) for n in (0, 1))
         return F.struct(F.min(at).alias("at"), F.min(following).alias("next"))
 
     return (
-        suspects.select("viewpoint", "viewpoint.*")
-        .distinct()
-        .join(nearby, "clique")
-        .join(others, ["other", "validdate"])
-        .where(F.isnull("lat") | in_reach)
-        .groupBy("viewpoint", "value")
-        .count()
+        spread(suspects, *meeting)
+        .join(copies.hint("merge"), meeting)
+        .where(F.isnull("rim_lat") | in_reach)
         .withColumn("up_to", F.sum("count").over(in_view.orderBy("value")))
         .withColumn("neighbours", F.sum("count").over(in_view) - 1)
-        .groupBy("viewpoint", "neighbours")
+        .groupBy(*suspects.columns, "neighbours")
         .agg(
             around(F.ceil(F.col("neighbours") / 2)).alias("lower"),
             around(F.floor(F.col("neighbours") / 2) + 1).alias("upper"),

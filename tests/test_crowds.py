@@ -5,6 +5,7 @@ import pytest
 
 from skyledger.analytics import jobs
 from skyledger.catalog import sql_for
+from skyledger.operators import components, proximity
 from tests.support import assert_same_rows, run_sql, staged_row, write_inputs
 
 
@@ -41,3 +42,16 @@ def test_shortcuts_for_crowds_change_no_result(spark, crowded_inputs, job):
     expected = run_sql(crowded_inputs, sql_for(job))
     assert expected.num_rows > 50
     assert_same_rows(job(spark, crowded_inputs).toArrow(), expected)
+
+
+def test_salting_crowded_cells_changes_no_result(spark, crowded_inputs, monkeypatch):
+    monkeypatch.setattr(proximity, "CROWDED", 5)
+    job = jobs.neighbour_temperature_check
+    assert_same_rows(job(spark, crowded_inputs).toArrow(), run_sql(crowded_inputs, sql_for(job)))
+
+
+def test_rain_systems_are_the_same_when_traced_in_several_passes(spark, sample_inputs, monkeypatch):
+    in_one_pass = jobs.rain_systems(spark, sample_inputs).toArrow()
+    assert sum(in_one_pass["readings"].to_pylist()) - len(in_one_pass) > 2000
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 500)
+    assert_same_rows(jobs.rain_systems(spark, sample_inputs).toArrow(), in_one_pass)
