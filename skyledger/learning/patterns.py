@@ -20,10 +20,6 @@ from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.readings import temperatures
 from skyledger.warehouse.table import Table
 
-# Up to this many hours the hour-by-hour Gram matrix (32 MB) is summed in one pass and solved
-# locally. Beyond it, Spark's distributed Lanczos solver takes over.
-MAX_GRAM_HOURS = 2_000
-
 _NEGLIGIBLE = 1e-3
 _PATTERNS = declare(pattern_no=INT, singular_value=DOUBLE, variance_share=DOUBLE)
 _HOUR_WEIGHTS = declare(pattern_no=INT, hour=BIGINT, weight=DOUBLE, singular_value=DOUBLE)
@@ -39,9 +35,7 @@ def weight_tables(warehouse: Warehouse) -> tuple[Table, Table]:
     )
 
 
-def extract_patterns(
-    warehouse: Warehouse, staged: DataFrame, count: int = 5, max_gram_hours: int = MAX_GRAM_HOURS
-) -> DataFrame:
+def extract_patterns(warehouse: Warehouse, staged: DataFrame, count: int = 5) -> DataFrame:
     """Store the patterns in the `weight_tables` and return the variance that each explains."""
     spark = warehouse.spark
     series = materialize(_centred_series(staged))
@@ -51,7 +45,9 @@ def extract_patterns(
 
     patterns = []
     if total >= _NEGLIGIBLE**2:
-        values, vectors = _decompose(_dense_rows(series, hours), len(hours), count, max_gram_hours)
+        matrix = RowMatrix(materialize(_dense_rows(series, hours)))
+        factors = matrix.computeSVD(min(count, len(hours)))
+        values, vectors = factors.s.toArray(), factors.V.toArray()
         floor = _NEGLIGIBLE * max(values[0], 1.0)
         patterns = [(v, vector) for v, vector in zip(values.tolist(), vectors.T) if v >= floor]
 
@@ -88,17 +84,6 @@ def _dense_rows(series: DataFrame, hours: list[int]) -> DataFrame:
     return MLUtils.convertVectorColumnsFromML(series.select(array_to_vector(row).alias("row")))
 
 
-def _decompose(
-    rows: DataFrame, width: int, count: int, max_gram_width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The greatest singular values, and their right singular vectors as columns."""
-    if width <= max_gram_width:
-        squares, vectors = np.linalg.eigh(RowMatrix(rows).computeGramianMatrix().toArray())
-        return np.sqrt(squares.clip(min=0))[::-1][:count], vectors[:, ::-1][:, :count]
-    factors = RowMatrix(materialize(rows)).computeSVD(min(count, width))
-    return factors.s.toArray(), factors.V.toArray()
-
-
 def _signed(vector: np.ndarray) -> np.ndarray:
     """A pattern and its negative are the same; pick the one whose largest weight is positive."""
     return vector * np.sign(vector[np.abs(vector).argmax()])

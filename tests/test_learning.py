@@ -50,12 +50,11 @@ def test_cycle_fits_equal_least_squares(spark, inputs):
     np.testing.assert_allclose(found, expected, rtol=1e-8, atol=1e-7)
 
 
-@pytest.mark.parametrize("max_gram_hours", [patterns.MAX_GRAM_HOURS, 10])
-def test_patterns_equal_a_singular_value_decomposition(spark, warehouse, inputs, max_gram_hours):
+def test_patterns_equal_a_singular_value_decomposition(spark, warehouse, inputs):
     table = hourly_temperatures(inputs).pivot_table("temperature", ["lat", "lon"], "validdate")
     left, values, right = np.linalg.svd(table.sub(table.mean(axis=1), axis=0).fillna(0))
     staged = Inputs(spark, inputs)["weather_raw"]
-    found = as_pandas(patterns.extract_patterns(warehouse, staged, max_gram_hours=max_gram_hours))
+    found = as_pandas(patterns.extract_patterns(warehouse, staged))
     np.testing.assert_allclose(found.singular_value, values[:5])
     np.testing.assert_allclose(found.variance_share, values[:5] ** 2 / (values**2).sum())
 
