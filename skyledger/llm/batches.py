@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +18,10 @@ from skyledger.session import ship_package
 # Working arrays take some tens of times a piece's bytes. This keeps them near the processor.
 PIECE_BYTES = 1 << 18
 
+# Each task holds several copies of an Arrow batch outside the heap. With whole documents as rows,
+# Spark's default size makes that hundreds of megabytes, so this applies unless the user chose one.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
 _CELLS_PER_BLOCK = 1 << 9
 
 
@@ -118,9 +123,13 @@ def summed(
     return _leading(total, shape)
 
 
-def _shared(rows: DataFrame, function: Callable):
-    ship_package(rows.sparkSession)
-    return rows.sparkSession.sparkContext.broadcast(function)
+def _shared(rows: DataFrame, function: Callable) -> Broadcast:
+    """Ready the session to run `function`, and broadcast it."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return spark.sparkContext.broadcast(function)
 
 
 def _leading(cells: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
