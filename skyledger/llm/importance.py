@@ -102,8 +102,7 @@ def _features(texts: pa.Array, bits: int) -> list[Ragged]:
     that can be learned, not a different rare bigram for every word.
     """
     tokens = split_words(texts.to_pylist(), ALPHANUMERIC_OR_PUNCTUATION).hashes()
-    repeats = (np.diff(tokens.values) == 0) & (np.diff(tokens.owners) == 0)
-    tokens.values[1:][repeats] = _DITTO
+    tokens.values[tokens.repeats_previous()] = _DITTO
     orders = (tokens, shingles(tokens, 2))
     return [grams.holding(buckets_of(grams.values, bits)) for grams in orders]
 

@@ -23,12 +23,12 @@ RATIOS = {
     "capital_share": ("n_capitals", "n_letters"),
     "repeat_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "stutter_share": ("n_stutters", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
 }
 
 _COUNTS = (
-    "n_words long, word_chars long, n_distinct_words long, n_repeat_words long, "
+    "n_words long, word_chars long, n_stutters long, n_repeat_words long, "
     "n_symbols long, n_letters long, n_capitals long, n_lines long, n_dup_lines long"
 )
 _COUNTED_CHARACTERS = (np.isin(CHARACTERS, list(SYMBOLS)), LETTERS, np.strings.isupper(CHARACTERS))
@@ -38,8 +38,9 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """Add counts of each whole text, and their `RATIOS`. All are 0 for a null or empty text.
 
     Words are what lies between ASCII spaces. `word_chars` counts their code points, `n_symbols` the
-    `SYMBOLS`, `n_dup_lines` the lines with a word that equal an earlier line, and `n_repeat_words`
-    the words inside any five-word window that the text holds more than once.
+    `SYMBOLS`, `n_dup_lines` the lines with a word that equal an earlier line, `n_stutters` the
+    words that equal the one before, and `n_repeat_words` the words inside any five-word window that
+    the text holds more than once.
     """
     ratios = {
         name: F.zeroifnull(F.try_divide(part, whole)) for name, (part, whole) in RATIOS.items()
@@ -83,7 +84,7 @@ def _count(batch: pa.Array) -> tuple:
     return (
         hashes.sizes,
         points.sizes,
-        hashes.distinct().sizes,
+        hashes.totals(hashes.repeats_previous()),
         _words_in_repeated_windows(hashes),
         *(points.totals(kind.take(points.values)) for kind in _COUNTED_CHARACTERS),
         *zip(*map(_lines_and_duplicates, texts)),

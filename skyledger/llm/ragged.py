@@ -102,12 +102,16 @@ class Ragged:
         totals[..., filled] = np.add.reduceat(terms, self.bounds[filled], axis=-1, dtype=dtype)
         return totals
 
+    def repeats_previous(self) -> np.ndarray:
+        """Whether each value equals the one before it in its row."""
+        repeats = np.zeros(len(self.values) + 1, bool)
+        repeats[1:-1] = self.values[1:] == self.values[:-1]
+        repeats[self.bounds] = False
+        return repeats[:-1]
+
     def distinct(self) -> "Ragged":
         """Each row's distinct values, in ascending order."""
         ordered = self.holding(self.values.copy())
         for row in ordered:
             row.sort()
-        is_new = np.ones(len(self.values) + 1, bool)
-        is_new[1:-1] = ordered.values[1:] != ordered.values[:-1]
-        is_new[self.bounds] = True
-        return ordered.where(is_new[:-1])
+        return ordered.where(~ordered.repeats_previous())

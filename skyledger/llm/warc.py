@@ -49,7 +49,7 @@ def write_archives(
     or runs twice leaves nothing behind.
     """
     spark = pages.sparkSession
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    payload = F.coalesce(F.col("html").cast("string").cast("binary"), F.lit(b""))
     pages = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
