@@ -40,7 +40,7 @@ class ImportanceModel:
 
 
 def fit_importance(
-    raw: DataFrame, target: DataFrame, bucket_bits: int = 16, smoothing: float = 1.0
+    raw: DataFrame, target: DataFrame, bucket_bits: int = 13, smoothing: float = 1.0
 ) -> ImportanceModel:
     """Count the n-grams of all `text`s of both tables into 2^`bucket_bits` buckets.
 

@@ -24,7 +24,7 @@ def test_weights_are_the_likelihood_ratio_of_the_two_ngram_models(spark):
         extra = smoothing * buckets
         return math.log((in_target[ngram] + extra * p_raw) / (in_target.total() + extra) / p_raw)
 
-    model = fit_importance(documents(spark, raw), documents(spark, target), smoothing=smoothing)
+    model = fit_importance(documents(spark, raw), documents(spark, target), 16, smoothing)
     (weights,) = model(pa.array(raw))
     assert weights == pytest.approx([sum(map(log_ratio, ngrams(text))) for text in raw])
 
