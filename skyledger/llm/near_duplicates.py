@@ -25,6 +25,7 @@ from skyledger.llm.batches import annotate, map_pieces, text_of
 from skyledger.llm.minhash import MinHash
 from skyledger.llm.ragged import Ragged, bounds_of
 from skyledger.llm.rows import ROW_KEY, join_by_row, text_hash, without_rows
+from skyledger.operators import merge
 from skyledger.operators.components import connected_components
 from skyledger.operators.salting import sized_lookup
 from skyledger.session import Store, materialize, scratch_tables, spread
@@ -105,13 +106,28 @@ def _bucket_members(nodes: DataFrame, minhash: MinHash, store: Store) -> DataFra
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     entries = banded.select(bucket.alias("bucket"), "band", "node", "n_shingles")
     shared = store(entries.groupBy("bucket").count().where("count > 1"))
-    members = sized_lookup(entries, shared, ["bucket"], "node", "inner")
+    members = _in_shared_buckets(entries, shared)
     company = F.sum("count").over(Window.partitionBy("node"))
     members = store(members.withColumn("company", company).drop("count"))
     hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
     return sized_lookup(members.drop("company"), store(hubs), ["bucket"], "node")
 
 
+def _in_shared_buckets(entries: DataFrame, shared: DataFrame) -> DataFrame:
+    """Join the largest table of all to the `count` of its buckets, with one shuffle at most.
+
+    Only so many buckets can hold more than a given share of the entries. Those are broadcast, which
+    leaves no hot key for the shuffle.
+    """
+    limit = merge.MAX_BROADCAST_KEYS // 2
+    buckets, total = shared.agg(F.count("*"), F.sum("count")).first()
+    if buckets <= limit:
+        return entries.join(F.broadcast(shared), "bucket")
+    crowded = F.broadcast(shared.where(F.col("count") * limit > total))
+    others = entries.join(crowded, "bucket", "left_anti").join(shared.hint("merge"), "bucket")
+    return entries.join(crowded, "bucket").union(others)
+
+
 def _details(docs: DataFrame, nodes: DataFrame, members: DataFrame, store: Store) -> DataFrame:
     """The `signature` and `text` of each node that shares a bucket."""
     wanted = store(nodes.join(members.select("node").distinct(), "node").drop("digest"))

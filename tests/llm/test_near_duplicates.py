@@ -50,7 +50,7 @@ def hard_corpus():
 def test_groups_equal_brute_force(spark, monkeypatch, minhash, large):
     if large:
         monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 8)
-        monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 0)
+        monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 300)
     texts = hard_corpus()
     groups = by_id(near_duplicate_groups(documents(spark, texts).repartition(3), minhash))
     found = [(groups[i].n_shingles, groups[i].component_id) for i in range(len(texts))]
