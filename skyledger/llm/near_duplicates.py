@@ -31,7 +31,7 @@ from skyledger.operators.salting import sized_lookup
 from skyledger.session import Store, materialize, scratch_tables, spread
 
 # A tile compares two blocks of nodes. A block holds about this much, whichever is reached first.
-BLOCK_NODES = 256
+BLOCK_NODES = 128
 BLOCK_SHINGLES = 1 << 18
 
 _SIGNATURES_PER_PIECE = 1024
