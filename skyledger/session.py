@@ -51,13 +51,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return _shared_folder(spark).temporary(_SCRATCH_PREFIX).path
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Write `rows` to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer
     the true size of the rows when it chooses a join strategy.
     """
-    return _written(rows, scratch_folder(rows.sparkSession), partition_by)
+    return _written(rows, scratch_folder(rows.sparkSession), partition_by, compression)
 
 
 @contextmanager
@@ -137,9 +139,11 @@ def _shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, tempfile.gettempdir())
 
 
-def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+def _written(
+    rows: DataFrame, folder: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     path = f"{folder}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
