@@ -51,6 +51,8 @@ def correlations(staged: DataFrame, radius_km: float = 25.0, min_times: int = 48
     pairs = proximity.neighbour_pairs(days.select(*COORDINATE).distinct(), radius_km)
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    # Packed days compress so well that they would look small enough to broadcast.
+    days = days.hint("merge")
     a, b = (days.toDF(f"lat_{side}", f"lon_{side}", "day", "phase", side) for side in "ab")
     return (
         spread(pairs, "lat_a", "lon_a")
