@@ -55,13 +55,15 @@ class AttentionModel:
             "nodes": (len(tree.log_priors), sizes.width, tree.branching),
         }
         ends = np.cumsum([math.prod(shape) for shape in shapes.values()])
-        self.state = np.zeros((2, ends[-1]), np.float32) if state is None else state
+        state = np.zeros((2, ends[-1]), np.float32) if state is None else state
+        # An unpickled array has a dtype object of its own, which turns NumPy's fast paths off.
+        self.state = state.view(state.dtype.name)
         self.weights, self._squares = (
             {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(row, ends))}
             for row in self.state
         )
         keys = np.arange(sizes.window)
-        self._distances = keys[-sizes.stride :, None] - keys
+        self._distances = np.maximum(keys[-sizes.stride :, None] - keys, 0)
 
     def __reduce__(self):
         return AttentionModel, (self.sizes, self.tree, self.state)
@@ -124,7 +126,7 @@ class AttentionModel:
 
     def per_distance(self, values: np.ndarray) -> np.ndarray:
         """Sum values, given per query and key position, by the distance between the two."""
-        return np.bincount(self._distances.clip(0).ravel(), values.ravel())
+        return np.bincount(self._distances.ravel(), values.ravel())
 
     def _batches(self, rows: np.ndarray) -> list[np.ndarray]:
         return np.split(rows, range(0, len(rows), self.sizes.windows_per_batch)[1:])
@@ -138,8 +140,7 @@ class Forward:
         self._context = weights["embedding"].take(inputs, axis=0)
         self._keys = self._context.mT.copy()
         self._own = self._context[:, -model.sizes.stride :]
-        self._queries = self._own @ weights["query"]
-        self._odds = odds_of(self._queries * LOG2_E @ self._keys)
+        self._odds = odds_of(self._own @ (weights["query"] * LOG2_E) @ self._keys)
         self._odds *= model.reach()
         self._scale = 1 / row_sums(self._odds)
         self._attended = self._odds @ self._context
@@ -171,7 +172,7 @@ class Forward:
         by_queries = by_scores @ self._context
 
         by_context = self._odds.mT @ by_total
-        by_context += by_scores.mT @ self._queries
+        by_context += by_scores.mT @ (self._own @ weights["query"])
         by_own = by_queries @ weights["query"].T.copy()
         by_own += by_states
         by_context[:, -sizes.stride :] += by_own

@@ -81,7 +81,7 @@ def text_likelihoods(spark: SparkSession, folder: str, tokenizer: str | None = N
     docs = docs.select("doc_id", text_hash(), in_fold(0, 10).alias("held_out"), "text")
     base = unigram.score_with_unigrams(docs, unigram.count_words(docs.where("not held_out")))
     codec = bpe.BpeCodec(tokenizer or bpe.tokenizer_path())
-    encoded = materialize(lm_scoring.with_subwords(docs, codec).drop("text"))
+    encoded = materialize(lm_scoring.with_subwords(docs, codec).drop("text"), compression="none")
     model = lm_scoring.train_attention(encoded.where("not held_out"), codec.size)
 
     row = F.struct(*ROW_KEY).alias("row")

@@ -24,7 +24,7 @@ _UNSEEN_COUNT = 0.01
 def with_subwords(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     """Add `subwords`: each text's token ids, packed into bytes. A null text has none.
 
-    Training reads them several times, so store the result first.
+    Training reads them several times, so store the result first. They hardly compress.
     """
     pack = partial(_pack, codec)
     return annotate(docs, pack, "subwords binary", piece_size=ENCODING_PIECE_BYTES)

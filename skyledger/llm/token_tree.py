@@ -29,13 +29,18 @@ def row_sums(array: np.ndarray) -> np.ndarray:
 
 
 def add_rows(array: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """`array[rows] += values`, much faster with each row viewed as one item. Returns the sums."""
-    sums, whole_row = array.take(rows, axis=0), f"V{array.strides[0]}"
+    """`array[rows] += values`, only faster. Returns the sums."""
+    sums = array.take(rows, axis=0)
     sums += values
-    array.reshape(-1).view(whole_row).put(rows, sums.reshape(-1).view(whole_row))
+    _whole_rows(array).put(rows, _whole_rows(sums))
     return sums
 
 
+def _whole_rows(array: np.ndarray) -> np.ndarray:
+    """A view in which each row is one item of raw bytes, which NumPy moves in a single step."""
+    return array.reshape(-1).view(f"V{math.prod(array.shape[1:]) * array.itemsize}")
+
+
 class TokenTree:
     """A tree in which tokens with high `counts` lie near the root.
 
@@ -147,9 +152,9 @@ class _Choices:
         # This product spreads each row's negative sum over the row faster than broadcasting does.
         by_scores = self._odds @ np.full((branching, branching), -1, self._odds.dtype)
         np.divide(self._odds, by_scores, out=by_scores)
-        np.add.at(by_scores.ravel(), self._chosen, by_scores.dtype.type(1))
+        by_scores.put(self._chosen, by_scores.take(self._chosen) + 1)
         is_padding = np.ones(tiles * rows, bool)
         is_padding[self._slots] = False
-        by_scores.reshape(-1, branching)[np.flatnonzero(is_padding)] = 0
+        _whole_rows(by_scores.reshape(-1, branching)).put(np.flatnonzero(is_padding), b"")
         by_inputs = (by_scores @ transposed).reshape(-1, self._inputs.shape[2])
         return by_inputs, self._inputs.mT @ by_scores
