@@ -1,7 +1,7 @@
 """A small causal self-attention language model over token ids, in NumPy.
 
-One block: masked attention with a learned bias per distance and a residual connection, then a tree
-softmax. With a single head, key and value projections would fold into the query and output
+One block: masked, scaled attention with a learned bias per distance and a residual connection, then
+a tree softmax. With a single head, key and value projections would fold into the query and output
 projections, so the embeddings serve as keys and values. The model is kept small enough to be
 trained on every token of a corpus by ordinary processors.
 """
@@ -133,16 +133,17 @@ class AttentionModel:
 
 
 class Forward:
-    """One pass over a batch of windows, which keeps what its gradients need."""
+    """One pass over a batch of windows, whose gradients can then be taken once."""
 
     def __init__(self, model: AttentionModel, inputs: np.ndarray, targets: np.ndarray):
         self._model, self._inputs, weights = model, inputs, model.weights
         self._context = weights["embedding"].take(inputs, axis=0)
         self._keys = self._context.mT.copy()
         self._own = self._context[:, -model.sizes.stride :]
-        self._odds = odds_of(self._own @ (weights["query"] * LOG2_E) @ self._keys)
-        self._odds *= model.reach()
-        self._scale = 1 / row_sums(self._odds)
+        self._query = weights["query"] / model.sizes.width
+        queries = self._own @ (self._query * LOG2_E)
+        self._odds, sums = odds_of(queries, self._keys, model.reach())
+        self._scale = 1 / sums
         self._attended = self._odds @ self._context
         self._attended *= self._scale
 
@@ -155,7 +156,7 @@ class Forward:
 
     def per_window(self) -> np.ndarray:
         """The summed log probability of each window's targets."""
-        return self._softmax.log_probabilities().reshape(len(self._inputs), -1).sum(axis=1)
+        return self._softmax.log_probabilities(self._model.sizes.stride)
 
     def gradients(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """Per weight array, the rows that this batch touches and the log likelihood's gradient."""
@@ -163,24 +164,24 @@ class Forward:
         by_states, nodes, by_nodes = self._softmax.gradients()
         by_states[:, 0] = 0
         by_states = by_states.reshape(self._own.shape)
+        dense = {"output": (self._attended.mT @ by_states).sum(axis=0)}
 
+        # Arrays that are no longer needed take the next results, which keeps them in the cache.
         by_total = by_states @ weights["output"].T.copy()
         by_total *= self._scale
+        spare = np.multiply(by_total, self._attended, out=self._attended)
         by_scores = by_total @ self._keys
-        by_scores -= row_sums(by_total * self._attended)
+        by_scores -= row_sums(spare)
         by_scores *= self._odds
-        by_queries = by_scores @ self._context
-
-        by_context = self._odds.mT @ by_total
-        by_context += by_scores.mT @ (self._own @ weights["query"])
-        by_own = by_queries @ weights["query"].T.copy()
-        by_own += by_states
-        by_context[:, -sizes.stride :] += by_own
-        dense = {
-            "query": (self._own.mT @ by_queries).sum(axis=0),
-            "distance": self._model.per_distance(by_scores.sum(axis=0)),
-            "output": (self._attended.mT @ by_states).sum(axis=0),
-        }
+        dense["distance"] = self._model.per_distance(by_scores.sum(axis=0))
+        by_context = np.matmul(self._odds.mT, by_total, out=self._keys.reshape(self._context.shape))
+
+        by_queries = np.matmul(by_scores, self._context, out=by_total)
+        dense["query"] = (self._own.mT @ by_queries).sum(axis=0) / sizes.width
+        by_states += np.matmul(by_queries, self._query.T.copy(), out=spare)
+        by_context[:, -sizes.stride :] += by_states
+        queries = np.matmul(self._own, self._query, out=spare)
+        by_context += np.matmul(by_scores.mT, queries, out=self._context)
         return {
             "embedding": _sum_by_token(self._inputs.ravel(), by_context.reshape(-1, sizes.width)),
             "nodes": (nodes, by_nodes),

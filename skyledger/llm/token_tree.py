@@ -13,13 +13,30 @@ from skyledger.llm.ragged import Ragged, bounds_of, ranges
 
 LOG2_E = math.log2(math.e)
 
-_SCORE_LIMIT = 40.0
+_UNUSED_BRANCH = -40.0
+_SAFE_SUMS = (2.0**-60, 2.0**100)
 _ROWS_PER_TILE = 32
 
 
-def odds_of(scores: np.ndarray) -> np.ndarray:
-    """Two to the power of `scores`, in place. Clipping them spares the search for a maximum."""
-    return np.exp2(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+def odds_of(
+    left: np.ndarray, right: np.ndarray, factors: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of a base-2 softmax of `left @ right`, times `factors`, and each row's sum.
+
+    Subtracting each row's maximum first is slow, so it is done only if the sums show the need.
+    """
+    odds = left @ right
+    with np.errstate(over="ignore", invalid="ignore"):
+        np.exp2(odds, out=odds)
+        if factors is not None:
+            odds *= factors
+        sums = row_sums(odds)
+    if _SAFE_SUMS[0] < sums.min(initial=1) and sums.max(initial=1) < _SAFE_SUMS[1]:
+        return odds, sums
+    with np.errstate(divide="ignore"):
+        scores = left @ right + (0 if factors is None else np.log2(factors))
+    odds = np.exp2(scores - scores.max(axis=-1, keepdims=True))
+    return odds, row_sums(odds)
 
 
 def row_sums(array: np.ndarray) -> np.ndarray:
@@ -59,7 +76,7 @@ class TokenTree:
             weights, children = zip(*(heapq.heappop(waiting) for _ in range(taken)))
             node = len(priors)
             step_to |= {child: node * branching + branch for branch, child in enumerate(children)}
-            unused = [-_SCORE_LIMIT] * (branching - taken)
+            unused = [_UNUSED_BRANCH] * (branching - taken)
             priors.append([*np.log(np.divide(weights, sum(weights))), *unused])
             heapq.heappush(waiting, (sum(weights), len(counts) + node))
             taken = branching
@@ -69,30 +86,32 @@ class TokenTree:
         self.paths = Ragged.from_rows([paths[token] for token in range(len(counts))])
         self.log_priors = np.array(priors, np.float32)
         self.root = len(priors) - 1
-        self.first_branches = self.paths.values[self.paths.bounds[:-1]] % branching
-        self.later_steps = self.paths.where(self.paths.values // branching != self.root)
+        # The same as a table padded with -1, whose extra last row serves the target -1.
+        table = np.full((len(counts) + 1, self.paths.sizes.max() + 1), -1, np.int32)
+        table[self.paths.owners, ranges(0, self.paths.sizes)] = self.paths.values
+        self.first_branches, self.later_steps = table[:, 0] % branching, table[:, 1:].copy()
 
 
 class TreeSoftmax:
     """The probability of each target, given its row of `states` and a matrix per node.
 
-    A negative target is padding. All rows pass the root together. Their later steps are sorted by
-    node and padded to tiles of equal size, so that one batched product serves all other nodes.
+    The target -1 is padding. All rows pass the root together. Their later steps are sorted by node
+    and padded to tiles of equal size, so that one batched product serves all other nodes.
     """
 
     def __init__(
         self, tree: TokenTree, matrices: np.ndarray, states: np.ndarray, targets: np.ndarray
     ):
-        self._tree, self._matrices, self._count = tree, matrices, len(targets)
-        self._rows = np.flatnonzero(targets >= 0)
-        targets = targets.take(self._rows)
+        self._tree, self._matrices = tree, matrices
+        self._padding = np.flatnonzero(targets < 0)
         in_tiles = states.reshape(-1, math.gcd(len(states), 4 * _ROWS_PER_TILE), states.shape[1])
-        branches = tree.first_branches.take(targets)
-        self._first = _Choices(in_tiles, matrices[tree.root] * LOG2_E, self._rows, branches)
+        chosen = np.arange(len(states)) * tree.branching + tree.first_branches.take(targets)
+        self._first = _Choices(in_tiles, matrices[tree.root] * LOG2_E, slice(None), chosen)
 
-        self._steps = tree.later_steps.take(targets)
-        self._owners = np.repeat(self._rows, self._steps.sizes)
-        nodes = self._steps.values // tree.branching
+        table = tree.later_steps.take(targets, axis=0)
+        cells = np.flatnonzero(table >= 0)
+        steps, self._owners = table.take(cells), cells // table.shape[1]
+        nodes = steps // tree.branching
         visits = np.bincount(nodes)
         self._nodes = np.flatnonzero(visits)
         self._tiles = -(-visits[self._nodes] // _ROWS_PER_TILE)
@@ -100,31 +119,36 @@ class TreeSoftmax:
         by_node = np.argsort(nodes.astype(np.min_scalar_type(len(matrices))), kind="stable")
         self._slots = np.empty(len(nodes), np.int64)
         self._slots[by_node] = ranges(starts[:-1], visits[self._nodes])
-        sources = np.zeros(starts[-1], np.int64)
-        sources[self._slots] = self._owners
+        self._sources = np.full(starts[-1], -1)
+        self._sources[self._slots] = self._owners
         self._later = _Choices(
-            states.take(sources.reshape(-1, _ROWS_PER_TILE), axis=0),
+            states.take(self._sources.reshape(-1, _ROWS_PER_TILE), axis=0),
             np.repeat(matrices[self._nodes] * LOG2_E, self._tiles, axis=0),
             self._slots,
-            self._steps.values - nodes * tree.branching,
+            (self._slots - nodes) * tree.branching + steps,
         )
 
-    def log_probabilities(self) -> np.ndarray:
-        """One per row; 0 for padding."""
-        first = np.bincount(self._rows, self._first.log_probabilities(), self._count)
-        return first + np.bincount(self._owners, self._later.log_probabilities(), self._count)
+    def log_probabilities(self, rows: int) -> np.ndarray:
+        """The sum over each `rows` consecutive targets."""
+        first = self._first.log_probabilities()
+        first[self._padding] = 0
+        later = self._later.log_probabilities()
+        groups = Ragged(later, self._owners.searchsorted(np.arange(0, len(first) + 1, rows)))
+        return row_sums(first.reshape(-1, rows)).ravel() + groups.totals(later)
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the summed log probabilities: by the states; and the nodes, with those by theirs."""
-        by_states, by_root = self._first.gradients(self._matrices[self._tree.root].T.copy())
+        transposed = self._matrices[self._tree.root].T.copy()
+        by_states, by_root = self._first.gradients(transposed, self._padding)
         transposed = np.repeat(self._matrices[self._nodes].mT, self._tiles, axis=0)
-        by_inputs, by_tiles = self._later.gradients(transposed)
+        by_inputs, by_tiles = self._later.gradients(transposed, np.flatnonzero(self._sources < 0))
         # A row's steps are added one depth at a time, so that no row occurs twice in a sum.
-        steps, ends = self._steps.bounds[:-1], self._steps.bounds[1:]
-        while len(deep := np.flatnonzero(steps < ends)):
-            steps, ends = steps.take(deep), ends.take(deep)
-            add_rows(by_states, self._owners[steps], by_inputs.take(self._slots[steps], axis=0))
-            steps = steps + 1
+        owners, slots = self._owners, self._slots
+        while len(owners):
+            is_first = np.append(True, owners[1:] != owners[:-1])
+            first, rest = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+            add_rows(by_states, owners.take(first), by_inputs.take(slots.take(first), axis=0))
+            owners, slots = owners.take(rest), slots.take(rest)
 
         tiles = bounds_of(self._tiles)
         by_matrices = np.concatenate([by_tiles[tiles[:-1]], [by_root.sum(axis=0)]])
@@ -134,27 +158,28 @@ class TreeSoftmax:
 
 
 class _Choices:
-    """A base-2 softmax over `inputs @ matrices`, whose rows at `slots` chose the `branches`."""
+    """A base-2 softmax over each row of `inputs @ matrices`, and the cells `chosen` in `rows`."""
 
     def __init__(
-        self, inputs: np.ndarray, matrices: np.ndarray, slots: np.ndarray, branches: np.ndarray
+        self, inputs: np.ndarray, matrices: np.ndarray, rows: np.ndarray | slice, chosen: np.ndarray
     ):
-        branching = matrices.shape[-1]
-        self._inputs, self._slots, self._chosen = inputs, slots, slots * branching + branches
-        self._odds = odds_of(inputs @ matrices)
+        self._inputs, self._chosen = inputs, chosen
+        self._odds, self._sums = odds_of(inputs, matrices)
+        self._chosen_sums = self._sums.ravel()[rows]
 
     def log_probabilities(self) -> np.ndarray:
-        return np.log(self._odds.take(self._chosen) / row_sums(self._odds).take(self._slots))
-
-    def gradients(self, transposed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By each row of inputs and by each tile's matrix, given `transposed` and in base e."""
-        tiles, rows, branching = self._odds.shape
-        # This product spreads each row's negative sum over the row faster than broadcasting does.
-        by_scores = self._odds @ np.full((branching, branching), -1, self._odds.dtype)
-        np.divide(self._odds, by_scores, out=by_scores)
-        by_scores.put(self._chosen, by_scores.take(self._chosen) + 1)
-        is_padding = np.ones(tiles * rows, bool)
-        is_padding[self._slots] = False
-        _whole_rows(by_scores.reshape(-1, branching)).put(np.flatnonzero(is_padding), b"")
+        """Of the chosen cells. What underflows counts as barely possible."""
+        shares = self._odds.take(self._chosen) / self._chosen_sums
+        return np.log(shares + np.finfo(shares.dtype).tiny)
+
+    def gradients(self, transposed: np.ndarray, padding: np.ndarray) -> tuple[np.ndarray, ...]:
+        """By each row of inputs and by each tile's matrix, given `transposed` and in base e.
+
+        This uses the odds up, so nothing can be asked afterwards.
+        """
+        by_scores, scale = self._odds, -1 / self._sums
+        scale.put(padding, 0)
+        by_scores.put(self._chosen, by_scores.take(self._chosen) - self._chosen_sums)
+        by_scores *= scale
         by_inputs = (by_scores @ transposed).reshape(-1, self._inputs.shape[2])
         return by_inputs, self._inputs.mT @ by_scores

@@ -29,7 +29,8 @@ def next_token_probabilities(model, context):
     """The model's definition, for one position and without masks, windows or tiles."""
     weights = model.weights
     own, earlier = weights["embedding"][context[-1]], weights["embedding"][context[-2::-1]]
-    odds = np.exp(earlier @ (own @ weights["query"]) + weights["distance"][1 : len(context)])
+    query = own @ weights["query"] / model.sizes.width
+    odds = np.exp(earlier @ query + weights["distance"][1 : len(context)])
     state = own + (odds / odds.sum()) @ earlier @ weights["output"]
     branches = np.exp(np.append(1, state[1:]) @ weights["nodes"])
     branches /= branches.sum(axis=1, keepdims=True)
@@ -52,6 +53,14 @@ def test_windows_score_each_token_once_from_earlier_tokens_only(model):
     assert scores == pytest.approx(list(map(brute_force, texts)))
 
 
+def test_scores_too_large_to_exponentiate_are_still_exact(model):
+    texts = Ragged.from_rows([random.Random(0).choices(range(END), k=40)])
+    expected = model.log_probabilities(texts)
+    model.weights["nodes"][:, 0] += 2000
+    model.weights["distance"][:] -= 100
+    assert model.log_probabilities(texts) == pytest.approx(expected)
+
+
 def test_gradients_equal_finite_differences(model):
     texts = Ragged.from_rows([random.Random(size).choices(range(END), k=size) for size in (2, 90)])
     inputs, targets, _ = model.windows(texts)
