@@ -5,6 +5,8 @@ tables. All but the last return some of those rows unchanged, with every column.
 rows and further columns are carried like any others, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm import bpe
@@ -14,7 +16,7 @@ from skyledger.llm.jobs import read_table
 from skyledger.llm.language import fit_languages, keep_languages
 from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.rows import without_rows
-from skyledger.session import materialize, scratch_tables
+from skyledger.session import build_session, materialize, scratch_tables
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = store(stage(spark, docs, sf_dir))
         docs = materialize(last_filter(spark, docs, sf_dir))
     return encode(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("inputs", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.inputs).write.parquet(options.output)
