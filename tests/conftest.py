@@ -36,6 +36,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_inputs():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample inputs sf0.01", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
