@@ -3,6 +3,8 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
 from skyledger.operators.components import connected_components
 from skyledger.session import materialize, scratch_tables
 
@@ -11,9 +13,24 @@ def exists(rows):
     return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
 
 
-def test_storing_rows_leaves_the_callers_checkpoint_folder_unset(spark):
+@pytest.fixture
+def configure(spark, monkeypatch):
+    """Make the session report a checkpoint folder, or none. The real one cannot be changed."""
+
+    def report(folder):
+        def get(key, *default, real=spark.conf.get):
+            return folder if key == "spark.checkpoint.dir" else real(key, *default)
+
+        monkeypatch.setattr(spark.conf, "get", get)
+        monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: folder)
+
+    return report
+
+
+def test_storing_rows_leaves_the_callers_checkpoint_folder_unset(spark, configure, monkeypatch):
+    configure(None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
     assert materialize(spark.range(3)).count() == 3
-    assert spark.sparkContext.getCheckpointDir() is None
 
 
 def test_scratch_tables_last_as_long_as_their_block(spark):
@@ -24,8 +41,8 @@ def test_scratch_tables_last_as_long_as_their_block(spark):
     assert exists(lasting) and not exists(passing)
 
 
-def test_a_loop_leaves_only_its_result_in_the_shared_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
+def test_a_loop_leaves_only_its_result_in_the_shared_folder(spark, tmp_path, configure):
+    configure(str(tmp_path))
     chain = spark.range(200).selectExpr("id as a", "id + 1 as b")
     labels = connected_components(chain, edges_per_task=30)
     assert labels.select("component").distinct().count() == 1
