@@ -39,6 +39,9 @@ def pieces(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
         cuts = np.flatnonzero(np.diff(ends // size)) + 1
         for start, end in zip([0, *cuts], [*cuts, len(batch)]):
             yield batch[start:end]
+    # Workers outlive their tasks, and an idle one should not hold on to freed memory.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def annotate(
