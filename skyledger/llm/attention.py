@@ -12,11 +12,23 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from skyledger.llm.kernels import (
+    ALL_ROWS,
+    LOG2_E,
+    add_rows,
+    odds_of,
+    row_sums,
+    sorted_with_order,
+    stack_sum,
+)
 from skyledger.llm.ragged import Ragged, bounds_of, ranges
-from skyledger.llm.token_tree import LOG2_E, TokenTree, TreeSoftmax, add_rows, odds_of, row_sums
+from skyledger.llm.token_tree import TokenTree, TreeSoftmax
 
 _PADDING = -1
 
+# How many windows are scored together. Unlike a training batch, this does not affect the result.
+_WINDOWS_PER_PASS = 512
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -48,7 +60,7 @@ class AttentionModel:
     def __init__(self, sizes: Architecture, tree: TokenTree, state: np.ndarray | None = None):
         self.sizes, self.tree = sizes, tree
         shapes = {
-            "embedding": (len(tree.paths), sizes.width),
+            "embedding": (tree.size, sizes.width),
             "query": (sizes.width, sizes.width),
             "distance": (sizes.window,),
             "output": (sizes.width, sizes.width),
@@ -88,7 +100,7 @@ class AttentionModel:
 
         A text's targets are its tokens and then the end mark. Start marks fill its first window.
         """
-        window, stride, mark = self.sizes.window, self.sizes.stride, len(self.tree.paths) - 1
+        window, stride, mark = self.sizes.window, self.sizes.stride, self.tree.size - 1
         bounds = bounds_of(texts.sizes // stride + 1)
         rows, starts = Ragged(np.arange(bounds[-1]), bounds), bounds[:-1] * stride
         targets = np.full(bounds[-1] * stride, _PADDING, np.int32)
@@ -103,19 +115,21 @@ class AttentionModel:
     def log_probabilities(self, texts: Ragged) -> np.ndarray:
         """The natural log probability of each text, its end included."""
         inputs, targets, rows = self.windows(texts)
-        batches = self._batches(rows.values)
+        batches = _batches(rows.values, _WINDOWS_PER_PASS)
         scores = [Forward(self, inputs[each], targets[each]).per_window() for each in batches]
         return rows.totals(np.concatenate(scores))
 
     def train(self, texts: Ragged, random: np.random.Generator) -> None:
         """Take AdaGrad steps through all windows of `texts`, in random order."""
         inputs, targets, rows = self.windows(texts)
-        for batch in self._batches(random.permutation(rows.values)):
+        for batch in _batches(random.permutation(rows.values), self.sizes.windows_per_batch):
             gradients = Forward(self, inputs[batch], targets[batch]).gradients()
             for name, (touched, gradient) in gradients.items():
-                squares = add_rows(self._squares[name], touched, gradient**2)
-                step = self.sizes.learning_rate * gradient / np.sqrt(squares + 1)
-                add_rows(self.weights[name], touched, step)
+                scale = np.square(gradient)
+                np.add(add_rows(self._squares[name], touched, scale), 1, out=scale)
+                gradient *= self.sizes.learning_rate
+                gradient /= np.sqrt(scale, out=scale)
+                add_rows(self.weights[name], touched, gradient)
 
     def reach(self) -> np.ndarray:
         """Per query and key position, the factor of the distance bias; 0 unless the key is earlier.
@@ -128,9 +142,6 @@ class AttentionModel:
         """Sum values, given per query and key position, by the distance between the two."""
         return np.bincount(self._distances.ravel(), values.ravel())
 
-    def _batches(self, rows: np.ndarray) -> list[np.ndarray]:
-        return np.split(rows, range(0, len(rows), self.sizes.windows_per_batch)[1:])
-
 
 class Forward:
     """One pass over a batch of windows, whose gradients can then be taken once."""
@@ -144,7 +155,7 @@ class Forward:
         queries = self._own @ (self._query * LOG2_E)
         self._odds, sums = odds_of(queries, self._keys, model.reach())
         self._scale = 1 / sums
-        self._attended = self._odds @ self._context
+        self._attended = np.matmul(self._odds, self._context, out=queries)
         self._attended *= self._scale
 
         states = self._attended @ weights["output"]
@@ -158,13 +169,13 @@ class Forward:
         """The summed log probability of each window's targets."""
         return self._softmax.log_probabilities(self._model.sizes.stride)
 
-    def gradients(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    def gradients(self) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
         """Per weight array, the rows that this batch touches and the log likelihood's gradient."""
         weights, sizes = self._model.weights, self._model.sizes
         by_states, nodes, by_nodes = self._softmax.gradients()
         by_states[:, 0] = 0
         by_states = by_states.reshape(self._own.shape)
-        dense = {"output": (self._attended.mT @ by_states).sum(axis=0)}
+        dense = {"output": stack_sum(self._attended.mT @ by_states)}
 
         # Arrays that are no longer needed take the next results, which keeps them in the cache.
         by_total = by_states @ weights["output"].T.copy()
@@ -173,11 +184,11 @@ class Forward:
         by_scores = by_total @ self._keys
         by_scores -= row_sums(spare)
         by_scores *= self._odds
-        dense["distance"] = self._model.per_distance(by_scores.sum(axis=0))
+        dense["distance"] = self._model.per_distance(stack_sum(by_scores))
         by_context = np.matmul(self._odds.mT, by_total, out=self._keys.reshape(self._context.shape))
 
         by_queries = np.matmul(by_scores, self._context, out=by_total)
-        dense["query"] = (self._own.mT @ by_queries).sum(axis=0) / sizes.width
+        dense["query"] = stack_sum(self._own.mT @ by_queries) / sizes.width
         by_states += np.matmul(by_queries, self._query.T.copy(), out=spare)
         by_context[:, -sizes.stride :] += by_states
         queries = np.matmul(self._own, self._query, out=spare)
@@ -185,14 +196,17 @@ class Forward:
         return {
             "embedding": _sum_by_token(self._inputs.ravel(), by_context.reshape(-1, sizes.width)),
             "nodes": (nodes, by_nodes),
-            **{name: (np.arange(len(values)), values) for name, values in dense.items()},
+            **{name: (ALL_ROWS, values) for name, values in dense.items()},
         }
 
 
+def _batches(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(rows, range(size, len(rows), size))
+
+
 def _sum_by_token(tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens, and the sum of the rows of each."""
-    order = np.argsort(tokens.astype(np.min_scalar_type(tokens.max())), kind="stable")
-    tokens = tokens.take(order)
+    tokens, order = sorted_with_order(tokens, int(tokens.max()))
     starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
     # Summing goes column by column, and as complex numbers there are half as many.
     paired = rows.take(order, axis=0).view(np.result_type(rows, 1j))

@@ -86,7 +86,7 @@ def _train_copy(
     """Report how a copy of the model changed, weighted by its tokens, and then their number."""
     copy, random, tokens = model.copy(), np.random.default_rng(seed), 0
     for piece in pieces:
-        ids = _unpack(piece["subwords"], len(model.tree.paths) - 1)
+        ids = _unpack(piece["subwords"], model.tree.size - 1)
         copy.train(ids, random)
         tokens += len(ids.values) + len(ids)
     changed = np.flatnonzero(copy.state != model.state)
@@ -95,6 +95,6 @@ def _train_copy(
 
 
 def _score(model: AttentionModel, subwords: pa.Array) -> tuple:
-    ids = _unpack(subwords, len(model.tree.paths) - 1)
+    ids = _unpack(subwords, model.tree.size - 1)
     scores = model.log_probabilities(ids)
     return scores / math.log(10), ids.sizes + 1, np.exp(-scores / (ids.sizes + 1))

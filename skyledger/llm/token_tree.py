@@ -6,156 +6,134 @@ probability is the product of the branch probabilities on its path, so all token
 
 import heapq
 import math
+from itertools import pairwise
 
 import numpy as np
 
+from skyledger.llm.kernels import LOG2_E, add_rows, odds_of, row_sums, sorted_with_order, stack_sum
 from skyledger.llm.ragged import Ragged, bounds_of, ranges
 
-LOG2_E = math.log2(math.e)
-
-_UNUSED_BRANCH = -40.0
-_SAFE_SUMS = (2.0**-60, 2.0**100)
+_UNUSED_SHARE = math.exp(-40)
 _ROWS_PER_TILE = 32
 
 
-def odds_of(
-    left: np.ndarray, right: np.ndarray, factors: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of a base-2 softmax of `left @ right`, times `factors`, and each row's sum.
-
-    Subtracting each row's maximum first is slow, so it is done only if the sums show the need.
-    """
-    odds = left @ right
-    with np.errstate(over="ignore", invalid="ignore"):
-        np.exp2(odds, out=odds)
-        if factors is not None:
-            odds *= factors
-        sums = row_sums(odds)
-    if _SAFE_SUMS[0] < sums.min(initial=1) and sums.max(initial=1) < _SAFE_SUMS[1]:
-        return odds, sums
-    with np.errstate(divide="ignore"):
-        scores = left @ right + (0 if factors is None else np.log2(factors))
-    odds = np.exp2(scores - scores.max(axis=-1, keepdims=True))
-    return odds, row_sums(odds)
-
-
-def row_sums(array: np.ndarray) -> np.ndarray:
-    """`array.sum(-1, keepdims=True)`, which for short rows is far faster as a product."""
-    ones = np.ones(array.shape[-1], array.dtype)
-    return (array.reshape(-1, len(ones)) @ ones).reshape(*array.shape[:-1], 1)
-
-
-def add_rows(array: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """`array[rows] += values`, only faster. Returns the sums."""
-    sums = array.take(rows, axis=0)
-    sums += values
-    _whole_rows(array).put(rows, _whole_rows(sums))
-    return sums
-
-
-def _whole_rows(array: np.ndarray) -> np.ndarray:
-    """A view in which each row is one item of raw bytes, which NumPy moves in a single step."""
-    return array.reshape(-1).view(f"V{math.prod(array.shape[1:]) * array.itemsize}")
-
-
 class TokenTree:
     """A tree in which tokens with high `counts` lie near the root.
 
-    `paths` lists each token's steps, a step being `node * branching + branch`. `log_priors` holds,
-    per node and branch, the log probability that the counts alone give.
+    `leaves` numbers the tokens from left to right, and has a last entry for the padding -1. The
+    tree is canonical: leaves never get deeper towards the right, so those that reach a depth are
+    the first ones. `levels` holds their steps at each depth, the root's last, a step being
+    `node * branching + branch`. `log_priors` holds, per node and branch, the log probability that
+    the counts alone give.
     """
 
     def __init__(self, counts: np.ndarray, branching: int):
-        self.branching = branching
-        waiting = [(count, token) for token, count in enumerate(counts.tolist())]
-        heapq.heapify(waiting)
-        step_to, priors = {}, []
+        self.size, self.branching = len(counts), branching
+        rare_first = np.argsort(counts, kind="stable")
+        self.leaves = np.append(np.argsort(rare_first), self.size).astype(np.int32)
         # Only the first, deepest node may have unused branches.
-        taken = (len(waiting) - 2) % (branching - 1) + 2
-        while len(waiting) > 1:
-            weights, children = zip(*(heapq.heappop(waiting) for _ in range(taken)))
-            node = len(priors)
-            step_to |= {child: node * branching + branch for branch, child in enumerate(children)}
-            unused = [_UNUSED_BRANCH] * (branching - taken)
-            priors.append([*np.log(np.divide(weights, sum(weights))), *unused])
-            heapq.heappush(waiting, (sum(weights), len(counts) + node))
-            taken = branching
-        paths = {waiting[0][1]: []}
-        for child, step in reversed(step_to.items()):
-            paths[child] = [*paths[len(counts) + step // branching], step]
-        self.paths = Ragged.from_rows([paths[token] for token in range(len(counts))])
-        self.log_priors = np.array(priors, np.float32)
-        self.root = len(priors) - 1
-        # The same as a table padded with -1, whose extra last row serves the target -1.
-        table = np.full((len(counts) + 1, self.paths.sizes.max() + 1), -1, np.int32)
-        table[self.paths.owners, ranges(0, self.paths.sizes)] = self.paths.values
-        self.first_branches, self.later_steps = table[:, 0] % branching, table[:, 1:].copy()
+        unused = (1 - self.size) % (branching - 1)
+        weights = np.append(np.zeros(unused), counts[rare_first])
+        below, places = np.zeros(0), np.zeros(0, np.int64)
+        self.levels, shares = [places], []
+        for ending in reversed(_leaves_per_depth(weights, branching)):
+            branches = np.append(below, weights[len(places) :][:ending]).reshape(-1, branching)
+            places = np.append(places // branching, len(below) + np.arange(ending))
+            below = branches.sum(axis=1)
+            self.levels.append(len(shares) * branching + places[unused:])
+            shares.extend(branches / below[:, None])
+        shares[0][:unused] = _UNUSED_SHARE
+        self.log_priors = np.log(shares).astype(np.float32)
+        self.root = len(shares) - 1
+        self.first_branches = self.levels[-1].take(self.leaves, mode="clip") % branching
+
+
+def _leaves_per_depth(weights: np.ndarray, branching: int) -> np.ndarray:
+    """How many leaves the Huffman tree of some ascending weights has at depth 1, 2 and so on."""
+    waiting, nodes = [(weight, leaf) for leaf, weight in enumerate(weights.tolist())], {}
+    while len(waiting) > 1:
+        parts, children = zip(*(heapq.heappop(waiting) for _ in range(branching)))
+        node = len(weights) + len(nodes)
+        nodes[node] = list(children)
+        heapq.heappush(waiting, (sum(parts), node))
+    depths = np.zeros(len(weights) + len(nodes), np.int64)
+    for node, children in reversed(nodes.items()):
+        depths[children] = depths[node] + 1
+    return np.bincount(depths[: len(weights)])[1:]
 
 
 class TreeSoftmax:
     """The probability of each target, given its row of `states` and a matrix per node.
 
-    The target -1 is padding. All rows pass the root together. Their later steps are sorted by node
-    and padded to tiles of equal size, so that one batched product serves all other nodes.
+    The target -1 is padding. All rows pass the root together. Sorting them by leaf puts their later
+    steps in order of node. These are padded to tiles of equal size, so that one batched product
+    serves all other nodes.
     """
 
     def __init__(
         self, tree: TokenTree, matrices: np.ndarray, states: np.ndarray, targets: np.ndarray
     ):
-        self._tree, self._matrices = tree, matrices
-        self._padding = np.flatnonzero(targets < 0)
+        self._tree, self._root = tree, matrices[tree.root]
         in_tiles = states.reshape(-1, math.gcd(len(states), 4 * _ROWS_PER_TILE), states.shape[1])
-        chosen = np.arange(len(states)) * tree.branching + tree.first_branches.take(targets)
-        self._first = _Choices(in_tiles, matrices[tree.root] * LOG2_E, slice(None), chosen)
-
-        table = tree.later_steps.take(targets, axis=0)
-        cells = np.flatnonzero(table >= 0)
-        steps, self._owners = table.take(cells), cells // table.shape[1]
+        chosen = tree.first_branches.take(targets)
+        chosen += np.arange(0, len(states) * tree.branching, tree.branching)
+        self._first = _Choices(in_tiles, self._root * LOG2_E, slice(None), chosen)
+
+        leaves, order = sorted_with_order(tree.leaves.take(targets), tree.size)
+        *self._reaching, scored = leaves.searchsorted(list(map(len, tree.levels))).tolist()
+        self._deep, self._padding = order[: self._reaching[-1]], order[scored:]
+        steps = np.concatenate(
+            [level.take(leaves[:count]) for level, count in zip(tree.levels, self._reaching)]
+        )
         nodes = steps // tree.branching
-        visits = np.bincount(nodes)
-        self._nodes = np.flatnonzero(visits)
-        self._tiles = -(-visits[self._nodes] // _ROWS_PER_TILE)
+        is_edge = np.ones(len(nodes) + 1, bool)
+        is_edge[1:-1] = nodes[1:] != nodes[:-1]
+        visits = Ragged(nodes, np.flatnonzero(is_edge))
+        self._nodes = nodes.take(visits.bounds[:-1])
+        self._tiles = -(-visits.sizes // _ROWS_PER_TILE)
         starts = bounds_of(self._tiles) * _ROWS_PER_TILE
-        by_node = np.argsort(nodes.astype(np.min_scalar_type(len(matrices))), kind="stable")
-        self._slots = np.empty(len(nodes), np.int64)
-        self._slots[by_node] = ranges(starts[:-1], visits[self._nodes])
+        self._slots = ranges(starts[:-1], visits.sizes)
         self._sources = np.full(starts[-1], -1)
-        self._sources[self._slots] = self._owners
+        self._sources[self._slots] = np.concatenate([order[:count] for count in self._reaching])
+        self._matrices = matrices.take(self._nodes, axis=0)
         self._later = _Choices(
             states.take(self._sources.reshape(-1, _ROWS_PER_TILE), axis=0),
-            np.repeat(matrices[self._nodes] * LOG2_E, self._tiles, axis=0),
+            (self._matrices * LOG2_E).repeat(self._tiles, axis=0),
             self._slots,
             (self._slots - nodes) * tree.branching + steps,
         )
 
     def log_probabilities(self, rows: int) -> np.ndarray:
         """The sum over each `rows` consecutive targets."""
-        first = self._first.log_probabilities()
-        first[self._padding] = 0
-        later = self._later.log_probabilities()
-        groups = Ragged(later, self._owners.searchsorted(np.arange(0, len(first) + 1, rows)))
-        return row_sums(first.reshape(-1, rows)).ravel() + groups.totals(later)
+        terms, later = self._first.log_probabilities(), self._later.log_probabilities()
+        terms[self._padding] = 0
+        terms[self._deep] += self._summed_over_depths(later)
+        return row_sums(terms.reshape(-1, rows)).ravel()
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the summed log probabilities: by the states; and the nodes, with those by theirs."""
-        transposed = self._matrices[self._tree.root].T.copy()
-        by_states, by_root = self._first.gradients(transposed, self._padding)
-        transposed = np.repeat(self._matrices[self._nodes].mT, self._tiles, axis=0)
-        by_inputs, by_tiles = self._later.gradients(transposed, np.flatnonzero(self._sources < 0))
-        # A row's steps are added one depth at a time, so that no row occurs twice in a sum.
-        owners, slots = self._owners, self._slots
-        while len(owners):
-            is_first = np.append(True, owners[1:] != owners[:-1])
-            first, rest = np.flatnonzero(is_first), np.flatnonzero(~is_first)
-            add_rows(by_states, owners.take(first), by_inputs.take(slots.take(first), axis=0))
-            owners, slots = owners.take(rest), slots.take(rest)
-
-        tiles = bounds_of(self._tiles)
-        by_matrices = np.concatenate([by_tiles[tiles[:-1]], [by_root.sum(axis=0)]])
-        for node in np.flatnonzero(self._tiles > 1):
-            by_tiles[tiles[node] : tiles[node + 1]].sum(axis=0, out=by_matrices[node])
+        by_states, by_root = self._first.gradients(self._root.T.copy(), self._padding)
+        backwards = self._matrices.mT.repeat(self._tiles, axis=0)
+        by_inputs, by_tiles = self._later.gradients(backwards, np.flatnonzero(self._sources < 0))
+        by_deep = self._summed_over_depths(by_inputs.take(self._slots, axis=0))
+        add_rows(by_states, self._deep, by_deep)
+
+        # Most nodes have one tile. The others' are summed by a product with a table of 0 and 1.
+        by_matrices = np.empty((len(self._nodes) + 1, *self._root.shape), by_tiles.dtype)
+        by_tiles.take(bounds_of(self._tiles)[:-1], 0, by_matrices[:-1], "clip")
+        busy, cells = np.flatnonzero(self._tiles > 1), self._root.size
+        owns = (self._nodes.repeat(self._tiles) == self._nodes[busy, None]).astype(by_tiles.dtype)
+        by_matrices.reshape(-1, cells)[busy] = owns @ by_tiles.reshape(-1, cells)
+        by_matrices[-1] = stack_sum(by_root)
         return by_states, np.append(self._nodes, self._tree.root), by_matrices
 
+    def _summed_over_depths(self, values: np.ndarray) -> np.ndarray:
+        """From a value per later step, one per row that has such steps. Overwrites `values`."""
+        *deeper, total = (values[start:end] for start, end in pairwise(bounds_of(self._reaching)))
+        for part in deeper:
+            total[: len(part)] += part
+        return total
+
 
 class _Choices:
     """A base-2 softmax over each row of `inputs @ matrices`, and the cells `chosen` in `rows`."""
@@ -172,14 +150,14 @@ class _Choices:
         shares = self._odds.take(self._chosen) / self._chosen_sums
         return np.log(shares + np.finfo(shares.dtype).tiny)
 
-    def gradients(self, transposed: np.ndarray, padding: np.ndarray) -> tuple[np.ndarray, ...]:
-        """By each row of inputs and by each tile's matrix, given `transposed` and in base e.
+    def gradients(self, backwards: np.ndarray, padding: np.ndarray) -> tuple[np.ndarray, ...]:
+        """By each row of inputs and by each tile's matrix; this uses the odds up.
 
-        This uses the odds up, so nothing can be asked afterwards.
+        `backwards` holds the matrices transposed and in base e.
         """
         by_scores, scale = self._odds, -1 / self._sums
         scale.put(padding, 0)
-        by_scores.put(self._chosen, by_scores.take(self._chosen) - self._chosen_sums)
+        np.subtract.at(by_scores.reshape(-1), self._chosen, self._chosen_sums)
         by_scores *= scale
-        by_inputs = (by_scores @ transposed).reshape(-1, self._inputs.shape[2])
+        by_inputs = (by_scores @ backwards).reshape(-1, self._inputs.shape[2])
         return by_inputs, self._inputs.mT @ by_scores

@@ -8,7 +8,9 @@ import pytest
 
 from skyledger.llm import bpe, lm_scoring, unigram
 from skyledger.llm.attention import Architecture, AttentionModel, Forward
+from skyledger.llm.kernels import sorted_with_order
 from skyledger.llm.ragged import Ragged
+from skyledger.llm.token_tree import TokenTree
 from skyledger.session import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes
 
@@ -25,6 +27,11 @@ def model():
     return model
 
 
+def paths_of(tree):
+    leaves = tree.leaves[: tree.size]
+    return [[steps[leaf] for steps in tree.levels if leaf < len(steps)] for leaf in leaves]
+
+
 def next_token_probabilities(model, context):
     """The model's definition, for one position and without masks, windows or tiles."""
     weights = model.weights
@@ -34,7 +41,35 @@ def next_token_probabilities(model, context):
     state = own + (odds / odds.sum()) @ earlier @ weights["output"]
     branches = np.exp(np.append(1, state[1:]) @ weights["nodes"])
     branches /= branches.sum(axis=1, keepdims=True)
-    return np.array([branches.take(path).prod() for path in model.tree.paths])
+    return np.array([branches.take(path).prod() for path in paths_of(model.tree)])
+
+
+def test_frequent_tokens_get_the_short_paths_of_a_huffman_code():
+    tree = TokenTree(np.array([45.0, 13, 12, 16, 9, 5]), branching=2)
+    assert list(map(len, paths_of(tree))) == [1, 3, 3, 3, 4, 4]
+
+
+@pytest.mark.parametrize("size, branching", [(2, 16), (16, 16), (17, 16), (12, 3), (500, 4)])
+def test_the_priors_along_a_path_multiply_to_the_share_of_its_token(size, branching):
+    counts = np.random.default_rng(size).integers(1, 9, size) ** 4.0
+    tree = TokenTree(counts, branching)
+    shares = np.exp([tree.log_priors.take(path).sum() for path in paths_of(tree)])
+    assert shares == pytest.approx(counts / counts.sum(), rel=1e-5)
+
+
+def test_a_vocabulary_that_fits_in_the_root_is_learned_too():
+    model = AttentionModel.from_counts(np.ones(3), TINY, seed=0)
+    texts = Ragged.from_rows([[0, 1] * 200])
+    untrained = model.log_probabilities(texts)
+    model.train(texts, np.random.default_rng(0))
+    assert untrained / 4 < model.log_probabilities(texts) < 0
+
+
+@pytest.mark.parametrize("limit, size", [(0, 1), (1, 127), (65_535, 65_535), (10**6, 9000)])
+def test_sorting_with_packed_positions_equals_a_stable_argsort(limit, size):
+    keys = np.append(np.random.default_rng(0).integers(0, limit + 1, size - 1), limit)
+    ordered, order = sorted_with_order(keys, limit)
+    assert (order == np.argsort(keys, kind="stable")).all() and (ordered == keys[order]).all()
 
 
 def test_windows_score_each_token_once_from_earlier_tokens_only(model):
