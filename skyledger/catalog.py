@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("sources", "warehouse", "plans", "quality", "analytics", "learning", "streaming")
+_PACKAGES = "sources warehouse plans upkeep quality analytics learning streaming".split()
 
 
 def all_jobs() -> dict[str, Job]:

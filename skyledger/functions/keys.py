@@ -6,10 +6,13 @@ typed functions below, which take column names and fix the spelling of numbers,
 A key is never null.
 """
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NULL_TEXT = "_null_"
+KEY_OF_NULL = hashlib.md5(NULL_TEXT.encode(), usedforsecurity=False).hexdigest()
 
 
 def observation_key(latitude: str, longitude: str, instant: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions import utc
 from skyledger.plans.holes import find_holes, hours_before
 from skyledger.plans.window import high_water_mark, resolve_window
-from skyledger.schemas import OBSERVATION_KEY, STAGING
+from skyledger.schemas import OBSERVATION_KEY
 from skyledger.session import materialize, small_frame
 from skyledger.sources import wide
 from skyledger.sources.provider import LoadWindow, Source
@@ -119,12 +119,13 @@ def fetch(
     holes: DataFrame | None = None,
 ) -> DataFrame:
     """Staging rows for the warehouse's active locations and parameters, all loaded `now`."""
-    codes = codes_to_fetch(warehouse.data_parameters.read())
+    codes = codes_to_fetch(warehouse.data_parameters.read(), warehouse.measures)
     if not codes:
         log.warning("Nothing to fetch: no data parameter for a staging column is active")
-        return small_frame(warehouse.spark, [], STAGING)
+        return small_frame(warehouse.spark, [], warehouse.staging.schema)
     coordinates = places(active(warehouse.location_parameters.read()))
-    return wide.staging_rows(source.batch(coordinates, codes, window, holes), now)
+    batch = source.batch(coordinates, codes, window, holes)
+    return wide.staging_rows(batch, now, warehouse.measures)
 
 
 def load_staging(warehouse: Warehouse, source: Source, window: LoadWindow, now: datetime) -> int:

@@ -11,17 +11,21 @@ from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.readings import places
 
 
+def edit_locations(warehouse: Warehouse, edits: DataFrame) -> None:
+    """Apply edits to the stored list and rebuild its dimension."""
+    listed = warehouse.location_parameters
+    listed.replace(apply_location_edits(listed.read(), edits))
+    warehouse.locations.replace(models.location_rows(listed.read()))
+
+
 def refresh_locations(warehouse: Warehouse, edits: DataFrame, observed: DataFrame) -> DataFrame:
     """Apply edits to the stored list, rebuild its dimension and return the `location_changes`.
 
     Facts are never deleted; those at a coordinate that left the list lose their dimension row.
     """
-    listed = warehouse.location_parameters
-    old = listed.read()
-    listed.replace(apply_location_edits(old, edits))
-    new = listed.read()
-    warehouse.locations.replace(models.location_rows(new))
-    return location_changes(old, new, observed)
+    old = warehouse.location_parameters.read()
+    edit_locations(warehouse, edits)
+    return location_changes(old, warehouse.location_parameters.read(), observed)
 
 
 def location_changes(old: DataFrame, new: DataFrame, observed: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """A dry run of the flow."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.plans.window import as_trigger, decide_windows
+from skyledger.schemas import MEASURES, Measure
 from skyledger.sources.settings import codes_to_fetch, window_settings
 from skyledger.warehouse.readings import active, places
 
@@ -17,6 +19,7 @@ def preview_run(
     configuration_parameters: DataFrame,
     location_parameters: DataFrame,
     data_parameters: DataFrame,
+    measures: Sequence[Measure] = MEASURES,
 ) -> DataFrame:
     """One row that tells what a run started `now` would recover and ask the source for.
 
@@ -34,7 +37,7 @@ def preview_run(
     )
     trigger = as_trigger(state, window_settings(configuration_parameters), now)
     coordinates = places(active(location_parameters)).agg(F.count("*")).scalar()
-    codes = codes_to_fetch(data_parameters)
+    codes = codes_to_fetch(data_parameters, measures)
     return (
         decide_windows(trigger)
         .select(*state.columns, "mode", "outcome", "window_start", "window_end", "hours")

@@ -1,5 +1,7 @@
 """The measures the warehouse tracks and the declared schema of every input and stored table."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,9 +24,9 @@ class Measure:
 
     column: str
     name: str
-    unit: str
-    low: float
-    high: float
+    unit: str | None = None
+    low: float = -math.inf
+    high: float = math.inf
 
     @property
     def unit_column(self) -> str:
@@ -75,40 +77,75 @@ def require_schema(rows: DataFrame, schema: T.StructType) -> None:
         raise SchemaError("; ".join(problems))
 
 
-def _measures_with(suffix: str) -> dict[str, T.DataType]:
+def value_columns(measures: Sequence[Measure]) -> list[str]:
+    """The names under which a source may deliver values."""
+    return [*(m.column for m in measures), SYMBOL]
+
+
+def measures_in(rows: DataFrame) -> list[Measure]:
+    """The standard measures, then each further column of staged or history rows that has a unit."""
+    columns, standard = rows.columns, {name for m in MEASURES for name in (m.column, m.name)}
+    added = [name for name in columns if f"{name}_unit" in columns and name not in standard]
+    return [*MEASURES, *(Measure(name, name) for name in added)]
+
+
+def staging_schema(measures: Sequence[Measure]) -> T.StructType:
+    return declare(
+        lat=DOUBLE,
+        lon=DOUBLE,
+        validdate=INSTANT,
+        **{m.column: DOUBLE for m in measures},
+        **{SYMBOL: BIGINT},
+        **{m.unit_column: TEXT for m in measures},
+        load_timestamp=WALL_CLOCK,
+    )
+
+
+def history_schema(measures: Sequence[Measure]) -> T.StructType:
+    return declare(
+        weather_data_id=TEXT,
+        latitude=DOUBLE,
+        longitude=DOUBLE,
+        validdate=INSTANT,
+        weather_condition_id=BIGINT,
+        **_each_with(measures, "_unit"),
+        load_timestamp=WALL_CLOCK,
+    )
+
+
+def fact_schema(measures: Sequence[Measure]) -> T.StructType:
+    return declare(
+        weather_data_id=TEXT,
+        date_id=TEXT,
+        location_id=TEXT,
+        weather_condition_id=TEXT,
+        **_each_with(measures, "_unit_id"),
+        load_timestamp=WALL_CLOCK,
+    )
+
+
+def flat_schema(measures: Sequence[Measure]) -> T.StructType:
+    return declare(
+        latitude=DOUBLE,
+        longitude=DOUBLE,
+        validdate=INSTANT,
+        **dict(year=INT, month=INT, day=INT, day_of_week=TEXT),
+        **dict(city=TEXT, country=TEXT, condition_description=TEXT, time_of_day=TEXT),
+        **_each_with(measures, "_unit_name"),
+        load_timestamp=WALL_CLOCK,
+    )
+
+
+def _each_with(measures: Sequence[Measure], suffix: str) -> dict[str, T.DataType]:
     columns = {}
-    for measure in MEASURES:
+    for measure in measures:
         columns[measure.name] = DOUBLE
         columns[measure.name + suffix] = TEXT
     return columns
 
 
-STAGING = declare(
-    lat=DOUBLE,
-    lon=DOUBLE,
-    validdate=INSTANT,
-    **{m.column: DOUBLE for m in MEASURES},
-    **{SYMBOL: BIGINT},
-    **dict.fromkeys(UNIT_COLUMNS, TEXT),
-    load_timestamp=WALL_CLOCK,
-)
-HISTORY = declare(
-    weather_data_id=TEXT,
-    latitude=DOUBLE,
-    longitude=DOUBLE,
-    validdate=INSTANT,
-    weather_condition_id=BIGINT,
-    **_measures_with("_unit"),
-    load_timestamp=WALL_CLOCK,
-)
-FACTS = declare(
-    weather_data_id=TEXT,
-    date_id=TEXT,
-    location_id=TEXT,
-    weather_condition_id=TEXT,
-    **_measures_with("_unit_id"),
-    load_timestamp=WALL_CLOCK,
-)
+STAGING = staging_schema(MEASURES)
+HISTORY = history_schema(MEASURES)
 DATES = declare(date_id=TEXT, date=INSTANT, year=INT, month=INT, day=INT, day_of_week=TEXT)
 LOCATIONS = declare(location_id=TEXT, latitude=DOUBLE, longitude=DOUBLE, city=TEXT, country=TEXT)
 UNITS = declare(unit_id=TEXT, unit=TEXT, unit_description=TEXT)

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from skyledger.schemas import BIGINT, INT, STAGING, TEXT, WALL_CLOCK, declare
+from skyledger.operators.merge import latest_per_key
+from skyledger.schemas import BIGINT, INT, OBSERVATION_KEY, TEXT, WALL_CLOCK, declare
 from skyledger.session import concurrently, materialize
 from skyledger.sources.landed_csv import parse_files
 from skyledger.sources.landed_json import parse_records
@@ -40,11 +41,18 @@ def rejected_records(warehouse: Warehouse) -> Table:
 
 
 def ingest_files(warehouse: Warehouse, files: DataFrame) -> Ingested:
-    return _ingest(warehouse, parse_files(files), rejected_lines(warehouse))
+    return _ingest(warehouse, parse_files(files, warehouse.measures), rejected_lines(warehouse))
 
 
 def ingest_records(warehouse: Warehouse, records: DataFrame) -> Ingested:
-    return _ingest(warehouse, parse_records(records), rejected_records(warehouse))
+    parsed = parse_records(records, warehouse.measures)
+    return _ingest(warehouse, parsed, rejected_records(warehouse))
+
+
+def ingest_latest_records(warehouse: Warehouse, records: DataFrame) -> Ingested:
+    """Stage only the last good message of each observation, by arrival and then by `record_id`."""
+    parsed = parse_records(records, warehouse.measures)
+    return _ingest(warehouse, parsed, rejected_records(warehouse), "load_timestamp", "record_id")
 
 
 def split_parsed(parsed: DataFrame, rejects: Table) -> tuple[DataFrame, DataFrame]:
@@ -53,11 +61,13 @@ def split_parsed(parsed: DataFrame, rejects: Table) -> tuple[DataFrame, DataFram
     return accepted, parsed.where("reason is not null").select(rejects.schema.names)
 
 
-def _ingest(warehouse: Warehouse, parsed: DataFrame, rejects: Table) -> Ingested:
+def _ingest(warehouse: Warehouse, parsed: DataFrame, rejects: Table, *latest_by: str) -> Ingested:
     accepted, refused = split_parsed(materialize(parsed), rejects)
+    if latest_by:
+        accepted = latest_per_key(accepted, OBSERVATION_KEY, *latest_by)
     appended, rejected, _ = concurrently(
         warehouse.spark,
-        lambda: warehouse.staging.append(accepted.select(STAGING.names)),
+        lambda: warehouse.staging.append(accepted.select(warehouse.staging.schema.names)),
         refused.count,
         lambda: rejects.upsert(refused),
     )

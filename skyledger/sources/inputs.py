@@ -32,7 +32,7 @@ class Inputs:
         if self._warehouse:
             stored = {**self._warehouse.lists, "weather_pending": self._warehouse.staging}
             if name in stored:
-                return stored[name].read()
+                return stored[name].read().select(INPUTS[name].names)
             if name == "weather_raw":
                 return as_staged(self._warehouse.history.read())
         return read_table(self.spark, name, f"{self.folder}/{name}.parquet")

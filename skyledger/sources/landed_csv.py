@@ -5,12 +5,14 @@ columns differ from file to file. Files are therefore rows (`file_id`, `file_nam
 `csv_text`), and every line is read against the header of its own file.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.operators.salting import salted_lookup
-from skyledger.schemas import STAGING
+from skyledger.schemas import MEASURES, Measure, staging_schema
 from skyledger.session import materialize, spread
 from skyledger.sources import wide
 
@@ -36,7 +38,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
     """One row per non-blank data line, or per file if its header is refused.
 
     Accepted lines have `file_id`, `line_no` and the staging columns. The others have a `reason`
@@ -45,12 +47,13 @@ def parse_files(files: DataFrame) -> DataFrame:
     ragged = F.array_size("cells") != F.size("header")
     cells = F.transform(F.split("line", ","), lambda cell: F.when(cell != "", cell))
     lines = (
-        _numbered_lines(_with_header(files))
+        _numbered_lines(_with_header(files, measures))
         .withColumn("cells", F.when(F.col("status") == "ok", cells))
         .withColumn("status", F.when(ragged, "wrong_cell_count").otherwise(F.col("status")))
     )
-    parsed = wide.with_staging_columns(lines, _NOTATION, "line")
-    return parsed.selectExpr("file_id", "line_no", *STAGING.names, "reason", "text")
+    parsed = wide.with_staging_columns(lines, measures, _NOTATION, "line")
+    staged = staging_schema(measures).names
+    return parsed.selectExpr("file_id", "line_no", *staged, "reason", "text")
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -83,11 +86,11 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_header(files: DataFrame) -> DataFrame:
+def _with_header(files: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
     text = F.coalesce("csv_text", F.lit(""))
     split = files.withColumn("lines", F.split(text, r"\r?\n"))
     split = split.withColumn("header", F.split(F.col("lines")[0], ","))
-    return wide.with_header_check(split, ignore_case=True).withColumns(
+    return wide.with_header_check(split, measures, ignore_case=True).withColumns(
         {
             "status": F.when(text == "", "empty").otherwise(F.col("status")),
             "culprit": F.when(text != "", F.col("culprit")),

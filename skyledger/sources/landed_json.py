@@ -1,11 +1,13 @@
 """Landed JSON messages: one wide row each, as (`record_id`, `landed_at`, `payload`)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.functions.measures import whole_number
-from skyledger.schemas import STAGING
+from skyledger.schemas import MEASURES, Measure, staging_schema
 from skyledger.session import spread
 from skyledger.sources import wide
 
@@ -22,7 +24,7 @@ _NOTATION = wide.Notation(
 )
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
     """One row per `record_id`, however often it was delivered.
 
     Accepted records have the staging columns. The others have a `reason` and keep their payload
@@ -36,9 +38,10 @@ def parse_records(records: DataFrame) -> DataFrame:
         {"header": F.map_keys("members"), "cells": F.transform(F.map_values("members"), as_text)}
     )
     status = F.when(F.isnull("header"), "not_an_object").otherwise(F.col("status"))
-    checked = wide.with_header_check(objects, ignore_case=False).withColumn("status", status)
-    parsed = wide.with_staging_columns(checked, _NOTATION, "payload")
-    return parsed.selectExpr("record_id", *STAGING.names, "reason", "text")
+    checked = wide.with_header_check(objects, measures, ignore_case=False)
+    checked = checked.withColumn("status", status)
+    parsed = wide.with_staging_columns(checked, measures, _NOTATION, "payload")
+    return parsed.selectExpr("record_id", *staging_schema(measures).names, "reason", "text")
 
 
 def with_members(records: DataFrame, *names: str) -> DataFrame:

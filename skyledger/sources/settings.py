@@ -1,11 +1,12 @@
 """Reading what to load from the configuration lists."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.schemas import VALUE_COLUMNS
+from skyledger.schemas import MEASURES, Measure, value_columns
 from skyledger.warehouse.readings import active
 
 # Names of the settings in the configuration list.
@@ -47,11 +48,11 @@ def parameter_codes(data_parameters: DataFrame) -> list[str]:
     return [code for _, code in sorted(coded.select("id", "parameter_code").collect())]
 
 
-def codes_to_fetch(data_parameters: DataFrame) -> list[str]:
-    """At most eight codes: per value column, that of its greatest-id active parameter."""
+def codes_to_fetch(data_parameters: DataFrame, measures: Sequence[Measure] = MEASURES) -> list[str]:
+    """Per value column, the code of its greatest-id active parameter."""
     winners = (
         _coded(data_parameters)
-        .where(F.col("value_column").isin(*VALUE_COLUMNS))
+        .where(F.col("value_column").isin(value_columns(measures)))
         .groupBy("value_column")
         .agg(F.max_by("parameter_code", "id").alias("code"), F.max("id").alias("id"))
         .where("code is not null")

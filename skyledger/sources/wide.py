@@ -17,12 +17,12 @@ from skyledger.schemas import (
     COORDINATE,
     MEASURES,
     OBSERVATION_KEY,
-    STAGING,
     SYMBOL,
-    UNIT_COLUMNS,
-    VALUE_COLUMNS,
     WALL_CLOCK,
+    Measure,
     SchemaError,
+    staging_schema,
+    value_columns,
 )
 
 
@@ -35,18 +35,20 @@ class Notation:
     instant: Callable[[Column], Column]
 
 
-def staging_rows(batch: DataFrame, loaded_at: datetime) -> DataFrame:
+def staging_rows(
+    batch: DataFrame, loaded_at: datetime, measures: Sequence[Measure] = MEASURES
+) -> DataFrame:
     """Reshape a batch whose headings are its column names, and stamp it with one load time.
 
     Names may be in any case and order. Absent parameters give nulls, as does a symbol that is not
     a whole number. An unknown, doubled or missing heading raises a `SchemaError` that names it.
     """
-    units = _units_by_name(batch.columns)
+    units = _units_by_name(batch.columns, value_columns(measures))
     batch = batch.toDF(*units)
-    columns = {field.name: F.lit(None).cast(field.dataType) for field in STAGING}
+    columns = {field.name: F.lit(None).cast(field.dataType) for field in staging_schema(measures)}
     columns |= {name: F.col(name).cast("double") for name in units}
     columns[SYMBOL] = whole_number(columns[SYMBOL])
-    columns |= {m.unit_column: F.lit(units[m.column]) for m in MEASURES if m.column in units}
+    columns |= {m.unit_column: F.lit(units[m.column]) for m in measures if m.column in units}
     columns["load_timestamp"] = utc.to_wall_clock(utc.literal(loaded_at))
     columns["validdate"] = F.col("validdate")
     if batch.schema["validdate"].dataType == WALL_CLOCK:
@@ -54,7 +56,7 @@ def staging_rows(batch: DataFrame, loaded_at: datetime) -> DataFrame:
     return batch.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def with_header_check(rows: DataFrame, ignore_case: bool) -> DataFrame:
+def with_header_check(rows: DataFrame, measures: Sequence[Measure], ignore_case: bool) -> DataFrame:
     """Check each row's own `header`, an array of headings.
 
     Adds `names` (the headings without units), `status` ('ok' or the first kind of fault found)
@@ -67,7 +69,7 @@ def with_header_check(rows: DataFrame, ignore_case: bool) -> DataFrame:
 
     def is_unknown(heading: Column, index: Column) -> Column:
         bare = F.col("names")[index]
-        known = F.when(heading.contains(":"), bare.isin(*VALUE_COLUMNS))
+        known = F.when(heading.contains(":"), bare.isin(value_columns(measures)))
         return ~known.otherwise(bare.isin(*OBSERVATION_KEY))
 
     def is_repeat(heading: Column, index: Column) -> Column:
@@ -91,7 +93,9 @@ def with_header_check(rows: DataFrame, ignore_case: bool) -> DataFrame:
     )
 
 
-def with_staging_columns(rows: DataFrame, notation: Notation, text: str) -> DataFrame:
+def with_staging_columns(
+    rows: DataFrame, measures: Sequence[Measure], notation: Notation, text: str
+) -> DataFrame:
     """Read the `cells` of rows `with_header_check`; a null cell is a value that was left out.
 
     Adds the staging columns, stamped with `landed_at`. A row that cannot be accepted also gets a
@@ -107,13 +111,13 @@ def with_staging_columns(rows: DataFrame, notation: Notation, text: str) -> Data
     def filled(array: str) -> Column:
         return F.size(F.array_compact(array))
 
-    measures = [m.column for m in MEASURES]
-    numeric = [*COORDINATE, *measures]
+    measured = [m.column for m in measures]
+    numeric = [*COORDINATE, *measured]
     time_text, symbol_text = F.col("other_texts")[0], F.col("other_texts")[1]
     arranged = {
         "number_texts": under(numeric, "cells"),
         "other_texts": under(["validdate", SYMBOL], "cells"),
-        "units": F.transform(under(measures, "header"), lambda h: F.substring_index(h, ":", -1)),
+        "units": F.transform(under(measured, "header"), lambda h: F.substring_index(h, ":", -1)),
     }
     parsed = {
         "numbers": F.transform("number_texts", notation.number),
@@ -122,7 +126,7 @@ def with_staging_columns(rows: DataFrame, notation: Notation, text: str) -> Data
         "load_timestamp": F.col("landed_at"),
     }
     unpacked = {name: F.col("numbers")[index] for index, name in enumerate(numeric)}
-    unpacked |= {name: F.col("units")[index] for index, name in enumerate(UNIT_COLUMNS)}
+    unpacked |= {m.unit_column: F.col("units")[index] for index, m in enumerate(measures)}
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(unpacked["lat"].isNull() | unpacked["lon"].isNull(), "bad_coordinate")
@@ -138,12 +142,12 @@ def with_staging_columns(rows: DataFrame, notation: Notation, text: str) -> Data
     )
 
 
-def _units_by_name(headings: list[str]) -> dict[str, str]:
+def _units_by_name(headings: list[str], known: Sequence[str]) -> dict[str, str]:
     units = {}
     for heading in headings:
         name, colon, unit = heading.partition(":")
         name = name.lower()
-        if ":" in unit or name not in (VALUE_COLUMNS if colon else OBSERVATION_KEY):
+        if ":" in unit or name not in (known if colon else OBSERVATION_KEY):
             raise SchemaError(f"unexpected column {heading}")
         if name in units:
             raise SchemaError(f"repeated column {heading}")

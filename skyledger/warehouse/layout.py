@@ -1,18 +1,28 @@
 """Which tables the warehouse has and in which layer each one lives."""
 
+import re
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.folders import Folder
+from skyledger.functions.keys import KEY_OF_NULL
 from skyledger.session import concurrently, scratch_folder
 from skyledger.warehouse.table import Table
 
 LAYERS = ("config", "staging", "pstaging", "marts")
 
+# Columns that travel beside the measures while rows are parsed, merged, archived or read back.
+_WORKING_COLUMNS = (
+    "archive_run date file_id key line line_no odd_units payload reason record_id stored_at symbol "
+    "text utc_day write"
+).split()
+
 
 class Warehouse:
     """The tables under one root folder.
@@ -30,10 +40,7 @@ class Warehouse:
         self.data_parameters = self._list("config", "data_parameters")
         self.weather_conditions = self._list("staging", "weather_conditions")
 
-        by_observation = {"key": ["weather_data_id"], "dated_by": "validdate"}
-        self.staging = self.table("staging/weather_raw", schemas.STAGING)
-        self.history = self.table("pstaging/weather_raw_p", schemas.HISTORY, **by_observation)
-        self.facts = self.table("marts/f_weather_data", schemas.FACTS, **by_observation)
+        self._open_observations()
         self.dates = self.table("marts/d_date", schemas.DATES, ["date_id"])
         self.locations = self.table("marts/d_location", schemas.LOCATIONS, ["location_id"])
         self.units = self.table("marts/d_unit", schemas.UNITS, ["unit_id"])
@@ -83,5 +90,46 @@ class Warehouse:
         steps = [partial(self.lists[name].replace, rows) for name, rows in lists.items()]
         concurrently(self.spark, *steps)
 
+    def add_measure(self, name: str) -> bool:
+        """Give staging, history and facts a further measure. False if they have it already.
+
+        One small file widens all three at once, and no stored row is rewritten: older rows read as
+        having no value and no unit. A name that is malformed or in use raises a `SchemaError`.
+        Other processes must open the warehouse anew before they write to it again.
+        """
+        if name in (measure.column for measure in self.measures):
+            return False
+        tables = (self.staging.schema, self.history.schema, self.facts.schema)
+        taken = {field.name for schema in tables for field in schema}
+        taken.update(schemas.flat_schema(self.measures).names, _WORKING_COLUMNS)
+        needed = {name + suffix for suffix in ("", "_unit", "_unit_id", "_unit_name")}
+        if needed & taken or not re.fullmatch(r"[a-z][a-z0-9_]*(?<!_unit)", name):
+            raise schemas.SchemaError(f"{name!r} is not a free, lower-case name for a measure")
+        self._added_measures().write_text(f"{len(self.measures):04}-{name}", "")
+        self._open_observations()
+        return True
+
+    def widened(self, staged: DataFrame) -> DataFrame:
+        """Staged rows, with nulls for each added measure that they have no columns for."""
+        for measure in self.measures[len(schemas.MEASURES) :]:
+            if measure.column not in staged.columns:
+                absent = {measure.column: schemas.DOUBLE, measure.unit_column: schemas.TEXT}
+                nulls = {name: F.lit(None).cast(kind) for name, kind in absent.items()}
+                staged = staged.withColumns(nulls)
+        return staged
+
+    def _added_measures(self) -> Folder:
+        return Folder(self.spark, f"{self.root}/config/added_measures")
+
+    def _open_observations(self) -> None:
+        """Set up the three tables whose columns depend on the measures."""
+        added = [entry.partition("-")[2] for entry in self._added_measures().names("[0-9]*")]
+        self.measures = measures = (*schemas.MEASURES, *(schemas.Measure(n, n) for n in added))
+        by_observation = partial(self.table, key=["weather_data_id"], dated_by="validdate")
+        self.staging = self.table("staging/weather_raw", schemas.staging_schema(measures))
+        self.history = by_observation("pstaging/weather_raw_p", schemas.history_schema(measures))
+        facts = by_observation("marts/f_weather_data", schemas.fact_schema(measures))
+        self.facts = replace(facts, defaults={f"{name}_unit_id": KEY_OF_NULL for name in added})
+
     def _list(self, layer: str, name: str) -> Table:
         return self.table(f"{layer}/{name}", schemas.LISTS[name], ["id"])

@@ -1,21 +1,28 @@
 """Upkeep of a running warehouse: finding drift, rebuilding the marts and merging small writes."""
 
 import logging
+import math
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.functions.keys import fingerprint
-from skyledger.schemas import FACTS
-from skyledger.session import concurrently
+from skyledger.operators.merge import sized
+from skyledger.schemas import DATE, INT, declare
+from skyledger.session import concurrently, small_frame
 from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
-from skyledger.warehouse.table import Days
-from skyledger.warehouse.transform import follow_history, replace_list_dimensions
+from skyledger.warehouse.table import DAY, Days, Table
+from skyledger.warehouse.transform import replace_list_dimensions
 
 log = logging.getLogger(__name__)
 
+# About 100 MB of history or facts.
+ROWS_PER_FILE = 2_000_000
+
 
 def fact_drift(warehouse: Warehouse, days: Days | None = None) -> DataFrame:
     """Per UTC day, how the stored facts depart from those that a rebuild from history would give.
@@ -23,7 +30,7 @@ def fact_drift(warehouse: Warehouse, days: Days | None = None) -> DataFrame:
     A fact is `missing`, `stale` (it differs in some column) or `surplus` (it has no history row).
     Facts hold no time of their own, so surplus ones count for the day they are stored under.
     """
-    content = fingerprint(*FACTS.names)
+    content = fingerprint(*warehouse.facts.schema.names)
     rebuilt = models.fact_rows(warehouse.history.read(days), "validdate").select(
         "weather_data_id", utc.date_of("validdate").alias("observed"), content.alias("rebuilt")
     )
@@ -53,22 +60,46 @@ def rebuild_marts(warehouse: Warehouse) -> None:
     )
 
 
-def compact(warehouse: Warehouse) -> Days:
-    """Rewrite the days that routine runs left in several folders, and return them.
+def file_counts(table: Table) -> DataFrame:
+    """Per `DAY`, the `files` of a dated table that hold rows, and its `rows`. Reads no column."""
+    located = table.read_with_day(DAY).select(DAY, F.input_file_name().alias("file"))
+    return located.groupBy(DAY).agg(
+        F.count_distinct("file").alias("files"), F.count("*").alias("rows")
+    )
+
 
-    No row changes. Rows are sorted by time and place, which keeps files small and lets a filter on
-    the time skip most of a day.
+def compact(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> Days:
+    """Rewrite the days of history and facts that have more files than they need, and return them.
+
+    No row changes, and each table switches to its new files at once. A task writes one file, so a
+    large day is shared among many. History is sorted by time and place, which keeps files small
+    and lets a filter on the time skip most of each.
     """
-    history = warehouse.history
-    days = {
-        day
-        for table in (history, warehouse.facts)
-        for day, folders in table.days().items()
-        if folders > 1
+    by_time = ("validdate", "latitude", "longitude")
+    of_history, of_facts = concurrently(
+        warehouse.spark,
+        lambda: _merge_files(warehouse.history, by_time, rows_per_file),
+        lambda: _merge_files(warehouse.facts, ("date_id", "location_id"), rows_per_file),
+    )
+    log.info("Compacted %d days of history and %d of facts", len(of_history), len(of_facts))
+    return of_history | of_facts
+
+
+def _merge_files(table: Table, order: Sequence[str], rows_per_file: int) -> set:
+    wanted = {
+        day: enough
+        for day, files, rows in file_counts(table).collect()
+        if files > (enough := math.ceil(rows / rows_per_file))
     }
-    if days:
-        order = (utc.date_of("validdate"), "validdate", "latitude", "longitude")
-        rows = history.clustered(history.read(days)).sortWithinPartitions(*order)
-        follow_history(warehouse, history.replace(rows, days))
-    log.info("Compacted %d days of history and facts", len(days))
-    return days
+    *firsts, total = accumulate(wanted.values(), initial=0)
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        schema = declare(_day=DATE, _first=INT, _files=INT)
+        plan = small_frame(table.spark, list(zip(wanted, firsts, wanted.values())), schema)
+        file_no = F.col("_first") + F.pmod(F.hash(*table.key), "_files")
+        planned = rows.join(sized(plan, len(wanted)), F.col(DAY).eqNullSafe(F.col("_day")))
+        return planned.repartitionById(total, file_no).sortWithinPartitions(DAY, *order)
+
+    if wanted:
+        table.rearrange(wanted, arrange)
+    return set(wanted)

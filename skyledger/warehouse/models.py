@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import keys, utc
 from skyledger.operators.merge import latest_per_key
-from skyledger.schemas import HISTORY, MEASURES, OBSERVATION_KEY, STAGING, SYMBOL, require_schema
+from skyledger.schemas import (
+    MEASURES,
+    OBSERVATION_KEY,
+    STAGING,
+    SYMBOL,
+    history_schema,
+    measures_in,
+    require_schema,
+    staging_schema,
+)
 from skyledger.warehouse.units import fold_units, unfold_units
 
 _BUSINESS_NAMES = {
@@ -19,18 +28,19 @@ _BUSINESS_NAMES = {
 
 def latest_versions(staged: DataFrame) -> DataFrame:
     """The latest-loaded staged row per coordinate and time, null matching null."""
-    require_schema(staged, STAGING)
+    require_schema(staged, staging_schema(measures_in(staged)))
     return unfold_units(latest_per_key(fold_units(staged), OBSERVATION_KEY, "load_timestamp"))
 
 
 def history_rows(versions: DataFrame) -> DataFrame:
     """Staged rows with their surrogate key and under business names."""
     hashed = versions.withColumn("weather_data_id", keys.observation_key(*OBSERVATION_KEY))
-    return hashed.withColumnsRenamed(_BUSINESS_NAMES).selectExpr(*HISTORY.names)
+    names = history_schema(measures_in(versions)).names
+    return hashed.withColumnsRenamed(_BUSINESS_NAMES).selectExpr(*names)
 
 
 def as_staged(history: DataFrame) -> DataFrame:
-    """History rows under their staging names again, as checks and analyses take them."""
+    """The standard columns of history under their staging names, as checks and analyses need."""
     staging_names = {business: staged for staged, business in _BUSINESS_NAMES.items()}
     return history.withColumnsRenamed(staging_names).selectExpr(*STAGING.names)
 
@@ -38,7 +48,7 @@ def as_staged(history: DataFrame) -> DataFrame:
 def fact_rows(history: DataFrame, *carried: str) -> DataFrame:
     """One fact per history row, after the `carried` history columns. Needs no join or shuffle."""
     measures = []
-    for measure in MEASURES:
+    for measure in measures_in(history):
         unit = f"{measure.name}_unit"
         measures += [measure.name, keys.unit_key(unit, measure.unit).alias(f"{unit}_id")]
     return history.select(

@@ -13,7 +13,7 @@ Readers follow the newest list. A DataFrame keeps showing the version it was rea
 import json
 import logging
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass
 from datetime import date
@@ -34,7 +34,8 @@ log = logging.getLogger(__name__)
 Days = Collection[date | None]
 Audit = Callable[[DataFrame], None]
 
-_DAY = "utc_day"
+DAY = "utc_day"
+
 _FEW_DAYS = 7
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -56,7 +57,7 @@ class _Version:
         """The folders that hold `days` (None: all days)."""
         if days is None:
             return self.folders
-        endings = tuple(f"/{_DAY}={day or _NULL_DAY}" for day in days)
+        endings = tuple(f"/{DAY}={day or _NULL_DAY}" for day in days)
         return [folder for folder in self.folders if folder.endswith(endings)]
 
 
@@ -75,6 +76,8 @@ class Table:
     With `dated_by`, rows are partitioned by the UTC day of that column and a change rewrites only
     the days it touches; a key must then always fall on the same day. Written rows must carry the
     column, but it is stored only if the schema has it.
+
+    Files from before a column was added read as null there, or as its entry in `defaults`.
     """
 
     spark: SparkSession
@@ -82,6 +85,7 @@ class Table:
     schema: StructType
     key: Sequence[str] = ()
     dated_by: str | None = None
+    defaults: Mapping[str, str] | None = None
 
     @property
     def name(self) -> str:
@@ -103,12 +107,24 @@ class Table:
 
     def read_with_day(self, name: str, days: Days | None = None) -> DataFrame:
         """Like `read`, with a column `name` for the day that each row is stored under."""
-        return self._scan(self._current().of(days)).withColumnRenamed(_DAY, name)
+        return self._scan(self._current().of(days)).withColumnRenamed(DAY, name)
 
     def days(self) -> Counter[date | None]:
         """The days for which a dated table holds rows, each with its number of folders."""
-        names = (folder.rpartition("=")[2] for folder in self._current().folders)
-        return Counter(None if name == _NULL_DAY else date.fromisoformat(name) for name in names)
+        return Counter({day: len(folders) for day, folders in self.folders_by_day().items()})
+
+    def folders_by_day(self) -> dict[date | None, list[str]]:
+        """The folders of each day. They are never altered, so equal names mean equal rows."""
+        days = {}
+        for folder in self._current().folders:
+            name = folder.rpartition("=")[2]
+            day = None if name == _NULL_DAY else date.fromisoformat(name)
+            days.setdefault(day, []).append(folder)
+        return days
+
+    def rows_per_day(self, rows: DataFrame) -> dict[date | None, int]:
+        """How many of `rows` fall on each day that they touch."""
+        return dict(rows.groupBy(self._day(rows)).count().collect())
 
     def days_of(self, rows: DataFrame) -> set[date | None] | None:
         """The days that `rows` would touch, or None if the table is not dated."""
@@ -148,6 +164,12 @@ class Table:
         """
         return self._rewrite(self._current(), days, self._conform(rows), audit)
 
+    def rearrange(self, days: Days, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Write `days` again as `arrange` partitions and orders their rows, which carry `DAY`."""
+        current = self._current()
+        rows = arrange(self._scan(current.of(days)))
+        self._rewrite(current, days, rows.select(*self.schema.names, DAY))
+
     @contextmanager
     def emptied_afterwards(self) -> Iterator[None]:
         """Drop the present rows once the block has succeeded. Rows appended meanwhile stay."""
@@ -188,7 +210,7 @@ class Table:
             self._rewrite(current, None, merge.latest_per_key(versions, self.key, *order))
             return None
         with cached(merge.latest_per_key(delta, self.key, *order)) as latest:
-            days = dict(latest.groupBy(self._day(latest)).count().collect())
+            days = self.rows_per_day(latest)
             keys = merge.sized(latest.select(*self.key), sum(days.values()))
             if hit := self._folders_holding(keys, current.of(days)):
                 versions = merge.with_keys(self._rows(hit), keys, self.key).unionByName(latest)
@@ -240,14 +262,14 @@ class Table:
             return merge.without_keys(stored, delta, self.key)
         kept = merge.without_keys(stored, merge.sized(delta, max_rows), self.key)
         is_scattered = max_rows > merge.MAX_BROADCAST_KEYS and self._spans_many(days)
-        return gathered(kept, _DAY) if is_scattered else kept
+        return gathered(kept, DAY) if is_scattered else kept
 
     def _folders_holding(self, keys: DataFrame, folders: Sequence[str]) -> list[str]:
         if not folders:
             return []
         matches = merge.with_keys(self._scan_with_write(folders), keys, keys.columns)
-        found = matches.select("write", _DAY).distinct().collect()
-        return [f"write={write}/{_DAY}={day or _NULL_DAY}" for write, day in found]
+        found = matches.select("write", DAY).distinct().collect()
+        return [f"write={write}/{DAY}={day or _NULL_DAY}" for write, day in found]
 
     def _swap(self, base: _Version, hit: list[str], keys: DataFrame, rows: DataFrame) -> None:
         # Written apart, the rows that stay do not pile up with those that the next change revises.
@@ -258,18 +280,19 @@ class Table:
         return self.dated_by is not None and (days is None or len(days) > _FEW_DAYS)
 
     def _rows(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders).drop(_DAY)
+        return self._scan(folders).drop(DAY)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self._scan_with_write(folders).drop("write")
 
     def _scan_with_write(self, folders: Sequence[str]) -> DataFrame:
-        stored = declare(*self.schema, **{_DAY: DATE}) if self.dated_by else self.schema
+        stored = declare(*self.schema, **{DAY: DATE}) if self.dated_by else self.schema
         if not folders:
             return small_frame(self.spark, [], stored)
         data = f"{self.path}/data"
         reader = self.spark.read.schema(stored).option("basePath", data)
-        return reader.parquet(*(f"{data}/{folder}" for folder in folders))
+        rows = reader.parquet(*(f"{data}/{folder}" for folder in folders))
+        return rows.fillna(dict(self.defaults)) if self.defaults else rows
 
     def _day(self, rows: DataFrame) -> Column:
         if rows.schema[self.dated_by].dataType == INSTANT:
@@ -282,12 +305,12 @@ class Table:
             require_schema(rows, self.schema)
             return rows.selectExpr(*names)
         require_schema(rows if self.dated_by in names else rows.drop(self.dated_by), self.schema)
-        return rows.withColumn(_DAY, self._day(rows)).selectExpr(*names, _DAY)
+        return rows.withColumn(DAY, self._day(rows)).selectExpr(*names, DAY)
 
     def _leaves(self, write: str) -> list[str]:
         if self.dated_by is None:
             return [write]
-        days = Folder(self.spark, f"{self.path}/data/{write}").names(f"{_DAY}=*")
+        days = Folder(self.spark, f"{self.path}/data/{write}").names(f"{DAY}=*")
         return [f"{write}/{day}" for day in days]
 
     def _rewrite(
@@ -320,4 +343,4 @@ class Table:
         return written
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path, partitionBy=_DAY if self.dated_by else None)
+        rows.write.parquet(path, partitionBy=DAY if self.dated_by else None)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.operators import merge
-from skyledger.schemas import OBSERVATION_KEY, STAGING, require_schema
+from skyledger.schemas import OBSERVATION_KEY, require_schema
 from skyledger.session import concurrently, materialize
 from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
@@ -52,7 +52,7 @@ def upsert_history(
     Only the days on which a stored row is revised are rewritten. New hours and late rows are added
     beside what is stored, so a routine run rewrites nothing.
     """
-    history = warehouse.history
+    history, staged = warehouse.history, _checked(warehouse, staged)
     extent = _measure(history, staged)
     if extent.rows == 0:
         return None
@@ -84,6 +84,7 @@ def replace_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
     Returns the facts, each preceded by the coordinate and time that the table does not store.
     """
+    staged = _checked(warehouse, staged)
     versions = materialize(warehouse.facts.clustered(models.latest_versions(staged)))
     facts = models.fact_rows(models.history_rows(versions), "latitude", "longitude", "validdate")
     warehouse.facts.replace(facts.drop("latitude", "longitude"))
@@ -95,7 +96,7 @@ def upsert_facts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
     Returns the `weather_data_id` and `outcome`, 'inserted' or 'updated', of each.
     """
-    facts = warehouse.facts
+    facts, staged = warehouse.facts, _checked(warehouse, staged)
     extent = _measure(facts, staged)
     new = materialize(models.fact_rows(_history_for(facts, staged, extent.days), "validdate"))
     stored = facts.read(extent.days).select("weather_data_id", F.lit("updated").alias("outcome"))
@@ -117,8 +118,13 @@ def replace_list_dimensions(warehouse: Warehouse) -> None:
     )
 
 
+def _checked(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    staged = warehouse.widened(staged)
+    require_schema(staged, warehouse.staging.schema)
+    return staged
+
+
 def _measure(table: Table, staged: DataFrame) -> _Extent:
-    require_schema(staged, STAGING)
     if not table.exists():
         return _Extent()
     by_day = (
