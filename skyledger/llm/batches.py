@@ -3,6 +3,8 @@
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,15 @@ _BATCH_BYTES = 4_000_000
 _CELLS_PER_BLOCK = 1 << 9
 
 
+@dataclass(frozen=True)
+class Annotator:
+    """A function that derives `columns`, given as DDL, from about `piece_size` bytes of texts."""
+
+    compute: Callable[[pa.Array], Sequence]
+    columns: str
+    piece_size: int = PIECE_BYTES
+
+
 def text_of(column: str = "text") -> Column:
     """A column as valid UTF-8 text, empty where it is null."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
@@ -33,12 +44,7 @@ def text_of(column: str = "text") -> Column:
 def pieces(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a piece's last column holds about `size` bytes or items."""
     for batch in filter(len, batches):
-        bulk = batch.columns[-1]
-        measure = pc.list_value_length if pa.types.is_nested(bulk.type) else pc.binary_length
-        ends = np.cumsum(measure(bulk).fill_null(0).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // size)) + 1
-        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
-            yield batch[start:end]
+        yield from _cut(batch, size)
     # Workers outlive their tasks, and an idle one should not hold on to freed memory.
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
@@ -71,6 +77,14 @@ def annotate(
     return rows.withColumn(name, result).withColumns(added).drop(name)
 
 
+def annotate_all(docs: DataFrame, *annotators: Annotator) -> DataFrame:
+    """Add the columns of all `annotators`, reading the texts and sending them to Python once."""
+    schemas = [to_arrow_schema(StructType.fromDDL(each.columns)) for each in annotators]
+    columns = ", ".join(each.columns for each in annotators)
+    size = max(each.piece_size for each in annotators)
+    return annotate(docs, partial(_compute_all, annotators, schemas), columns, piece_size=size)
+
+
 def map_pieces(
     rows: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
@@ -126,6 +140,25 @@ def summed(
     return _leading(total, shape)
 
 
+def _cut(batch: pa.RecordBatch, size: int) -> list[pa.RecordBatch]:
+    bulk = batch.columns[-1]
+    measure = pc.list_value_length if pa.types.is_nested(bulk.type) else pc.binary_length
+    ends = np.cumsum(measure(bulk).fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    return [batch[start:end] for start, end in zip([0, *cuts], [*cuts, len(batch)])]
+
+
+def _compute_all(
+    annotators: Sequence[Annotator], schemas: Sequence[pa.Schema], texts: pa.Array
+) -> list[pa.Array]:
+    columns = []
+    for annotator, schema in zip(annotators, schemas):
+        parts = _cut(pa.record_batch({"text": texts}), annotator.piece_size)
+        results = [_batch(annotator.compute(part["text"]), schema) for part in parts]
+        columns += pa.concat_batches(results).columns
+    return columns
+
+
 def _shared(rows: DataFrame, function: Callable) -> Broadcast:
     """Ready the session to run `function`, and broadcast it."""
     spark = rows.sparkSession

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import bpe, lm_scoring, quality_rules, toxicity, unigram, url_filter, warc
+from skyledger.llm.batches import annotate_all
 from skyledger.llm.decontamination import flag_contaminated
 from skyledger.llm.importance import resample_for_quality
 from skyledger.llm.language import fit_languages, identify_languages
 from skyledger.llm.minhash import MinHash
 from skyledger.llm.near_duplicates import near_duplicate_groups
-from skyledger.llm.rows import ROW_KEY, in_fold, text_hash
+from skyledger.llm.rows import in_fold
 from skyledger.session import materialize, scratch_folder
 
 URL_RULES = (
@@ -78,16 +79,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Score every document by an attention model and by word counts, with a tenth held out."""
     docs = read_table(spark, folder, "documents")
-    docs = docs.select("doc_id", text_hash(), in_fold(0, 10).alias("held_out"), "text")
-    base = unigram.score_with_unigrams(docs, unigram.count_words(docs.where("not held_out")))
+    row, held_out = F.monotonically_increasing_id().alias("row"), in_fold(0, 10)
+    base = unigram.UnigramModel(unigram.count_words(docs.where(~held_out)))
     codec = bpe.BpeCodec(tokenizer or bpe.tokenizer_path())
-    encoded = materialize(lm_scoring.with_subwords(docs, codec).drop("text"), compression="none")
+    texts = docs.select(row, "doc_id", held_out.alias("held_out"), "text")
+    encoded = annotate_all(texts, base.matcher, lm_scoring.encoder(codec)).drop("text")
+    encoded = materialize(encoded, compression="none")
     model = lm_scoring.train_attention(encoded.where("not held_out"), codec.size)
 
-    row = F.struct(*ROW_KEY).alias("row")
     figures = ("n_tokens", "n_known", "train_tokens", "base_score")
-    scored = lm_scoring.score_with_attention(encoded, model).select("*", row)
-    both = scored.join(base.select(row, *figures).dropDuplicates(["row"]), "row")
+    both = lm_scoring.score_with_attention(encoded, model).join(base.scores(encoded, "row"), "row")
     return both.select("doc_id", "held_out", *figures, "score", "n_subwords", "perplexity")
 
 

@@ -14,20 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.attention import Architecture, AttentionModel
-from skyledger.llm.batches import annotate, summed
+from skyledger.llm.batches import Annotator, annotate, annotate_all, summed
 from skyledger.llm.bpe import ENCODING_PIECE_BYTES, BpeCodec
 from skyledger.llm.ragged import Ragged
 
 _UNSEEN_COUNT = 0.01
 
 
+def encoder(codec: BpeCodec) -> Annotator:
+    """What `with_subwords` runs, to share its pass over the texts with other annotators."""
+    return Annotator(partial(_pack, codec), "subwords binary", ENCODING_PIECE_BYTES)
+
+
 def with_subwords(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     """Add `subwords`: each text's token ids, packed into bytes. A null text has none.
 
     Training reads them several times, so store the result first. They hardly compress.
     """
-    pack = partial(_pack, codec)
-    return annotate(docs, pack, "subwords binary", piece_size=ENCODING_PIECE_BYTES)
+    return annotate_all(docs, encoder(codec))
 
 
 def train_attention(

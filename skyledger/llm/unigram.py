@@ -14,12 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import annotate, map_pieces, text_of
+from skyledger.llm.batches import Annotator, annotate_all, map_pieces, text_of
 from skyledger.llm.key_index import KeyIndex
 from skyledger.llm.rows import text_hash
 from skyledger.llm.words import plain_words
 from skyledger.session import materialize, scratch_tables
 
+SMOOTHING = 0.1
+MAX_BROADCAST_WORDS = 1 << 20
+
 _WORDS_PER_FLUSH = 1 << 22
 
 
@@ -38,56 +41,79 @@ def count_words(docs: DataFrame) -> WordCounts:
     return WordCounts(materialize(words), docs.count())
 
 
-def score_with_unigrams(
-    docs: DataFrame, counts: WordCounts, smoothing: float = 0.1, max_broadcast_words: int = 1 << 20
-) -> DataFrame:
-    """Per document: `doc_id`, `text_hash`, `n_tokens`, `n_known`, `train_tokens`, `base_score`.
+class UnigramModel:
+    """Scores texts in two steps: `matcher` finds their frequent words, `scores` joins the rest.
 
     Tokens are a text's words and then its end, so a null text has one. `base_score` sums, over
     them, log10((c + s) / (N + s (V + 1))), where s is `smoothing`, c the token's count, N
     (`train_tokens`) the count of all and V that of distinct tokens. `n_known` have c > 0.
     """
-    level = F.floor(F.log2("count")).alias("level")
-    levels = counts.words.groupBy(level).agg(F.count("*").alias("words"), F.sum("count").alias("n"))
-    levels = levels.toArrow().to_pandas().sort_values("level", ascending=False)
-    tokens = int(levels["n"].sum()) + counts.texts
-    distinct = int(levels["words"].sum()) + (counts.texts > 0)
-    fitting = levels[levels["words"].cumsum() <= max_broadcast_words]
-    is_frequent = level.isin(fitting["level"].tolist())
-
-    # Each token first gets the score of an unseen word. Known ones then add their gain over that.
-    unseen = math.log10(smoothing / (tokens + smoothing * (distinct + 1)))
-    frequent = counts.words.where(is_frequent).toArrow()
-    gains = np.log10(1 + frequent["count"].to_numpy() / smoothing)
-    match = partial(_match_frequent, KeyIndex(frequent["word"].to_numpy()), gains)
-    columns = "n_words long, known long, gain double, rare array<long>"
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_hash(), "text")
-    with scratch_tables(docs.sparkSession) as store:
-        matched = store(annotate(texts, match, columns).drop("text"))
+
+    def __init__(
+        self,
+        counts: WordCounts,
+        smoothing: float = SMOOTHING,
+        max_broadcast_words: int = MAX_BROADCAST_WORDS,
+    ):
+        level = F.floor(F.log2("count")).alias("level")
+        sizes = (F.count("*").alias("words"), F.sum("count").alias("tokens"))
+        levels = counts.words.groupBy(level).agg(*sizes).toArrow().to_pandas()
+        levels = levels.sort_values("level", ascending=False)
+        fitting = levels[levels["words"].cumsum() <= max_broadcast_words]
+        is_frequent = level.isin(fitting["level"].tolist())
+        self._smoothing, self._texts = smoothing, counts.texts
+        self._tokens = int(levels["tokens"].sum()) + counts.texts
+        self._distinct = int(levels["words"].sum()) + (counts.texts > 0)
+        self._rare_words = counts.words.where(~is_frequent)
+
+        frequent = counts.words.where(is_frequent).toArrow()
+        gains = np.log10(1 + frequent["count"].to_numpy() / smoothing)
+        match = partial(_match_frequent, KeyIndex(frequent["word"].to_numpy()), gains)
+        self.matcher = Annotator(match, "n_words long, known long, gain double, rare array<long>")
+
+    def scores(self, matched: DataFrame, *carried: str) -> DataFrame:
+        """The `carried` columns, `n_tokens`, `n_known`, `train_tokens` and `base_score`.
+
+        `matched` is a stored table with the columns of `matcher` and a unique number, `row`.
+        """
+        smoothing, texts = self._smoothing, self._texts
         rare = (
             matched.select("row", F.explode("rare").alias("word"))
-            .join(counts.words.where(~is_frequent), "word")
+            .join(self._rare_words, "word")
             .groupBy("row")
             .agg(
                 F.count("*").alias("rare_known"),
                 F.sum(F.log10(1 + F.col("count") / smoothing)).alias("rare_gain"),
             )
         )
+        # Each token first gets the score of an unseen word. Known ones then add their gain over it.
+        unseen = math.log10(smoothing / (self._tokens + smoothing * (self._distinct + 1)))
         n_tokens = F.col("n_words") + 1
-        known = F.col("known") + F.zeroifnull("rare_known") + int(counts.texts > 0)
-        gain = F.col("gain") + F.zeroifnull("rare_gain") + math.log10(1 + counts.texts / smoothing)
-        return materialize(
-            matched.join(rare, "row", "left").select(
-                "doc_id",
-                "text_hash",
-                n_tokens.alias("n_tokens"),
-                known.alias("n_known"),
-                F.lit(tokens).cast("long").alias("train_tokens"),
-                (n_tokens * unseen + gain).alias("base_score"),
-            )
+        known = F.col("known") + F.zeroifnull("rare_known") + int(texts > 0)
+        gain = F.col("gain") + F.zeroifnull("rare_gain") + math.log10(1 + texts / smoothing)
+        return matched.join(rare, "row", "left").select(
+            *carried,
+            n_tokens.alias("n_tokens"),
+            known.alias("n_known"),
+            F.lit(self._tokens).cast("long").alias("train_tokens"),
+            (n_tokens * unseen + gain).alias("base_score"),
         )
 
 
+def score_with_unigrams(
+    docs: DataFrame,
+    counts: WordCounts,
+    smoothing: float = SMOOTHING,
+    max_broadcast_words: int = MAX_BROADCAST_WORDS,
+) -> DataFrame:
+    """Per document: `doc_id`, `text_hash` and the scores of a `UnigramModel`."""
+    model = UnigramModel(counts, smoothing, max_broadcast_words)
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_hash(), "text")
+    with scratch_tables(docs.sparkSession) as store:
+        matched = store(annotate_all(texts, model.matcher).drop("text"))
+        return materialize(model.scores(matched, "doc_id", "text_hash"))
+
+
 def _count(pieces: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Counts over some millions of words at a time, so that frequent ones are shuffled rarely."""
     gathered, size = [], 0
