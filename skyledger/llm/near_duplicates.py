@@ -6,7 +6,8 @@ their signatures share a *bucket*, and are compared in two passes:
 1. Each node with the most central node of its bucket, the *hub*. That is linear work, and joins
    most of a crowd of near copies however large it is.
 2. The nodes that did not end up in the hub's group, with all others of their bucket. So no link is
-   lost that could join two groups.
+   lost that could join two groups. Where such nodes are many, `thin_crowds` first rules out those
+   that hold too much text of their own.
 
 Both passes deal their comparisons out in *tiles* of bounded size. A tile first prunes its pairs by
 signatures alone; only the texts of survivors are fetched and compared exactly.
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import annotate, map_pieces, text_of
+from skyledger.llm.crowds import thin_crowds
 from skyledger.llm.minhash import MinHash
 from skyledger.llm.ragged import Ragged, bounds_of
 from skyledger.llm.rows import ROW_KEY, join_by_row, text_hash, without_rows
@@ -54,10 +56,11 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
         details = store(_details(docs, nodes, members, store))
 
         def links_within(groups: DataFrame) -> DataFrame:
-            return store(_links(_tiles(store(groups), store), details, minhash))
+            return store(_links(_tiles(groups, store), details, minhash))
 
-        links = links_within(_around_hubs(members))
-        links = links.union(links_within(_unsettled(members, connected_components(links))))
+        links = links_within(store(_around_hubs(members)))
+        rest = store(_unsettled(members, connected_components(links)))
+        links = links.union(links_within(thin_crowds(rest, details, minhash, BLOCK_NODES, store)))
         return materialize(_grouped(signed, nodes, connected_components(links), store))
 
 

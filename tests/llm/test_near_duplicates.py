@@ -58,6 +58,39 @@ def test_groups_equal_brute_force(spark, monkeypatch, minhash, large):
     assert all(row.kept == (row.doc_id == row.component_id) for row in groups.values())
 
 
+def templated_pages():
+    """Just too different to be linked, but for three pairs whose own parts agree as well."""
+    pages = [f"{numbered(0, 150)} {prose(seed, 21 + seed % 12)}" for seed in range(400)]
+    return [*pages, *(f"{page} again" for page in pages[5:8])]
+
+
+def heavily_edited_copies():
+    """Half of them close to their original, and half just too far from it and from each other."""
+    original = numbered(0, 200)
+    far = [original.split() for _ in range(200)]
+    for seed, words in enumerate(far):
+        words[5 + seed % 30 : 190 : 37] = [f"edit{seed}"] * 5
+    return [original, *(edited(original, 1, seed) for seed in range(200)), *map(" ".join, far)]
+
+
+@pytest.mark.parametrize("corpus", [templated_pages, heavily_edited_copies])
+def test_a_crowd_below_the_threshold_is_not_compared_in_pairs(spark, monkeypatch, corpus):
+    dealt, links = [], near_duplicates._links
+
+    def counted(tiles, *others):
+        dealt.append(tiles.count())
+        return links(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 8)
+    texts = corpus()
+    groups = by_id(near_duplicate_groups(documents(spark, texts).repartition(3)))
+    found = [(groups[i].n_shingles, groups[i].component_id) for i in range(len(texts))]
+    assert found == brute_force(texts, MinHash())
+    _, in_second_pass = dealt
+    assert in_second_pass < 10 * len(texts)
+
+
 def test_one_row_of_each_group_stays_despite_null_ids_repeats_and_clashes(spark):
     a, b, c = (prose(seed, 200) for seed in "abc")
     rows = [(5, a), (5, a), (7, edited(a, 1, 0)), (None, a), (None, b), (None, b)]
