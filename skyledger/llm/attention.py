@@ -7,6 +7,7 @@ trained on every token of a corpus by ordinary processors.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +16,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from skyledger.llm.kernels import (
     ALL_ROWS,
     LOG2_E,
+    Workspace,
     add_rows,
-    odds_of,
+    fill_odds,
     row_sums,
     sorted_with_order,
     stack_sum,
@@ -26,8 +28,10 @@ from skyledger.llm.token_tree import TokenTree, TreeSoftmax
 
 _PADDING = -1
 
-# How many windows are scored together. Unlike a training batch, this does not affect the result.
-_WINDOWS_PER_PASS = 512
+# How many windows are scored together, and how many go through attention together. Both are sized
+# for the processor's cache. Unlike the size of a training batch, they do not affect the result.
+_WINDOWS_PER_PASS = 768
+_WINDOWS_PER_BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -74,6 +78,7 @@ class AttentionModel:
             {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(row, ends))}
             for row in self.state
         )
+        self.space = Workspace(self.state.dtype)
         keys = np.arange(sizes.window)
         self._distances = np.maximum(keys[-sizes.stride :, None] - keys, 0)
 
@@ -93,7 +98,8 @@ class AttentionModel:
         return model
 
     def copy(self) -> "AttentionModel":
-        return AttentionModel(self.sizes, self.tree, self.state.copy())
+        state = Workspace(self.state.dtype).copy("state", self.state)
+        return AttentionModel(self.sizes, self.tree, state)
 
     def windows(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, Ragged]:
         """The inputs and targets of overlapping windows, a row each, and each text's row numbers.
@@ -115,14 +121,16 @@ class AttentionModel:
     def log_probabilities(self, texts: Ragged) -> np.ndarray:
         """The natural log probability of each text, its end included."""
         inputs, targets, rows = self.windows(texts)
-        batches = _batches(rows.values, _WINDOWS_PER_PASS)
+        batches = _slices(len(inputs), _WINDOWS_PER_PASS)
         scores = [Forward(self, inputs[each], targets[each]).per_window() for each in batches]
         return rows.totals(np.concatenate(scores))
 
     def train(self, texts: Ragged, random: np.random.Generator) -> None:
         """Take AdaGrad steps through all windows of `texts`, in random order."""
         inputs, targets, rows = self.windows(texts)
-        for batch in _batches(random.permutation(rows.values), self.sizes.windows_per_batch):
+        order = random.permutation(rows.values)
+        inputs, targets = inputs.take(order, axis=0), targets.take(order, axis=0)
+        for batch in _slices(len(order), self.sizes.windows_per_batch):
             gradients = Forward(self, inputs[batch], targets[batch]).gradients()
             for name, (touched, gradient) in gradients.items():
                 scale = np.square(gradient)
@@ -144,26 +152,33 @@ class AttentionModel:
 
 
 class Forward:
-    """One pass over a batch of windows, whose gradients can then be taken once."""
+    """One pass over a batch of windows, from which scores or gradients can be taken once.
+
+    It lives in the model's workspace, so it lasts only until that model's next pass.
+    """
 
     def __init__(self, model: AttentionModel, inputs: np.ndarray, targets: np.ndarray):
-        self._model, self._inputs, weights = model, inputs, model.weights
-        self._context = weights["embedding"].take(inputs, axis=0)
-        self._keys = self._context.mT.copy()
-        self._own = self._context[:, -model.sizes.stride :]
-        self._query = weights["query"] / model.sizes.width
-        queries = self._own @ (self._query * LOG2_E)
-        self._odds, sums = odds_of(queries, self._keys, model.reach())
-        self._scale = 1 / sums
-        self._attended = np.matmul(self._odds, self._context, out=queries)
-        self._attended *= self._scale
-
-        states = self._attended @ weights["output"]
-        states += self._own
-        # A constant feature turns the first row of each node's matrix into its bias.
-        states[..., 0] = 1
+        self._model, self._inputs = model, inputs.astype(np.intp)
+        weights, sizes, space = model.weights, model.sizes, model.space
+        self._query = weights["query"] / sizes.width
+        self._odds = space.array("odds", *targets.shape, sizes.window)
+        self._scale = space.array("scale", *targets.shape, 1)
+        self._attended = space.array("attended", *targets.shape, sizes.width)
+        states = space.array("states", *targets.shape, sizes.width)
+
+        query, reach = self._query * LOG2_E, space.copy("reach", model.reach())
+        for block, context, keys in self._blocks():
+            own, odds = context[:, -sizes.stride :], self._odds[block]
+            queries = np.matmul(own, query, out=self._attended[block])
+            self._scale[block] = 1 / fill_odds(odds, queries, keys, reach)
+            attended = np.matmul(odds, context, out=queries)
+            attended *= self._scale[block]
+            projected = np.matmul(attended, weights["output"], out=states[block])
+            projected += own
+            # A constant feature turns the first row of each node's matrix into its bias.
+            projected[..., 0] = 1
         states = states.reshape(targets.size, -1)
-        self._softmax = TreeSoftmax(model.tree, weights["nodes"], states, targets.ravel())
+        self._softmax = TreeSoftmax(model.tree, weights["nodes"], states, targets.ravel(), space)
 
     def per_window(self) -> np.ndarray:
         """The summed log probability of each window's targets."""
@@ -171,43 +186,76 @@ class Forward:
 
     def gradients(self) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
         """Per weight array, the rows that this batch touches and the log likelihood's gradient."""
-        weights, sizes = self._model.weights, self._model.sizes
+        model, sizes = self._model, self._model.sizes
         by_states, nodes, by_nodes = self._softmax.gradients()
         by_states[:, 0] = 0
-        by_states = by_states.reshape(self._own.shape)
-        dense = {"output": stack_sum(self._attended.mT @ by_states)}
-
-        # Arrays that are no longer needed take the next results, which keeps them in the cache.
-        by_total = by_states @ weights["output"].T.copy()
-        by_total *= self._scale
-        spare = np.multiply(by_total, self._attended, out=self._attended)
-        by_scores = by_total @ self._keys
-        by_scores -= row_sums(spare)
-        by_scores *= self._odds
-        dense["distance"] = self._model.per_distance(stack_sum(by_scores))
-        by_context = np.matmul(self._odds.mT, by_total, out=self._keys.reshape(self._context.shape))
-
-        by_queries = np.matmul(by_scores, self._context, out=by_total)
-        dense["query"] = stack_sum(self._own.mT @ by_queries) / sizes.width
-        by_states += np.matmul(by_queries, self._query.T.copy(), out=spare)
-        by_context[:, -sizes.stride :] += by_states
-        queries = np.matmul(self._own, self._query, out=spare)
-        by_context += np.matmul(by_scores.mT, queries, out=self._context)
+        by_states = by_states.reshape(self._attended.shape)
+        by_context = model.space.array("total", *self._inputs.shape, sizes.width)
+        parts = [
+            self._backward(block, context, keys, by_states[block], by_context[block])
+            for block, context, keys in self._blocks()
+        ]
+        by_query, by_scores, by_output = map(sum, zip(*parts))
         return {
-            "embedding": _sum_by_token(self._inputs.ravel(), by_context.reshape(-1, sizes.width)),
+            "embedding": _sum_by_token(self._inputs, by_context, model.space),
             "nodes": (nodes, by_nodes),
-            **{name: (ALL_ROWS, values) for name, values in dense.items()},
+            "query": (ALL_ROWS, by_query / sizes.width),
+            "distance": (ALL_ROWS, model.per_distance(by_scores)),
+            "output": (ALL_ROWS, by_output),
         }
 
+    def _blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Some windows at a time, with their embeddings as rows and as columns."""
+        space, embedding = self._model.space, self._model.weights["embedding"]
+        for block in _slices(len(self._inputs), _WINDOWS_PER_BLOCK):
+            context = space.take("rows", embedding, self._inputs[block])
+            yield block, context, space.copy("matrices", context.mT)
+
+    def _backward(
+        self,
+        block: slice,
+        context: np.ndarray,
+        keys: np.ndarray,
+        by_states: np.ndarray,
+        by_context: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Fill a block's `by_context`; return its sums by query matrix, scores and output matrix.
+
+        Arrays that are no longer needed take the next results, which keeps them in the cache.
+        """
+        weights, space, stride = self._model.weights, self._model.space, self._model.sizes.stride
+        own, odds, attended = context[:, -stride:], self._odds[block], self._attended[block]
+        by_output = stack_sum(attended.mT @ by_states)
+
+        by_total = space.array("by_total", *by_states.shape)
+        np.matmul(by_states, weights["output"].T.copy(), out=by_total)
+        by_total *= self._scale[block]
+        spare = np.multiply(by_total, attended, out=attended)
+        by_scores = np.matmul(by_total, keys, out=space.array("scores", *odds.shape))
+        by_scores -= row_sums(spare)
+        by_scores *= odds
+        np.matmul(odds.mT, by_total, out=by_context)
+
+        by_queries = np.matmul(by_scores, context, out=by_total)
+        by_query = stack_sum(own.mT @ by_queries)
+        by_states += np.matmul(by_queries, self._query.T.copy(), out=spare)
+        by_context[:, -stride:] += by_states
+        queries = np.matmul(own, self._query, out=spare)
+        by_context += np.matmul(by_scores.mT, queries, out=context)
+        return by_query, stack_sum(by_scores), by_output
+
 
-def _batches(rows: np.ndarray, size: int) -> list[np.ndarray]:
-    return np.split(rows, range(size, len(rows), size))
+def _slices(length: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, length, size))
 
 
-def _sum_by_token(tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct tokens, and the sum of the rows of each."""
-    tokens, order = sorted_with_order(tokens, int(tokens.max()))
+def _sum_by_token(
+    tokens: np.ndarray, vectors: np.ndarray, space: Workspace
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens, and the sum of the vectors at the positions of each."""
+    tokens, order = sorted_with_order(tokens.ravel(), int(tokens.max()))
     starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+    rows = space.take("rows", vectors.reshape(len(tokens), -1), order)
     # Summing goes column by column, and as complex numbers there are half as many.
-    paired = rows.take(order, axis=0).view(np.result_type(rows, 1j))
-    return tokens[starts], np.add.reduceat(paired, starts).view(rows.dtype)
+    sums = np.add.reduceat(rows.view(np.result_type(rows, 1j)), starts)
+    return tokens[starts], sums.view(rows.dtype)

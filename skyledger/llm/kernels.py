@@ -1,6 +1,7 @@
 """Array operations on many short rows, for which the obvious NumPy call is slow."""
 
 import math
+from functools import lru_cache
 
 import numpy as np
 
@@ -8,38 +9,72 @@ ALL_ROWS = slice(None)
 LOG2_E = math.log2(math.e)
 
 _SAFE_SUMS = (2.0**-60, 2.0**100)
+_CACHE_LINE_BYTES = 64
+_SLAB_BYTES = 1 << 25
 
 
-def odds_of(
-    left: np.ndarray, right: np.ndarray, factors: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of a base-2 softmax of `left @ right`, times `factors`, and each row's sum.
+class Workspace:
+    """Named arrays that one batch after another overwrites, so that they stay in the cache.
+
+    They are cut from a slab that is large enough to get huge pages. Its unused part costs nothing.
+    """
+
+    def __init__(self, dtype: np.dtype):
+        self._dtype, self._buffers, self._slab = dtype, {}, np.empty(0, np.uint8)
+
+    def array(self, name: str, *shape: int) -> np.ndarray:
+        size = math.prod(shape)
+        if name not in self._buffers or len(self._buffers[name]) < size:
+            self._buffers[name] = self._cut((size + size // 4) * self._dtype.itemsize)
+        return self._buffers[name][:size].reshape(shape)
+
+    def copy(self, name: str, source: np.ndarray) -> np.ndarray:
+        copy = self.array(name, *source.shape)
+        copy[...] = source
+        return copy
+
+    def take(self, name: str, source: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """`source[rows]`, in the array `name`."""
+        return source.take(rows, 0, self.array(name, *rows.shape, *source.shape[1:]), "clip")
+
+    def _cut(self, length: int) -> np.ndarray:
+        """So many new bytes, starting on a cache line."""
+        if len(self._slab) < length + _CACHE_LINE_BYTES:
+            self._slab = np.empty(length + _SLAB_BYTES, np.uint8)
+        start = -self._slab.ctypes.data % _CACHE_LINE_BYTES
+        _, cut, self._slab = np.split(self._slab, [start, start + length])
+        return cut.view(self._dtype)
+
+
+def fill_odds(
+    odds: np.ndarray, left: np.ndarray, right: np.ndarray, factors: np.ndarray | None = None
+) -> np.ndarray:
+    """Write the terms of a base-2 softmax of `left @ right`, times `factors`. Returns row sums.
 
     Subtracting each row's maximum first is slow, so it is done only if the sums show the need.
     """
-    odds = left @ right
+    np.matmul(left, right, out=odds)
     with np.errstate(over="ignore", invalid="ignore"):
         np.exp2(odds, out=odds)
         if factors is not None:
             odds *= factors
         sums = row_sums(odds)
     if _SAFE_SUMS[0] < sums.min(initial=1) and sums.max(initial=1) < _SAFE_SUMS[1]:
-        return odds, sums
+        return sums
     with np.errstate(divide="ignore"):
         scores = left @ right + (0 if factors is None else np.log2(factors))
-    odds = np.exp2(scores - scores.max(axis=-1, keepdims=True))
-    return odds, row_sums(odds)
+    return row_sums(np.exp2(scores - scores.max(axis=-1, keepdims=True), out=odds))
 
 
 def row_sums(array: np.ndarray) -> np.ndarray:
     """`array.sum(-1, keepdims=True)`, which for short rows is far faster as a product."""
-    ones = np.ones(array.shape[-1], array.dtype)
+    ones = _ones(array.shape[-1], array.dtype)
     return (array.reshape(-1, len(ones)) @ ones).reshape(*array.shape[:-1], 1)
 
 
 def stack_sum(stack: np.ndarray) -> np.ndarray:
     """`stack.sum(0)`, likewise as a product."""
-    ones = np.ones(len(stack), stack.dtype)
+    ones = _ones(len(stack), stack.dtype)
     return (ones @ stack.reshape(len(ones), -1)).reshape(stack.shape[1:])
 
 
@@ -61,10 +96,15 @@ def add_rows(array: np.ndarray, rows: np.ndarray | slice, values: np.ndarray) ->
         return np.add(array, values, out=array)
     sums = array.take(rows, axis=0)
     sums += values
-    _whole_rows(array).put(rows, _whole_rows(sums))
+    _whole_rows(array)[rows] = _whole_rows(sums)
     return sums
 
 
+@lru_cache(maxsize=16)
+def _ones(length: int, dtype: np.dtype) -> np.ndarray:
+    return np.ones(length, dtype)
+
+
 def _whole_rows(array: np.ndarray) -> np.ndarray:
     """A view in which each row is one item of raw bytes, which NumPy moves in a single step."""
     return array.reshape(-1).view(f"V{math.prod(array.shape[1:]) * array.itemsize}")

@@ -10,11 +10,20 @@ from itertools import pairwise
 
 import numpy as np
 
-from skyledger.llm.kernels import LOG2_E, add_rows, odds_of, row_sums, sorted_with_order, stack_sum
-from skyledger.llm.ragged import Ragged, bounds_of, ranges
+from skyledger.llm.kernels import (
+    ALL_ROWS,
+    LOG2_E,
+    Workspace,
+    fill_odds,
+    row_sums,
+    sorted_with_order,
+    stack_sum,
+)
+from skyledger.llm.ragged import bounds_of
 
 _UNUSED_SHARE = math.exp(-40)
-_ROWS_PER_TILE = 32
+_ROWS_PER_TILE = 24
+_ROWS_PER_ROOT_TILE = 128
 
 
 class TokenTree:
@@ -71,14 +80,14 @@ class TreeSoftmax:
     """
 
     def __init__(
-        self, tree: TokenTree, matrices: np.ndarray, states: np.ndarray, targets: np.ndarray
+        self,
+        tree: TokenTree,
+        matrices: np.ndarray,
+        states: np.ndarray,
+        targets: np.ndarray,
+        space: Workspace,
     ):
-        self._tree, self._root = tree, matrices[tree.root]
-        in_tiles = states.reshape(-1, math.gcd(len(states), 4 * _ROWS_PER_TILE), states.shape[1])
-        chosen = tree.first_branches.take(targets)
-        chosen += np.arange(0, len(states) * tree.branching, tree.branching)
-        self._first = _Choices(in_tiles, self._root * LOG2_E, slice(None), chosen)
-
+        self._tree, self._states, self._targets, self._space = tree, states, targets, space
         leaves, order = sorted_with_order(tree.leaves.take(targets), tree.size)
         *self._reaching, scored = leaves.searchsorted(list(map(len, tree.levels))).tolist()
         self._deep, self._padding = order[: self._reaching[-1]], order[scored:]
@@ -88,44 +97,69 @@ class TreeSoftmax:
         nodes = steps // tree.branching
         is_edge = np.ones(len(nodes) + 1, bool)
         is_edge[1:-1] = nodes[1:] != nodes[:-1]
-        visits = Ragged(nodes, np.flatnonzero(is_edge))
-        self._nodes = nodes.take(visits.bounds[:-1])
-        self._tiles = -(-visits.sizes // _ROWS_PER_TILE)
-        starts = bounds_of(self._tiles) * _ROWS_PER_TILE
-        self._slots = ranges(starts[:-1], visits.sizes)
-        self._sources = np.full(starts[-1], -1)
+        (edges,) = is_edge.nonzero()
+        self._nodes = nodes.take(edges[:-1])
+        self._root, self._matrices = matrices[tree.root], matrices.take(self._nodes, axis=0)
+
+        sizes = edges[1:] - edges[:-1]
+        self._tiles = (sizes + (_ROWS_PER_TILE - 1)) // _ROWS_PER_TILE
+        self._owners = np.arange(len(sizes)).repeat(self._tiles)
+        self._last_tiles = self._tiles.cumsum() - 1
+        self._is_filled = np.ones((len(self._owners), _ROWS_PER_TILE), bool)
+        last_rows = (sizes[:, None] - 1) % _ROWS_PER_TILE
+        self._is_filled[self._last_tiles] = np.arange(_ROWS_PER_TILE) <= last_rows
+        (self._slots,) = self._is_filled.ravel().nonzero()
+        self._sources = np.zeros(self._is_filled.size, np.intp)
         self._sources[self._slots] = np.concatenate([order[:count] for count in self._reaching])
-        self._matrices = matrices.take(self._nodes, axis=0)
-        self._later = _Choices(
-            states.take(self._sources.reshape(-1, _ROWS_PER_TILE), axis=0),
-            (self._matrices * LOG2_E).repeat(self._tiles, axis=0),
-            self._slots,
-            (self._slots - nodes) * tree.branching + steps,
-        )
+        self._chosen = (self._slots - nodes) * tree.branching + steps
 
     def log_probabilities(self, rows: int) -> np.ndarray:
         """The sum over each `rows` consecutive targets."""
-        terms, later = self._first.log_probabilities(), self._later.log_probabilities()
+        terms = self._first_steps().log_probabilities()
         terms[self._padding] = 0
+        later = self._later_steps().log_probabilities()
         terms[self._deep] += self._summed_over_depths(later)
         return row_sums(terms.reshape(-1, rows)).ravel()
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of the summed log probabilities: by the states; and the nodes, with those by theirs."""
-        by_states, by_root = self._first.gradients(self._root.T.copy(), self._padding)
-        backwards = self._matrices.mT.repeat(self._tiles, axis=0)
-        by_inputs, by_tiles = self._later.gradients(backwards, np.flatnonzero(self._sources < 0))
-        by_deep = self._summed_over_depths(by_inputs.take(self._slots, axis=0))
-        add_rows(by_states, self._deep, by_deep)
+        """Of the summed log probabilities: by the states; and the nodes, with those by theirs.
 
+        The first takes the place of the states.
+        """
+        space, later = self._space, self._later_steps()
+        by_tiles = later.by_matrices(self._is_filled).reshape(-1, self._root.size)
         # Most nodes have one tile. The others' are summed by a product with a table of 0 and 1.
-        by_matrices = np.empty((len(self._nodes) + 1, *self._root.shape), by_tiles.dtype)
-        by_tiles.take(bounds_of(self._tiles)[:-1], 0, by_matrices[:-1], "clip")
-        busy, cells = np.flatnonzero(self._tiles > 1), self._root.size
-        owns = (self._nodes.repeat(self._tiles) == self._nodes[busy, None]).astype(by_tiles.dtype)
-        by_matrices.reshape(-1, cells)[busy] = owns @ by_tiles.reshape(-1, cells)
-        by_matrices[-1] = stack_sum(by_root)
-        return by_states, np.append(self._nodes, self._tree.root), by_matrices
+        by_nodes = np.empty((len(self._nodes) + 1, self._root.size), by_tiles.dtype)
+        by_tiles.take(self._last_tiles, 0, by_nodes[:-1], "clip")
+        (busy,) = (self._tiles > 1).nonzero()
+        by_nodes[busy] = (self._owners == busy[:, None]).astype(by_tiles.dtype) @ by_tiles
+        by_slots = later.by_inputs(space.take("matrices", self._matrices.mT, self._owners))
+
+        # A last row of zeros stands for the later steps of the targets that have none.
+        by_steps = space.array("total", len(self._slots) + 1, by_slots.shape[1])
+        self._summed_over_depths(by_slots.take(self._slots, 0, by_steps[:-1], "clip"))
+        by_steps[-1] = 0
+        places = np.full(len(self._states), len(self._slots))
+        places[self._deep] = np.arange(len(self._slots) - len(self._deep), len(self._slots))
+
+        first = self._first_steps()
+        by_nodes[-1] = stack_sum(first.by_matrices(self._targets >= 0)).ravel()
+        by_states = first.by_inputs(self._root.T.copy())
+        by_states += space.take("scores", by_steps, places)
+        nodes = np.append(self._nodes, self._tree.root)
+        return by_states, nodes, by_nodes.reshape(-1, *self._root.shape)
+
+    def _first_steps(self) -> "_Choices":
+        rows, branching = len(self._states), self._tree.branching
+        inputs = self._states.reshape(-1, math.gcd(rows, _ROWS_PER_ROOT_TILE), len(self._root))
+        chosen = self._tree.first_branches.take(self._targets)
+        chosen += np.arange(0, rows * branching, branching)
+        return _Choices(inputs, self._root * LOG2_E, ALL_ROWS, chosen, self._space)
+
+    def _later_steps(self) -> "_Choices":
+        inputs = self._space.take("rows", self._states, self._sources.reshape(-1, _ROWS_PER_TILE))
+        matrices = self._space.take("matrices", self._matrices * LOG2_E, self._owners)
+        return _Choices(inputs, matrices, self._slots, self._chosen, self._space)
 
     def _summed_over_depths(self, values: np.ndarray) -> np.ndarray:
         """From a value per later step, one per row that has such steps. Overwrites `values`."""
@@ -139,25 +173,35 @@ class _Choices:
     """A base-2 softmax over each row of `inputs @ matrices`, and the cells `chosen` in `rows`."""
 
     def __init__(
-        self, inputs: np.ndarray, matrices: np.ndarray, rows: np.ndarray | slice, chosen: np.ndarray
+        self,
+        inputs: np.ndarray,
+        matrices: np.ndarray,
+        rows: np.ndarray | slice,
+        chosen: np.ndarray,
+        space: Workspace,
     ):
-        self._inputs, self._chosen = inputs, chosen
-        self._odds, self._sums = odds_of(inputs, matrices)
+        self._inputs, self._chosen, self._space = inputs, chosen, space
+        self._cells = space.array("scores", *inputs.shape[:2], matrices.shape[-1])
+        self._sums = fill_odds(self._cells, inputs, matrices)
         self._chosen_sums = self._sums.ravel()[rows]
 
     def log_probabilities(self) -> np.ndarray:
         """Of the chosen cells. What underflows counts as barely possible."""
-        shares = self._odds.take(self._chosen) / self._chosen_sums
+        shares = self._cells.take(self._chosen) / self._chosen_sums
         return np.log(shares + np.finfo(shares.dtype).tiny)
 
-    def gradients(self, backwards: np.ndarray, padding: np.ndarray) -> tuple[np.ndarray, ...]:
-        """By each row of inputs and by each tile's matrix; this uses the odds up.
+    def by_matrices(self, is_filled: np.ndarray) -> np.ndarray:
+        """The gradient by each tile's matrix. This turns the odds into that by the scores."""
+        np.subtract.at(self._cells.reshape(-1), self._chosen, self._chosen_sums)
+        self._cells *= is_filled.reshape(self._sums.shape) / -self._sums
+        tiles, _, width = self._inputs.shape
+        by_tiles = self._space.array("matrices", tiles, width, self._cells.shape[2])
+        return np.matmul(self._inputs.mT, self._cells, out=by_tiles)
+
+    def by_inputs(self, backwards: np.ndarray) -> np.ndarray:
+        """After `by_matrices`, the gradient by each row of inputs, in place of that row.
 
         `backwards` holds the matrices transposed and in base e.
         """
-        by_scores, scale = self._odds, -1 / self._sums
-        scale.put(padding, 0)
-        np.subtract.at(by_scores.reshape(-1), self._chosen, self._chosen_sums)
-        by_scores *= scale
-        by_inputs = (by_scores @ backwards).reshape(-1, self._inputs.shape[2])
-        return by_inputs, self._inputs.mT @ by_scores
+        by_inputs = np.matmul(self._cells, backwards, out=self._inputs)
+        return by_inputs.reshape(-1, by_inputs.shape[2])
