@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from skyledger.operators.components import connected_components
+from skyledger.operators.proximity import linked_cliques, nearest_sites
 from skyledger.session import materialize, scratch_tables
 
 
@@ -47,3 +48,18 @@ def test_a_loop_leaves_only_its_result_in_the_shared_folder(spark, tmp_path, con
     labels = connected_components(chain, edges_per_task=30)
     assert labels.select("component").distinct().count() == 1
     assert len(list(tmp_path.glob("*/rows-*"))) == 1
+
+
+@pytest.mark.parametrize(
+    "search",
+    [
+        lambda points: nearest_sites(points, points, radius_km=2.0, tie_km=0.0, crowded=8),
+        lambda points: linked_cliques(points, radius_km=2.0, crowded=8),
+    ],
+    ids=["nearest_sites", "linked_cliques"],
+)
+def test_a_search_through_split_cubes_leaves_only_its_result(spark, tmp_path, configure, search):
+    configure(str(tmp_path))
+    street = spark.range(60).selectExpr("50 + id / 1000 as lat", "double(8) as lon")
+    assert search(street).count() > 0
+    assert len(list(tmp_path.glob("*/rows-*"))) == 1
