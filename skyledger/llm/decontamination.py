@@ -1,10 +1,13 @@
 """Finding benchmark items inside documents, copied exactly or with small edits.
 
-An item-sized window slides over every document, a word at a time. A window whose SimHash lies
-within a Hamming radius of an item's is a candidate, and counts as a leak if the weighted Jaccard
-similarity of their shingles is high enough. The corpus is only scanned, never shuffled.
+An item-sized window slides over every document, a word at a time, and counts as a leak if the
+weighted Jaccard similarity of its shingles and the item's is high enough. The shingles they share
+bound that similarity, which rules out nearly all windows and loses no leak. Of the rest, those with
+a SimHash near the item's are measured first, and the others unless a better one is known by then.
+The corpus is only scanned, never shuffled.
 """
 
+import math
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import annotate, map_pieces, text_of
+from skyledger.llm.overlap import OverlapIndex
 from skyledger.llm.ragged import Ragged
 from skyledger.llm.rows import ROW_KEY, join_by_row, text_hash, without_rows
 from skyledger.llm.simhash import HammingIndex, WindowHasher
@@ -30,13 +34,13 @@ _PIECE_BYTES = 1 << 17
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a leak, and how widely it is looked for.
+    """What counts as a leak, and in which order it is looked for.
 
-    Words are runs of letters and digits, compared without case. An unchanged item is always found.
-    An edited one is found if some window is within `radius` of the 64 bits; every four bits of
-    radius make the search several times dearer. A window has the item's length cut to
-    `size_bits` significant bits, so that a few dozen sizes serve any benchmark, and the item is
-    indexed under each such window that it holds. Similarity is measured at the item's exact length.
+    Words are runs of letters and digits, compared without case. Every window that reaches
+    `threshold` is found; `radius` only says which are measured first, as those within so many of
+    the 64 bits. A fingerprint covers the item's length cut to `size_bits` significant bits, so that
+    a few dozen sizes serve any benchmark. Similarity is measured at the item's exact length, and at
+    the ends of a text also on windows down to the cut length.
     """
 
     shingle_words: int = 2
@@ -70,7 +74,7 @@ class _Item:
 
 
 class _Scanner:
-    """A block of items, with one Hamming index for each window size."""
+    """A block of items, with an index of their shingles and a Hamming index per window size."""
 
     def __init__(self, items: Sequence[_Item], matching: Matching):
         self._items, self._matching = items, matching
@@ -84,24 +88,44 @@ class _Scanner:
             size: (HammingIndex(np.concatenate(windows), matching.radius), np.array(origins[size]))
             for size, windows in fingerprints.items()
         }
+        own = Ragged.from_rows([item.shingles.view(np.int64) for item in items])
+        weights = [item.weights.get(s, 1.0) for item, row in zip(items, own) for s in row.tolist()]
+        overhangs = [length - matching.window_size(length) for length in own.sizes.tolist()]
+        self._overlaps = OverlapIndex(
+            own.holding(own.values.view(np.uint64)),
+            np.array(weights),
+            np.array(overhangs, np.int64),
+            matching.threshold,
+        )
 
     def __call__(self, pieces: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for piece in pieces:
-            texts, best = self._matching.shingles_of(piece["text"]), {}
-            for row, number, start in sorted(set(self._candidates(texts))):
-                item = self._items[number]
+            if leaks := list(self._leaks(self._matching.shingles_of(piece["text"]))):
+                rows, *columns = zip(*leaks)
+                yield *(piece[name].take(list(rows)) for name in ROW_KEY), *columns
+
+    def _leaks(self, texts: Ragged) -> Iterator[tuple]:
+        """The row, item id, first word, number of words and similarity of each best window."""
+        best, least = {}, (self._matching.threshold, -math.inf)
+        for row, number, start, bound in self._candidates(texts):
+            item, to_beat = self._items[number], best.get((row, number), least)
+            if (min(bound, 1.0), -start) > to_beat:
                 window = texts[row][max(start, 0) : start + len(item.shingles)]
-                similarity = item.similarity(window)
-                if similarity >= self._matching.threshold:
-                    words = len(window) + self._matching.shingle_words - 1
-                    leak = (similarity, row, item.item_id, max(start, 0), words)
-                    if (row, number) not in best or similarity > best[row, number][0]:
-                        best[row, number] = leak
-            if best:
-                similarities, rows, *places = zip(*best.values())
-                yield *(piece[name].take(list(rows)) for name in ROW_KEY), *places, similarities
-
-    def _candidates(self, texts: Ragged) -> Iterator[tuple[int, int, int]]:
+                if (measured := (item.similarity(window), -start, len(window))) > to_beat:
+                    best[row, number] = measured
+        for (row, number), (similarity, earliness, length) in sorted(best.items()):
+            words = length + self._matching.shingle_words - 1
+            yield row, self._items[number].item_id, max(-earliness, 0), words, similarity
+
+    def _candidates(self, texts: Ragged) -> Iterator[tuple[int, int, int, float]]:
+        """The row, item number, start and highest possible similarity, likeliest windows first."""
+        for found in self._overlaps.search(texts):
+            if len(rows := np.unique(found[0])):
+                close = {(rows[row], *place) for row, *place in self._close(texts.take(rows))}
+                windows = zip(*(column.tolist() for column in found))
+                yield from sorted(windows, key=lambda window: (window[:3] not in close, -window[3]))
+
+    def _close(self, texts: Ragged) -> Iterator[tuple[int, int, int]]:
         """The row, the item's number and where in the row it would start, per close window."""
         hasher = WindowHasher(texts.values, max(self._by_size, default=1))
         for size, (index, origins) in self._by_size.items():

@@ -1,3 +1,7 @@
+import math
+from collections import Counter
+from itertools import pairwise, product
+
 import numpy as np
 import pytest
 
@@ -58,6 +62,44 @@ def test_lightly_edited_copies_are_found(spark):
     assert leaks.similarity.between(37 / 41, 0.99).all()
 
 
+def leaks_by_brute_force(texts, items, matching):
+    """The best similarity of each text and item that reach the threshold, from every window."""
+    texts, items = ([list(pairwise(text.split())) for text in each] for each in (texts, items))
+    holders, best = Counter(pair for item in items for pair in set(item)), {}
+
+    def weight(pairs, own):
+        shared = ((count, holders[pair] if pair in own else 1) for pair, count in pairs.items())
+        return sum(n * (math.log1p(len(items) / by) / math.log1p(len(items))) for n, by in shared)
+
+    for (row, text), (number, item) in product(enumerate(texts), enumerate(items)):
+        own, size = Counter(item), matching.window_size(len(item))
+        for start in range(size - len(item), max(len(text) - size, 0) + 1):
+            window = Counter(text[max(start, 0) : start + len(item)])
+            similarity = weight(own & window, own) / weight(own | window, own)
+            if similarity >= best.get((row, number), matching.threshold):
+                best[row, number] = similarity
+    return best
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(threshold=0.3, radius=0)])
+def test_every_window_that_reaches_the_threshold_is_found(spark, matching):
+    # The items and their damaged copies are made up for this test.
+    forms = [f"{prose('form', 9)} {prose(seed, 10, 'cc')}" for seed in (1, 2)]
+    items = [*ITEMS[:6], "ka lo " * 8, *forms]
+    places = [(0, 0), (0, 9), (9, 0), (7, 12)]
+    texts = [
+        f"{prose(seed, before, 'bb')} {edited(item, changes, seed)} {prose(-seed, after, 'bb')}"
+        for seed, (item, changes, (before, after)) in enumerate(product(items, range(5), places))
+    ]
+    texts += [edited(ITEMS[5], changes, changes) for changes in range(5, 16)]
+    texts += [" ".join(ITEMS[4].split()[cut:]) for cut in range(25)] + ["ka lo " * 200, ""]
+    leaks = find_leaks(documents(spark, texts), benchmark_of(spark, items), matching)
+    found = {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()}
+    expected = leaks_by_brute_force(texts, items, matching)
+    assert len(found) == len(expected) > 150
+    assert found == pytest.approx(expected)
+
+
 def test_a_shared_template_is_weak_evidence(spark):
     template = prose("template", 30, "cc")
     items = [f"{template} {prose(seed, 8, 'bb')}" for seed in range(60)]
