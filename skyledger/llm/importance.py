@@ -13,11 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import annotate, summed, text_of
-from skyledger.llm.ragged import Ragged
+from skyledger.llm.ragged import Ragged, bounds_of
 from skyledger.llm.rows import ROW_KEY, text_hash, uniform, usable_labels
 from skyledger.llm.words import ALPHANUMERIC_OR_PUNCTUATION, buckets_of, shingles, split_words
 from skyledger.operators import merge
@@ -25,6 +25,8 @@ from skyledger.operators.percentiles import ranked_histogram
 from skyledger.session import materialize
 
 _DITTO = 1 << 63
+# Log weights are binned by their inverse hyperbolic sine, so any corpus has a few thousand bins.
+_BINS_PER_UNIT = 128
 
 
 @dataclass(frozen=True)
@@ -32,28 +34,41 @@ class ImportanceModel:
     """Per hash bucket, the log of its probability in target text over that in raw text."""
 
     log_ratios: np.ndarray
+    target_counts: np.ndarray | None = None
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray]:
         """The log importance weight of each text; 0 for one without tokens."""
         features = _features(texts, len(self.log_ratios).bit_length() - 1)
         return (sum(grams.totals(self.log_ratios[grams.values]) for grams in features),)
 
+    def held_out(self, texts: pa.Array) -> tuple[np.ndarray]:
+        """The log weight that each text of the target would have if it were left out of it."""
+        buckets = len(self.log_ratios)
+        features = _features(texts, buckets.bit_length() - 1)
+        cells = np.concatenate([grams.owners * buckets + grams.values for grams in features])
+        cells, own = np.unique(cells, return_counts=True)
+        text, bucket = np.divmod(cells, buckets)
+        sizes = sum(grams.sizes for grams in features)
+        terms = own * (self.log_ratios[bucket] + np.log1p(-own / self.target_counts[bucket]))
+        shrinkage = sizes * np.log1p(-sizes / self.target_counts.sum())
+        return (np.bincount(text, terms, len(texts)) - shrinkage,)
+
 
 def fit_importance(
     raw: DataFrame, target: DataFrame, bucket_bits: int = 13, smoothing: float = 1.0
 ) -> ImportanceModel:
-    """Count the n-grams of all `text`s of both tables into 2^`bucket_bits` buckets.
+    """Count the n-grams of the distinct `text`s of each table into 2^`bucket_bits` buckets.
 
     The target model gets `smoothing` extra n-grams per bucket, spread like raw text. So a small
     target gives cautious weights, and an empty one gives every document the weight 1.
     """
     raw_counts, target_counts = (
-        summed(docs.select(text_of()), partial(_count, bucket_bits), (1 << bucket_bits,))
+        summed(_distinct_texts(docs), partial(_count, bucket_bits), (1 << bucket_bits,))
         for docs in (raw, target)
     )
     raw_model = (raw_counts + 1) / (raw_counts + 1).sum()
     smoothed = target_counts + smoothing * len(raw_model) * raw_model
-    return ImportanceModel(np.log(smoothed / smoothed.sum() / raw_model))
+    return ImportanceModel(np.log(smoothed / smoothed.sum() / raw_model), smoothed)
 
 
 def resample(docs: DataFrame, model: ImportanceModel, k: int, seed: int = 0) -> DataFrame:
@@ -63,9 +78,49 @@ def resample(docs: DataFrame, model: ImportanceModel, k: int, seed: int = 0) ->
     seed, id and text, so a rerun draws the same sample. Only repeated rows tie, and they are kept
     or rejected together. A null or empty text has the log weight 0; other columns are ignored.
     """
+    return _top(_keyed(docs, model, seed), k)
+
+
+def resample_for_quality(docs: DataFrame, labels: DataFrame, margin: float = 2.0) -> DataFrame:
+    """`resample` towards the documents whose label `quality` is 1, as many as are probably good.
+
+    A labelled text counts as its label says. Any other counts as the good share among labelled
+    texts of like weight, plus `margin` standard errors so that sampling error does not cost clean
+    text. There is room for that many texts with all their copies. Without labels, all are kept.
+    """
+    labels = materialize(usable_labels(docs, labels, "quality"))
+    labelled, good = labels.agg(F.count("*"), F.count_if("label")).first()
+    good_ids = merge.sized(labels.where("label").select("doc_id"), good)
+    target = docs.join(good_ids, "doc_id", "left_semi")
+    model = fit_importance(docs, target)
+    keyed = _keyed(docs, model)
+    # The target's texts resemble it more than other good texts do, unless they are left out.
+    unbiased = annotate(target.select(text_hash(), "text"), model.held_out, "held_out double")
+    texts = (
+        keyed.join(merge.sized(labels, labelled), "doc_id", "left")
+        .groupBy("text_hash", "log_weight")
+        .agg(F.count("*").alias("rows"), F.avg(F.col("label").cast("int")).alias("label"))
+        .join(unbiased.drop("text").distinct(), "text_hash", "left")
+    )
+    return _top(keyed, _good_rows(materialize(texts), margin))
+
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each `text` once. While the repeated ones are few enough to list, only they are shuffled."""
+    texts = docs.select(text_hash(), text_of())
+    repeated = materialize(texts.groupBy("text_hash").count().where("count > 1").drop("count"))
+    repeated = merge.sized(repeated, repeated.count())
+    single, copied = (texts.join(repeated, "text_hash", how) for how in ("left_anti", "left_semi"))
+    return single.union(copied.distinct()).select("text")
+
+
+def _keyed(docs: DataFrame, model: ImportanceModel, seed: int = 0) -> DataFrame:
     weighted = annotate(docs.select("doc_id", text_hash(), "text"), model, "log_weight double")
     key = F.col("log_weight") - F.log(-F.log(uniform(F.lit(seed), *ROW_KEY)))
-    keyed = materialize(weighted.select(*ROW_KEY, "log_weight", key.alias("gumbel_key")))
+    return materialize(weighted.select(*ROW_KEY, "log_weight", key.alias("gumbel_key")))
+
+
+def _top(keyed: DataFrame, k: int) -> DataFrame:
     histogram = keyed.groupBy(F.lit(0).alias("corpus"), F.col("gumbel_key").alias("value"))
     ranked = ranked_histogram(histogram.agg(F.count("*").alias("frequency")), ["corpus"])
     above = F.col("total") - F.col("below") - F.col("frequency")
@@ -74,23 +129,40 @@ def resample(docs: DataFrame, model: ImportanceModel, k: int, seed: int = 0) ->
     return keyed.select("doc_id", "log_weight", "gumbel_key", kept.alias("kept"), "text_hash")
 
 
-def resample_for_quality(docs: DataFrame, labels: DataFrame, margin: float = 2.0) -> DataFrame:
-    """`resample` towards the documents whose label `quality` is 1, as many as are probably good.
+def _good_rows(texts: DataFrame, margin: float) -> int:
+    """Estimate how many distinct texts are good, and count the rows of that many heaviest texts."""
+    counts = F.sum("rows"), F.count("*"), F.count_if(F.isnull("label"))
+    weights, rows, distinct, unlabelled = _binned(texts, F.col("log_weight"), *counts)
+    examples, weight = texts.where(F.isnotnull("label")), F.coalesce("held_out", "log_weight")
+    known, good, labelled = _binned(examples, weight, F.sum("label"), F.count("*"))
+    if not len(known):
+        return int(rows.sum())
+    nearest = np.searchsorted(-(known[:-1] + known[1:]) / 2, -weights)
+    wanted = math.ceil(good.sum() + _falling_shares(good, labelled, margin)[nearest] @ unlabelled)
+    return math.ceil(np.interp(wanted, bounds_of(distinct), bounds_of(rows)))
 
-    The share kept is that of good documents among the labelled ones, plus `margin` standard errors
-    so that sampling error does not cost clean text. Without labels, everything is kept.
-    """
-    labels = materialize(usable_labels(docs, labels, "quality"))
-    labelled, good = labels.agg(F.count("*"), F.count_if("label")).first()
-    good_ids = merge.sized(labels.where("label").select("doc_id"), good)
-    model = fit_importance(docs, docs.join(good_ids, "doc_id", "left_semi"))
-    return resample(docs, model, math.ceil(_upper_bound(good, labelled, margin) * docs.count()))
+
+def _binned(texts: DataFrame, log_weight: Column, *aggregates: Column) -> np.ndarray:
+    """A row of the bins' log weights, heaviest first, and one for each of the `aggregates`."""
+    middle = F.sinh(F.round(F.asinh(log_weight) * _BINS_PER_UNIT) / _BINS_PER_UNIT)
+    bins = sorted(texts.groupBy(middle).agg(*aggregates).collect(), reverse=True)
+    return np.array(bins, float).reshape(-1, 1 + len(aggregates)).T
+
+
+def _falling_shares(successes: np.ndarray, trials: np.ndarray, margin: float) -> np.ndarray:
+    """Each bin's `_upper_bound`, with neighbours pooled until shares fall (isotonic regression)."""
+    pools = []
+    for won, tried in zip(successes, trials):
+        width = 1
+        while pools and pools[-1][0] * tried <= won * pools[-1][1]:
+            won, tried, width = map(sum, zip(pools.pop(), (won, tried, width)))
+        pools.append((won, tried, width))
+    bounds = [_upper_bound(won, tried, margin) for won, tried, _ in pools]
+    return np.repeat(bounds, [width for *_, width in pools])
 
 
-def _upper_bound(successes: int, trials: int, margin: float) -> float:
+def _upper_bound(successes: float, trials: float, margin: float) -> float:
     """The upper end of Wilson's score interval for a proportion."""
-    if not trials:
-        return 1.0
     spread = margin * math.sqrt(successes * (trials - successes) / trials + margin**2 / 4)
     return (successes + margin**2 / 2 + spread) / (trials + margin**2)
 

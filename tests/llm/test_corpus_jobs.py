@@ -141,7 +141,7 @@ def test_each_stage_removes_just_what_it_is_for(spark, tmp_path):
     }
     doomed["near_dedup"].append(clean[5])
     rows = [*clean, (None, prose("unnamed", 200), None), *chain(*doomed.values())]
-    # These labels put the upper bound of the good share at 105 of the 125 texts with letters.
+    # These labels put the estimate of good rows at 105 of the 125 texts with letters.
     labels = [(n, 1) for n in range(62)] + [(row[0], 0) for row in doomed["quality_classifier"]]
     folder = write_tables(spark, tmp_path, documents=rows, labels=labels, benchmark=[(0, item)])
 

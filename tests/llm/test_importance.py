@@ -29,6 +29,14 @@ def test_weights_are_the_likelihood_ratio_of_the_two_ngram_models(spark):
     assert weights == pytest.approx([sum(map(log_ratio, ngrams(text))) for text in raw])
 
 
+def test_a_held_out_weight_is_that_of_a_target_without_the_text(spark):
+    texts = [prose(seed) for seed in range(6)]
+    raw = documents(spark, texts)
+    whole, rest = (fit_importance(raw, documents(spark, texts[first:3])) for first in (0, 1))
+    scored = pa.array([texts[0], ""])
+    assert whole.held_out(scored)[0] == pytest.approx(rest(scored)[0])
+
+
 def test_exactly_k_are_drawn_in_proportion_to_their_weights(spark):
     # Every n-gram doubles the weight, so the longer text is four times as likely to be drawn.
     model = ImportanceModel(np.full(16, math.log(2)))
@@ -56,6 +64,30 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
     assert all(row.kept == (number % 10 > 1) for number, row in drawn.items())
 
 
+def prose_or_junk(number):
+    # Every fifth text is junk that is made up for the tests.
+    return prose(number, 150).replace(" ", " " if number % 5 else " $$$ ")
+
+
+@pytest.mark.parametrize("copied, is_good", [(499, True), (495, False)])
+def test_unlabelled_copies_do_not_change_the_fate_of_other_texts(spark, copied, is_good):
+    docs = documents(spark, map(prose_or_junk, [*range(500), *[copied] * 2000]))
+    labels = table(spark, "labels", [(number, int(number % 5 > 0)) for number in range(300)])
+    kept = set(by_id(resample_for_quality(docs, labels).where("kept")))
+    alone = set(by_id(resample_for_quality(docs.where("doc_id < 500"), labels).where("kept")))
+    assert {number for number in range(500) if number % 5} <= alone
+    assert len(kept) == pytest.approx(400 + 2000 * is_good, abs=5)
+    assert kept == alone | set(range(500, 2500) if is_good else ())
+
+
+def test_good_texts_stay_when_the_labels_overstate_the_junk(spark):
+    labelled = [number for number in range(400) if number < 100 or number % 5 == 0]
+    labels = table(spark, "labels", [(number, int(number % 5 > 0)) for number in labelled])
+    drawn = resample_for_quality(documents(spark, map(prose_or_junk, range(500))), labels)
+    is_good = Counter(number % 5 > 0 for number in by_id(drawn.where("kept")))
+    assert is_good[True] == 400 and is_good[False] <= 2
+
+
 def test_without_labels_everything_is_kept(spark):
     drawn = resample_for_quality(documents(spark, ODD_TEXTS), table(spark, "labels", []))
     assert [row.kept for row in drawn.collect()] == [True] * len(ODD_TEXTS)
