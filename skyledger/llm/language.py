@@ -58,11 +58,10 @@ class LanguageModel:
 class Mixture:
     """How a document's language set is chosen.
 
-    Languages are tried in the order of their share in a mixture of all. Each further one, up to
-    `max_languages`, must raise the log likelihood by `penalty` times the log of the word count.
+    Languages are tried in the order of their share in a mixture of all. Each further one must raise
+    the log likelihood by `penalty` times the log of the word count.
     """
 
-    max_languages: int = 4
     penalty: float = 2.0
     iterations: int = 8
 
@@ -74,12 +73,14 @@ class Mixture:
         overall, _ = self._maximise(likelihoods.take(words.values, axis=1), words)
         ranking = np.argsort(-overall, axis=0, kind="stable")
         best = np.full(len(texts), -np.inf)
-        for size in range(1, min(self.max_languages, len(likelihoods)) + 1):
+        for size in range(1, len(likelihoods) + 1):
             tried = ranking[:size]
             cells = np.repeat(tried * likelihoods.shape[1], words.sizes, axis=1) + words.values
             fitted, fit = self._maximise(likelihoods.take(cells), words)
             fit -= self.penalty * size * np.log(words.sizes + 1)
             better = np.flatnonzero(fit > best)
+            if not len(better):
+                break
             texts, words = texts[better], words.take(better)
             ranking, best = ranking[:, better], fit[better]
             shares[tried[:, better], texts] = fitted[:, better]

@@ -1,3 +1,5 @@
+from itertools import permutations
+
 import pytest
 
 from skyledger.llm import language
@@ -34,6 +36,19 @@ def test_the_language_set_and_its_proportions_are_recovered(spark, model):
         assert found[number].score == found[number].languages[found[number].lang_pred]
 
 
+def test_a_text_can_mix_any_number_of_languages(spark):
+    alphabets = dict(zip("pqrstu", ["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"]))
+    texts = {lang: " ".join(map("".join, permutations(own))) for lang, own in alphabets.items()}
+    model = fit_languages(table(spark, "documents", [(0, texts[lang], lang) for lang in texts]))
+    texts["und"] = " ".join((UNKNOWN_SCRIPT.split() * 4)[:24])
+    sets = [list(texts)[:size] for size in range(1, len(texts) + 1)]
+    docs = documents(spark, [" ".join(map(texts.get, langs)) for langs in sets])
+    found = by_id(identify_languages(docs, model))
+    for number, langs in enumerate(sets):
+        shares = dict.fromkeys(langs, 1 / len(langs))
+        assert found[number].languages == pytest.approx(shares, abs=0.02)
+
+
 def test_the_penalty_keeps_a_stray_word_from_adding_a_language(spark, model):
     docs = documents(spark, [mixed(aa=100, bb=1)])
     assert identify_languages(docs, model).first().languages == {"aa": 1.0}
