@@ -111,3 +111,7 @@ def test_copies_in_a_crowded_place_collapse_and_no_distinct_row_is_lost(spark):
     thinned = tasks.without_crowded_copies(rows, count, ["place"]).collect()
     assert len(thinned) == 12
     assert {repr(row.x) for row in thinned if row.place is None} == {"-0.0", "-1.0"}
+
+
+def test_the_star_is_read_without_shuffling_hashed_observation_keys(plan, built):
+    assert_met_by_place(plan(star.read_star(built)))
