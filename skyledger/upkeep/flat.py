@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.keys import fingerprint
+from skyledger.operators.tasks import TASK, dealt, tasks_for
 from skyledger.schemas import DATE, TEXT, declare, flat_schema
-from skyledger.session import small_frame
+from skyledger.session import MAX_OPEN_FILES, small_frame
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.star import NATURAL_KEY, read_star
 from skyledger.warehouse.table import Days, Table
+from skyledger.warehouse.values import BUSINESS_NAMES, fold_values, unfold_values
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +41,9 @@ def publish(warehouse: Warehouse) -> Days:
         # Outdated signatures go first, so that a stop never leaves one beside rows it does not fit.
         if published - current:
             signatures.replace(small_frame(warehouse.spark, list(published & current), _SIGNATURES))
-        flat.replace(flat.clustered(read_star(warehouse, "load_timestamp", days=days), days), days)
+        rows = read_star(warehouse, "load_timestamp", days=days)
+        # The wide rows are shuffled again only if a task cannot keep a file open for every day.
+        flat.replace(rows if len(days) < MAX_OPEN_FILES else flat.clustered(rows, days), days)
         signatures.replace(small_frame(warehouse.spark, list(current), _SIGNATURES))
     log.info("Published %d days to %s", len(days), flat.name)
     return days
@@ -48,13 +52,17 @@ def publish(warehouse: Warehouse) -> Days:
 def with_outcome(published: DataFrame, earlier: DataFrame) -> DataFrame:
     """Mark each flat row as 'inserted', 'updated' or 'kept' since an `earlier` publication."""
     key, content = F.struct(*NATURAL_KEY).alias("_key"), fingerprint(*published.columns)
-    known = earlier.select(key, content.alias("_content")).hint("merge")
+    tasks = tasks_for(published.sparkSession, max(published.count(), earlier.count()))
+    place = ("latitude", "longitude")
+    known = dealt(earlier.select(*NATURAL_KEY, content.alias("_content")), tasks, *place)
+    known = known.select(key, "_content", TASK).hint("merge")
     outcome = (
         F.when(F.isnull("_content"), "inserted")
         .when(F.col("_content") == content, "kept")
         .otherwise("updated")
     )
-    compared = published.select("*", key).join(known, "_key", "left")
+    placed = dealt(fold_values(published, BUSINESS_NAMES), tasks, *place).select("*", key)
+    compared = unfold_values(placed.join(known, ["_key", TASK], "left"), BUSINESS_NAMES)
     return compared.select(*published.columns, outcome.alias("outcome"))
 
 

@@ -115,3 +115,8 @@ def test_copies_in_a_crowded_place_collapse_and_no_distinct_row_is_lost(spark):
 
 def test_the_star_is_read_without_shuffling_hashed_observation_keys(plan, built):
     assert_met_by_place(plan(star.read_star(built)))
+
+
+def test_publications_are_compared_in_tasks_sized_by_rows(shuffles, built, many, small_tasks):
+    published = models.history_rows(many)
+    assert shuffles(flat.with_outcome(published, built.history.read())) == [150, 150]
