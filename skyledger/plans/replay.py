@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.functions.keys import fingerprint
-from skyledger.operators.merge import latest_per_key
+from skyledger.operators.merge import first_ranked
+from skyledger.operators.tasks import TASK, dealt, tasks_for
 from skyledger.schemas import BIGINT, DATE, HISTORY, INT, OBSERVATION_KEY, declare
 from skyledger.session import concurrently, materialize, small_frame
 from skyledger.warehouse import models
@@ -45,18 +46,16 @@ def replay_loads(warehouse: Warehouse, archive: DataFrame, attempts: int = 1) ->
     """
     history, week = warehouse.history, F.col("week")
     load_week = utc.week_start(F.col("load_timestamp").cast("date"))
-    latest = latest_per_key(
-        archive.withColumn("week", load_week), [*OBSERVATION_KEY, "week"], "load_timestamp"
-    )
-    hashed = models.history_rows(history.clustered(latest)).withColumn("week", load_week)
-    deltas = materialize(hashed, partition_by="week")
+    arranged = models.by_day_and_place(archive).withColumn("week", load_week)
+    latest = first_ranked(arranged, ["week", *OBSERVATION_KEY, TASK], "load_timestamp")
+    deltas = materialize(models.unfolded(latest.drop(TASK)), "week", compression="zstd")
     rows_by_day = deltas.groupBy(week, utc.date_of("validdate")).count().collect()
 
     # A read keeps showing its version, so the upserts need not wait for their counts.
     reports = []
     for monday in sorted({monday for monday, _, _ in rows_by_day}):
         days = {day: rows for loaded, day, rows in rows_by_day if loaded == monday}
-        delta = deltas.where(week == monday).drop("week")
+        delta = models.history_rows(deltas.where(week == monday).drop("week"))
         for attempt in range(1, attempts + 1):
             before = history.read(days)
             history.upsert(delta, days, sum(days.values()))
@@ -67,14 +66,18 @@ def replay_loads(warehouse: Warehouse, archive: DataFrame, attempts: int = 1) ->
 def merge_effect(stored: DataFrame, delta: DataFrame) -> DataFrame:
     """How many history rows of `delta` are `inserted`, `updated` and, of the latter, `changed`."""
     content = fingerprint(*(name for name in HISTORY.names if name not in _NOT_CONTENT))
-    return (
-        delta.select("weather_data_id", content.alias("new"))
-        .join(stored.select("weather_data_id", content.alias("old")), "weather_data_id", "left")
-        .selectExpr(
-            "count_if(old is null) as inserted",
-            "count(old) as updated",
-            "count_if(old != new) as changed",
-        )
+    tasks = tasks_for(delta.sparkSession, max(stored.count(), delta.count()))
+
+    def contents(rows: DataFrame, name: str) -> DataFrame:
+        placed = dealt(rows.select(*NATURAL_KEY, content.alias(name)), tasks, *NATURAL_KEY[:2])
+        # By file size, a few columns of millions of rows would look small enough to broadcast.
+        return placed.select(F.struct(*NATURAL_KEY).alias("key"), name, TASK).hint("merge")
+
+    compared = contents(delta, "new").join(contents(stored, "old"), ["key", TASK], "left")
+    return compared.selectExpr(
+        "count_if(old is null) as inserted",
+        "count(old) as updated",
+        "count_if(old != new) as changed",
     )
 
 

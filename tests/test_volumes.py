@@ -120,3 +120,11 @@ def test_the_star_is_read_without_shuffling_hashed_observation_keys(plan, built)
 def test_publications_are_compared_in_tasks_sized_by_rows(shuffles, built, many, small_tasks):
     published = models.history_rows(many)
     assert shuffles(flat.with_outcome(published, built.history.read())) == [150, 150]
+
+
+def test_the_effect_of_a_merge_is_counted_without_a_broadcast(plan, built):
+    stored = built.history.read()
+    delta = stored.withColumn("temperature", F.coalesce("latitude", F.lit(1.5)))
+    effect = replay.merge_effect(stored.where("validdate is not null"), delta)
+    assert "Broadcast" not in plan(effect)
+    assert tuple(effect.first()) == (3, 9, 6)
