@@ -6,7 +6,6 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions import keys
 from skyledger.operators.merge import sized
 from skyledger.plans.locations import edit_locations
 from skyledger.schemas import INT, MEASURES, WALL_CLOCK, declare
@@ -103,21 +102,20 @@ def load_rollback(
     """
     delivered, warehouse = Inputs(spark, data_dir)["weather_raw"], Warehouse.temporary(spark)
     merge_observations(warehouse, delivered)
-    before = warehouse.history.read()
-    before = before.selectExpr("weather_data_id", *NATURAL_KEY, "load_timestamp as former_load")
+    before = warehouse.history.read().selectExpr(*NATURAL_KEY, "load_timestamp as former_load")
     loads = [load for load in _loads(delivered) if load.date() in load_days]
     rollback.withdraw_loads(warehouse, loads, delivered)
 
-    after = star.stored_observations(warehouse, "weather_data_id").drop(*NATURAL_KEY)
+    dates = warehouse.dates.read().selectExpr("date_id", "true as date_kept")
     outcome = (
         F.when(F.isnull("load_timestamp"), "removed")
         .when(F.col("load_timestamp") == F.col("former_load"), "kept")
         .otherwise("restored")
     )
     return (
-        before.join(after.hint("merge"), "weather_data_id", "left")
-        .withColumns({"outcome": outcome, "date_id": keys.date_key("validdate")})
-        .join(warehouse.dates.read().selectExpr("date_id", "true as date_kept"), "date_id", "left")
+        star.stored_observations(warehouse, "date_id", wanted=before)
+        .withColumn("outcome", outcome)
+        .join(sized(dates, dates.count()), "date_id", "left")
         .select(*NATURAL_KEY, "outcome", *_VALUES, "load_timestamp", "date_kept")
         .fillna({"date_kept": False})
     )
@@ -152,4 +150,5 @@ def _one_task_per_load(staged: DataFrame) -> DataFrame:
     loads = list(enumerate(_loads(staged)))
     numbers = small_frame(staged.sparkSession, loads, declare(task=INT, load_timestamp=WALL_CLOCK))
     numbered = models.latest_versions(staged).join(sized(numbers, len(loads)), "load_timestamp")
-    return numbered.repartitionById(max(len(loads), 1), "task").drop("task")
+    by_load = models.folded(numbered).repartitionById(max(len(loads), 1), "task")
+    return models.unfolded(by_load.drop("task"))

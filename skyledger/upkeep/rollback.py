@@ -38,10 +38,11 @@ def withdraw_loads(warehouse: Warehouse, loads: Collection[datetime], delivered:
     stored, count = history.read(days), sum(days.values())
     bad = stored.where(is_withdrawn)
     keys = merge.sized(models.as_staged(bad).select(*OBSERVATION_KEY), count)
-    remaining = warehouse.widened(delivered).where(~is_withdrawn)
-    latest = models.latest_versions(merge.with_keys(remaining, keys, OBSERVATION_KEY))
+    on_days = F.isnull("validdate") | utc.date_of("validdate").isin([day for day in days if day])
+    remaining = warehouse.widened(delivered).where(on_days & ~is_withdrawn)
     with scratch_tables(warehouse.spark) as store:
-        restored = models.history_rows(store(history.clustered(latest, days)))
+        candidates = store(merge.with_keys(remaining, keys, OBSERVATION_KEY))
+        restored = models.history_rows(store(models.latest_versions(candidates)))
         corrected = stored.where(~is_withdrawn).unionByName(restored)
         other_times = merge.without_keys(dates.read(), models.date_rows(bad), dates.key)
         times = merge.upsert(other_times, models.date_rows(corrected), dates.key)

@@ -128,3 +128,10 @@ def test_the_effect_of_a_merge_is_counted_without_a_broadcast(plan, built):
     effect = replay.merge_effect(stored.where("validdate is not null"), delta)
     assert "Broadcast" not in plan(effect)
     assert tuple(effect.first()) == (3, 9, 6)
+
+
+def test_wanted_observations_are_looked_up_without_shuffling_facts_again(spark, shuffles, built):
+    wanted = models.history_rows(staged_frame(spark, [staged_row(None), staged_row(9.0)]))
+    found = star.stored_observations(built, wanted=wanted.select(*star.NATURAL_KEY))
+    assert len(shuffles(found)) == 3
+    assert as_set(found.select("latitude", "temperature")) == {(None, 1.5), (9.0, None)}
