@@ -135,3 +135,12 @@ def test_wanted_observations_are_looked_up_without_shuffling_facts_again(spark,
     found = star.stored_observations(built, wanted=wanted.select(*star.NATURAL_KEY))
     assert len(shuffles(found)) == 3
     assert as_set(found.select("latitude", "temperature")) == {(None, 1.5), (9.0, None)}
+
+
+def test_one_shuffle_finds_the_latest_versions_and_gathers_days(spark, shuffles):
+    rows = [staged_row(float(lat), at=day * 24) for lat in range(20) for day in range(10)]
+    latest = models.latest_versions(staged_frame(spark, rows * 2))
+    (partitions,) = shuffles(latest)
+    files = latest.groupBy(F.spark_partition_id(), utc.date_of("validdate")).count().collect()
+    assert len({file[0] for file in files}) == partitions and len(files) < 10 + partitions
+    assert sum(file[2] for file in files) == len(rows)
