@@ -46,6 +46,7 @@ class StarSchema:
 
     def read(self) -> DataFrame:
         weekdays = self.warehouse.dates.read().select("date_id", "day_of_week")
+        weekdays = merge.sized(weekdays, weekdays.count())
         facts = stored_observations(self.warehouse, "date_id")
         return facts.join(weekdays, "date_id", "left").drop("date_id")
 

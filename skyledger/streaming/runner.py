@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.folders import Folder
 from skyledger.functions import utc
-from skyledger.session import scratch_folder
+from skyledger.session import scratch_folder, write_parquet
 
 
 class LiveView(Protocol):
@@ -65,7 +65,7 @@ def replay(archive: DataFrame, arrival: str, view: LiveView, deliveries: int = 3
     folder = scratch_folder(spark)
     outbox, inbox = Folder(spark, f"{folder}/outbox"), f"{folder}/inbox"
     sliced = archive.select(*view.columns, delivery.alias("delivery"))
-    sliced.write.parquet(outbox.path, partitionBy="delivery")
+    write_parquet(spark, sliced, outbox.path, "delivery")
     for name in outbox.names("delivery=*"):
         if not outbox.publish(name, f"{inbox}/{name}"):
             raise OSError(f"could not deliver {name} to {inbox}")

@@ -144,3 +144,23 @@ def test_one_shuffle_finds_the_latest_versions_and_gathers_days(spark, shuffles)
     files = latest.groupBy(F.spark_partition_id(), utc.date_of("validdate")).count().collect()
     assert len({file[0] for file in files}) == partitions and len(files) < 10 + partitions
     assert sum(file[2] for file in files) == len(rows)
+
+
+def test_stored_rows_compete_in_the_same_shuffle_and_lose_ties(spark, shuffles):
+    stored = staged_frame(spark, [staged_row(at=at, loaded=101, t_2m=1.0) for at in range(4)])
+    staged = staged_frame(spark, [staged_row(at=at, loaded=100 + at, t_2m=2.0) for at in range(3)])
+    latest = models.latest_versions(staged, stored)
+    assert len(shuffles(latest)) == 1
+    expected = {(hour(0), 1.0), (hour(1), 2.0), (hour(2), 2.0), (hour(3), 1.0)}
+    assert as_set(latest.select("validdate", "t_2m")) == expected
+
+
+def test_a_long_delta_rewrites_only_the_days_it_revises(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 0)
+    transform.upsert_history(warehouse, staged_frame(spark, ROWS))
+    for value, keep_later_loads in ((7.0, False), (8.0, True)):
+        delta = [staged_row(None, at=at, t_2m=value) for at in (None, 0, 18 + int(value))]
+        change = transform.upsert_history(warehouse, staged_frame(spark, delta), keep_later_loads)
+        assert change.replaced_days == {None, hour(0).date()}
+    counts = warehouse.history.read().groupBy("temperature").count()
+    assert as_set(counts) == {(1.5, 10), (7.0, 1), (8.0, 3)}
