@@ -164,3 +164,7 @@ def test_a_long_delta_rewrites_only_the_days_it_revises(spark, warehouse, monkey
         assert change.replaced_days == {None, hour(0).date()}
     counts = warehouse.history.read().groupBy("temperature").count()
     assert as_set(counts) == {(1.5, 10), (7.0, 1), (8.0, 3)}
+
+
+def test_a_recovered_run_is_read_back_by_place(plan, run):
+    assert_met_by_place(plan(run("failed_run_recovery")))
