@@ -168,3 +168,7 @@ def test_a_long_delta_rewrites_only_the_days_it_revises(spark, warehouse, monkey
 
 def test_a_recovered_run_is_read_back_by_place(plan, run):
     assert_met_by_place(plan(run("failed_run_recovery")))
+
+
+def test_widened_facts_are_read_back_by_place(plan, run):
+    assert_met_by_place(plan(run("new_measure_rollout")))
