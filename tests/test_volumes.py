@@ -172,3 +172,10 @@ def test_a_recovered_run_is_read_back_by_place(plan, run):
 
 def test_widened_facts_are_read_back_by_place(plan, run):
     assert_met_by_place(plan(run("new_measure_rollout")))
+
+
+def test_unchanged_days_are_counted_once(built, monkeypatch):
+    counted, expected = {}, {("f_weather_data", "marts", len(ROWS), len(ROWS))}
+    assert as_set(star.table_sizes([built.facts], counted)) == expected
+    monkeypatch.setattr(star, "by_packed_key", lambda *_: pytest.fail("counted again"))
+    assert as_set(star.table_sizes([built.facts], counted)) == expected
