@@ -179,3 +179,7 @@ def test_unchanged_days_are_counted_once(built, monkeypatch):
     assert as_set(star.table_sizes([built.facts], counted)) == expected
     monkeypatch.setattr(star, "by_packed_key", lambda *_: pytest.fail("counted again"))
     assert as_set(star.table_sizes([built.facts], counted)) == expected
+
+
+def test_a_routine_run_is_read_back_by_place(plan, run):
+    assert_met_by_place(plan(run("incremental_run")))
