@@ -183,3 +183,7 @@ def test_unchanged_days_are_counted_once(built, monkeypatch):
 
 def test_a_routine_run_is_read_back_by_place(plan, run):
     assert_met_by_place(plan(run("incremental_run")))
+
+
+def test_a_backfill_is_read_back_by_place(plan, run):
+    assert_met_by_place(plan(run("backfill_run")))
