@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
-from skyledger.functions.keys import fingerprint
+from skyledger.functions.keys import fingerprint, packed, unpacked
 from skyledger.operators.merge import sized
+from skyledger.operators.tasks import TASK, dealt, tasks_for
 from skyledger.schemas import DATE, INT, declare
 from skyledger.session import concurrently, small_frame
 from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.table import DAY, Days, Table
 from skyledger.warehouse.transform import replace_list_dimensions
+from skyledger.warehouse.values import BUSINESS_NAMES, fold_values, unfold_values
 
 log = logging.getLogger(__name__)
 
@@ -31,14 +33,17 @@ def fact_drift(warehouse: Warehouse, days: Days | None = None) -> DataFrame:
     Facts hold no time of their own, so surplus ones count for the day they are stored under.
     """
     content = fingerprint(*warehouse.facts.schema.names)
-    rebuilt = models.fact_rows(warehouse.history.read(days), "validdate").select(
-        "weather_data_id", utc.date_of("validdate").alias("observed"), content.alias("rebuilt")
+    history, key = warehouse.history.read(days), packed("weather_data_id").alias("key")
+    rebuilt = models.fact_rows(history, "validdate").select(
+        key, utc.date_of("validdate").alias("observed"), content.alias("rebuilt")
     )
     stored = warehouse.facts.read_with_day("filed_under", days)
-    stored = stored.select("weather_data_id", "filed_under", content.alias("stored"))
+    stored = stored.select(key, "filed_under", content.alias("stored"))
+    tasks = tasks_for(warehouse.spark, max(history.count(), stored.count()))
+    rebuilt, stored = (dealt(rows, tasks, "key").hint("merge") for rows in (rebuilt, stored))
     day = F.when(F.isnull("rebuilt"), F.col("filed_under")).otherwise(F.col("observed"))
     return (
-        rebuilt.join(stored, "weather_data_id", "full")
+        rebuilt.join(stored, ["key", TASK], "full")
         .groupBy(day.alias("obs_date"))
         .agg(
             F.count("rebuilt").alias("history_rows"),
@@ -98,7 +103,15 @@ def _merge_files(table: Table, order: Sequence[str], rows_per_file: int) -> set:
         plan = small_frame(table.spark, list(zip(wanted, firsts, wanted.values())), schema)
         file_no = F.col("_first") + F.pmod(F.hash(*table.key), "_files")
         planned = rows.join(sized(plan, len(wanted)), F.col(DAY).eqNullSafe(F.col("_day")))
-        return planned.repartitionById(total, file_no).sortWithinPartitions(DAY, *order)
+        return (
+            planned.select(*rows.columns, file_no.alias(TASK))
+            .withColumns({name: packed(name) for name in table.key})
+            .transform(fold_values, BUSINESS_NAMES)
+            .repartitionById(total, TASK)
+            .sortWithinPartitions(*order)
+            .transform(unfold_values, BUSINESS_NAMES)
+            .withColumns({name: unpacked(name) for name in table.key})
+        )
 
     if wanted:
         table.rearrange(wanted, arrange)

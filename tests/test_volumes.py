@@ -187,3 +187,8 @@ def test_a_routine_run_is_read_back_by_place(plan, run):
 
 def test_a_backfill_is_read_back_by_place(plan, run):
     assert_met_by_place(plan(run("backfill_run")))
+
+
+def test_the_drift_audit_shuffles_packed_keys(plan, built):
+    explained = plan(maintenance.fact_drift(built))
+    assert "unhex" in explained and "hashpartitioning(weather_data_id" not in explained
