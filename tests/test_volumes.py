@@ -192,3 +192,7 @@ def test_a_backfill_is_read_back_by_place(plan, run):
 def test_the_drift_audit_shuffles_packed_keys(plan, built):
     explained = plan(maintenance.fact_drift(built))
     assert "unhex" in explained and "hashpartitioning(weather_data_id" not in explained
+
+
+def test_the_live_tier_is_read_back_by_place(plan, run):
+    assert_met_by_place(plan(run("history_retention")))
