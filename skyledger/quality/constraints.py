@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.grouping import by_packed_key
 from skyledger.warehouse.layout import Warehouse
 
 # Columns that must be filled, besides each table's key, which must also be unique.
@@ -36,8 +37,9 @@ def check_table(rows: DataFrame, key: str, required: Sequence[str]) -> DataFrame
     `failures` counts rows for a 'not_null' check, and repeated key values for the 'unique' one.
     """
     filled = [key, *required]
-    nulls = [F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in filled]
-    per_key = rows.groupBy(key).agg(F.count(key).alias("copies"), *nulls)
+    flags = rows.select(key, *(F.isnull(name).alias(f"null_{name}") for name in filled))
+    nulls = [F.count_if(f"null_{name}").alias(f"null_{name}") for name in filled]
+    per_key = by_packed_key(flags, key).agg(F.count(key).alias("copies"), *nulls)
     failures = {(name, "not_null"): F.zeroifnull(F.sum(f"null_{name}")) for name in filled}
     failures[key, "unique"] = F.count_if(F.col("copies") > 1)
     checks = [

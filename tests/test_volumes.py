@@ -196,3 +196,11 @@ def test_the_drift_audit_shuffles_packed_keys(plan, built):
 
 def test_the_live_tier_is_read_back_by_place(plan, run):
     assert_met_by_place(plan(run("history_retention")))
+
+
+def test_keys_are_checked_packed_and_still_compare_exactly(spark, plan):
+    texts = ["ab" * 16, "AB" * 16, "cd" * 16, "cd" * 16, "x", "x", "y", None, None]
+    rows = small_frame(spark, [(text,) for text in texts], declare(id=TEXT))
+    report = constraints.check_table(rows, "id", [])
+    assert "hashpartitioning" not in plan(report)
+    assert as_set(report) == {("id", "not_null", 2, False), ("id", "unique", 2, False)}
