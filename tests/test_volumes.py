@@ -204,3 +204,7 @@ def test_keys_are_checked_packed_and_still_compare_exactly(spark, plan):
     report = constraints.check_table(rows, "id", [])
     assert "hashpartitioning" not in plan(report)
     assert as_set(report) == {("id", "not_null", 2, False), ("id", "unique", 2, False)}
+
+
+def test_repaired_gaps_are_read_back_by_place(plan, run):
+    assert_met_by_place(plan(run("gap_repair_run")))
