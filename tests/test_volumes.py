@@ -208,3 +208,9 @@ def test_keys_are_checked_packed_and_still_compare_exactly(spark, plan):
 
 def test_repaired_gaps_are_read_back_by_place(plan, run):
     assert_met_by_place(plan(run("gap_repair_run")))
+
+
+def test_compacted_history_is_stored_compactly_with_the_same_keys(run, built):
+    compacted, history = run("history_compaction"), built.history.read()
+    assert codecs(compacted) == {"ZSTD"}
+    assert as_set(compacted.select(history.columns)) == as_set(history)
