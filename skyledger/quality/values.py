@@ -16,7 +16,6 @@ from skyledger.schemas import (
     OBSERVATION_KEY,
     STAGING,
     TEMPERATURE,
-    UNIT_COLUMNS,
     declare,
 )
 from skyledger.session import materialize
@@ -29,6 +28,7 @@ from skyledger.warehouse.readings import (
     temperatures,
 )
 from skyledger.warehouse.table import Table
+from skyledger.warehouse.units import ODD_UNITS, fold_units, unfold_units
 
 PROFILE_PERCENTILES = {"p01": 1, "p50": 50, "p99": 99}
 
@@ -47,7 +47,7 @@ def profile(staged: DataFrame) -> DataFrame:
         for m in MEASURES
     ]
     histogram = materialize(
-        readings(staged, *(m.column for m in MEASURES), *UNIT_COLUMNS)
+        unfold_units(readings(fold_units(staged), *(m.column for m in MEASURES), ODD_UNITS))
         .select(F.inline(F.array(*cells)))
         .groupBy("measure", "unit", "value")
         .agg(F.count("*").alias("frequency"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.functions.measures import valid
-from skyledger.operators.merge import latest_per_key
+from skyledger.operators.merge import first_ranked
+from skyledger.operators.tasks import TASK, dealt, tasks_for, without_crowded_copies
 from skyledger.schemas import COORDINATE, OBSERVATION_KEY, TEMPERATURE
 
 
@@ -14,6 +15,13 @@ def keyed(staged: DataFrame) -> DataFrame:
     return staged.where("lat is not null and lon is not null and validdate is not null")
 
 
+def by_place(staged: DataFrame) -> DataFrame:
+    """Staged rows `dealt` by their coordinate. Exact copies of a row may be dropped on the way."""
+    count = staged.count()
+    thinned = without_crowded_copies(staged, count, COORDINATE)
+    return dealt(thinned, tasks_for(staged.sparkSession, count), *COORDINATE)
+
+
 def readings(staged: DataFrame, *columns: Column | str) -> DataFrame:
     """The latest-loaded version of each observation: its key and the given columns.
 
@@ -21,7 +29,10 @@ def readings(staged: DataFrame, *columns: Column | str) -> DataFrame:
     numbers instead of values and unit texts. A revision to null still wins.
     """
     versions = keyed(staged).select(*OBSERVATION_KEY, "load_timestamp", *columns)
-    return latest_per_key(versions, OBSERVATION_KEY, "load_timestamp").drop("load_timestamp")
+    # Adding zero turns a negative zero into the plain one.
+    versions = by_place(versions.withColumns({name: F.col(name) + 0.0 for name in COORDINATE}))
+    latest = first_ranked(versions, [*OBSERVATION_KEY, TASK], "load_timestamp")
+    return latest.drop("load_timestamp", TASK)
 
 
 def hourly_readings(staged: DataFrame, *columns: Column | str) -> DataFrame:

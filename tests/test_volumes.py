@@ -214,3 +214,9 @@ def test_compacted_history_is_stored_compactly_with_the_same_keys(run, built):
     compacted, history = run("history_compaction"), built.history.read()
     assert codecs(compacted) == {"ZSTD"}
     assert as_set(compacted.select(history.columns)) == as_set(history)
+
+
+def test_readings_are_sorted_only_in_tasks_sized_by_rows(plan, shuffles, many, small_tasks):
+    latest = readings(many, "t_2m", "t_2m_unit")
+    assert shuffles(latest) == [150]
+    assert not re.search("Sort|Aggregate", plan(latest).split("Exchange")[1])
