@@ -127,7 +127,8 @@ class Warehouse:
         self.measures = measures = (*schemas.MEASURES, *(schemas.Measure(n, n) for n in added))
         by_observation = partial(self.table, key=["weather_data_id"], dated_by="validdate")
         self.staging = self.table("staging/weather_raw", schemas.staging_schema(measures))
-        self.history = by_observation("pstaging/weather_raw_p", schemas.history_schema(measures))
+        history = by_observation("pstaging/weather_raw_p", schemas.history_schema(measures))
+        self.history = replace(history, natural_key=("latitude", "longitude", "validdate"))
         facts = by_observation("marts/f_weather_data", schemas.fact_schema(measures))
         self.facts = replace(facts, defaults={f"{name}_unit_id": KEY_OF_NULL for name in added})
 

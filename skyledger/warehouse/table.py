@@ -79,6 +79,9 @@ class Table:
     column, but it is stored only if the schema has it.
 
     Files from before a column was added read as null there, or as its entry in `defaults`.
+
+    A dated table may name a `natural_key`: columns for a place and, last, a time, which are equal
+    exactly when `key` is. They compress, so a long delta is matched by them.
     """
 
     spark: SparkSession
@@ -87,6 +90,7 @@ class Table:
     key: Sequence[str] = ()
     dated_by: str | None = None
     defaults: Mapping[str, str] | None = None
+    natural_key: Sequence[str] = ()
 
     @property
     def name(self) -> str:
@@ -263,12 +267,23 @@ class Table:
             return merge.without_keys(stored, delta, self.key)
         if max_rows <= merge.MAX_BROADCAST_KEYS:
             return merge.without_keys(stored, merge.sized(delta, max_rows), self.key)
-        if self.dated_by and days is not None:
-            delta = delta.where(F.isnull(DAY) | F.col(DAY).isin([day for day in days if day]))
-        tasks = tasks_for(self.spark, max(stored.count(), max_rows))
-        stored, keys = (dealt(rows, tasks, *self.key) for rows in (stored, delta.select(*self.key)))
-        kept = merge.without_keys(stored, keys, self.key, within=TASK).drop(TASK)
-        return gathered(kept, DAY) if self._spans_many(days) else kept
+        tasks, key = tasks_for(self.spark, max(stored.count(), max_rows)), self.key
+        key, place = (self.natural_key, self.natural_key[:-1]) if self.natural_key else (key, key)
+
+        def staying(days: Days | None) -> DataFrame:
+            rows, known = (dealt(self._on(side, days), tasks, *place) for side in (stored, delta))
+            return merge.without_keys(rows, known, key, within=TASK).drop(TASK)
+
+        if self.natural_key:
+            # A pass over keys alone spares the rows of wholly replaced days the shuffle.
+            days = {row[DAY] for row in staying(days).select(DAY).distinct().collect()}
+        return gathered(staying(days), DAY) if self._spans_many(days) else staying(days)
+
+    def _on(self, rows: DataFrame, days: Days | None) -> DataFrame:
+        if self.dated_by is None or days is None:
+            return rows
+        listed = F.col(DAY).isin([day for day in days if day])
+        return rows.where(listed | F.isnull(DAY) if None in days else listed)
 
     def _folders_holding(self, keys: DataFrame, folders: Sequence[str]) -> list[str]:
         if not folders:

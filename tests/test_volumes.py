@@ -220,3 +220,14 @@ def test_readings_are_sorted_only_in_tasks_sized_by_rows(plan, shuffles, many, s
     latest = readings(many, "t_2m", "t_2m_unit")
     assert shuffles(latest) == [150]
     assert not re.search("Sort|Aggregate", plan(latest).split("Exchange")[1])
+
+
+def test_a_long_upsert_is_joined_in_tasks_sized_by_rows(shuffles, built, monkeypatch):
+    history, written = built.history, []
+    monkeypatch.setattr(type(history), "_rewrite", lambda *arguments: written.append(arguments[3]))
+    delta = history.read().where("latitude is null or validdate is null")
+    history.upsert(delta, set(history.days()), max_rows=12 * tasks.ROWS_PER_TASK)
+    expected = tasks.tasks_for(built.spark, 12 * tasks.ROWS_PER_TASK)
+    assert shuffles(*written) == [expected, expected] and expected >= 12
+    assert as_set(*written) == as_set(history.read_with_day("day"))
+    assert written[0].count() == len(ROWS)
