@@ -1,7 +1,7 @@
 """What successive loads did to each observation, and how that compares with the source.
 
-Copies within a load are collapsed before any window, so a window over one key holds one row per
-load that delivered it.
+Copies within a load are collapsed before loads are compared, so that a key has one row per load
+that delivered it.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import utc
 from skyledger.functions.keys import fingerprint
 from skyledger.operators.running import with_max_before
+from skyledger.operators.tasks import TASK
 from skyledger.schemas import (
     BIGINT,
     INT,
@@ -23,7 +24,7 @@ from skyledger.schemas import (
 )
 from skyledger.session import concurrently, materialize
 from skyledger.warehouse.layout import Warehouse
-from skyledger.warehouse.readings import keyed, readings
+from skyledger.warehouse.readings import by_place, keyed, readings
 from skyledger.warehouse.table import Table
 from skyledger.warehouse.units import ODD_UNITS, fold_units, unfold_units, unit_in
 
@@ -85,14 +86,12 @@ def revisions(staged: DataFrame) -> DataFrame:
         )
         for m in MEASURES
     ]
-    delivery = [*OBSERVATION_KEY, "load_timestamp"]
+    delivery, in_order = [*OBSERVATION_KEY, "load_timestamp"], _in_load_order(TASK)
+    previous_load = F.lag("load_timestamp").over(in_order)
     return (
-        fold_units(keyed(staged))
-        .select(*delivery, *measured)
-        .distinct()
-        .select(*delivery, F.struct(*measured).alias("new"))
-        .withColumn("old", F.lag("new").over(_in_load_order()))
-        .withColumn("previous_load", F.lag("load_timestamp").over(_in_load_order()))
+        _once_per_load(fold_units(keyed(staged)).select(*delivery, *measured))
+        .select(*delivery, TASK, F.struct(*measured).alias("new"))
+        .withColumns({"old": F.lag("new").over(in_order), "previous_load": previous_load})
         .where(old != new)
         .select(*delivery, F.inline(F.array(*changes)))
         .where("not (old_value <=> new_value and old_unit <=> new_unit)")
@@ -101,12 +100,11 @@ def revisions(staged: DataFrame) -> DataFrame:
 
 def versions(staged: DataFrame) -> DataFrame:
     """Every version of each observation, with the period in which the warehouse held it."""
-    in_order = _in_load_order()
+    in_order = _in_load_order(TASK)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     content = F.col("content")
     openings = (
-        fold_units(keyed(staged))
-        .distinct()
+        _once_per_load(fold_units(keyed(staged)))
         .withColumn("content", F.struct(*VALUE_COLUMNS, ODD_UNITS))
         .withColumns(
             {
@@ -185,5 +183,15 @@ def reconcile(staged: DataFrame, provider_values: DataFrame) -> DataFrame:
     )
 
 
-def _in_load_order() -> WindowSpec:
-    return Window.partitionBy(*OBSERVATION_KEY).orderBy("load_timestamp")
+def _once_per_load(staged: DataFrame) -> DataFrame:
+    """Each key once per load, `by_place` and already sorted for windows in load order."""
+    # Adding zero turns a negative zero into the plain one.
+    doubles = [name for name, kind in staged.dtypes if kind == "double"]
+    staged = staged.withColumns({name: F.col(name) + 0.0 for name in doubles})
+    previous = F.lag(F.struct("load_timestamp")).over(_in_load_order(TASK))
+    marked = by_place(staged).withColumn("_copy", previous.eqNullSafe(F.struct("load_timestamp")))
+    return marked.where("not _copy").drop("_copy")
+
+
+def _in_load_order(*dealt_by: str) -> WindowSpec:
+    return Window.partitionBy(*OBSERVATION_KEY, *dealt_by).orderBy("load_timestamp")

@@ -231,3 +231,9 @@ def test_a_long_upsert_is_joined_in_tasks_sized_by_rows(shuffles, built, monkeyp
     assert shuffles(*written) == [expected, expected] and expected >= 12
     assert as_set(*written) == as_set(history.read_with_day("day"))
     assert written[0].count() == len(ROWS)
+
+
+def test_versions_take_one_shuffle(spark, shuffles):
+    versions = revisions.versions(staged_frame(spark, ROWS * 2))
+    assert len(shuffles(versions)) == 1
+    assert as_set(versions.groupBy("version_no", "loads").count()) == {(1, 1, KEYED)}
