@@ -237,3 +237,7 @@ def test_versions_take_one_shuffle(spark, shuffles):
     versions = revisions.versions(staged_frame(spark, ROWS * 2))
     assert len(shuffles(versions)) == 1
     assert as_set(versions.groupBy("version_no", "loads").count()) == {(1, 1, KEYED)}
+
+
+def test_revisions_take_one_shuffle_sized_by_rows(shuffles, many, small_tasks):
+    assert shuffles(revisions.revisions(many)) == [150]
