@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import in_usual_unit, is_plausible
+from skyledger.operators.tasks import TASK, dealt, tasks_for
 from skyledger.schemas import (
     COORDINATE,
     DOUBLE,
@@ -43,14 +44,17 @@ def score_observations(staged: DataFrame, min_values: int = 24) -> DataFrame:
     the place. Without any, the score is null. Impossible values are scored but not learned from.
     """
     observed = readings(staged, *(in_usual_unit(m).alias(m.name) for m in MEASURES))
-    observed = materialize(observed)
+    observed = materialize(observed, compression="zstd")
+    tasks = tasks_for(staged.sparkSession, observed.count())
+    normal = dealt(_normal_weather(observed, min_values), tasks, *COORDINATE)
     standardized = [
         ((F.col(name) - F.col(f"mean_{name}")) / F.col(f"spread_{name}")).alias(name)
         for name in _NAMES
     ]
     # A merge join keeps a place's rows together, so a batch inverts the matrices of few places.
     return (
-        observed.join(_normal_weather(observed, min_values).hint("merge"), list(COORDINATE))
+        dealt(observed, tasks, *COORDINATE)
+        .join(normal.hint("merge"), [*COORDINATE, TASK])
         .select(*OBSERVATION_KEY, *standardized, *(f"{a}_{b}" for a, b in _PAIRS))
         .transform(_mahalanobis)
         .withColumn("needs_review", F.coalesce(F.col("score") > REVIEW_SCORE, F.lit(False)))

@@ -241,3 +241,9 @@ def test_versions_take_one_shuffle(spark, shuffles):
 
 def test_revisions_take_one_shuffle_sized_by_rows(shuffles, many, small_tasks):
     assert shuffles(revisions.revisions(many)) == [150]
+
+
+def test_readings_meet_the_normal_weather_of_their_place_within_their_task(plan, run):
+    scores = run("unusual_weather_scores")
+    assert re.search(f"SortMergeJoin.*{tasks.TASK}", plan(scores))
+    assert codecs(scores) == {"ZSTD"}
