@@ -247,3 +247,8 @@ def test_readings_meet_the_normal_weather_of_their_place_within_their_task(plan,
     scores = run("unusual_weather_scores")
     assert re.search(f"SortMergeJoin.*{tasks.TASK}", plan(scores))
     assert codecs(scores) == {"ZSTD"}
+
+
+def test_harmonizing_holds_no_rows_before_its_shuffle(plan, shuffles, many, small_tasks):
+    harmonized = values.harmonize(many)
+    assert shuffles(harmonized) == [150] and "Aggregate" not in plan(harmonized)
