@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 TASK = "_task"
 ROWS_PER_TASK = 400_000
 
-_MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 3_000_000
 # Up to this many partitions, Spark writes a shuffle as the rows come, without holding them.
 _STREAMED_PARTITIONS = 200
@@ -26,7 +26,7 @@ _MAX_CROWDS = 10_000
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """How many tasks should share so many rows."""
     enough = min(math.ceil(rows / ROWS_PER_TASK), _STREAMED_PARTITIONS)
-    worthwhile = min(rows // _MIN_ROWS_PER_TASK + 2, spark.sparkContext.defaultParallelism)
+    worthwhile = min(rows // MIN_ROWS_PER_TASK + 2, spark.sparkContext.defaultParallelism)
     return max(enough, worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 

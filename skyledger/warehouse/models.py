@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions import keys, utc
 from skyledger.operators.merge import first_ranked
-from skyledger.operators.tasks import TASK, tasks_for, without_crowded_copies
+from skyledger.operators.tasks import MIN_ROWS_PER_TASK, TASK, tasks_for, without_crowded_copies
 from skyledger.schemas import (
     COORDINATE,
     DATE,
@@ -71,7 +71,11 @@ def by_day_and_place(staged: DataFrame) -> DataFrame:
     count = sum(per_day.values())
     tasks = tasks_for(spark, count)
     widths = [rows * tasks / count for rows in per_day.values()]
-    spans = list(zip(per_day, accumulate(widths, initial=0.0), widths))
+    # A small day stays whole, and so makes one file.
+    spans = [
+        (date, first, width if per_day[date] > MIN_ROWS_PER_TASK else 0.0)
+        for date, first, width in zip(per_day, accumulate(widths, initial=0.0), widths)
+    ]
     plan = small_frame(spark, spans, declare(_day=DATE, _first=DOUBLE, _width=DOUBLE))
     share = F.pmod(F.xxhash64(*COORDINATE), F.lit(1 << 20)) / (1 << 20)
     task = F.least((F.col("_first") + F.col("_width") * share).cast("int"), F.lit(tasks - 1))
