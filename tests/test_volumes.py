@@ -2,6 +2,7 @@
 
 import math
 import re
+from contextlib import nullcontext
 
 import pyarrow.parquet as pq
 import pytest
@@ -257,3 +258,10 @@ def test_harmonizing_holds_no_rows_before_its_shuffle(plan, shuffles, many, smal
 @pytest.mark.parametrize("rows", [10**7, 10**8, 10**10])
 def test_the_rows_of_a_task_are_bounded_however_many_there_are(spark, rows):
     assert rows / tasks.tasks_for(spark, rows) <= (500_000 if rows <= 10**8 else 3_000_000)
+
+
+def test_facts_are_built_without_copying_their_input_files(run, built, monkeypatch):
+    refusal = nullcontext(lambda _: pytest.fail("copied the input"))
+    monkeypatch.setattr(transform, "scratch_tables", lambda _: refusal)
+    expected = models.fact_rows(built.history.read(), *star.NATURAL_KEY)
+    assert as_set(run("fact_weather_build")) == as_set(expected)
