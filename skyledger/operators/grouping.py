@@ -1,10 +1,19 @@
 """Grouping by a surrogate key, of which nearly every row has its own."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from skyledger.functions.keys import packed
+from skyledger.operators.merge import sized
 from skyledger.operators.tasks import TASK, dealt, tasks_for
 from skyledger.schemas import TEXT
+from skyledger.session import cached
+
+# Of ten million different keys, about a hundred share a hash of this length with another.
+HASH_BITS = 40
 
 
 def by_packed_key(rows: DataFrame, key: str, *others: str) -> GroupedData:
@@ -17,3 +26,21 @@ def by_packed_key(rows: DataFrame, key: str, *others: str) -> GroupedData:
     if rows.schema[key].dataType == TEXT:
         rows = rows.withColumn(key, packed(key))
     return dealt(rows, tasks, key).groupBy(key, *others, TASK)
+
+
+@contextmanager
+def possible_repeats(rows: DataFrame, key: str, *others: str) -> Iterator[DataFrame]:
+    """All rows whose `key` is null or recurs with the same `others`, and a few more by chance.
+
+    A key that shares its short hash with no other is unique for certain, so only those hashes are
+    shuffled. Use the rows within the block.
+    """
+    short = F.xxhash64(key).bitwiseAND((1 << HASH_BITS) - 1)
+    hashed = rows.withColumn("_hash", F.when(F.isnull(key), -1).otherwise(short))
+    tasks = tasks_for(rows.sparkSession, rows.count())
+    copies = dealt(hashed.select("_hash", *others), tasks, "_hash").groupBy("_hash", *others, TASK)
+    with cached(copies.count().where("count > 1 or _hash = -1").select("_hash")) as shared:
+        if count := shared.count():
+            yield hashed.join(sized(shared, count), "_hash", "semi").drop("_hash")
+        else:
+            yield rows.limit(0)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from skyledger.catalog import all_jobs
 from skyledger.functions import keys, utc
-from skyledger.operators import merge, tasks
+from skyledger.operators import grouping, merge, tasks
 from skyledger.plans import replay
 from skyledger.quality import constraints, revisions, values
-from skyledger.schemas import DOUBLE, TEXT, declare
+from skyledger.schemas import DOUBLE, INSTANT, TEXT, declare
 from skyledger.session import small_frame
 from skyledger.upkeep import flat
 from skyledger.warehouse import maintenance, models, star, transform
@@ -265,3 +265,16 @@ def test_facts_are_built_without_copying_their_input_files(run, built, monkeypat
     monkeypatch.setattr(transform, "scratch_tables", lambda _: refusal)
     expected = models.fact_rows(built.history.read(), *star.NATURAL_KEY)
     assert as_set(run("fact_weather_build")) == as_set(expected)
+
+
+@pytest.mark.parametrize("bits, compared", [(40, 4), (0, 6)])
+def test_only_keys_that_share_a_hash_are_compared_and_counts_stay_exact(
+    spark, warehouse, monkeypatch, bits, compared
+):
+    monkeypatch.setattr(grouping, "HASH_BITS", bits)
+    table = warehouse.table("marts/keys", declare(id=TEXT, at=INSTANT), ["id"], "at")
+    rows = [(key, hour(0)) for key in ("a", "a", "a", "b", "c", None)]
+    table.replace(small_frame(spark, rows, table.schema))
+    with grouping.possible_repeats(table.read(), "id") as repeats:
+        assert repeats.count() == compared
+    assert as_set(star.table_sizes([table])) == {("keys", "marts", 6, 3)}
