@@ -14,7 +14,7 @@ TASK = "_task"
 ROWS_PER_TASK = 400_000
 
 MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 3_000_000
+MAX_ROWS_PER_TASK = 3_000_000
 # Up to this many partitions, Spark writes a shuffle as the rows come, without holding them.
 _STREAMED_PARTITIONS = 200
 
@@ -27,7 +27,7 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     """How many tasks should share so many rows."""
     enough = min(math.ceil(rows / ROWS_PER_TASK), _STREAMED_PARTITIONS)
     worthwhile = min(rows // MIN_ROWS_PER_TASK + 2, spark.sparkContext.defaultParallelism)
-    return max(enough, worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
+    return max(enough, worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
 def dealt(rows: DataFrame, tasks: int, *columns: Column | str) -> DataFrame:

@@ -66,7 +66,7 @@ def materialize(
 
 
 def write_parquet(
-    spark: SparkSession, rows: DataFrame, path: str, partition_by: str | None = None
+    spark: SparkSession, rows: DataFrame, path: str, partition_by: str | list[str] | None = None
 ) -> None:
     """Write `rows` with Zstandard, which unlike Snappy halves hexadecimal keys.
 
@@ -161,6 +161,8 @@ def _writer_session(spark: SparkSession) -> SparkSession:
     """A session like `spark` that writes to many files at once. The caller's stays as it is."""
     writer = _session_beside(spark)
     wanted = {**spark.conf.getAll, "spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}
+    # Otherwise all sides of a union that have one partition each would share a single task.
+    wanted["spark.sql.unionOutputPartitioning"] = "false"
     present = writer.conf.getAll
     for name in {name for name, _ in wanted.items() ^ present.items()}:
         # A session refuses the settings of the application, which both share anyway.

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.merge import sized
+from skyledger.operators.tasks import MAX_ROWS_PER_TASK
 from skyledger.plans.locations import edit_locations
-from skyledger.schemas import INT, MEASURES, WALL_CLOCK, declare
-from skyledger.session import concurrently, small_frame
+from skyledger.schemas import MEASURES
+from skyledger.session import concurrently
 from skyledger.sources.ingest import ingest_latest_records
 from skyledger.sources.inputs import DIMENSION_LISTS, Inputs
 from skyledger.upkeep import flat, retention, rollback
@@ -53,8 +54,9 @@ def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     after.
     """
     warehouse = Warehouse.temporary(spark)
-    history = warehouse.history
-    history.replace(models.history_rows(_one_task_per_load(Inputs(spark, data_dir)["weather_raw"])))
+    history, staged = warehouse.history, Inputs(spark, data_dir)["weather_raw"]
+    latest = models.latest_versions(staged, small_day=MAX_ROWS_PER_TASK)
+    history.replace_apart(models.history_rows(latest), "load_timestamp")
     counts = {"files_before": maintenance.file_counts(history)}
     maintenance.compact(warehouse)
     counts["files_after"] = maintenance.file_counts(history)
@@ -143,12 +145,3 @@ def new_measure_rollout(spark: SparkSession, data_dir: str, name: str = "pollen_
 def _loads(staged: DataFrame) -> list[datetime]:
     """The timestamps of the loads, of which there is one per run."""
     return [row[0] for row in staged.select("load_timestamp").distinct().collect()]
-
-
-def _one_task_per_load(staged: DataFrame) -> DataFrame:
-    """The latest version of each key, in a partition for each load."""
-    loads = list(enumerate(_loads(staged)))
-    numbers = small_frame(staged.sparkSession, loads, declare(task=INT, load_timestamp=WALL_CLOCK))
-    numbered = models.latest_versions(staged).join(sized(numbers, len(loads)), "load_timestamp")
-    by_load = models.folded(numbered).repartitionById(max(len(loads), 1), "task")
-    return models.unfolded(by_load.drop("task"))

@@ -2,7 +2,10 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from datetime import date
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -10,10 +13,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.functions.keys import fingerprint, packed, unpacked
-from skyledger.operators.merge import sized
 from skyledger.operators.tasks import TASK, dealt, tasks_for
-from skyledger.schemas import DATE, INT, declare
-from skyledger.session import concurrently, small_frame
+from skyledger.schemas import DATE, MEASURES
+from skyledger.session import concurrently
 from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.table import DAY, Days, Table
@@ -25,6 +27,9 @@ log = logging.getLogger(__name__)
 # About 100 MB of history or facts.
 ROWS_PER_FILE = 2_000_000
 
+# Each new file has a scan of its own, and this bounds how many one plan holds.
+_FILES_PER_ROUND = 256
+
 
 def fact_drift(warehouse: Warehouse, days: Days | None = None) -> DataFrame:
     """Per UTC day, how the stored facts depart from those that a rebuild from history would give.
@@ -76,9 +81,9 @@ def file_counts(table: Table) -> DataFrame:
 def compact(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> Days:
     """Rewrite the days of history and facts that have more files than they need, and return them.
 
-    No row changes, and each table switches to its new files at once. A task writes one file, so a
-    large day is shared among many. History is sorted by time and place, which keeps files small
-    and lets a filter on the time skip most of each.
+    No row changes, and each day switches to its new files at once. A task merges some of a day's
+    files into one, so nothing is shuffled and a large day is shared among many. History is sorted
+    by time and place, which keeps files small and lets a filter on the time skip most of each.
     """
     by_time = ("validdate", "latitude", "longitude")
     of_history, of_facts = concurrently(
@@ -96,23 +101,43 @@ def _merge_files(table: Table, order: Sequence[str], rows_per_file: int) -> set:
         for day, files, rows in file_counts(table).collect()
         if files > (enough := math.ceil(rows / rows_per_file))
     }
-    *firsts, total = accumulate(wanted.values(), initial=0)
-
-    def arrange(rows: DataFrame) -> DataFrame:
-        schema = declare(_day=DATE, _first=INT, _files=INT)
-        plan = small_frame(table.spark, list(zip(wanted, firsts, wanted.values())), schema)
-        file_no = F.col("_first") + F.pmod(F.hash(*table.key), "_files")
-        planned = rows.join(sized(plan, len(wanted)), F.col(DAY).eqNullSafe(F.col("_day")))
-        return (
-            planned.select(*rows.columns, file_no.alias(TASK))
-            .withColumns({name: packed(name) for name in table.key})
-            .transform(fold_values, BUSINESS_NAMES)
-            .repartitionById(total, TASK)
-            .sortWithinPartitions(*order)
-            .transform(unfold_values, BUSINESS_NAMES)
-            .withColumns({name: unpacked(name) for name in table.key})
-        )
-
-    if wanted:
-        table.rearrange(wanted, arrange)
+    rounds = defaultdict(list)
+    for day, first in zip(wanted, accumulate(wanted.values(), initial=0)):
+        rounds[first // _FILES_PER_ROUND].append(day)
+    for days in rounds.values():
+        table.rearrange(days, lambda rows: _sorted(_in_shares(rows, wanted), table.key, order))
     return set(wanted)
+
+
+def _in_shares(rows: DataFrame, wanted: Mapping[date | None, int]) -> DataFrame:
+    """Stored rows in the `wanted` number of partitions per day, each reading its own files."""
+    file = F.col("_metadata.file_path")
+    paths, sizes = defaultdict(list), Counter()
+    for day, path, count in sorted(rows.groupBy(DAY, file).count().collect(), key=lambda f: -f[2]):
+        smallest = min(((day, number) for number in range(wanted[day])), key=sizes.__getitem__)
+        paths[smallest].append(path)
+        sizes[smallest] += count
+    shares = [
+        rows.where(F.col(DAY).eqNullSafe(F.lit(day and str(day)).cast(DATE)) & file.isin(listed))
+        for (day, _), listed in paths.items()
+    ]
+    # The outer `coalesce` merges nothing. It keeps Spark from compiling later steps once per share.
+    return reduce(DataFrame.union, (share.coalesce(1) for share in shares)).coalesce(len(shares))
+
+
+def _sorted(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """History or facts sorted within each partition, and kept short meanwhile."""
+    usual = {f"{m.name}_unit": f"'{m.unit}'" for m in MEASURES}
+    if not usual.keys() <= set(rows.columns):
+        usual = {f"{name}_id": f"md5({unit})" for name, unit in usual.items()}
+    is_usual = " and ".join(f"{name} = {unit}" for name, unit in usual.items())
+    units = {name: F.expr(f"if(_units is null, {usual[name]}, _units.{name})") for name in usual}
+    return (
+        rows.withColumns({name: packed(name) for name in key})
+        .withColumn("_units", F.expr(f"if({is_usual}, null, struct({', '.join(usual)}))"))
+        .drop(*usual)
+        .transform(fold_values, BUSINESS_NAMES)
+        .sortWithinPartitions(*order)
+        .transform(unfold_values, BUSINESS_NAMES)
+        .withColumns({name: unpacked(name) for name in key} | units)
+    )

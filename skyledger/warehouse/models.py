@@ -36,7 +36,9 @@ _BUSINESS_NAMES = {
 }
 
 
-def latest_versions(staged: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def latest_versions(
+    staged: DataFrame, stored: DataFrame | None = None, small_day: int = MIN_ROWS_PER_TASK
+) -> DataFrame:
     """The latest-loaded staged row per coordinate and time, null matching null.
 
     `stored` rows with the same columns compete too, and lose a tie. The one shuffle leaves the rows
@@ -48,7 +50,7 @@ def latest_versions(staged: DataFrame, stored: DataFrame | None = None) -> DataF
         staged = staged.withColumn("_is_new", F.lit(True))
         staged = staged.unionByName(stored.withColumn("_is_new", F.lit(False)))
         order.append("_is_new")
-    latest = first_ranked(by_day_and_place(staged), [*OBSERVATION_KEY, TASK], *order)
+    latest = first_ranked(by_day_and_place(staged, small_day), [*OBSERVATION_KEY, TASK], *order)
     return unfolded(latest.drop(TASK, "_is_new"))
 
 
@@ -61,19 +63,19 @@ def unfolded(rows: DataFrame) -> DataFrame:
     return unfold_units(unfold_values(rows))
 
 
-def by_day_and_place(staged: DataFrame) -> DataFrame:
+def by_day_and_place(staged: DataFrame, small_day: int = MIN_ROWS_PER_TASK) -> DataFrame:
     """Shuffle staged rows to evenly filled tasks, each with a few days or a day's share of places.
 
     They arrive `folded` and with the number of their `TASK`. Exact copies may have been dropped.
+    A day of up to `small_day` rows stays whole, and so makes one file.
     """
     spark, day = staged.sparkSession, utc.date_of("validdate")
     per_day = dict(sorted(staged.groupBy(day).count().collect(), key=lambda row: str(row[0])))
     count = sum(per_day.values())
     tasks = tasks_for(spark, count)
     widths = [rows * tasks / count for rows in per_day.values()]
-    # A small day stays whole, and so makes one file.
     spans = [
-        (date, first, width if per_day[date] > MIN_ROWS_PER_TASK else 0.0)
+        (date, first, width if per_day[date] > small_day else 0.0)
         for date, first, width in zip(per_day, accumulate(widths, initial=0.0), widths)
     ]
     plan = small_frame(spark, spans, declare(_day=DATE, _first=DOUBLE, _width=DOUBLE))

@@ -38,6 +38,7 @@ Audit = Callable[[DataFrame], None]
 DAY = "utc_day"
 
 _FEW_DAYS = 7
+_PART = "_part"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -169,6 +170,10 @@ class Table:
         """
         return self._rewrite(self._current(), days, self._conform(rows), audit)
 
+    def replace_apart(self, rows: DataFrame, column: str) -> None:
+        """Replace a dated table, leaving it as if each value of `column` was appended alone."""
+        self._rewrite(self._current(), None, self._conform(rows).withColumn(_PART, F.col(column)))
+
     def rearrange(self, days: Days, arrange: Callable[[DataFrame], DataFrame]) -> None:
         """Write `days` again as `arrange` partitions and orders their rows, which carry `DAY`."""
         current = self._current()
@@ -353,7 +358,8 @@ class Table:
             drafts = [unfinished.enter_context(data.draft("write=w")) for _ in parts or [None]]
             for draft, rows in zip(drafts, parts):
                 self._write(rows, draft.path)
-                written += self._leaves(draft.name)
+                for write in _lifted_parts(draft) if _PART in rows.columns else [draft.name]:
+                    written += self._leaves(write)
             if audit:
                 audit(self._rows(written))
             folders = sorted({*base.folders, *written}.difference(dropped))
@@ -364,4 +370,13 @@ class Table:
         return written
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        write_parquet(self.spark, rows, path, DAY if self.dated_by else None)
+        levels = [_PART, DAY] if _PART in rows.columns else DAY
+        write_parquet(self.spark, rows, path, levels if self.dated_by else None)
+
+
+def _lifted_parts(draft: Folder) -> Iterator[str]:
+    """Make each partition of a draft a write of its own beside it, and give their names."""
+    for number, part in enumerate(draft.names(f"{_PART}=*")):
+        if not draft.publish(part, f"{draft.path}-{number}"):
+            raise OSError(f"{draft.path}/{part} could not be renamed")
+        yield f"{draft.name}-{number}"

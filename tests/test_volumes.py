@@ -278,3 +278,26 @@ def test_only_keys_that_share_a_hash_are_compared_and_counts_stay_exact(
     with grouping.possible_repeats(table.read(), "id") as repeats:
         assert repeats.count() == compared
     assert as_set(star.table_sizes([table])) == {("keys", "marts", 6, 3)}
+
+
+def test_loads_are_stored_apart_and_compacted_without_a_shuffle(
+    spark, warehouse, plan, monkeypatch
+):
+    rows = [staged_row(float(n), at=at, loaded=100 + n) for n in range(4) for at in (None, 0)]
+    rows[0]["t_2m_unit"], rows[1]["t_2m_unit"] = "F", None
+    history, expected = warehouse.history, models.history_rows(staged_frame(spark, rows))
+    history.replace_apart(expected.coalesce(1), "load_timestamp")
+    assert as_set(maintenance.file_counts(history)) == {(None, 4, 4), (hour(0).date(), 4, 4)}
+
+    write, plans = type(history)._write, []
+
+    def watched(table, rows, path):
+        plans.append(plan(rows))
+        write(table, rows, path)
+
+    monkeypatch.setattr(type(history), "_write", watched)
+    monkeypatch.setattr(maintenance, "_FILES_PER_ROUND", 2)
+    maintenance.compact(warehouse, rows_per_file=2)
+    assert len(plans) == 2 and "Exchange" not in "".join(plans)
+    assert as_set(maintenance.file_counts(history)) == {(None, 2, 4), (hour(0).date(), 2, 4)}
+    assert as_set(history.read()) == as_set(expected)
