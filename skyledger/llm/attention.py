@@ -15,13 +15,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from skyledger.llm.kernels import (
     ALL_ROWS,
-    LOG2_E,
+    LOG_E,
     Workspace,
     add_rows,
     fill_odds,
     row_sums,
     sorted_with_order,
     stack_sum,
+    stack_times,
+    summed_products,
 )
 from skyledger.llm.ragged import Ragged, bounds_of, ranges
 from skyledger.llm.token_tree import TokenTree, TreeSoftmax
@@ -166,14 +168,14 @@ class Forward:
         self._attended = space.array("attended", *targets.shape, sizes.width)
         states = space.array("states", *targets.shape, sizes.width)
 
-        query, reach = self._query * LOG2_E, space.copy("reach", model.reach())
+        query, reach = self._query * LOG_E, space.copy("reach", model.reach())
         for block, context, keys in self._blocks():
-            own, odds = context[:, -sizes.stride :], self._odds[block]
-            queries = np.matmul(own, query, out=self._attended[block])
+            own, odds = space.copy("own", context[:, -sizes.stride :]), self._odds[block]
+            queries = stack_times(own, query, self._attended[block])
             self._scale[block] = 1 / fill_odds(odds, queries, keys, reach)
             attended = np.matmul(odds, context, out=queries)
             attended *= self._scale[block]
-            projected = np.matmul(attended, weights["output"], out=states[block])
+            projected = stack_times(attended, weights["output"], states[block])
             projected += own
             # A constant feature turns the first row of each node's matrix into its bias.
             projected[..., 0] = 1
@@ -224,11 +226,12 @@ class Forward:
         Arrays that are no longer needed take the next results, which keeps them in the cache.
         """
         weights, space, stride = self._model.weights, self._model.space, self._model.sizes.stride
-        own, odds, attended = context[:, -stride:], self._odds[block], self._attended[block]
-        by_output = stack_sum(attended.mT @ by_states)
+        own = space.copy("own", context[:, -stride:])
+        odds, attended = self._odds[block], self._attended[block]
+        by_output = summed_products(attended, by_states)
 
         by_total = space.array("by_total", *by_states.shape)
-        np.matmul(by_states, weights["output"].T.copy(), out=by_total)
+        stack_times(by_states, weights["output"].T.copy(), by_total)
         by_total *= self._scale[block]
         spare = np.multiply(by_total, attended, out=attended)
         by_scores = np.matmul(by_total, keys, out=space.array("scores", *odds.shape))
@@ -237,10 +240,10 @@ class Forward:
         np.matmul(odds.mT, by_total, out=by_context)
 
         by_queries = np.matmul(by_scores, context, out=by_total)
-        by_query = stack_sum(own.mT @ by_queries)
-        by_states += np.matmul(by_queries, self._query.T.copy(), out=spare)
+        by_query = summed_products(own, by_queries)
+        by_states += stack_times(by_queries, self._query.T.copy(), spare)
         by_context[:, -stride:] += by_states
-        queries = np.matmul(own, self._query, out=spare)
+        queries = stack_times(own, self._query, spare)
         by_context += np.matmul(by_scores.mT, queries, out=context)
         return by_query, stack_sum(by_scores), by_output
 

@@ -4,9 +4,22 @@ import math
 from functools import lru_cache
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
+
+
+def fastest_power() -> tuple[np.ufunc, np.ufunc]:
+    """The exponential function that is faster on this processor, and its inverse.
+
+    NumPy vectorizes `exp` on most processors, but the cheaper `exp2` only with AVX-512.
+    """
+    target = opt_func_info("^exp2$").get("exp2", {}).get("ff", {}).get("current", "baseline")
+    return (np.exp, np.log) if target.startswith("baseline") else (np.exp2, np.log2)
+
+
+_POWER, _LOG = fastest_power()
 
 ALL_ROWS = slice(None)
-LOG2_E = math.log2(math.e)
+LOG_E = float(_LOG(math.e))
 
 _SAFE_SUMS = (2.0**-60, 2.0**100)
 _CACHE_LINE_BYTES = 64
@@ -49,21 +62,21 @@ class Workspace:
 def fill_odds(
     odds: np.ndarray, left: np.ndarray, right: np.ndarray, factors: np.ndarray | None = None
 ) -> np.ndarray:
-    """Write the terms of a base-2 softmax of `left @ right`, times `factors`. Returns row sums.
+    """Write the terms of a softmax of `left @ right / LOG_E`, times `factors`. Returns row sums.
 
     Subtracting each row's maximum first is slow, so it is done only if the sums show the need.
     """
     np.matmul(left, right, out=odds)
     with np.errstate(over="ignore", invalid="ignore"):
-        np.exp2(odds, out=odds)
+        _POWER(odds, out=odds)
         if factors is not None:
             odds *= factors
         sums = row_sums(odds)
     if _SAFE_SUMS[0] < sums.min(initial=1) and sums.max(initial=1) < _SAFE_SUMS[1]:
         return sums
     with np.errstate(divide="ignore"):
-        scores = left @ right + (0 if factors is None else np.log2(factors))
-    return row_sums(np.exp2(scores - scores.max(axis=-1, keepdims=True), out=odds))
+        scores = left @ right + (0 if factors is None else _LOG(factors))
+    return row_sums(_POWER(scores - scores.max(axis=-1, keepdims=True), out=odds))
 
 
 def row_sums(array: np.ndarray) -> np.ndarray:
@@ -78,6 +91,17 @@ def stack_sum(stack: np.ndarray) -> np.ndarray:
     return (ones @ stack.reshape(len(ones), -1)).reshape(stack.shape[1:])
 
 
+def stack_times(stack: np.ndarray, matrix: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """`stack @ matrix` as one long product instead of many short ones. `out` must be contiguous."""
+    np.matmul(_all_rows(stack), matrix, out=_all_rows(out))
+    return out
+
+
+def summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`(left.mT @ right).sum(0)`, likewise as one product."""
+    return _all_rows(left).T @ _all_rows(right)
+
+
 def sorted_with_order(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Integers from 0 to `limit` in ascending order, and the position that each came from.
 
@@ -105,6 +129,10 @@ def _ones(length: int, dtype: np.dtype) -> np.ndarray:
     return np.ones(length, dtype)
 
 
+def _all_rows(stack: np.ndarray) -> np.ndarray:
+    return stack.reshape(-1, stack.shape[-1])
+
+
 def _whole_rows(array: np.ndarray) -> np.ndarray:
     """A view in which each row is one item of raw bytes, which NumPy moves in a single step."""
     return array.reshape(-1).view(f"V{math.prod(array.shape[1:]) * array.itemsize}")

@@ -12,7 +12,7 @@ import numpy as np
 
 from skyledger.llm.kernels import (
     ALL_ROWS,
-    LOG2_E,
+    LOG_E,
     Workspace,
     fill_odds,
     row_sums,
@@ -154,11 +154,11 @@ class TreeSoftmax:
         inputs = self._states.reshape(-1, math.gcd(rows, _ROWS_PER_ROOT_TILE), len(self._root))
         chosen = self._tree.first_branches.take(self._targets)
         chosen += np.arange(0, rows * branching, branching)
-        return _Choices(inputs, self._root * LOG2_E, ALL_ROWS, chosen, self._space)
+        return _Choices(inputs, self._root * LOG_E, ALL_ROWS, chosen, self._space)
 
     def _later_steps(self) -> "_Choices":
         inputs = self._space.take("rows", self._states, self._sources.reshape(-1, _ROWS_PER_TILE))
-        matrices = self._space.take("matrices", self._matrices * LOG2_E, self._owners)
+        matrices = self._space.take("matrices", self._matrices * LOG_E, self._owners)
         return _Choices(inputs, matrices, self._slots, self._chosen, self._space)
 
     def _summed_over_depths(self, values: np.ndarray) -> np.ndarray:
@@ -170,7 +170,7 @@ class TreeSoftmax:
 
 
 class _Choices:
-    """A base-2 softmax over each row of `inputs @ matrices`, and the cells `chosen` in `rows`."""
+    """A softmax over each row of `inputs @ matrices / LOG_E`, and the cells `chosen` in `rows`."""
 
     def __init__(
         self,

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from skyledger.llm import bpe, lm_scoring, unigram
+from skyledger.llm import attention, bpe, kernels, lm_scoring, token_tree, unigram
 from skyledger.llm.attention import Architecture, AttentionModel, Forward
 from skyledger.llm.kernels import sorted_with_order
 from skyledger.llm.ragged import Ragged
@@ -96,6 +96,22 @@ def test_scores_too_large_to_exponentiate_are_still_exact(model):
     assert model.log_probabilities(texts) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("target, fastest", [("baseline(SSE2)", np.exp), ("AVX512_SKX", np.exp2)])
+def test_the_vectorized_power_is_chosen_and_gives_the_same_scores(
+    model, monkeypatch, target, fastest
+):
+    texts = Ragged.from_rows([random.Random(0).choices(range(END), k=40)])
+    expected = model.log_probabilities(texts)
+    monkeypatch.setattr(kernels, "opt_func_info", lambda _: {"exp2": {"ff": {"current": target}}})
+    power, log = kernels.fastest_power()
+    assert power is fastest
+    monkeypatch.setattr(kernels, "_POWER", power)
+    monkeypatch.setattr(kernels, "_LOG", log)
+    for module in (attention, token_tree):
+        monkeypatch.setattr(module, "LOG_E", float(log(math.e)))
+    assert model.log_probabilities(texts) == pytest.approx(expected, rel=1e-12)
+
+
 def test_gradients_equal_finite_differences(model):
     texts = Ragged.from_rows([random.Random(size).choices(range(END), k=size) for size in (2, 90)])
     inputs, targets, _ = model.windows(texts)
