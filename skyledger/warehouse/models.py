@@ -34,6 +34,7 @@ _BUSINESS_NAMES = {
     **{m.column: m.name for m in MEASURES},
     **{m.unit_column: f"{m.name}_unit" for m in MEASURES},
 }
+_STAGING_NAMES = {business: staged for staged, business in _BUSINESS_NAMES.items()}
 
 
 def latest_versions(
@@ -47,13 +48,24 @@ def latest_versions(
     require_schema(staged, staging_schema(measures_in(staged)))
     order = ["load_timestamp"]
     if stored is not None:
-        staged = staged.withColumn("_is_new", F.lit(True))
-        staged = staged.unionByName(stored.withColumn("_is_new", F.lit(False)))
+        staged = _new_and_stored(staged, stored)
         order.append("_is_new")
     latest = first_ranked(by_day_and_place(staged, small_day), [*OBSERVATION_KEY, TASK], *order)
     return unfolded(latest.drop(TASK, "_is_new"))
 
 
+def overwritten(stored: DataFrame, delta: DataFrame) -> DataFrame:
+    """The history rows `stored`, with the delta's latest-loaded row per key put in or over them.
+
+    Both may have the same further columns. Unlike a join, this takes one shuffle of `folded` rows
+    without their hashed keys, and leaves them ready to be written to a dated table.
+    """
+    both = _new_and_stored(delta, stored).drop("weather_data_id").withColumnsRenamed(_STAGING_NAMES)
+    key = [*OBSERVATION_KEY, TASK]
+    latest = first_ranked(by_day_and_place(both), key, "_is_new", "load_timestamp")
+    return _as_history(unfolded(latest)).select(stored.columns)
+
+
 def folded(staged: DataFrame) -> DataFrame:
     """Staged rows with their units and values made short, until they are `unfolded`."""
     return fold_values(fold_units(staged))
@@ -88,15 +100,12 @@ def by_day_and_place(staged: DataFrame, small_day: int = MIN_ROWS_PER_TASK) -> D
 
 def history_rows(versions: DataFrame) -> DataFrame:
     """Staged rows with their surrogate key and under business names."""
-    hashed = versions.withColumn("weather_data_id", keys.observation_key(*OBSERVATION_KEY))
-    names = history_schema(measures_in(versions)).names
-    return hashed.withColumnsRenamed(_BUSINESS_NAMES).selectExpr(*names)
+    return _as_history(versions).selectExpr(*history_schema(measures_in(versions)).names)
 
 
 def as_staged(history: DataFrame, schema: StructType = STAGING) -> DataFrame:
     """History under its staging names; by default the standard columns that analyses need."""
-    staging_names = {business: staged for staged, business in _BUSINESS_NAMES.items()}
-    return history.withColumnsRenamed(staging_names).selectExpr(*schema.names)
+    return history.withColumnsRenamed(_STAGING_NAMES).selectExpr(*schema.names)
 
 
 def fact_rows(history: DataFrame, *carried: str) -> DataFrame:
@@ -149,3 +158,13 @@ def condition_rows(weather_conditions: DataFrame) -> DataFrame:
     """Every weather symbol, its number replaced by its key."""
     key = keys.condition_key("id").alias("weather_condition_id")
     return weather_conditions.select(key, "condition_description", "time_of_day")
+
+
+def _as_history(versions: DataFrame) -> DataFrame:
+    hashed = versions.withColumn("weather_data_id", keys.observation_key(*OBSERVATION_KEY))
+    return hashed.withColumnsRenamed(_BUSINESS_NAMES)
+
+
+def _new_and_stored(new: DataFrame, stored: DataFrame) -> DataFrame:
+    marked = new.withColumn("_is_new", F.lit(True))
+    return marked.unionByName(stored.withColumn("_is_new", F.lit(False)))

@@ -61,6 +61,9 @@ def upsert_history(
     if revised and keep_later_loads:
         stored = models.as_staged(history.read(revised), warehouse.staging.schema)
         return history.replace(models.history_rows(models.latest_versions(staged, stored)), revised)
+    if revised and extent.rows > merge.MAX_BROADCAST_KEYS:
+        merged = models.overwritten(history.read(revised), models.history_rows(staged))
+        return history.replace(merged, revised)
     return history.upsert(_history_for(staged), revised, extent.rows)
 
 
