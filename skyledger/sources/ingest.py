@@ -11,6 +11,7 @@ from skyledger.session import concurrently, materialize
 from skyledger.sources.landed_csv import parse_files
 from skyledger.sources.landed_json import parse_records
 from skyledger.warehouse.layout import Warehouse
+from skyledger.warehouse.models import folded, unfolded
 from skyledger.warehouse.table import Table
 
 log = logging.getLogger(__name__)
@@ -64,7 +65,8 @@ def split_parsed(parsed: DataFrame, rejects: Table) -> tuple[DataFrame, DataFram
 def _ingest(warehouse: Warehouse, parsed: DataFrame, rejects: Table, *latest_by: str) -> Ingested:
     accepted, refused = split_parsed(materialize(parsed), rejects)
     if latest_by:
-        accepted = latest_per_key(accepted, OBSERVATION_KEY, *latest_by)
+        latest = latest_per_key(folded(accepted), OBSERVATION_KEY, *latest_by)
+        accepted = unfolded(latest).select(accepted.columns)
     appended, rejected, _ = concurrently(
         warehouse.spark,
         lambda: warehouse.staging.append(accepted.select(warehouse.staging.schema.names)),

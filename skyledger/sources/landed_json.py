@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import utc
 from skyledger.functions.measures import whole_number
+from skyledger.operators.tasks import TASK, dealt, tasks_for, without_crowded_copies
 from skyledger.schemas import MEASURES, Measure, staging_schema
-from skyledger.session import spread
 from skyledger.sources import wide
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -34,7 +34,7 @@ def parse_records(records: DataFrame, measures: Sequence[Measure] = MEASURES) ->
     def as_text(value: Column) -> Column:
         return F.when(~F.is_variant_null(value), F.to_json(value))
 
-    objects = _with_all_members(spread(records.distinct(), "record_id")).withColumns(
+    objects = _with_all_members(_each_once(records)).withColumns(
         {"header": F.map_keys("members"), "cells": F.transform(F.map_values("members"), as_text)}
     )
     status = F.when(F.isnull("header"), "not_an_object").otherwise(F.col("status"))
@@ -60,6 +60,14 @@ def instant(name: str) -> Column:
     return _NOTATION.instant(_member(name))
 
 
+def _each_once(records: DataFrame) -> DataFrame:
+    """The distinct records, spread over all cores for parsing by the shuffle that compares them."""
+    spark, count = records.sparkSession, records.count()
+    tasks = max(tasks_for(spark, count), spark.sparkContext.defaultParallelism)
+    thinned = without_crowded_copies(records, count, ["record_id"])
+    return dealt(thinned, tasks, "record_id").distinct().drop(TASK)
+
+
 def _member(name: str) -> Column:
     return F.to_json(F.col("members")[name])
 

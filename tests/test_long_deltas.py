@@ -6,9 +6,10 @@ import pytest
 
 from skyledger.operators import merge
 from skyledger.plans import flow
+from skyledger.sources import ingest, landed_json
 from skyledger.warehouse import models, star, transform
 from skyledger.warehouse.table import Table
-from tests.support import as_set, hour, staged_frame, staged_row
+from tests.support import as_set, frame, hour, staged_frame, staged_row, wall
 
 ROWS = [staged_row(lat, at=at, t_2m=1.5) for lat in (None, 1.0) for at in (None, 0, 1, 24, 48)]
 
@@ -61,3 +62,17 @@ def test_a_long_leftover_is_merged_in_one_narrow_shuffle(spark, warehouse, plan,
     assert facts.count() == len(ROWS) + 1
     times = facts.where("temperature = 9").select("validdate")
     assert as_set(times) == {(None,), (hour(0),), (hour(25),)}
+
+
+def test_messages_are_shuffled_once_as_text_and_once_folded(spark, warehouse, plan):
+    message = '{"lat":1.0,"lon":20.0,"validdate":"2025-01-01T00:00:00Z","t_2m:F":%d,"pollen:g":7}'
+    landed = [(number, wall(hour(100)), message % number) for number in (1, 2, 2)]
+    records = frame(spark, "landed_records", landed)
+    warehouse.add_measure("pollen")
+    parsed = landed_json.parse_records(records, warehouse.measures)
+    assert len(shuffled_columns(plan(parsed))) == 1 and parsed.count() == 2
+
+    (columns,) = shuffled_columns(plan(ingest.ingest_latest_records(warehouse, records).rows))
+    assert "t_2m_unit" not in columns
+    staged = warehouse.staging.read().select("t_2m", "t_2m_unit", "pollen", "pollen_unit")
+    assert list(map(tuple, staged.collect())) == [(2.0, "F", 7.0, "g")]
