@@ -25,7 +25,12 @@ from skyledger.schemas import (
 )
 from skyledger.session import small_frame
 from skyledger.warehouse.units import fold_units, unfold_units
-from skyledger.warehouse.values import fold_values, unfold_values
+from skyledger.warehouse.values import (
+    fold_hour_and_symbol,
+    fold_values,
+    unfold_hour_and_symbol,
+    unfold_values,
+)
 
 _BUSINESS_NAMES = {
     "lat": "latitude",
@@ -95,7 +100,8 @@ def by_day_and_place(staged: DataFrame, small_day: int = MIN_ROWS_PER_TASK) -> D
     task = F.least((F.col("_first") + F.col("_width") * share).cast("int"), F.lit(tasks - 1))
     rows = folded(without_crowded_copies(staged, count, COORDINATE))
     planned = rows.join(F.broadcast(plan), day.eqNullSafe(F.col("_day")), "left")
-    return planned.select(task.alias(TASK), *rows.columns).repartitionById(tasks, TASK)
+    short = fold_hour_and_symbol(planned.select(task.alias(TASK), *rows.columns))
+    return unfold_hour_and_symbol(short.repartitionById(tasks, TASK))
 
 
 def history_rows(versions: DataFrame) -> DataFrame:

@@ -10,20 +10,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.schemas import MEASURES
+from skyledger.functions import utc
+from skyledger.schemas import MEASURES, PRECIPITATION, SYMBOL
 
 STAGING_NAMES = tuple(measure.column for measure in MEASURES)
 BUSINESS_NAMES = tuple(measure.name for measure in MEASURES)
 
 _WORDS = ("_values_0", "_values_1")
 _ODD_VALUES = "_odd_values"
+# Most hours are dry, so precipitation goes first, where it extends the run of bytes that repeat.
+_ORDER = sorted(MEASURES, key=lambda measure: measure != PRECIPITATION)
 # Each measure's word, its first bit there, and the hundredths of code 0, which stands for null.
-_SLOTS = [(_WORDS[n // 4], n % 4 * 16, round(m.low * 100) - 1) for n, m in enumerate(MEASURES)]
+_SLOTS = [
+    (_WORDS[n // 4], n % 4 * 16, round(m.low * 100) - 1)
+    for n, m in zip(map(_ORDER.index, MEASURES), MEASURES)
+]
 _DECODED = [
     f"if(shiftright({word}, {bit}) & 65535 = 0, null,"
     f" ((shiftright({word}, {bit}) & 65535) + {base}) / 100d)"
     for word, bit, base in _SLOTS
 ]
+# The two bytes that the seven measures leave free.
+_SPARE_WORD, _HOUR_BIT, _SYMBOL_BIT = _WORDS[1], 48, 56
+_HOUR, _DAY = utc.micros(utc.HOUR), utc.micros(utc.DAY)
 
 
 def fold_values(rows: DataFrame, names: Sequence[str] = STAGING_NAMES) -> DataFrame:
@@ -49,3 +58,31 @@ def unfold_values(rows: DataFrame, names: Sequence[str] = STAGING_NAMES) -> Data
         for name, value in zip(names, _DECODED, strict=True)
     }
     return rows.withColumns(values).drop(*_WORDS, _ODD_VALUES)
+
+
+def fold_hour_and_symbol(rows: DataFrame) -> DataFrame:
+    """Move the hour of the day, and a symbol that fits a byte, in with the folded staged values.
+
+    The hours of one place and load then differ in 16 adjoining bytes only, and a shuffle compresses
+    the rest of each row as a single repeat.
+    """
+    hour = f"coalesce(pmod(unix_micros(validdate), {_DAY}) div {_HOUR}, 0)"
+    fits = f"{SYMBOL} >= 0 and {SYMBOL} < 255"
+    code = f"if({fits}, {SYMBOL} + 1, 0)"
+    spare = f"shiftleft({hour}, {_HOUR_BIT}) | shiftleft({code}, {_SYMBOL_BIT})"
+    columns = {
+        _SPARE_WORD: F.expr(f"{_SPARE_WORD} | {spare}"),
+        "validdate": F.expr(f"timestamp_micros(unix_micros(validdate) - {hour} * {_HOUR})"),
+        SYMBOL: F.expr(f"if({fits}, 0, {SYMBOL})"),
+    }
+    return rows.withColumns(columns)
+
+
+def unfold_hour_and_symbol(rows: DataFrame) -> DataFrame:
+    hour, code = (f"(shiftright({_SPARE_WORD}, {bit}) & 255)" for bit in (_HOUR_BIT, _SYMBOL_BIT))
+    columns = {
+        _SPARE_WORD: F.expr(f"{_SPARE_WORD} & {(1 << _HOUR_BIT) - 1}"),
+        "validdate": F.expr(f"timestamp_micros(unix_micros(validdate) + {hour} * {_HOUR})"),
+        SYMBOL: F.expr(f"if({code} = 0, {SYMBOL}, {code} - 1)"),
+    }
+    return rows.withColumns(columns)

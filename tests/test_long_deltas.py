@@ -6,8 +6,9 @@ import pytest
 
 from skyledger.operators import merge
 from skyledger.plans import flow
+from skyledger.schemas import SYMBOL
 from skyledger.sources import ingest, landed_json
-from skyledger.warehouse import models, star, transform
+from skyledger.warehouse import models, star, transform, values
 from skyledger.warehouse.table import Table
 from tests.support import as_set, frame, hour, staged_frame, staged_row, wall
 
@@ -76,3 +77,22 @@ def test_messages_are_shuffled_once_as_text_and_once_folded(spark, warehouse, pl
     assert "t_2m_unit" not in columns
     staged = warehouse.staging.read().select("t_2m", "t_2m_unit", "pollen", "pollen_unit")
     assert list(map(tuple, staged.collect())) == [(2.0, "F", 7.0, "g")]
+
+
+def test_the_hours_of_a_place_travel_alike_but_for_their_values(spark):
+    day = staged_frame(spark, [staged_row(at=at, t_2m=at / 2, **{SYMBOL: at}) for at in range(24)])
+    short = values.fold_hour_and_symbol(models.folded(day))
+    assert short.drop("_values_0", "_values_1").distinct().count() == 1
+
+
+def test_any_time_and_symbol_come_back_from_the_shuffle(spark):
+    times = (None, 0, 6.5, 23, 23.999999, -500_001.25, 900_007)
+    symbols = (None, 0, 254, 255, -1, 2**63 - 1, -(2**63))
+    rows = [
+        staged_row(at=at, total_cloud_cover=655.34, **{SYMBOL: symbol})
+        for at in times
+        for symbol in symbols
+    ]
+    staged = staged_frame(spark, rows)
+    expected = models.folded(staged)
+    assert as_set(models.by_day_and_place(staged).select(expected.columns)) == as_set(expected)
