@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
+from skyledger.operators.merge import sized
 from skyledger.schemas import COORDINATE, DOUBLE, OBSERVATION_KEY, STAGING, declare
 from skyledger.session import spread
 from skyledger.sources.settings import parameter_codes
@@ -49,8 +50,9 @@ class Source(Protocol):
 class TableSource:
     """Rows of `lat`, `lon`, `validdate`, `parameter_code` and `reading`.
 
-    Window and codes are pushed into the scan. Pivoting comes before the join to the coordinates,
-    so one that is served many times over has shrunk to a row per time when it is joined.
+    Window and codes are pushed into the scan. The coordinates are counted and, if few enough,
+    broadcast, so that the values are shuffled once. Otherwise pivoting comes before the join, so a
+    coordinate that is served many times over has shrunk to a row per time when it is joined.
     """
 
     values: DataFrame
@@ -67,7 +69,7 @@ class TableSource:
             self.values.where(window.contains(F.col("validdate")) & code.isin(*codes))
             .groupBy(*OBSERVATION_KEY)
             .agg(*(F.max(F.when(code == wanted, reading)).alias(wanted) for wanted in codes))
-            .join(coordinates, list(COORDINATE), "left_semi")
+            .join(sized(coordinates, coordinates.count()), list(COORDINATE), "left_semi")
         )
 
 

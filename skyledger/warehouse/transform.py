@@ -1,7 +1,6 @@
 """The transform task: from staging and the lists to history and the star schema."""
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,8 @@ class _Extent:
 
     days: Days | None = None
     rows: int | None = None
-    first_time: datetime | None = None
+    first_micros: int | None = None
+    last_micros: int | None = None
 
 
 def transform(warehouse: Warehouse) -> None:
@@ -136,23 +136,26 @@ def _checked(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 def _measure(table: Table, staged: DataFrame) -> _Extent:
     if not table.exists():
         return _Extent()
+    time = F.unix_micros("validdate")
     by_day = (
         staged.groupBy(utc.date_of("validdate").alias("day"))
-        .agg(F.count("*").alias("rows"), F.min(F.unix_micros("validdate")).alias("first"))
+        .agg(F.count("*").alias("rows"), F.min(time).alias("first"), F.max(time).alias("last"))
         .collect()
     )
     return _Extent(
         days={part.day for part in by_day},
         rows=sum(part.rows for part in by_day),
-        first_time=utc.from_micros(min((part.first for part in by_day if part.day), default=None)),
+        first_micros=min((part.first for part in by_day if part.day), default=None),
+        last_micros=max((part.last for part in by_day if part.day), default=None),
     )
 
 
 def _revised_days(history: Table, staged: DataFrame, extent: _Extent) -> Days:
-    """The days on which history already holds a staged key. Earlier hours are not even read."""
+    """The days on which history already holds a staged key. Only the staged period is read."""
     time = F.col("validdate")
+    bounds = (F.lit(micros).cast("bigint") for micros in (extent.first_micros, extent.last_micros))
     stored = models.as_staged(history.read(extent.days))
-    candidates = stored.where(time.isNull() | (time >= utc.literal(extent.first_time)))
+    candidates = stored.where(time.isNull() | time.between(*map(F.timestamp_micros, bounds)))
     keys = staged.select(*OBSERVATION_KEY)
     if extent.rows <= merge.MAX_BROADCAST_KEYS:
         keys = merge.sized(keys.distinct(), extent.rows)

@@ -8,6 +8,7 @@ from skyledger.operators import merge
 from skyledger.plans import flow
 from skyledger.schemas import SYMBOL
 from skyledger.sources import ingest, landed_json
+from skyledger.sources.provider import LoadWindow, TableSource
 from skyledger.warehouse import models, star, transform, values
 from skyledger.warehouse.table import Table
 from tests.support import as_set, frame, hour, staged_frame, staged_row, wall
@@ -96,3 +97,34 @@ def test_any_time_and_symbol_come_back_from_the_shuffle(spark):
     staged = staged_frame(spark, rows)
     expected = models.folded(staged)
     assert as_set(models.by_day_and_place(staged).select(expected.columns)) == as_set(expected)
+
+
+@pytest.fixture
+def nothing_looks_small(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_fetched_values_are_shuffled_once(spark, plan, nothing_looks_small):
+    served = [(lat, 20.0, hour(0), "t_2m:C", 2.5) for lat in (1.0, 2.0)]
+    source = TableSource(frame(spark, "provider_values", served))
+    wanted = staged_frame(spark, [staged_row(1.0)]).select("lat", "lon")
+    batch = source.batch(wanted, ["t_2m:C"], LoadWindow(hour(0), hour(1)))
+    assert len(shuffled_columns(plan(batch))) == 1
+    assert as_set(batch) == {(1.0, 20.0, hour(0), 2.5)}
+
+
+def test_a_reload_is_compared_with_its_own_hours_only(spark, warehouse, monkeypatch):
+    day = [staged_row(at=at) for at in range(24)]
+    transform.upsert_history(warehouse, staged_frame(spark, day))
+    with_keys, compared = merge.with_keys, []
+
+    def watched(rows, *arguments, **options):
+        compared.append(rows.count())
+        return with_keys(rows, *arguments, **options)
+
+    monkeypatch.setattr(merge, "with_keys", watched)
+    change = transform.upsert_history(warehouse, staged_frame(spark, day[4:10]))
+    assert compared == [6]
+    assert change.replaced_days == {hour(0).date()} and warehouse.history.read().count() == 24
