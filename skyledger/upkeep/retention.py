@@ -3,15 +3,17 @@
 import logging
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import utc
+from skyledger.operators import merge
 from skyledger.plans.window import high_water_mark
 from skyledger.schemas import INSTANT, INT, declare
 from skyledger.session import concurrently, small_frame
 from skyledger.warehouse import models
 from skyledger.warehouse.layout import Warehouse
-from skyledger.warehouse.table import Table
+from skyledger.warehouse.table import Days, Table
 
 log = logging.getLogger(__name__)
 
@@ -46,16 +48,26 @@ def archive_before(warehouse: Warehouse, cutoff: datetime) -> int:
 def _move(warehouse: Warehouse, limit: datetime, run: int) -> int:
     """Copy first, and remove from history last: while history holds a row, a restart finds it.
 
-    Whole days leave the live tables without a rewrite. Only the day of `limit` is filtered.
+    Whole days leave the live tables without a rewrite. Only the day of `limit` is filtered, and
+    only days that the archive holds already are ever shuffled.
     """
     history, dates, bound = warehouse.history, warehouse.dates, utc.literal(limit)
     old_days = [day for day in history.days() if day and day <= limit.date()]
-    moving = history.read(old_days).where(F.col("validdate") < bound)
-    days = history.rows_per_day(moving)
+
+    def moving(days: Days) -> DataFrame:
+        rows = history.read(days).where(F.col("validdate") < bound)
+        return rows.withColumn("archive_run", F.lit(run))
+
+    days = history.rows_per_day(moving(old_days))
     if not days:
         return 0
-    moved = sum(days.values())
-    archive_table(warehouse).upsert(moving.withColumn("archive_run", F.lit(run)), days, moved)
+    archive, moved = archive_table(warehouse), sum(days.values())
+    late = days.keys() & archive.days()
+    if late and moved > merge.MAX_BROADCAST_KEYS:
+        revised = models.overwritten(archive.read(late), moving(late))
+        archive.replace(revised.unionByName(moving(days.keys() - late)), late)
+    else:
+        archive.upsert(moving(days), days, moved)
     staying = history.read(days.keys() & {limit.date()}).where(F.col("validdate") >= bound)
     concurrently(
         warehouse.spark,

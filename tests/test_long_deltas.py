@@ -9,6 +9,7 @@ from skyledger.plans import flow
 from skyledger.schemas import SYMBOL
 from skyledger.sources import ingest, landed_json
 from skyledger.sources.provider import LoadWindow, TableSource
+from skyledger.upkeep import retention
 from skyledger.warehouse import models, star, transform, values
 from skyledger.warehouse.table import Table
 from tests.support import as_set, frame, hour, staged_frame, staged_row, wall
@@ -128,3 +129,19 @@ def test_a_reload_is_compared_with_its_own_hours_only(spark, warehouse, monkeypa
     change = transform.upsert_history(warehouse, staged_frame(spark, day[4:10]))
     assert compared == [6]
     assert change.replaced_days == {hour(0).date()} and warehouse.history.read().count() == 24
+
+
+def test_late_rows_enter_the_archive_in_one_narrow_shuffle(spark, warehouse, plan, written):
+    transform.merge_observations(warehouse, staged_frame(spark, ROWS))
+    retention.archive_before(warehouse, hour(24))
+    late = [staged_row(None, at=at, loaded=99, t_2m=9.0) for at in (0, 2)]
+    transform.merge_observations(warehouse, staged_frame(spark, late))
+    assert retention.archive_before(warehouse, hour(48)) == 4
+
+    archive = retention.archive_table(warehouse)
+    (columns,) = shuffled_columns(plan(written[archive.name]))
+    assert "weather_data_id" not in columns
+    for run, rows in ((1, [ROWS[2], *ROWS[6:8]]), (2, [ROWS[3], ROWS[8], *late])):
+        moved = archive.read().where(f"archive_run = {run}").drop("archive_run")
+        assert as_set(moved) == as_set(models.history_rows(staged_frame(spark, rows)))
+    assert archive.read().count() == 7
