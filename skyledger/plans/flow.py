@@ -12,14 +12,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from skyledger.functions import utc
+from skyledger.operators.merge import without_keys
+from skyledger.operators.tasks import TASK, dealt, tasks_for
 from skyledger.plans.holes import find_holes, hours_before
 from skyledger.plans.window import high_water_mark, resolve_window
-from skyledger.schemas import OBSERVATION_KEY
+from skyledger.schemas import COORDINATE, OBSERVATION_KEY
 from skyledger.session import materialize, small_frame
 from skyledger.sources import wide
 from skyledger.sources.provider import LoadWindow, Source
 from skyledger.sources.settings import WindowSettings, codes_to_fetch, window_settings
 from skyledger.warehouse.layout import Warehouse
+from skyledger.warehouse.models import as_staged, folded, unfolded
 from skyledger.warehouse.readings import active, places
 from skyledger.warehouse.transform import transform
 
@@ -93,10 +96,7 @@ def repair_gaps(
     if skipped := hours_before(holes, window.start) if window.start else 0:
         log.warning("Skipping %d missing hours before %s", skipped, window.start)
     served = materialize(fetch(warehouse, source, window, now, holes))
-    history = warehouse.history
-    stored = history.read(history.days_of(served)).select("latitude", "longitude", "validdate")
-    missing = served.join(stored.toDF(*OBSERVATION_KEY), list(OBSERVATION_KEY), "left_anti")
-    rows_loaded = warehouse.staging.append(missing)
+    rows_loaded = warehouse.staging.append(_not_stored(warehouse, served))
     log.info("Staged %d missing observations up to %s", rows_loaded, window.end)
     process_staging(warehouse)
     return RunReport(recovered, window, rows_loaded, skipped)
@@ -150,3 +150,12 @@ def recover(warehouse: Warehouse) -> bool:
     log.warning("Staging is not empty; processing what an earlier run left behind")
     process_staging(warehouse)
     return True
+
+
+def _not_stored(warehouse: Warehouse, served: DataFrame) -> DataFrame:
+    """The served rows whose key history lacks. The two meet by place, in tasks sized by rows."""
+    history = warehouse.history
+    stored = as_staged(history.read(history.days_of(served))).select(*OBSERVATION_KEY)
+    tasks = tasks_for(warehouse.spark, max(stored.count(), served.count()))
+    rows, known = (dealt(side, tasks, *COORDINATE) for side in (folded(served), stored))
+    return unfolded(without_keys(rows, known, OBSERVATION_KEY, within=TASK).drop(TASK))

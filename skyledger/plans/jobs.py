@@ -8,7 +8,9 @@ from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions import utc
 from skyledger.plans import flow, locations, replay
 from skyledger.plans.preview import preview_run
 from skyledger.plans.window import SettingError, decide_windows, resolve_window, with_past_marks
@@ -114,9 +116,11 @@ def gap_repair_run(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_
     inputs = Inputs(spark, data_dir)
     warehouse = _running_warehouse(inputs, _FETCH_LISTS)
     days = warehouse.facts.days_of(inputs["provider_values"])
-    before = warehouse.facts.read(days)
+    # Only a fact that was loaded now can be new, so no other needs to be compared.
+    loaded_now = F.col("load_timestamp") == utc.to_wall_clock(utc.literal(now))
+    before = warehouse.facts.read(days).where(loaded_now)
     flow.repair_gaps(warehouse, _source(inputs), now)
-    after = stored_observations(warehouse, "weather_data_id", days=days)
+    after = stored_observations(warehouse, "weather_data_id", days=days).where(loaded_now)
     return after.join(before, "weather_data_id", "left_anti").drop("weather_data_id")
 
 

@@ -5,14 +5,14 @@ import re
 import pytest
 
 from skyledger.operators import merge
-from skyledger.plans import flow
+from skyledger.plans import flow, jobs
 from skyledger.schemas import SYMBOL
 from skyledger.sources import ingest, landed_json
 from skyledger.sources.provider import LoadWindow, TableSource
 from skyledger.upkeep import retention
 from skyledger.warehouse import models, star, transform, values
 from skyledger.warehouse.table import Table
-from tests.support import as_set, frame, hour, staged_frame, staged_row, wall
+from tests.support import as_set, frame, hour, staged_frame, staged_row, wall, write_inputs
 
 ROWS = [staged_row(lat, at=at, t_2m=1.5) for lat in (None, 1.0) for at in (None, 0, 1, 24, 48)]
 
@@ -145,3 +145,19 @@ def test_late_rows_enter_the_archive_in_one_narrow_shuffle(spark, warehouse, pla
         moved = archive.read().where(f"archive_run = {run}").drop("archive_run")
         assert as_set(moved) == as_set(models.history_rows(staged_frame(spark, rows)))
     assert archive.read().count() == 7
+
+
+def test_a_repair_matches_by_place_and_compares_only_facts_of_its_load(
+    spark, tmp_path, plan, written
+):
+    tables = {
+        "weather_raw": [*ROWS, staged_row(1.0, at=2, loaded=200)],
+        "provider_values": [(1.0, 20.0, hour(at), "t_2m:K", 280.0) for at in range(4)],
+        "location_parameters": [(1, "First", "Land", 1.0, 20.0, "Yes")],
+        "data_parameters": [(1, "t_2m", None, "K", "Kelvin", "Yes")],
+    }
+    added = jobs.gap_repair_run(spark, write_inputs(tmp_path, tables), hour(200))
+    assert len(re.findall(r"PushedFilters.*EqualTo\(load_timestamp", plan(added))) == 2
+    sides = shuffled_columns(plan(written["weather_raw"]))
+    assert len(sides) == 2 and not any("t_2m_unit" in columns for columns in sides)
+    assert as_set(added.select("validdate", "temperature")) == {(hour(3), 280.0)}
